@@ -9,10 +9,10 @@ def tax_dataset(file_name: Column) -> Column:
     return F.when(file_name.endswith(".csv") & file_name.contains("tasutud_maksud"), "tax")
 
 
-def register_dataset(file_name: Column) -> Column:
-    """'revenue' or 'reports' for the two kinds of register archive; null for any other name."""
+def register_dataset(file_name: Column, suffix: str = ".zip") -> Column:
+    """'revenue' or 'reports' for the two kinds of register file; null for any other name."""
     kind = F.when(file_name.contains("EMTAK"), "revenue").when(file_name.contains("yldandmed"), "reports")
-    return F.when(file_name.endswith(".zip"), kind)
+    return F.when(file_name.endswith(suffix), kind)
 
 
 def tax_period(file_name: Column) -> dict[str, Column]:

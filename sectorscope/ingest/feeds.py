@@ -56,6 +56,10 @@ class Feed:
         """The fields of all datasets, each once."""
         return list(dict.fromkeys(field for dataset in self.datasets for field in dataset.fields))
 
+    @property
+    def headers(self) -> list[str]:
+        return [field.header for field in self.fields]
+
 
 # The headers are the publishers' own, spelled as they spell them.
 TAX = Dataset(
@@ -91,3 +95,4 @@ REPORTS = Dataset(
 
 TAX_FEED = Feed("tax", (TAX,), tax_dataset, name_columns=tax_period)
 REGISTER_FEED = Feed("register", (REVENUE, REPORTS), register_dataset, opener=open_first_member)
+UNZIPPED_REGISTER_FEED = Feed("register", (REVENUE, REPORTS), lambda name: register_dataset(name, ".csv"))

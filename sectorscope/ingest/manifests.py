@@ -44,6 +44,11 @@ def offered_files(pages: DataFrame, listings: Sequence[Listing]) -> DataFrame:
     )
 
 
+def all_links(pages: DataFrame, scope: LinkScope) -> DataFrame:
+    """Like `offered_files`, for every link in one part of the pages."""
+    return offered_files(pages, [Listing("any", scope, lambda href: href.isNotNull())]).drop("source_name")
+
+
 def pending_files(pages: DataFrame, downloads: DataFrame, listings: Sequence[Listing]) -> DataFrame:
     """The files on the current pages that have no download of the same `source_name` and `file_name`.
 

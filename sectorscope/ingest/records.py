@@ -1,30 +1,38 @@
-"""Typed records from a feed's downloads, and a verdict on every download.
+"""Typed records from a feed's files, and a verdict on every file.
 
 A fault in a file's structure skips the whole file. A value that doesn't fit its type holds back
 only its record.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.functions.amounts import is_missing
-from sectorscope.ingest.feeds import Dataset, Feed, Field
+from sectorscope.ingest.feeds import Dataset, Feed
 from sectorscope.scratch import materialize
+from sectorscope.sources.csv_folders import name_fields, scan_csv_folder
 from sectorscope.sources.delimited import read_headers, record_blocks, split_records
-from sectorscope.sources.downloads import latest_downloads, superseded_downloads
+from sectorscope.sources.downloads import discover_files, latest_downloads, superseded_downloads
 
 # What can be wrong with a file's content. A file with several problems is reported under the first.
 CONTENT_PROBLEMS = ("unreadable", "no_members", "missing_column", "malformed")
 
 
-class ParsedDownloads(NamedTuple):
-    """The records of the files that load, and the status of every download."""
+class Reading(NamedTuple):
+    """A feed's files and the lazy plan that reads them. Any record may name a `problem` with its file."""
 
-    records: DataFrame
+    feed: Feed
     files: DataFrame
+    records: DataFrame
+
+
+class SortedRecords(NamedTuple):
+    """The records of the files that load, and the other files with the reason as `status`."""
+
+    records: DataFrame
+    skipped: DataFrame
 
     def offered(self, dataset: Dataset) -> DataFrame:
         """All of a dataset's records; `faults` is null unless a value is unreadable."""
@@ -39,27 +47,57 @@ class ParsedDownloads(NamedTuple):
         faulty = self.records.where(F.isnotnull("faulty_record"))
         return faulty.select("dataset", "file_id", "file_name", "record_no", F.inline("faults"), "faulty_record")
 
-    def skipped(self) -> DataFrame:
-        """The downloads that don't load, with the reason as `status`."""
-        return self.files.where(F.col("status") != "loaded")
 
+def read_downloads(downloads: DataFrame, feed: Feed) -> Reading:
+    """Read the latest download of every name that belongs to the feed."""
+    wanted = latest_downloads(downloads).where(_name_problem(feed).isNull())
+    blocks = _classified(record_blocks(wanted, feed.opener, feed.encoding), feed)
+    return Reading(feed, downloads, _typed(split_records(blocks, feed.headers), feed))
+
+
+def read_csv_folder(spark: SparkSession, folder: str, feed: Feed, multi_line: bool = False) -> Reading:
+    """Read the feed's plain CSV files in a folder. Unlike a download, such a file may exceed 2 GB."""
+    scanned = scan_csv_folder(spark, folder, "*.csv", multi_line).where(_name_problem(feed).isNull())
+    records = name_fields(_classified(scanned.withColumn("problem", F.lit(None).cast("string")), feed), feed.headers)
+    return Reading(feed, discover_files(spark, folder, "*.csv"), _typed(records, feed))
 
-def parse_downloads(downloads: DataFrame, feed: Feed) -> ParsedDownloads:
-    """Decode the downloads once, for all the tables that a load writes."""
-    records = materialize(_read_records(downloads, feed))
+
+def sort_records(reading: Reading) -> SortedRecords:
+    """Run a reading once, for all the tables that a load writes, and separate the files that don't load."""
+    records = materialize(reading.records)
     broken = records.where(F.isnotnull("problem"))
-    loadable = records.join(broken.select("file_id").distinct(), "file_id", "left_anti")
-    files = _verdicts(downloads, broken, feed).select("file_id", "file_name", "dataset", "status")
-    return ParsedDownloads(loadable, files)
+    loadable = records.where(F.col("is_record")).join(broken.select("file_id").distinct(), "file_id", "left_anti")
+    files = audit_files(reading._replace(records=broken)).select("file_id", "file_name", "dataset", "status")
+    return SortedRecords(loadable, files.where(F.col("status") != "loaded"))
 
 
-def audit_downloads(downloads: DataFrame, feed: Feed) -> DataFrame:
-    """Every download's `dataset` and `status`, and the record counts of those that load.
+def audit_files(reading: Reading) -> DataFrame:
+    """Every file's `dataset` and `status`, and the record counts of those that load.
 
     The status is 'superseded' by a later download, 'ignored' or 'bad_name' for its name, one of
     `CONTENT_PROBLEMS`, or 'loaded'. A damaged record has bytes that didn't fit the encoding.
     """
-    return _verdicts(downloads, _read_records(downloads, feed), feed)
+    feed, files, records = reading
+    problems = F.lit(list(CONTENT_PROBLEMS))
+    gravest = F.min(F.array_position(problems, F.col("problem"))).cast("int")
+    contents = records.groupBy("file_id").agg(
+        F.element_at(problems, gravest).alias("problem"),
+        F.count_if("is_record").alias("record_count"),
+        F.count_if("damaged").alias("damaged_records"),
+    )
+    superseded = superseded_downloads(files).withColumn("superseded", F.lit("superseded"))
+    status = F.coalesce("superseded", _name_problem(feed), "problem", F.lit("loaded"))
+    return (
+        files.join(superseded, "file_id", "left")
+        .join(contents, "file_id", "left")
+        .select(
+            "file_id",
+            "file_name",
+            feed.dataset_of(F.col("file_name")).alias("dataset"),
+            status.alias("status"),
+            *(F.when(status == "loaded", F.col(count)).alias(count) for count in ("record_count", "damaged_records")),
+        )
+    )
 
 
 def header_layouts(downloads: DataFrame, dataset: Dataset) -> DataFrame:
@@ -77,19 +115,7 @@ def header_layouts(downloads: DataFrame, dataset: Dataset) -> DataFrame:
     return layouts.withColumn("missing_columns", F.array_join(_lacking(F.split("layout", r"\|"), dataset), ","))
 
 
-def typed_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Turn the struct `raw` into staging columns, and add `<column>_unreadable` for each parsed one."""
-    texts = {field: field.clean(F.col("raw")[field.header]) for field in fields}
-    values = {field.column: field.parse(text) if field.parse else text for field, text in texts.items()}
-    flags = {
-        f"{field.column}_unreadable": F.isnull(field.column) & ~is_missing(text)
-        for field, text in texts.items()
-        if field.parse
-    }
-    return records.withColumns(values).withColumns(flags)
-
-
-def name_problem(feed: Feed) -> Column:
+def _name_problem(feed: Feed) -> Column:
     """Why a file isn't read, as far as its name tells; null if it is."""
     name = F.col("file_name")
     problem = F.when(feed.dataset_of(name).isNull(), "ignored")
@@ -98,74 +124,50 @@ def name_problem(feed: Feed) -> Column:
     return problem
 
 
-def _read_records(downloads: DataFrame, feed: Feed) -> DataFrame:
-    """The typed records of every file worth opening. Any row of a file may name a `problem` with it."""
-    name = F.col("file_name")
-    wanted = latest_downloads(downloads).where(name_problem(feed).isNull())
-    blocks = (
-        record_blocks(wanted, feed.opener, feed.encoding)
-        .withColumns({"dataset": feed.dataset_of(name)} | feed.name_columns(name))
-        .withColumn("problem", _block_problem(feed))
-    )
-    records = typed_fields(split_records(blocks, [field.header for field in feed.fields]), feed.fields)
-    return records.withColumn("faults", _faults(feed)).select(
-        "file_id",
-        "file_name",
-        "dataset",
-        "record_no",
-        F.coalesce("problem", F.when(F.col("too_wide"), "malformed")).alias("problem"),
-        F.col("record").contains("\N{REPLACEMENT CHARACTER}").alias("damaged"),
-        *feed.name_columns(name),
-        *(field.column for field in feed.fields),
-        "faults",
-        F.when(F.isnotnull("faults"), F.col("record")).alias("faulty_record"),
-    )
-
-
 def _lacking(header: Column, dataset: Dataset) -> Column:
     return F.array_except(F.lit([field.header for field in dataset.fields]), header)
 
 
-def _block_problem(feed: Feed) -> Column:
+def _classified(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add what the file's name tells, and make a `problem` of a header that its dataset can't use."""
+    name = F.col("file_name")
     problem = F.when(F.col("problem") != "malformed", F.col("problem"))
     for dataset in feed.datasets:
         incomplete = F.size(_lacking(F.col("header"), dataset)) > 0
         problem = problem.when((F.col("dataset") == dataset.name) & incomplete, "missing_column")
-    return problem.otherwise(F.col("problem"))
+    named = rows.withColumns({"dataset": feed.dataset_of(name)} | feed.name_columns(name))
+    return named.withColumn("problem", problem.otherwise(F.col("problem")))
 
 
-def _faults(feed: Feed) -> Column:
-    """The record's unreadable fields as an array, or null if it has none."""
-    faults = [
-        F.when(
-            (F.col("dataset") == dataset.name) & F.col(f"{field.column}_unreadable"),
-            F.struct(F.lit(field.header).alias("column_name"), F.col("raw")[field.header].alias("raw_value")),
-        )
-        for dataset in feed.datasets
-        for field in dataset.fields
-        if field.parse
-    ]
-    return F.when(F.coalesce(*faults).isNotNull(), F.array_except(F.array(*faults), F.array(F.lit(None))))
-
-
-def _verdicts(downloads: DataFrame, records: DataFrame, feed: Feed) -> DataFrame:
-    problems = F.lit(list(CONTENT_PROBLEMS))
-    gravest = F.min(F.array_position(problems, F.col("problem"))).cast("int")
-    contents = records.groupBy("file_id").agg(
-        F.element_at(problems, gravest).alias("problem"),
-        F.count("record_no").alias("record_count"),
-        F.count_if("damaged").alias("damaged_records"),
-    )
-    superseded = superseded_downloads(downloads).select("file_id", F.lit("superseded").alias("superseded"))
-    status = F.coalesce("superseded", name_problem(feed), "problem", F.lit("loaded"))
+def _typed(records: DataFrame, feed: Feed) -> DataFrame:
+    """Turn the struct `raw` into staging columns, and list the values that didn't fit in `faults`."""
+    raw = F.col("raw")
+    values = {
+        field.column: field.parse(field.clean(raw[field.header])) if field.parse else raw[field.header]
+        for field in feed.fields
+    }
     return (
-        downloads.join(superseded, "file_id", "left")
-        .join(contents, "file_id", "left")
-        .select(
-            "file_id",
-            "file_name",
-            feed.dataset_of(F.col("file_name")).alias("dataset"),
-            status.alias("status"),
-            *(F.when(status == "loaded", F.col(count)).alias(count) for count in ("record_count", "damaged_records")),
+        records.withColumns(values)
+        .withColumn("faults", _faults(feed))
+        .withColumns(
+            {
+                "problem": F.coalesce("problem", F.when(F.col("too_wide"), "malformed")),
+                "is_record": F.isnotnull("record"),
+                "damaged": F.col("record").contains("\N{REPLACEMENT CHARACTER}"),
+                "faulty_record": F.when(F.isnotnull("faults"), F.col("record")),
+            }
         )
+        .drop("raw", "record", "too_wide")
     )
+
+
+def _faults(feed: Feed) -> Column:
+    """The record's unreadable fields as an array, or null if it has none."""
+    faults = []
+    for dataset in feed.datasets:
+        for field in dataset.fields:
+            if field.parse:
+                text = F.col("raw")[field.header]
+                unreadable = (F.col("dataset") == dataset.name) & F.isnull(field.column) & ~is_missing(field.clean(text))
+                faults.append(F.when(unreadable, F.struct(F.lit(field.header).alias("column_name"), text.alias("raw_value"))))
+    return F.when(F.coalesce(*faults).isNotNull(), F.array_except(F.array(*faults), F.array(F.lit(None))))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.scratch import materialize
+from sectorscope.sources.downloads import discover_files
 from sectorscope.sources.xlsx import CELL_COLUMNS, VALUE_COLUMNS, read_cells
 from sectorscope.warehouse import TableSpec, Warehouse
 from sectorscope.warehouse.changes import insert_absent
@@ -40,6 +41,12 @@ def load_sheets(warehouse: Warehouse, requests: DataFrame) -> None:
     stored.append(cells.join(creators, "file_id"))
 
 
+def load_workbook(warehouse: Warehouse, path: str, table_name: str, sheet_name: str = DEFAULT_SHEET) -> None:
+    """`load_sheets` for one workbook that is a file of its own."""
+    request = {"table_name": F.lit(table_name), "sheet_name": F.lit(sheet_name)}
+    load_sheets(warehouse, discover_files(warehouse.spark, path).withColumns(request))
+
+
 def stored_cells(warehouse: Warehouse) -> DataFrame:
     """The non-empty cells below the header of every loaded table."""
     cells = warehouse.read(SHEET_CELLS).where(F.col("row_no") > 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.ingest.feeds import Feed
-from sectorscope.ingest.records import parse_downloads
+from sectorscope.ingest.records import Reading, sort_records
 from sectorscope.schemas import SOURCE_FILE
 from sectorscope.session import run_together
 from sectorscope.warehouse import TableSpec, Warehouse
@@ -24,26 +24,23 @@ def quarantine(feed: Feed) -> TableSpec:
     return TableSpec(f"{feed.name}_quarantine", place | {"raw_value": "string", "faulty_record": "string"})
 
 
-def load_feed(warehouse: Warehouse, downloads: DataFrame, feed: Feed) -> None:
-    """Fill the feed's staging, quarantine and skipped-file tables from its downloads.
+def stage_files(warehouse: Warehouse, reading: Reading) -> None:
+    """Fill a feed's staging, quarantine and skipped-file tables.
 
     Each load starts the tables afresh. Appending instead would double every tax total when a
     load is repeated, and no later step could tell.
     """
-    writes = [
-        functools.partial(warehouse.table(spec).replace, rows, STAGED)
-        for spec, rows in feed_tables(downloads, feed)
-    ]
+    writes = [functools.partial(warehouse.table(spec).replace, rows, STAGED) for spec, rows in feed_tables(reading)]
     run_together(warehouse.spark, *writes)
 
 
-def feed_tables(downloads: DataFrame, feed: Feed) -> list[tuple[TableSpec, DataFrame]]:
-    """Each table that the downloads fill, with its rows."""
-    parsed = parse_downloads(downloads, feed)
+def feed_tables(reading: Reading) -> list[tuple[TableSpec, DataFrame]]:
+    """Each table that the files fill, with its rows."""
+    feed, records = reading.feed, sort_records(reading)
     return [
-        *((dataset.staging, parsed.sound(dataset)) for dataset in feed.datasets),
-        (quarantine(feed), parsed.quarantined()),
-        (skipped_files(feed), parsed.skipped()),
+        *((dataset.staging, records.sound(dataset)) for dataset in feed.datasets),
+        (quarantine(feed), records.quarantined()),
+        (skipped_files(feed), records.skipped),
     ]
 
 

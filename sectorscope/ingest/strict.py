@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.ingest.feeds import Dataset
-from sectorscope.ingest.records import ParsedDownloads
+from sectorscope.ingest.records import SortedRecords
 from sectorscope.star.dimensions import Dimension, load_dimension
 from sectorscope.warehouse import Table, Warehouse
 from sectorscope.warehouse.layout import STAGED
@@ -65,14 +65,14 @@ class StrictLoad:
         return replace(self, offered=self.offered.where(F.isnull("blocker")))
 
 
-def strict_staging_load(warehouse: Warehouse, parsed: ParsedDownloads, dataset: Dataset) -> StrictLoad:
+def strict_staging_load(warehouse: Warehouse, records: SortedRecords, dataset: Dataset) -> StrictLoad:
     """A load of a staging table that any unreadable value blocks."""
     table = warehouse.table(dataset.staging)
     fault = F.get("faults", 0)
     cause = F.format_string(
         "%s '%s' in record %d of %s", fault["column_name"], fault["raw_value"], "record_no", "file_name"
     )
-    offered = parsed.offered(dataset).withColumn("blocker", F.when(fault.isNotNull(), cause))
+    offered = records.offered(dataset).withColumn("blocker", F.when(fault.isNotNull(), cause))
     return StrictLoad(table, offered, lambda rows: table.replace(rows, STAGED))
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorscope.ingest.feeds import REGISTER_FEED, TAX_FEED, Feed
+from sectorscope.ingest.records import Reading, read_downloads
 from sectorscope.sources.inputs import read_input
 from sectorscope.star.facts import market_stakes, revenue_facts
 
@@ -16,6 +18,16 @@ SOFTWARE, HOSTING = "62011", "63111"
 # Jobs that replay two loads take the rows loaded before this day as the first.
 CUTOFF = "2024-01-01"
 
+DOWNLOAD_TABLES = {TAX_FEED: "tax_files", REGISTER_FEED: "register_archives"}
+
+
+def downloads_in(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return read_input(spark, data_dir, DOWNLOAD_TABLES[feed])
+
+
+def reading_of(spark: SparkSession, data_dir: str, feed: Feed) -> Reading:
+    return read_downloads(downloads_in(spark, data_dir, feed), feed)
+
 
 def tax_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "tax_quarters")

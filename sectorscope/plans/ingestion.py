@@ -9,14 +9,13 @@ from sectorscope.functions.periods import before
 from sectorscope.ingest import lake, manifests, records, sheets, staging, strict
 from sectorscope.ingest.feeds import REGISTER_FEED, REPORTS, REVENUE, TAX, TAX_FEED, Feed
 from sectorscope.operators.frames import decimals_as_doubles, literal_rows, stack
-from sectorscope.plans.common import lines_in, tax_in
+from sectorscope.plans.common import DOWNLOAD_TABLES, downloads_in, lines_in, reading_of, tax_in
 from sectorscope.session import run_together
 from sectorscope.sources.inputs import read_input
+from sectorscope.sources.links import LinkScope
 from sectorscope.star.dimensions import ACTIVITY, COMPANY
 from sectorscope.warehouse import Warehouse
 
-DOWNLOAD_TABLES = {TAX_FEED: "tax_files", REGISTER_FEED: "register_archives"}
-
 
 def register_download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual-report archives that each fetched page links to."""
@@ -30,6 +29,20 @@ def tax_download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.offered_files(pages, [manifests.TAX_LISTING]).drop("source_name")
 
 
+def links_after_heading(
+    spark: SparkSession, data_dir: str, *, heading: str = manifests.REGISTER_LISTING.scope.heading
+) -> DataFrame:
+    """All links in the block after a heading, files or not; shows what a manifest's filter passes over."""
+    return manifests.all_links(read_input(spark, data_dir, "listing_pages"), LinkScope(heading=heading))
+
+
+def links_in_container(
+    spark: SparkSession, data_dir: str, *, element_id: str = manifests.TAX_LISTING.scope.element_id
+) -> DataFrame:
+    """All links in the block with an id, files or not; shows what a manifest's filter passes over."""
+    return manifests.all_links(read_input(spark, data_dir, "listing_pages"), LinkScope(element_id=element_id))
+
+
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloader's to-do list: files on the current pages that have never been fetched."""
     pages = read_input(spark, data_dir, "listing_pages")
@@ -51,7 +64,7 @@ def land_raw_files(
 def extract_archive_members(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Unpack all members of the current register archives into the lake, and list them."""
     warehouse = Warehouse(spark, warehouse_dir)
-    lake.extract_members(warehouse, _downloads(spark, data_dir, REGISTER_FEED))
+    lake.extract_members(warehouse, downloads_in(spark, data_dir, REGISTER_FEED))
     return warehouse.read(lake.MEMBERS)
 
 
@@ -79,17 +92,17 @@ def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tax_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each tax download loads or why not, and how many of its records have damaged text."""
-    return records.audit_downloads(_downloads(spark, data_dir, TAX_FEED), TAX_FEED).drop("dataset")
+    return records.audit_files(reading_of(spark, data_dir, TAX_FEED)).drop("dataset")
 
 
 def register_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dataset each archive feeds, and whether it loads or why not."""
-    return records.audit_downloads(_downloads(spark, data_dir, REGISTER_FEED), REGISTER_FEED).drop("damaged_records")
+    return records.audit_files(reading_of(spark, data_dir, REGISTER_FEED)).drop("damaged_records")
 
 
 def tax_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column layouts that tax files have come in, and the needed columns that each lacks."""
-    return records.header_layouts(_downloads(spark, data_dir, TAX_FEED), TAX)
+    return records.header_layouts(downloads_in(spark, data_dir, TAX_FEED), TAX)
 
 
 def quarantined_values(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -98,7 +111,7 @@ def quarantined_values(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 
     def store(feed: Feed) -> DataFrame:
         table = warehouse.table(staging.quarantine(feed))
-        table.replace(records.parse_downloads(_downloads(spark, data_dir, feed), feed).quarantined())
+        table.replace(records.sort_records(reading_of(spark, data_dir, feed)).quarantined())
         return table.read()
 
     stored = run_together(spark, *(functools.partial(store, feed) for feed in DOWNLOAD_TABLES))
@@ -110,8 +123,8 @@ def strict_loads(spark: SparkSession, data_dir: str, *, warehouse_dir: str | Non
     warehouse = Warehouse(spark, warehouse_dir)
     tax, register = run_together(
         spark,
-        lambda: records.parse_downloads(_downloads(spark, data_dir, TAX_FEED), TAX_FEED),
-        lambda: records.parse_downloads(_downloads(spark, data_dir, REGISTER_FEED), REGISTER_FEED),
+        lambda: records.sort_records(reading_of(spark, data_dir, TAX_FEED)),
+        lambda: records.sort_records(reading_of(spark, data_dir, REGISTER_FEED)),
     )
     loads = [
         strict.strict_staging_load(warehouse, tax, TAX),
@@ -124,15 +137,11 @@ def strict_loads(spark: SparkSession, data_dir: str, *, warehouse_dir: str | Non
     return literal_rows(spark, [attempt for attempts in histories for attempt in attempts], strict.ATTEMPT_COLUMNS)
 
 
-def _downloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_input(spark, data_dir, DOWNLOAD_TABLES[feed])
-
-
 def _all_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack(_downloads(spark, data_dir, feed).withColumn("source_name", F.lit(feed.name)) for feed in DOWNLOAD_TABLES)
+    return stack(downloads_in(spark, data_dir, feed).withColumn("source_name", F.lit(feed.name)) for feed in DOWNLOAD_TABLES)
 
 
 def _ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed: Feed) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
-    staging.load_feed(warehouse, _downloads(spark, data_dir, feed), feed)
+    staging.stage_files(warehouse, reading_of(spark, data_dir, feed))
     return decimals_as_doubles(staging.staged_records(warehouse, feed).drop("file_name"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from sectorscope.analytics.quality import deletion_effect
 from sectorscope.functions.periods import before
 from sectorscope.operators.frames import decimals_as_doubles
-from sectorscope.plans.common import BASE_YEARS, CUTOFF, facts_in, lines_in, reports_in, tax_in
-from sectorscope.sources.inputs import Delivery, read_delivery, read_input
+from sectorscope.plans.common import BASE_YEARS, CUTOFF, DOWNLOAD_TABLES, facts_in, lines_in, reading_of, reports_in, tax_in
+from sectorscope.sources.inputs import Delivery, read_delivery
 from sectorscope.star import corrections, fact_table, refresh
 from sectorscope.star.dimensions import ACTIVITY, COMPANY, Dimension, load_dimension
 from sectorscope.star.facts import MARKET, turnover_facts, turnover_facts_with_copies
@@ -39,8 +39,7 @@ def quarterly_run(
 ) -> DataFrame:
     """Run the whole quarterly job on the downloads, and sum up the stored star per sector and year."""
     warehouse = Warehouse(spark, warehouse_dir)
-    downloads = (read_input(spark, data_dir, table) for table in ("tax_files", "register_archives"))
-    run_quarter(warehouse, *downloads, mode)
+    run_quarter(warehouse, [reading_of(spark, data_dir, feed) for feed in DOWNLOAD_TABLES], mode)
     known = F.count_distinct(F.when(F.col("has_company"), F.col("registry_code"))).alias("known_companies")
     return decimals_as_doubles(flat_star(stored_star(warehouse)).groupBy(MARKET).agg(*_fact_totals(), known))
 

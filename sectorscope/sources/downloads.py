@@ -1,6 +1,6 @@
 """Tables of downloaded files: `file_id`, `file_name`, `fetched_at` and `content`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.operators.ranking import greatest_per_key
@@ -18,14 +18,21 @@ def discover_files(spark: SparkSession, folder: str, pattern: str = "*") -> Data
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     modified = F.to_utc_timestamp("modificationTime", F.current_timezone())
     return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        *source_file(),
         modified.cast("timestamp_ntz").alias("fetched_at"),
         F.col("length").alias("size_bytes"),
         "content",
     )
 
 
+def source_file() -> list[Column]:
+    """`file_id` and `file_name` of the file that a scanned row comes from. A changed file gets a new id."""
+    file = F.col("_metadata")
+    # Spark percent-encodes the name but leaves a plus sign, which `url_decode` would take for a space.
+    name = F.url_decode(F.replace(file["file_name"], F.lit("+"), F.lit("%2B")))
+    return [F.xxhash64(name, file["file_modification_time"], file["file_size"]).alias("file_id"), name.alias("file_name")]
+
+
 def superseded_downloads(downloads: DataFrame) -> DataFrame:
     """The `file_id` of every download that a later one of the same name replaces."""
     versions = downloads.select("file_name", *DOWNLOAD_ORDER)

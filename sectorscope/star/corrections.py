@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.functions.periods import quarter_number
-from sectorscope.operators.frames import stack
+from sectorscope.operators.frames import conform, stack
 from sectorscope.operators.joins import lookup
 from sectorscope.operators.ranking import greatest_per_key
 from sectorscope.schemas import ANNUAL_REPORT, LOADED_AT, MONEY, MONEY_SUM, TURNOVER_FACT
@@ -77,7 +77,7 @@ def merge_facts(warehouse: Warehouse, delivery: Delivery, delivery_no: int) -> N
         Delivery(tax.read(), lines.read(), reports.read().join(touched, "report_id", "left_semi"))
     )
     table = warehouse.table(CURRENT_FACTS)
-    stamped = _stamped(with_stored(table, facts), list(TURNOVER_FACT), delivery_no)
+    stamped = _stamped(with_stored(table, conform(facts, TURNOVER_FACT)), list(TURNOVER_FACT), delivery_no)
     upsert(table, checkpoint(stamped.where(F.col("differs"))))
 
 

@@ -1,25 +1,22 @@
-"""The quarterly job from end to end: downloads, staging, star."""
+"""The quarterly job from end to end: files, staging, star."""
 
-from pyspark.sql import DataFrame
+import functools
+from collections.abc import Sequence
 
-from sectorscope.ingest.feeds import REGISTER_FEED, TAX_FEED
-from sectorscope.ingest.staging import load_feed
+from sectorscope.ingest.records import Reading
+from sectorscope.ingest.staging import stage_files
 from sectorscope.session import run_together
 from sectorscope.star.refresh import Mode, drop_staging, refresh_star
 from sectorscope.warehouse import Warehouse
 
 
-def run_quarter(warehouse: Warehouse, tax_files: DataFrame, register_archives: DataFrame, mode: Mode = "append") -> int:
-    """Load both publishers' downloads side by side, then refresh the star. Returns the run's number.
+def run_quarter(warehouse: Warehouse, readings: Sequence[Reading], mode: Mode = "append") -> int:
+    """Stage the tax and the register files side by side, then refresh the star. Returns the run's number.
 
-    Running it again over the same downloads, after a success or after a stop at any stage, leaves
+    Running it again over the same files, after a success or after a stop at any stage, leaves
     the same star.
     """
     # What a stopped run left in staging must not pass for one half of this run's load.
     drop_staging(warehouse)
-    run_together(
-        warehouse.spark,
-        lambda: load_feed(warehouse, tax_files, TAX_FEED),
-        lambda: load_feed(warehouse, register_archives, REGISTER_FEED),
-    )
+    run_together(warehouse.spark, *(functools.partial(stage_files, warehouse, reading) for reading in readings))
     return refresh_star(warehouse, mode)

@@ -5,6 +5,7 @@ import functools
 from pyspark.sql import DataFrame
 
 from sectorscope.ingest.feeds import Feed
+from sectorscope.ingest.records import read_downloads
 from sectorscope.ingest.staging import feed_tables
 from sectorscope.schemas import SOURCE_FILE
 from sectorscope.session import run_together
@@ -30,7 +31,7 @@ def follow_downloads(warehouse: Warehouse, downloads: DataFrame, feed: Feed) ->
         newer = newer_rows(current, batch.select(*current.spec.columns), DOWNLOAD_ORDER)
         swaps = [
             functools.partial(replace_matching, warehouse.table(spec), newer.select("file_name"), rows)
-            for spec, rows in feed_tables(batch.join(newer, "file_id", "left_semi"), feed)
+            for spec, rows in feed_tables(read_downloads(batch.join(newer, "file_id", "left_semi"), feed))
         ]
         run_together(warehouse.spark, *swaps)
         # Written last: until then a repeated batch finds the same files newer and swaps them again.
