@@ -47,9 +47,10 @@ def parse_date(text: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
 
     def attempt(pattern: str) -> Column:
         shape = re.sub("[dMy]", "[0-9]", re.escape(pattern))
-        return F.when(text.rlike(rf"\A(?!.*0000){shape}\z"), F.try_to_date(text, pattern))
+        return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))
 
-    return F.coalesce(*map(attempt, patterns))
+    day = F.coalesce(*map(attempt, patterns))
+    return F.when(F.year(day) > 0, day)
 
 
 def before(cutoff: str, column: str = "loaded_at") -> Column:

@@ -46,9 +46,10 @@ def land_downloads(warehouse: Warehouse, downloads: DataFrame) -> None:
     upsert(files, newer)
 
 
-def read_lake(warehouse: Warehouse) -> DataFrame:
-    """The lake's current files with their contents, as downloads."""
-    return warehouse.read(LAKE_FILES).join(warehouse.read(LAKE_CONTENTS), _DOWNLOAD_ID)
+def read_lake(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """A feed's current files with their contents, as downloads."""
+    files = warehouse.read(LAKE_FILES).join(warehouse.read(LAKE_CONTENTS), _DOWNLOAD_ID)
+    return files.where(F.col("source_name") == feed.name).drop("source_name")
 
 
 def lake_inventory(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:

@@ -78,10 +78,8 @@ def audit_files(reading: Reading) -> DataFrame:
     `CONTENT_PROBLEMS`, or 'loaded'. A damaged record has bytes that didn't fit the encoding.
     """
     feed, files, records = reading
-    problems = F.lit(list(CONTENT_PROBLEMS))
-    gravest = F.min(F.array_position(problems, F.col("problem"))).cast("int")
     contents = records.groupBy("file_id").agg(
-        F.element_at(problems, gravest).alias("problem"),
+        F.min_by("problem", F.array_position(F.lit(list(CONTENT_PROBLEMS)), F.col("problem"))).alias("problem"),
         F.count_if("is_record").alias("record_count"),
         F.count_if("damaged").alias("damaged_records"),
     )

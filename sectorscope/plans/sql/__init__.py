@@ -17,6 +17,14 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The job's statement, preceded by the terms that all statements share."""
-    shared, body = (_FOLDER.joinpath(f"{part}.sql").read_text(encoding="utf-8") for part in (_SHARED, name))
-    return f"{shared}SELECT * FROM (\n{body})"
+    """The job's statement, ready to run."""
+    return with_shared_terms(_read(name))
+
+
+def with_shared_terms(query: str) -> str:
+    """A query, preceded by the definitions of `facts`, `stakes` and the other terms that it may use."""
+    return f"{_read(_SHARED)}SELECT * FROM (\n{query})"
+
+
+def _read(name: str) -> str:
+    return _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.scratch import checkpoint
+from sectorscope.schemas import SOURCE_FILE
+from sectorscope.scratch import materialize
 from sectorscope.sources.delimited import header_names
 from sectorscope.sources.downloads import source_file
 
@@ -18,15 +19,17 @@ from sectorscope.sources.downloads import source_file
 def scan_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv", multi_line: bool = False) -> DataFrame:
     """Every record of the matching UTF-8 files as an array of `fields`, beside its file's `header`.
 
+    Each file also gives one row with null fields, so that a file without records shows too.
     Set `multi_line` if quoted fields may hold line breaks; each file is then read by one task.
     """
-    headers = checkpoint(_headers(spark, folder, pattern))
+    headers = materialize(_headers(spark, folder, pattern))
     # One column more than the widest header lets an overlong record show.
     columns = [f"field_{index}" for index in range((headers.agg(F.max(F.size("header"))).first()[0] or 0) + 1)]
     records = spark.read.schema(", ".join(f"{name} string" for name in columns)).csv(
         folder, sep=";", escape='"', header=True, multiLine=multi_line, pathGlobFilter=pattern
     )
-    return records.select(*source_file(), F.array(columns).alias("fields")).join(headers, "file_id")
+    headed = records.select(*source_file(), F.array(columns).alias("fields")).join(headers, list(SOURCE_FILE), "left")
+    return headed.unionByName(headers, allowMissingColumns=True)
 
 
 def name_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -49,4 +52,4 @@ def _headers(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     lines = spark.read.text(folder, pathGlobFilter=pattern).where(F.col("_metadata.file_block_start") == 0)
     ordered = lines.where(F.col("value") != "").select(*source_file(), "value", F.monotonically_increasing_id().alias("place"))
     first_line = F.ltrim(F.make_valid_utf8(F.min_by("value", "place")), F.lit("\N{BYTE ORDER MARK}"))
-    return ordered.groupBy("file_id").agg(header_names(first_line).alias("header"))
+    return ordered.groupBy(*SOURCE_FILE).agg(header_names(first_line).alias("header"))

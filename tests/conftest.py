@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from sectorscope import cli
+from sectorscope.session import RECOMMENDED_SETTINGS
 from sectorscope.warehouse import Warehouse
 from tests.support.inputs import awkward_tables, write_inputs
 
@@ -53,6 +55,18 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def command(spark, settings, capsys):
+    """A function that runs a command line and returns what it printed."""
+    settings({name: value for name, value in RECOMMENDED_SETTINGS.items() if spark.conf.isModifiable(name)})
+
+    def run(*arguments):
+        cli.main([str(argument) for argument in arguments])
+        return capsys.readouterr().out
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import duckdb
 
-from sectorscope.plans.sql import statement
+from sectorscope.plans.sql import statement, with_shared_terms
 from sectorscope.sources.inputs import INPUT_TABLES
 
 
@@ -18,6 +18,11 @@ def duck(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def shared_term(data_dir, query):
+    """The rows of a query that may use `facts`, `stakes` and the other shared terms."""
+    return tuples(duck(data_dir, with_shared_terms(query)))
+
+
 def tuples(table):
     """The rows of a DataFrame or an Arrow table."""
     table = table.toArrow() if hasattr(table, "toArrow") else table
