@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.analytics.markets import largest_activity
-from sectorscope.analytics.quarters import quarterly_turnover
+from sectorscope.analytics.quarters import QUARTER_COLUMNS, annual_turnover, quarterly_turnover
 from sectorscope.functions.amounts import ratio
 from sectorscope.functions.codes import nace_code
-from sectorscope.operators.frames import distinct_values
+from sectorscope.operators.frames import decimals_as_doubles, distinct_values
 from sectorscope.operators.joins import broadcast_if_few, lookup
-from sectorscope.operators.ranking import exact_percentiles
-from sectorscope.scratch import checkpoint
+from sectorscope.operators.slices import exact_percentiles
+from sectorscope.scratch import checkpoint, materialize
 from sectorscope.star.facts import COMPANY_YEAR, with_tax_turnover, yearly_revenue, yearly_tax
 from sectorscope.warehouse import TableSpec
 
@@ -34,6 +34,8 @@ COEFFICIENTS = TableSpec(
     sort=("registry_code",),
 )
 
+_ITERATIONS_PER_PLAN = 10
+
 
 def per_fact_coefficients(
     facts: DataFrame, companies: DataFrame, years: Sequence[int], registry_code: str | None = None
@@ -123,6 +125,34 @@ def outliers(stakes: DataFrame, coefficients: DataFrame, times_median: float, mi
     return compared.where(F.col("coefficient") > times_median * F.col("sector_median"))
 
 
+def backtest(facts: DataFrame, tax: DataFrame, year_count: int, tolerance: float) -> DataFrame:
+    """How well the coefficients of the `year_count` years before would have estimated each reported year.
+
+    An error is the absolute log of a figure over the reported revenue, and a hit an error within
+    `tolerance`. Plain tax turnover is scored beside the estimate, to show what converting gains.
+    """
+    base = Window.partitionBy("registry_code").orderBy("report_year").rangeBetween(-year_count, -1)
+    estimated = comparable_years(facts, tax).withColumns(
+        {
+            "base_years": F.count("*").over(base).cast("int"),
+            "estimate": ratio("tax_turnover", ratio(F.sum("tax_turnover").over(base), F.sum("revenue").over(base))),
+        }
+    )
+    errors = {
+        "turnover": F.abs(F.log(ratio("tax_turnover", "revenue"))),
+        "estimate": F.abs(F.log(ratio("estimate", "revenue"))),
+    }
+    return (
+        estimated.where(F.col("base_years") > 0)
+        .groupBy("report_year", "base_years")
+        .agg(
+            F.count("*").alias("companies"),
+            *(F.avg(error).alias(f"{name}_error") for name, error in errors.items()),
+            *(F.avg((error <= tolerance).cast("int")).alias(f"{name}_hit_rate") for name, error in errors.items()),
+        )
+    )
+
+
 def fiscal_year_coefficients(facts: DataFrame, tax: DataFrame) -> DataFrame:
     """Each report's revenue against the tax turnover of the twelve months up to its period end.
 
@@ -130,18 +160,19 @@ def fiscal_year_coefficients(facts: DataFrame, tax: DataFrame) -> DataFrame:
     """
     report = ["report_id", "registry_code", "period_end"]
     revenue = facts.dropna(subset=report).groupBy(report).agg(F.sum("revenue").alias("revenue"))
-    last_month = F.year("period_end") * 12 + F.month("period_end") - 1
-    first_month = last_month - 11
-    # Listing the four or five quarters that a year overlaps turns a range join into an equi-join.
-    spans = revenue.withColumn("quarter", F.explode(F.sequence(F.floor(first_month / 3), F.floor(last_month / 3))))
-    months = F.least(last_month, F.col("quarter") * 3 + 2) - F.greatest(first_month, F.col("quarter") * 3) + 1
-    totals = (
-        lookup(spans, quarterly_turnover(tax), ["registry_code", "quarter"], "left")
-        .groupBy(*report, "revenue")
-        .agg(
-            ratio(F.sum(F.col("turnover") * months.cast("byte")), F.lit(3)).alias("tax_turnover"),
-            F.sum(F.when(F.isnotnull("turnover"), months).otherwise(0)).cast("int").alias("months_covered"),
-        )
+    last_year, end_month = F.year("period_end"), F.month("period_end")
+    # Listing the one or two calendar years that a financial year overlaps turns a range join into an equi-join.
+    spans = revenue.withColumn("tax_year", F.explode(F.sequence(last_year - (end_month < 12).cast("int"), last_year)))
+    quarters = lookup(spans, annual_turnover(tax), ["registry_code", "tax_year"], "left").select(
+        *spans.columns, F.posexplode(F.array(QUARTER_COLUMNS)).alias("position", "turnover")
+    )
+    # From the start of the quarter to the end of the financial year.
+    months_left = (last_year - F.col("tax_year")) * 12 + end_month - 3 * F.col("position")
+    overlap = F.least(months_left, F.lit(3)) - F.greatest(months_left - 12, F.lit(0))
+    months = F.when((overlap > 0) & F.isnotnull("turnover"), overlap.cast("byte"))
+    totals = quarters.groupBy(*report, "revenue").agg(
+        ratio(F.sum(F.col("turnover") * months), F.lit(3)).alias("tax_turnover"),
+        F.zeroifnull(F.sum(months)).cast("int").alias("months_covered"),
     )
     return totals.withColumn("coefficient", ratio("tax_turnover", "revenue"))
 
@@ -153,18 +184,19 @@ def activity_coefficients(stakes: DataFrame, tax: DataFrame, iterations: int) ->
     the current coefficients predict for them, then sets each coefficient to what its activity
     received per euro of revenue.
     """
-    taxed = stakes.join(yearly_tax(tax).where(F.col("tax_turnover") > 0), COMPANY_YEAR)
+    taxed = checkpoint(stakes.join(yearly_tax(tax).where(F.col("tax_turnover") > 0), COMPANY_YEAR))
     # A company-year has at most one stake per activity code, so no partition can be hot. With the
-    # coefficients broadcast, all iterations read this one shuffle.
-    rows = checkpoint(taxed).repartition(*COMPANY_YEAR)
-    coefficients = checkpoint(
-        rows.groupBy("activity_code").agg(F.sum("revenue").alias("activity_revenue"), F.lit(1.0).alias("coefficient"))
-    )
+    # coefficients broadcast, the iterations of a plan all read this one shuffle.
+    rows = decimals_as_doubles(taxed).repartition(*COMPANY_YEAR)
+    revenues = taxed.groupBy("activity_code").agg(F.sum("revenue").cast("double").alias("activity_revenue"))
+    coefficients = checkpoint(revenues.withColumn("coefficient", F.lit(1.0)))
     activity_count = coefficients.count()
 
     predicted = F.col("revenue") * F.col("coefficient")
     received = F.col("tax_turnover") * predicted / F.sum(predicted).over(Window.partitionBy(COMPANY_YEAR))
-    for _ in range(iterations):
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_PLAN == 0:
+            coefficients = materialize(coefficients)
         coefficients = (
             rows.join(broadcast_if_few(coefficients, activity_count), "activity_code")
             .withColumn("received", received)

@@ -1,15 +1,17 @@
 """Who holds what in a market: one activity in one year.
 
 One market may hold a third of all stakes. So nothing here sorts a whole market in one task or
-compares its companies pairwise; ranks and sums come from `operators.ranking`.
+compares its companies pairwise; ranks and sums come from `operators.slices`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorscope.functions.amounts import ratio
-from sectorscope.operators.joins import lookup
-from sectorscope.operators.ranking import exact_percentiles, ranked_values, running_totals, top_per_group, year_before
+from sectorscope.functions.amounts import ratio, sum_where
+from sectorscope.operators.joins import broadcast_if_few, lookup
+from sectorscope.operators.ranking import top_per_group, year_before
+from sectorscope.operators.slices import exact_percentiles, number_by_amount, rank_amounts, running_totals, sort_key
+from sectorscope.scratch import checkpoint
 from sectorscope.star.facts import COMPANY_YEAR, MARKET
 
 BENCHMARKS = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}
@@ -22,9 +24,13 @@ def largest_first() -> list[Column]:
 
 def top_facts(facts: DataFrame, companies: DataFrame, year: int, k: int) -> DataFrame:
     """The year's `k` largest facts of known companies. Each activity competes by itself."""
-    named = lookup(facts.where(F.col("report_year") == year), companies, ["registry_code"])
-    top = top_per_group(named, ["report_year"], largest_first(), k)
-    return top.select("rank_no", "registry_code", "company_name", "revenue", "report_year")
+    of_year = facts.where(F.col("report_year") == year).select("registry_code", "revenue", "report_year")
+    known = lookup(of_year, companies.select("registry_code"), ["registry_code"], "left_semi")
+    top = broadcast_if_few(checkpoint(known.orderBy(largest_first()).limit(k)), k)
+    # The semi-join reaches the scan, so that names are worked out for the winners only.
+    named = companies.join(top, "registry_code", "left_semi").join(top, "registry_code")
+    numbered = top_per_group(named, ["report_year"], largest_first(), k)
+    return numbered.select("rank_no", "registry_code", "company_name", "revenue", "report_year")
 
 
 def top_companies(facts: DataFrame, companies: DataFrame, k: int) -> DataFrame:
@@ -42,37 +48,32 @@ def company_revenues(facts: DataFrame) -> DataFrame:
 
 def shares(stakes: DataFrame) -> DataFrame:
     """Every stake's market share, rank and rank a year earlier. Equal stakes share a rank."""
-    places = ranked_values(stakes, MARKET, "revenue").select(
+    return rank_amounts(stakes, MARKET, "revenue").select(
         *MARKET,
+        "registry_code",
         "revenue",
         ratio("revenue", "group_amount").alias("market_share"),
-        (F.col("rows_above") + 1).alias("rank_no"),
+        "rank_no",
         ratio("running_amount", "group_amount").alias("cumulative_share"),
+        year_before("rank_no", ["registry_code", "activity_code"]).alias("previous_rank"),
     )
-    ranked = lookup(stakes, places, [*MARKET, "revenue"])
-    return ranked.withColumn("previous_rank", year_before("rank_no", ["registry_code", "activity_code"]))
 
 
 def concentration(stakes: DataFrame) -> DataFrame:
     """Each market's Herfindahl-Hirschman index, top-4 and top-10 shares, and Gini coefficient."""
-    size, equal, above = F.col("group_rows"), F.col("rows"), F.col("rows_above")
-    total = F.sum("amount")
-
-    def top_share(k: int) -> Column:
-        among_top = F.greatest(F.least(equal, k - above), F.lit(0))
-        return ratio(F.sum(F.col("revenue") * among_top), total)
-
+    below, above = F.col("place") - 1, F.col("group_rows") - F.col("place")
+    total, squares = F.sum("revenue"), F.sum(F.col("revenue").cast("double") ** 2)
     # Over all pairs, a stake is added once per smaller stake and subtracted once per greater one.
-    differences = F.sum(F.col("amount") * (size - equal - 2 * above))
+    differences = F.sum(F.col("revenue") * (below - above))
     return (
-        ranked_values(stakes, MARKET, "revenue")
+        number_by_amount(stakes, MARKET, "revenue", "place")
         .groupBy(MARKET)
         .agg(
-            F.sum(equal).alias("companies"),
-            (10_000 * F.sum(equal * ratio("revenue", "group_amount") ** 2)).alias("hhi"),
-            top_share(4).alias("top4_share"),
-            top_share(10).alias("top10_share"),
-            (ratio(differences, total) / F.sum(equal)).alias("gini"),
+            F.count("*").alias("companies"),
+            (10_000 * ratio(squares, total.cast("double") ** 2)).alias("hhi"),
+            ratio(sum_where(above < 4, "revenue"), total).alias("top4_share"),
+            ratio(sum_where(above < 10, "revenue"), total).alias("top10_share"),
+            (ratio(differences, total) / F.count("*")).alias("gini"),
         )
     )
 
@@ -90,29 +91,28 @@ def size_benchmarks(stakes: DataFrame) -> DataFrame:
 def size_peers(stakes: DataFrame, factor: int = 2) -> DataFrame:
     """Count and sum each stake's competitors that are within `factor` times its size, either way.
 
-    Each distinct amount is sorted in together with two weightless marks for the ends of its
-    range. What lies in the range is the difference of the running totals at those marks.
+    Each stake spans from its amount to `factor` times that, and peers are stakes whose spans
+    overlap. No span lies inside another, so when all ends are sorted, each peer has exactly one
+    end between a stake's own two. The running totals at those two ends give the answer.
     """
-    sizes = stakes.groupBy(*MARKET, "revenue").agg(F.count("*").alias("rows"), F.sum("revenue").alias("amount"))
-    # Side -1 opens a range, 0 is the amount itself and 1 closes the range. Positions are scaled
-    # by `factor`, so that nothing is divided and the comparison stays exact.
-    side = F.col("side")
-    marks = sizes.withColumn("side", F.explode(F.lit([-1, 0, 1]))).withColumns(
-        {
-            "position": F.col("revenue") * F.get(F.lit([1, factor, factor**2]), side + 1),
-            "rows": F.when(side == 0, F.col("rows")).otherwise(0),
-            "amount": F.when(side == 0, F.col("amount")).otherwise(0),
-        }
+    is_upper = F.col("is_upper")
+    position = F.when(is_upper, F.col("revenue") * factor).otherwise(F.col("revenue"))
+    ends = stakes.withColumn("is_upper", F.explode(F.lit([False, True]))).withColumns(
+        {"rough_position": sort_key(position), "position": position, "ends": F.lit(1)}
     )
-    ranges = (
-        running_totals(marks, MARKET, ["position", "side"], ["rows", "amount"])
-        .groupBy(*MARKET, "revenue")
+    order = ["rough_position", "position", "is_upper", "registry_code"]
+
+    def across_span(running: str) -> Column:
+        return F.sum(F.when(is_upper, F.col(running)).otherwise(-F.col(running)))
+
+    return (
+        running_totals(ends, MARKET, order, ["ends", "revenue"])
+        .groupBy(*MARKET, "registry_code", "revenue")
         .agg(
-            (F.sum(side * F.col("running_rows")) - 1).alias("peer_count"),
-            (F.sum(side * F.col("running_amount")) - F.col("revenue")).alias("peer_revenue"),
+            (across_span("running_ends") - 1).alias("peer_count"),
+            (across_span("running_revenue") - F.col("revenue")).alias("peer_revenue"),
         )
     )
-    return lookup(stakes, ranges, [*MARKET, "revenue"])
 
 
 def diversification(stakes: DataFrame) -> DataFrame:

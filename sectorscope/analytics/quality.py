@@ -9,9 +9,11 @@ from sectorscope.functions.amounts import sum_where
 from sectorscope.functions.periods import before
 from sectorscope.operators.frames import literal_rows
 from sectorscope.operators.joins import join_null_safe, lookup
-from sectorscope.operators.ranking import number_rows
+from sectorscope.operators.keys import has_null
+from sectorscope.operators.ranking import least_per_key
+from sectorscope.operators.slices import number_rows
 from sectorscope.sources.inputs import Delivery
-from sectorscope.star.facts import COMPANY_YEAR, LINE_VALUES, MARKET, dated_facts
+from sectorscope.star.facts import COMPANY_YEAR, LINE_KEY, LINE_VALUES, MARKET, dated_facts
 
 # Size classes for audits: the least revenue of each, and one in how many reports is drawn.
 AUDIT_CLASSES = {"large": (1_000_000, 10), "medium": (100_000, 50), "small": (None, 100)}
@@ -20,7 +22,8 @@ AUDIT_CLASSES = {"large": (1_000_000, 10), "medium": (100_000, 50), "small": (No
 def describe_columns(rows: DataFrame) -> DataFrame:
     """The name, position and type of each column."""
     columns = [(name, position, data_type) for position, (name, data_type) in enumerate(rows.dtypes, start=1)]
-    return literal_rows(rows.sparkSession, columns, {"column_name": "string", "column_no": "int", "data_type": "string"})
+    schema = {"column_name": "string", "column_no": "int", "data_type": "string"}
+    return literal_rows(rows.sparkSession, columns, schema)
 
 
 def preview(rows: DataFrame, count: int = 5) -> list[Row]:
@@ -45,7 +48,7 @@ def key_problems(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     variants = rows.groupBy(rows.columns).count()
     keys = variants.groupBy(*key).agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
     problem = (
-        F.when(F.array_contains(F.array(*map(F.isnull, key)), True), "null_key")
+        F.when(has_null(key), "null_key")
         .when(F.col("variants") > 1, "conflict")
         .when(F.col("row_count") > 1, "repeat")
     )
@@ -93,7 +96,8 @@ def source_coverage(delivery: Delivery) -> DataFrame:
         .groupBy("registry_code", F.col("tax_year").alias("data_year"))
         .agg(F.count("*").alias("tax_rows"))
     )
-    coverage = F.when(F.isnull("tax_rows"), "register_only").when(F.isnull("report_count"), "tax_only").otherwise("both")
+    no_tax, no_report = F.isnull("tax_rows"), F.isnull("report_count")
+    coverage = F.when(no_tax, "register_only").when(no_report, "tax_only").otherwise("both")
     counts = (F.zeroifnull(name).alias(name) for name in ("report_count", "reports_without_lines", "tax_rows"))
     key = ["registry_code", "data_year"]
     return register.join(declared, key, "full").select(*key, coverage.alias("coverage"), *counts)
@@ -123,7 +127,9 @@ def deletion_effect(facts_before: DataFrame, facts_after: DataFrame) -> DataFram
     """The facts and the revenue that a deletion kept and removed, per market."""
 
     def totals(facts: DataFrame, prefix: str) -> DataFrame:
-        return facts.groupBy(MARKET).agg(F.count("*").alias(f"{prefix}_rows"), F.sum("revenue").alias(f"{prefix}_revenue"))
+        return facts.groupBy(MARKET).agg(
+            F.count("*").alias(f"{prefix}_rows"), F.sum("revenue").alias(f"{prefix}_revenue")
+        )
 
     def kept_and_deleted(figure: str) -> list[Column]:
         kept = F.zeroifnull(f"kept_{figure}")
@@ -138,15 +144,14 @@ def restatements(lines: DataFrame) -> DataFrame:
 
     Of several amounts on one day the greatest counts.
     """
-    line = ["report_id", "activity_code"]
     days = (
         lines.dropna(subset=LINE_VALUES)
-        .groupBy(*line, F.col("loaded_at").cast("date").alias("load_date"))
+        .groupBy(*LINE_KEY, F.col("loaded_at").cast("date").alias("load_date"))
         .agg(F.max("revenue").alias("new_revenue"))
     )
-    in_time = Window.partitionBy(line).orderBy("load_date")
+    in_time = Window.partitionBy(LINE_KEY).orderBy("load_date")
     changes = days.select(
-        *line,
+        *LINE_KEY,
         "load_date",
         F.lag("load_date").over(in_time).alias("previous_date"),
         F.lag("new_revenue").over(in_time).alias("old_revenue"),
@@ -161,21 +166,21 @@ def publication_delays(reports: DataFrame, months_allowed: int) -> DataFrame:
     A report is late if it was first loaded more than `months_allowed` calendar months after its period end.
     """
     order = ["loaded_at", "period_end", "report_year"]
-    firsts = reports.dropna(subset=["report_id", *order]).groupBy("report_id").agg(F.min(F.struct(order)).alias("first"))
-    loaded_on, period_end = F.col("first.loaded_at").cast("date"), F.col("first.period_end")
-    months = (F.year(loaded_on) - F.year(period_end)) * 12 + F.month(loaded_on) - F.month(period_end)
+    firsts = least_per_key(reports.select("report_id", *order).dropna(), ["report_id"], order)
+    loaded_on = F.col("loaded_at").cast("date")
+    months = (F.year(loaded_on) - F.year("period_end")) * 12 + F.month(loaded_on) - F.month("period_end")
     # Counting reports per number of days first leaves the windows at most a row per calendar day.
-    delays = firsts.groupBy(F.col("first.report_year").alias("report_year"), F.datediff(loaded_on, period_end).alias("days")).agg(
+    delays = firsts.groupBy("report_year", F.datediff(loaded_on, "period_end").alias("days")).agg(
         F.count("*").alias("reports"), F.count_if(months > months_allowed).alias("late_reports")
     )
-    year = Window.partitionBy("report_year")
-    placed = delays.withColumns({"so_far": F.sum("reports").over(year.orderBy("days")), "total": F.sum("reports").over(year)})
+    year, count = Window.partitionBy("report_year"), F.sum("reports")
+    placed = delays.withColumns({"so_far": count.over(year.orderBy("days")), "total": count.over(year)})
 
     def reached_by(percent: int) -> Column:
         return F.min(F.when(100 * F.col("so_far") >= percent * F.col("total"), F.col("days")))
 
     return placed.groupBy("report_year").agg(
-        F.sum("reports").alias("reports"),
+        count.alias("reports"),
         reached_by(50).alias("median_days"),
         reached_by(90).alias("p90_days"),
         F.max("days").alias("max_days"),
@@ -195,7 +200,8 @@ def audit_sample(facts: DataFrame, seed: int) -> DataFrame:
             for name, (least, _) in AUDIT_CLASSES.items()
         )
     )
-    reports = facts.dropna(subset=["report_year"]).groupBy("report_year", "report_id").agg(size_class.alias("size_class"))
+    dated = facts.dropna(subset=["report_year"])
+    reports = dated.groupBy("report_year", "report_id").agg(size_class.alias("size_class"))
     stratum = ["report_year", "size_class"]
     lots = [F.xxhash64(F.lit(seed), "report_year", "report_id"), "report_id"]
     one_in = F.coalesce(*(F.when(F.col("size_class") == name, rate) for name, (_, rate) in AUDIT_CLASSES.items()))

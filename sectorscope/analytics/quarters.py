@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.amounts import ratio, sum_where
+from sectorscope.functions.codes import nace_code
 from sectorscope.functions.periods import QUARTERS, quarter_index, quarter_number, quarter_of, year_of
+from sectorscope.operators.joins import lookup
+from sectorscope.operators.ranking import year_before
+from sectorscope.scratch import checkpoint, materialize
 from sectorscope.star.facts import COMPANY_YEAR
 
 QUARTER_COLUMNS = [f"q{number}" for number in QUARTERS]
@@ -98,3 +102,58 @@ def seasonality(stakes: DataFrame, tax: DataFrame) -> DataFrame:
         "revenue",
         (4 * ratio("revenue", "total")).alias("seasonal_index"),
     )
+
+
+def sector_turnover_growth(stakes: DataFrame, tax: DataFrame) -> DataFrame:
+    """Each NACE class's tax turnover against the same quarter a year earlier: the earliest sign of a turn.
+
+    Only companies with positive turnover in both quarters count, so missing declarations don't
+    pass for a slump. A company's turnover is divided over classes as its last reported revenue was.
+    """
+    company = Window.partitionBy("registry_code")
+    mixes = (
+        stakes.withColumn("is_latest", F.col("report_year") == F.max("report_year").over(company))
+        .where("is_latest")
+        .groupBy("registry_code", nace_code().alias("nace_code"))
+        .agg(F.sum("revenue").alias("revenue"))
+        .select("registry_code", "nace_code", ratio("revenue", F.sum("revenue").over(company)).alias("share"))
+    )
+    comparable = (
+        quarterly_turnover(tax)
+        .withColumn("turnover", F.col("turnover").cast("double"))
+        .withColumn("earlier", year_before("turnover", ["registry_code", "quarter_no"], "tax_year"))
+        .where((F.col("turnover") > 0) & (F.col("earlier") > 0))
+    )
+    now, earlier = (F.sum(F.col("share") * F.col(name)) for name in ("turnover", "earlier"))
+    return (
+        comparable.join(mixes, "registry_code")
+        .groupBy("nace_code", "tax_year", "quarter_no")
+        .agg(
+            F.count("*").alias("companies"),
+            now.alias("turnover"),
+            earlier.alias("turnover_year_before"),
+            ratio(now, earlier).alias("growth_factor"),
+        )
+    )
+
+
+def tax_groups(tax: DataFrame) -> DataFrame:
+    """The registry codes under which several units declare: most of their quarters have more than one name."""
+    key = ["registry_code", "tax_year", "quarter_no"]
+    rows = tax.withColumn("quarter_no", quarter_number()).dropna(subset=[*key, "company_name"])
+    name = F.xxhash64("company_name")
+    quarters = rows.groupBy(key).agg((F.min(name) != F.max(name)).alias("several_names"))
+    codes = quarters.groupBy("registry_code").agg((2 * F.count_if("several_names") > F.count("*")).alias("is_group"))
+    return codes.where("is_group").select("registry_code")
+
+
+def tax_group_units(tax: DataFrame) -> DataFrame:
+    """Each unit's yearly `turnover` and its share of its tax group's.
+
+    The star books a group's whole turnover under one code, which inflates that company's coefficient.
+    """
+    group_year = ["registry_code", "tax_year"]
+    of_groups = lookup(tax, materialize(tax_groups(tax)), ["registry_code"], "left_semi")
+    units = checkpoint(of_groups.groupBy(*group_year, "company_name").agg(F.sum("turnover").alias("turnover")))
+    totals = units.groupBy(group_year).agg(F.count("*").alias("group_units"), F.sum("turnover").alias("total"))
+    return lookup(units, totals, group_year).withColumn("group_share", ratio("turnover", "total")).drop("total")

@@ -28,30 +28,42 @@ def leader_rivals(stakes: DataFrame, k: int) -> DataFrame:
     `stakes` are those of one year. Ties, for the lead and among rivals, go to the smallest code.
     """
     rivals = materialize(_with_remainders(stakes))
-    largest = top_per_group(rivals, ["activity_code"], [F.desc("revenue"), "rival_code"], k + 1)
-    # All stakes above a leader's own tie at the leader's amount; then the smallest codes win.
-    smallest_codes = top_per_group(rivals, ["activity_code", "magnitude"], ["rival_code"], k + 1)
-    seeds = checkpoint(largest.unionByName(smallest_codes).drop("rank_no").distinct())
-    leading = checkpoint(
-        rivals.join(largest.where(F.col("rank_no") == 1), "rival_code", "left_semi")
+    seeds = materialize(_seed_stakes(rivals, k))
+    leaders = top_per_group(seeds, ["activity_code"], [F.desc("revenue"), "rival_code"], 1)
+    leading = materialize(
+        rivals.join(leaders, "rival_code", "left_semi")
         .select("rival_code", "activity_code", "revenue", "remainder")
         .toDF("leader_code", "activity_code", "own_revenue", "own_remainder")
     )
+    last_places = _closest(leading.join(seeds, "activity_code"), k).where(F.col("rank_no") == k)
+    bars = last_places.select("leader_code", _standing(F.col("overlap")).alias("bar"))
+    candidates = _candidates(leading.join(bars, "leader_code", "left"), rivals, seeds)
+    shared = candidates.join(leading, "leader_code").join(rivals, _STAKE)
+    return _closest(shared, k).select("leader_code", "rank_no", "rival_code", "shared_activities", "overlap")
+
+
+def _seed_stakes(rivals: DataFrame, k: int) -> DataFrame:
+    """The stakes that would be a leader's first `k` rivals if it had just that one activity."""
+    largest = top_per_group(rivals, ["activity_code"], [F.desc("revenue"), "rival_code"], k + 1)
+    # All stakes above a leader's own tie at the leader's amount; then the smallest codes win.
+    smallest_codes = top_per_group(rivals, ["activity_code", "magnitude"], ["rival_code"], k + 1)
+    return largest.unionByName(smallest_codes).drop("rank_no").distinct()
 
-    bars = _closest(leading.join(seeds, "activity_code"), k).where(F.col("rank_no") == k)
-    probes = leading.join(bars.select("leader_code", _standing(F.col("overlap")).alias("bar")), "leader_code", "left")
+
+def _candidates(leading: DataFrame, rivals: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The pairs of a leader and a rival whose best case clears the leader's `bar`, if it has one."""
     best_case = F.least("own_revenue", "revenue") + F.least("own_remainder", "remainder")
     clears_bar = F.isnull("bar") | (_standing(best_case) <= F.col("bar"))
-
-    blocked = rivals.join(seeds.select(*_STAKE, F.lit(True).alias("is_seed")), _STAKE, "left").fillna({"is_seed": False})
+    marks = seeds.select(*_STAKE, F.lit(True).alias("is_seed"))
+    blocked = rivals.join(marks, _STAKE, "left").fillna({"is_seed": False})
+    # A block is judged as if one of its stakes had the best of each value.
     blocks = blocked.groupBy(_BLOCK).agg(
-        F.max("revenue").alias("revenue"), F.max("remainder").alias("remainder"), F.min("rival_code").alias("rival_code")
+        F.max("revenue").alias("revenue"),
+        F.max("remainder").alias("remainder"),
+        F.min("rival_code").alias("rival_code"),
     )
-    opened = probes.join(blocks, "activity_code").where(clears_bar).drop("revenue", "remainder", "rival_code")
-    candidates = blocked.join(opened, _BLOCK).where(clears_bar).select(_PAIR).distinct()
-
-    shared = candidates.join(leading, "leader_code").join(rivals, _STAKE)
-    return _closest(shared, k).select("leader_code", "rank_no", "rival_code", "shared_activities", "overlap")
+    opened = leading.join(blocks, "activity_code").where(clears_bar).drop("revenue", "remainder", "rival_code")
+    return blocked.join(opened, _BLOCK).where(clears_bar).select(_PAIR).distinct()
 
 
 def _with_remainders(stakes: DataFrame) -> DataFrame:
@@ -74,9 +86,7 @@ def _standing(overlap: Column) -> Column:
 
 
 def _closest(shared_stakes: DataFrame, k: int) -> DataFrame:
-    overlaps = (
-        shared_stakes.where(F.col("leader_code") != F.col("rival_code"))
-        .groupBy(_PAIR)
-        .agg(F.count("*").cast("int").alias("shared_activities"), F.sum(F.least("own_revenue", "revenue")).alias("overlap"))
-    )
+    pairs = shared_stakes.where(F.col("leader_code") != F.col("rival_code")).groupBy(_PAIR)
+    overlap = F.sum(F.least("own_revenue", "revenue"))
+    overlaps = pairs.agg(F.count("*").cast("int").alias("shared_activities"), overlap.alias("overlap"))
     return top_per_group(overlaps, ["leader_code"], [F.desc("overlap"), "rival_code"], k)

@@ -46,11 +46,11 @@ def trend_by_load_date(dated_facts: DataFrame) -> DataFrame:
 def classification_rollup(facts: DataFrame) -> DataFrame:
     """Revenue and distinct companies per year for each activity, NACE class and division, and overall."""
     levels = {"activity": F.col("activity_code"), "nace": nace_code(), "division": division_code(), "all": F.lit("")}
-    places = F.array(*(F.struct(F.lit(name).alias("level_name"), code.alias("level_code")) for name, code in levels.items()))
+    places = F.map_from_arrays(F.lit(list(levels)), F.array(*levels.values()))
     # Spark counts distinct companies by grouping on them first, which spreads the 'all' rows evenly.
     return (
         facts.dropna(subset=MARKET)
-        .select("report_year", "registry_code", "revenue", F.inline(places))
+        .select("report_year", "registry_code", "revenue", F.explode(places).alias("level_name", "level_code"))
         .groupBy("report_year", "level_name", "level_code")
         .agg(F.sum("revenue").alias("total_revenue"), F.count_distinct("registry_code").alias("companies"))
     )
@@ -141,7 +141,8 @@ def cohort_survival(stakes: DataFrame) -> DataFrame:
     years = sorted(distinct_values(activity, "report_year"))[1:]
     followed = (
         activity.where((F.col("report_year") == F.col("cohort_year")) & F.col("cohort_year").isin(years))
-        .select(*cohort, F.col("active").alias("cohort_size"), F.explode(F.lit(years).cast("array<int>")).alias("report_year"))
+        .select(*cohort, F.col("active").alias("cohort_size"))
+        .withColumn("report_year", F.explode(F.lit(years).cast("array<int>")))
         .where(F.col("report_year") >= F.col("cohort_year"))
     )
     return followed.join(activity, [*cohort, "report_year"], "left").select(

@@ -30,13 +30,10 @@ def similar_companies(stakes: DataFrame, k: int, min_similarity: float) -> DataF
     if min_similarity <= math.sqrt(0.5):
         raise ValueError("min_similarity must exceed the square root of 1/2")
     weights = materialize(_unit_weights(stakes))
-    profiles = materialize(
-        weights.groupBy("registry_code").agg(
-            F.map_from_entries(F.sort_array(F.collect_list(F.struct("activity_code", "weight")))).alias("profile")
-        )
-    )
+    profile = F.map_from_entries(F.sort_array(F.collect_list(F.struct("activity_code", "weight"))))
+    profiles = materialize(weights.groupBy("registry_code").agg(profile.alias("profile")))
     quick = checkpoint(_matches(_cell_candidates(weights, k, min_similarity), profiles, min_similarity))
-    served = quick.groupBy("registry_code").count().where(F.col("count") >= k)
+    served = quick.groupBy("registry_code").agg((F.count("*") >= k).alias("is_served"))
     remaining = _bounded_candidates(weights, served, min_similarity).join(quick, _PAIR, "left_anti")
     found = quick.unionByName(_matches(remaining, profiles, min_similarity))
     numbered = top_per_group(found, ["registry_code"], [F.desc("similarity"), "match_code"], k, "match_no")
@@ -60,47 +57,22 @@ def _cell_candidates(weights: DataFrame, k: int, min_similarity: float) -> DataF
     shape = F.transform(
         "head", lambda item: F.struct(item["activity_code"], F.round(item["weight"] / F.col("purity") / _CELL_WIDTH))
     )
-    members = heads.where(F.col("purity") >= min_similarity - _TOLERANCE).select(
-        "registry_code", "purity", F.xxhash64(shape).alias("cell")
-    )
-    members = checkpoint(members)
+    pure_enough = heads.where(F.col("purity") >= min_similarity - _TOLERANCE)
+    members = checkpoint(pure_enough.select("registry_code", "purity", F.xxhash64(shape).alias("cell")))
     purest = top_per_group(members, ["cell"], [F.desc("purity"), "registry_code"], k + 1)
     return lookup(members, purest.select("cell", F.col("registry_code").alias("match_code")), ["cell"]).select(_PAIR)
 
 
 def _bounded_candidates(weights: DataFrame, served: DataFrame, min_similarity: float) -> DataFrame:
-    """All pairs that share two or more activities and may match, for the companies not yet `served`.
+    """The pairs that share two or more activities and may match, for the companies not yet served.
 
     Pairs meet on the two least crowded activities that they share; the rest of their cosine is at
     most the product of their `tail` lengths, over more crowded activities. A match on one
     activity alone needs no search: the purest companies of that activity would match as well.
     """
-    crowded_first = Window.partitionBy("registry_code").orderBy(F.desc("count"), "activity_code")
-    more_crowded = crowded_first.rowsBetween(Window.unboundedPreceding, -1)
-    one_bit = F.expr("shiftleft(1L, hash(activity_code))")
-    ordered = lookup(weights, weights.groupBy("activity_code").count(), ["activity_code"]).select(
-        "registry_code",
-        "activity_code",
-        "weight",
-        F.row_number().over(crowded_first).alias("place"),
-        F.sqrt(F.zeroifnull(F.sum(F.col("weight") ** 2).over(more_crowded))).alias("tail"),
-        F.bit_or(one_bit).over(more_crowded).alias("tail_bits"),
-    )
-    ordered = checkpoint(ordered)
     floor = min_similarity - _TOLERANCE
-    firsts = (
-        ordered.where(F.hypot("weight", "tail") >= floor)
-        .select("registry_code", "activity_code", "weight", "place")
-        .toDF("registry_code", "first_code", "first_weight", "first_place")
-    )
-    signatures = checkpoint(
-        firsts.join(ordered, "registry_code")
-        .where((F.col("place") < F.col("first_place")) & (F.hypot("first_weight", F.hypot("weight", "tail")) >= floor))
-        .select(
-            "first_code", "activity_code", "registry_code", F.struct("first_weight", "weight", "tail", "tail_bits").alias("own")
-        )
-    )
-
+    signatures = checkpoint(_signatures(_with_tails(weights), served, floor))
+    seekers = signatures.where(~F.col("is_served"))
     others = signatures.withColumnsRenamed({"registry_code": "match_code", "own": "other"})
     own, other = F.col("own"), F.col("other")
     tails_meet = own["tail_bits"].bitwiseAND(other["tail_bits"]) != 0
@@ -109,14 +81,43 @@ def _bounded_candidates(weights: DataFrame, served: DataFrame, min_similarity: f
         + own["weight"] * other["weight"]
         + F.when(tails_meet, own["tail"] * other["tail"]).otherwise(0.0)
     )
-    seekers = signatures.join(served, "registry_code", "left_anti")
     return seekers.join(others, ["first_code", "activity_code"]).where(best_case >= floor).select(_PAIR)
 
 
+def _with_tails(weights: DataFrame) -> DataFrame:
+    """Each company's `items`, most crowded activity first, each with the length and a bit set of those before it."""
+    crowded_first = Window.partitionBy("registry_code").orderBy(F.desc("count"), "activity_code")
+    more_crowded = crowded_first.rowsBetween(Window.unboundedPreceding, -1)
+    item = F.struct(
+        F.row_number().over(crowded_first).alias("place"),
+        "activity_code",
+        "weight",
+        F.sqrt(F.zeroifnull(F.sum(F.col("weight") ** 2).over(more_crowded))).alias("tail"),
+        F.bit_or(F.expr("shiftleft(1L, hash(activity_code))")).over(more_crowded).alias("tail_bits"),
+    )
+    items = lookup(weights, weights.groupBy("activity_code").count(), ["activity_code"]).withColumn("item", item)
+    return items.groupBy("registry_code").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _signatures(companies: DataFrame, served: DataFrame, floor: float) -> DataFrame:
+    """The two activities of a company on which a match could begin: with their tail they weigh at least `floor`."""
+    marked = companies.join(served, "registry_code", "left").fillna({"is_served": False})
+    firsts = marked.withColumn("first", F.explode("items")).where(F.hypot("first.weight", "first.tail") >= floor)
+    seconds = firsts.withColumn("second", F.explode(F.slice("items", 1, F.col("first.place") - 1)))
+    own = F.struct(F.col("first.weight").alias("first_weight"), "second.weight", "second.tail", "second.tail_bits")
+    return seconds.where(F.hypot("first.weight", F.hypot("second.weight", "second.tail")) >= floor).select(
+        F.col("first.activity_code").alias("first_code"),
+        "second.activity_code",
+        "registry_code",
+        "is_served",
+        own.alias("own"),
+    )
+
+
 def _matches(candidates: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:
     pairs = candidates.where(F.col("registry_code") != F.col("match_code")).distinct()
     both = pairs.join(profiles.toDF("match_code", "match_profile"), "match_code").join(profiles, "registry_code")
-    products = F.map_zip_with("profile", "match_profile", lambda _, own, other: F.zeroifnull(own * other))
+    products = F.transform_values("profile", lambda code, weight: weight * F.zeroifnull(F.col("match_profile")[code]))
     cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
     scored = both.select(*_PAIR, F.least(cosine, F.lit(1.0)).alias("similarity"))
     return scored.where(F.col("similarity") >= min_similarity)

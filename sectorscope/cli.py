@@ -5,18 +5,20 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorscope.ingest import sheets
+from sectorscope.ingest import lake, sheets
 from sectorscope.ingest.feeds import REGISTER_FEED, TAX_FEED, UNZIPPED_REGISTER_FEED
-from sectorscope.ingest.records import read_csv_folder, read_downloads
+from sectorscope.ingest.harvest import harvest
+from sectorscope.ingest.records import Reading, read_csv_folder, read_files
 from sectorscope.jobs import JOBS
+from sectorscope.scratch import tidying_up
 from sectorscope.session import build_session
 from sectorscope.sources.downloads import discover_files
 from sectorscope.star.quarterly import run_quarter
-from sectorscope.star.refresh import COMPLETED_RUNS
+from sectorscope.star.refresh import COMPLETED_RUNS, Mode
 from sectorscope.star.views import query_star, stored_star
 from sectorscope.warehouse import Warehouse
 
@@ -29,11 +31,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("sectorscope").setLevel(logging.INFO)
-    result = options.action(build_session(), options)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=False)
+    spark = build_session()
+    with tidying_up(spark):
+        result = options.action(spark, options)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.show, truncate=False)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -41,14 +45,29 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return JOBS[options.job](spark, options.data_dir, **location, **options.parameters)
 
 
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse)
+    harvest(warehouse, options.page_urls, options.only_new)
+    return warehouse.read(lake.LAKE_FILES).orderBy("fetched_at", ascending=False)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.unzipped:
         readings = [read_csv_folder(spark, options.folder, feed) for feed in (TAX_FEED, UNZIPPED_REGISTER_FEED)]
     else:
-        patterns = {TAX_FEED: "*.csv", REGISTER_FEED: "*.zip"}
-        readings = [read_downloads(discover_files(spark, options.folder, glob), feed) for feed, glob in patterns.items()]
+        globs = {TAX_FEED: "*.csv", REGISTER_FEED: "*.zip"}
+        readings = [read_files(discover_files(spark, options.folder, glob), feed) for feed, glob in globs.items()]
+    return _refresh(Warehouse(spark, options.warehouse), readings, options.mode)
+
+
+def _load_lake(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
-    run_quarter(warehouse, readings, options.mode)
+    readings = [read_files(lake.read_lake(warehouse, feed), feed) for feed in (TAX_FEED, REGISTER_FEED)]
+    return _refresh(warehouse, readings, options.mode)
+
+
+def _refresh(warehouse: Warehouse, readings: Sequence[Reading], mode: Mode) -> DataFrame:
+    run_quarter(warehouse, readings, mode)
     return warehouse.read(COMPLETED_RUNS).orderBy("run_no", ascending=False)
 
 
@@ -80,10 +99,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--warehouse", help="where a job that stores tables keeps them")
     run.add_argument("--parameters", type=json.loads, default={}, help="the job's keyword arguments, as JSON")
 
+    fetch = command("fetch", _fetch, "download the files that listing pages offer into the warehouse's data lake")
+    fetch.add_argument("warehouse")
+    fetch.add_argument("page_urls", nargs="+", metavar="page_url")
+    fetch.add_argument("--only-new", action="store_true", help="leave out names that the lake has already")
+
+    load_lake = command("load-lake", _load_lake, "load the files in the data lake and refresh the star")
+    load_lake.add_argument("warehouse")
+    load_lake.add_argument("--mode", choices=get_args(Mode), default="append")
+
     load = command("load", _load, "load a folder of downloaded ZIP and CSV files and refresh the star")
     load.add_argument("folder")
     load.add_argument("warehouse")
-    load.add_argument("--mode", choices=["append", "rebuild"], default="append")
+    load.add_argument("--mode", choices=get_args(Mode), default="append")
     load.add_argument("--unzipped", action="store_true", help="all files are plain CSV, of any size")
 
     sheet = command("load-sheet", _load_sheet, "load one sheet of an Excel workbook, unless the table exists")

@@ -1,5 +1,6 @@
 """Years, quarters and dates."""
 
+import itertools
 import re
 from collections.abc import Sequence
 
@@ -16,10 +17,14 @@ _ROMAN_QUARTERS = ("i", "ii", "iii", "iv")
 
 def quarter_number(token: Column | str = "tax_quarter") -> Column:
     """1 to 4 for a quarter written as a digit or as a Roman numeral in any case; otherwise null."""
-    folded = F.translate(token, "IV", "iv")
-    return F.coalesce(
-        *(F.when(folded.isin(roman, str(number)), number) for number, roman in zip(QUARTERS, _ROMAN_QUARTERS))
-    )
+
+    def spellings(number: int) -> list[str]:
+        # Comparing with every mix of cases is several times faster than changing each row's case.
+        roman = _ROMAN_QUARTERS[number - 1]
+        return [*map("".join, itertools.product(*zip(roman, roman.upper()))), str(number)]
+
+    text = F.col(token) if isinstance(token, str) else token
+    return F.coalesce(*(F.when(text.isin(spellings(number)), number) for number in QUARTERS))
 
 
 def quarter_index(year: Column, quarter: Column) -> Column:

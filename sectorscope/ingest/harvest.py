@@ -1,0 +1,40 @@
+"""From the publishers' listing pages to files in the data lake."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import functions as F
+
+from sectorscope.ingest.lake import LAKE_FILES, land_downloads
+from sectorscope.ingest.manifests import LISTINGS, pending_files
+from sectorscope.operators.frames import literal_rows
+from sectorscope.scratch import materialize
+from sectorscope.sources.web import Getter, fetch_urls, http_get
+from sectorscope.warehouse import TableSpec, Warehouse
+
+FAILED_FETCHES = TableSpec("failed_fetches", {"url": "string", "fetched_at": "timestamp_ntz", "problem": "string"})
+
+
+class HarvestIncomplete(RuntimeError):
+    """A page or a file couldn't be fetched. All other files have been landed."""
+
+
+def harvest(warehouse: Warehouse, page_urls: Sequence[str], only_new: bool = False, get: Getter = http_get) -> None:
+    """Fetch the pages, then land the files that they offer; with `only_new`, just those that the lake lacks.
+
+    Failures are listed in `FAILED_FETCHES` and raise `HarvestIncomplete`, because facts that are
+    built while a quarter is missing would be stored with too little turnover.
+    """
+    responses = fetch_urls(literal_rows(warehouse.spark, [[url] for url in page_urls], {"url": "string"}), get)
+    html = F.make_valid_utf8(F.col("content").cast("string"))
+    pages = responses.withColumns({"page_id": F.xxhash64("url"), "html": html})
+    present = warehouse.table(LAKE_FILES).read().where(F.lit(only_new))
+    wanted = materialize(pending_files(pages, present, LISTINGS).withColumnRenamed("file_url", "url"))
+
+    files = fetch_urls(wanted, get)
+    downloads = files.where(F.isnull("problem")).join(wanted, "url")
+    land_downloads(warehouse, downloads.withColumn("file_id", F.xxhash64("file_name", "fetched_at")))
+
+    failures = warehouse.table(FAILED_FETCHES)
+    failures.replace(responses.union(files).where(F.isnotnull("problem")))
+    if failure := failures.read().first():
+        raise HarvestIncomplete(f"{failure.url} gave {failure.problem}; see {FAILED_FETCHES.name} for all failures")

@@ -27,7 +27,9 @@ _MEMBER = {"file_id": "bigint", "member_no": "int"}
 LAKE_FILES = TableSpec(
     "lake_files", _SOURCE | SOURCE_FILE | {"fetched_at": "timestamp_ntz"}, key=("source_name", "file_name")
 )
-LAKE_CONTENTS = TableSpec("lake_contents", _SOURCE | {"file_id": "bigint", "content": "binary"}, partition="source_name")
+LAKE_CONTENTS = TableSpec(
+    "lake_contents", _SOURCE | {"file_id": "bigint", "content": "binary"}, partition="source_name"
+)
 
 MEMBERS = TableSpec("archive_members", _MEMBER | {"member_name": "string", "size_bytes": "bigint", "sha256": "string"})
 MEMBER_CONTENTS = TableSpec("archive_member_contents", _MEMBER | {"part_no": "int", "content": "binary"})
@@ -70,7 +72,7 @@ def extract_members(warehouse: Warehouse, archives: DataFrame) -> None:
     """Unpack the current register archives. One that can't be read to its end is recorded instead."""
     wanted = latest_downloads(archives).where(register_dataset(F.col("file_name")).isNotNull())
     parts = materialize(member_parts(wanted))
-    failures = parts.where(F.isnotnull("problem")).select("file_id", "problem")
+    failures = materialize(parts.where(F.isnotnull("problem")).select("file_id", "problem").hint("rebalance"))
     whole = parts.join(failures, "file_id", "left_anti")
     members = whole.groupBy(*_MEMBER, "member_name").agg(
         F.sum(F.octet_length("content")).alias("size_bytes"), F.max("sha256").alias("sha256")
@@ -79,5 +81,5 @@ def extract_members(warehouse: Warehouse, archives: DataFrame) -> None:
         warehouse.spark,
         lambda: warehouse.table(MEMBER_CONTENTS).replace(whole),
         lambda: warehouse.table(MEMBERS).replace(members),
-        lambda: warehouse.table(UNREADABLE_ARCHIVES).replace(failures.join(archives, "file_id")),
+        lambda: warehouse.table(UNREADABLE_ARCHIVES).replace(wanted.join(failures, "file_id")),
     )

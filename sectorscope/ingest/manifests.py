@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.functions.urls import resolve_url, url_basename
 from sectorscope.operators.ranking import greatest_per_key
+from sectorscope.scratch import materialize
 from sectorscope.sources.links import LinkScope, scoped_links
 
 
@@ -24,6 +25,7 @@ REGISTER_LISTING = Listing(
     "register", LinkScope(heading="Majandusaasta aruande andmed"), lambda href: href.endswith(".zip")
 )
 TAX_LISTING = Listing("tax", LinkScope(element_id="tasutud-maksud-failid"), lambda href: href.contains(".csv"))
+LISTINGS = (REGISTER_LISTING, TAX_LISTING)
 
 
 def offered_files(pages: DataFrame, listings: Sequence[Listing]) -> DataFrame:
@@ -55,7 +57,8 @@ def pending_files(pages: DataFrame, downloads: DataFrame, listings: Sequence[Lis
     A URL's current page is its latest fetch that brought any HTML.
     """
     fetches = pages.where(F.isnotnull("html")).select("url", "fetched_at", "page_id")
-    current = pages.join(greatest_per_key(fetches, ["url"], ["fetched_at", "page_id"]), "page_id", "left_semi")
+    latest = materialize(greatest_per_key(fetches, ["url"], ["fetched_at", "page_id"]).select("page_id"))
+    current = pages.join(latest, "page_id", "left_semi")
     name = ["source_name", "file_name"]
     offers = (
         offered_files(current, listings)

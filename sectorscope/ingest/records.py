@@ -10,18 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.functions.amounts import is_missing
-from sectorscope.ingest.feeds import Dataset, Feed
+from sectorscope.ingest.feeds import Dataset, Feed, Field
 from sectorscope.scratch import materialize
 from sectorscope.sources.csv_folders import name_fields, scan_csv_folder
 from sectorscope.sources.delimited import read_headers, record_blocks, split_records
-from sectorscope.sources.downloads import discover_files, latest_downloads, superseded_downloads
+from sectorscope.sources.downloads import discover_files, superseded_downloads
 
 # What can be wrong with a file's content. A file with several problems is reported under the first.
 CONTENT_PROBLEMS = ("unreadable", "no_members", "missing_column", "malformed")
 
 
 class Reading(NamedTuple):
-    """A feed's files and the lazy plan that reads them. Any record may name a `problem` with its file."""
+    """A feed's files and the lazy plan that reads them.
+
+    A file that isn't opened has a `status` that says why. Any record may name a `problem` with its file.
+    """
 
     feed: Feed
     files: DataFrame
@@ -50,25 +53,31 @@ class SortedRecords(NamedTuple):
 
 def read_downloads(downloads: DataFrame, feed: Feed) -> Reading:
     """Read the latest download of every name that belongs to the feed."""
-    wanted = latest_downloads(downloads).where(_name_problem(feed).isNull())
-    blocks = _classified(record_blocks(wanted, feed.opener, feed.encoding), feed)
-    return Reading(feed, downloads, _typed(split_records(blocks, feed.headers), feed))
+    superseded = superseded_downloads(downloads).withColumn("fate", F.lit("superseded"))
+    files = _listed(downloads, feed).join(superseded, "file_id", "left")
+    latest = read_files(downloads.join(superseded, "file_id", "left_anti"), feed)
+    return latest._replace(files=files.withColumn("status", F.coalesce("fate", "status")).drop("fate"))
+
+
+def read_files(files: DataFrame, feed: Feed) -> Reading:
+    """Read every download whose name belongs to the feed, whether or not it is the latest."""
+    blocks = record_blocks(files.where(_name_problem(feed).isNull()), feed.opener, feed.encoding)
+    return Reading(feed, _listed(files, feed), _typed(split_records(_classified(blocks, feed), feed.headers), feed))
 
 
 def read_csv_folder(spark: SparkSession, folder: str, feed: Feed, multi_line: bool = False) -> Reading:
     """Read the feed's plain CSV files in a folder. Unlike a download, such a file may exceed 2 GB."""
     scanned = scan_csv_folder(spark, folder, "*.csv", multi_line).where(_name_problem(feed).isNull())
     records = name_fields(_classified(scanned.withColumn("problem", F.lit(None).cast("string")), feed), feed.headers)
-    return Reading(feed, discover_files(spark, folder, "*.csv"), _typed(records, feed))
+    return Reading(feed, _listed(discover_files(spark, folder, "*.csv"), feed), _typed(records, feed))
 
 
 def sort_records(reading: Reading) -> SortedRecords:
     """Run a reading once, for all the tables that a load writes, and separate the files that don't load."""
     records = materialize(reading.records)
-    broken = records.where(F.isnotnull("problem"))
-    loadable = records.where(F.col("is_record")).join(broken.select("file_id").distinct(), "file_id", "left_anti")
-    files = audit_files(reading._replace(records=broken)).select("file_id", "file_name", "dataset", "status")
-    return SortedRecords(loadable, files.where(F.col("status") != "loaded"))
+    verdicts = audit_files(reading._replace(records=records.where(F.isnotnull("problem"))))
+    skipped = materialize(verdicts.where(F.col("status") != "loaded").select(reading.files.columns))
+    return SortedRecords(records.where(F.col("is_record")).join(skipped, "file_id", "left_anti"), skipped)
 
 
 def audit_files(reading: Reading) -> DataFrame:
@@ -77,25 +86,15 @@ def audit_files(reading: Reading) -> DataFrame:
     The status is 'superseded' by a later download, 'ignored' or 'bad_name' for its name, one of
     `CONTENT_PROBLEMS`, or 'loaded'. A damaged record has bytes that didn't fit the encoding.
     """
-    feed, files, records = reading
-    contents = records.groupBy("file_id").agg(
+    contents = reading.records.groupBy("file_id").agg(
         F.min_by("problem", F.array_position(F.lit(list(CONTENT_PROBLEMS)), F.col("problem"))).alias("problem"),
         F.count_if("is_record").alias("record_count"),
         F.count_if("damaged").alias("damaged_records"),
     )
-    superseded = superseded_downloads(files).withColumn("superseded", F.lit("superseded"))
-    status = F.coalesce("superseded", _name_problem(feed), "problem", F.lit("loaded"))
-    return (
-        files.join(superseded, "file_id", "left")
-        .join(contents, "file_id", "left")
-        .select(
-            "file_id",
-            "file_name",
-            feed.dataset_of(F.col("file_name")).alias("dataset"),
-            status.alias("status"),
-            *(F.when(status == "loaded", F.col(count)).alias(count) for count in ("record_count", "damaged_records")),
-        )
-    )
+    files = reading.files.join(contents, "file_id", "left")
+    judged = files.withColumn("status", F.coalesce("status", "problem", F.lit("loaded"))).drop("problem")
+    is_loaded = F.col("status") == "loaded"
+    return judged.withColumns({count: F.when(is_loaded, F.col(count)) for count in ("record_count", "damaged_records")})
 
 
 def header_layouts(downloads: DataFrame, dataset: Dataset) -> DataFrame:
@@ -113,6 +112,11 @@ def header_layouts(downloads: DataFrame, dataset: Dataset) -> DataFrame:
     return layouts.withColumn("missing_columns", F.array_join(_lacking(F.split("layout", r"\|"), dataset), ","))
 
 
+def _listed(files: DataFrame, feed: Feed) -> DataFrame:
+    dataset = feed.dataset_of(F.col("file_name"))
+    return files.select("file_id", "file_name", dataset.alias("dataset"), _name_problem(feed).alias("status"))
+
+
 def _name_problem(feed: Feed) -> Column:
     """Why a file isn't read, as far as its name tells; null if it is."""
     name = F.col("file_name")
@@ -161,11 +165,11 @@ def _typed(records: DataFrame, feed: Feed) -> DataFrame:
 
 def _faults(feed: Feed) -> Column:
     """The record's unreadable fields as an array, or null if it has none."""
-    faults = []
-    for dataset in feed.datasets:
-        for field in dataset.fields:
-            if field.parse:
-                text = F.col("raw")[field.header]
-                unreadable = (F.col("dataset") == dataset.name) & F.isnull(field.column) & ~is_missing(field.clean(text))
-                faults.append(F.when(unreadable, F.struct(F.lit(field.header).alias("column_name"), text.alias("raw_value"))))
+
+    def fault(dataset: Dataset, field: Field) -> Column:
+        text = F.col("raw")[field.header]
+        unreadable = (F.col("dataset") == dataset.name) & F.isnull(field.column) & ~is_missing(field.clean(text))
+        return F.when(unreadable, F.struct(F.lit(field.header).alias("column_name"), text.alias("raw_value")))
+
+    faults = [fault(dataset, field) for dataset in feed.datasets for field in dataset.fields if field.parse]
     return F.when(F.coalesce(*faults).isNotNull(), F.array_except(F.array(*faults), F.array(F.lit(None))))

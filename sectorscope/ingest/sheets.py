@@ -19,7 +19,9 @@ _TARGET = {"table_name": "string", "file_id": "bigint"}
 
 # Every table has one row without a cell, so that an empty sheet counts as created too.
 SHEET_CELLS = TableSpec("sheet_cells", _TARGET | CELL_COLUMNS, sort=("table_name", "row_no", "column_no"))
-FAILED_REQUESTS = TableSpec("failed_sheet_requests", _TARGET | {"sheet_name": "string", "status": "string"}, key=("file_id",))
+FAILED_REQUESTS = TableSpec(
+    "failed_sheet_requests", _TARGET | {"sheet_name": "string", "status": "string"}, key=("file_id",)
+)
 
 
 def load_sheets(warehouse: Warehouse, requests: DataFrame) -> None:
@@ -29,15 +31,17 @@ def load_sheets(warehouse: Warehouse, requests: DataFrame) -> None:
     workbook is unreadable or lacks the sheet go to `FAILED_REQUESTS`.
     """
     stored = warehouse.table(SHEET_CELLS)
-    pending = requests.join(_created_tables(stored.read()), "table_name", "left_anti").fillna({"sheet_name": DEFAULT_SHEET})
+    named = requests.fillna({"sheet_name": DEFAULT_SHEET})
+    pending = named.join(_created_tables(stored.read()), "table_name", "left_anti")
     cells = materialize(read_cells(pending, F.col("sheet_name")))
-    outcomes = pending.join(cells.where(F.isnotnull("status")).select("file_id", "status"), "file_id")
+    statuses = cells.where(F.isnotnull("status")).select("file_id", "status")
+    outcomes = materialize(named.drop("content").join(statuses, "file_id"))
     creators = (
         outcomes.where(F.col("status") == "read")
         .groupBy("table_name")
         .agg(F.min_by("file_id", F.struct("fetched_at", "file_id")).alias("file_id"))
     )
-    insert_absent(warehouse.table(FAILED_REQUESTS), outcomes.where(F.col("status") != "read").drop("content"))
+    insert_absent(warehouse.table(FAILED_REQUESTS), outcomes.where(F.col("status") != "read"))
     stored.append(cells.join(creators, "file_id"))
 
 

@@ -1,17 +1,18 @@
 """Tax declarations that look like errors: misplaced decimal points, wrong signs, the wrong company."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.analytics.markets import largest_activity
-from sectorscope.functions.amounts import ratio
+from sectorscope.analytics.quarters import QUARTER_COLUMNS, annual_turnover, is_fully_active, tax_groups
 from sectorscope.functions.codes import division_code
-from sectorscope.functions.periods import quarter_index, quarter_number
+from sectorscope.functions.periods import quarter_number
 from sectorscope.learning.linear import clipped
 from sectorscope.operators.joins import join_null_safe, lookup
-from sectorscope.operators.ranking import greatest_per_key, number_rows
-from sectorscope.scratch import checkpoint
-from sectorscope.star.facts import market_stakes, yearly_revenue
+from sectorscope.operators.ranking import greatest_per_key
+from sectorscope.operators.slices import number_rows
+from sectorscope.scratch import checkpoint, materialize
+from sectorscope.star.facts import COMPANY_YEAR
 
 _MIN_QUARTERS = 4
 _NEARBY_QUARTERS = 4
@@ -34,82 +35,94 @@ def unusual_declarations(tax: DataFrame, facts: DataFrame, min_score: float) ->
     that the annual report confirms, by moving the same way, counts for that much less. Zero
     amounts are ordinary pauses in trade, and filers with too few quarters aren't judged.
     """
-    stakes = checkpoint(market_stakes(facts))
-    declarations = _with_seasons(_current_declarations(tax), stakes)
-    filer = Window.partitionBy(_FILER)
-    nearby = filer.orderBy("quarter").rangeBetween(-_NEARBY_QUARTERS, _NEARBY_QUARTERS)
-    deviation = F.col("size") - F.col("expected_size")
-    own_spread = _MEDIAN_TO_STANDARD_DEVIATION * _median(F.abs(deviation), filer)
-    quarters = F.count("*").over(filer)
-    measured = (
-        declarations.withColumn("expected_size", _median(F.col("size") - F.col("season"), nearby) + F.col("season"))
-        .withColumns(
-            {
-                "quarters": quarters,
-                "spread": (quarters * own_spread + _PRIOR_QUARTERS * _TYPICAL_SPREAD) / (quarters + _PRIOR_QUARTERS),
-            }
-        )
-        .where(F.col("quarters") >= _MIN_QUARTERS)
+    profiles = materialize(_register_profiles(facts))
+    profiled = lookup(_current_declarations(tax), profiles, ["registry_code"], "left")
+    declarations = join_null_safe(profiled, materialize(_seasons(tax, profiles)), ["division"], "left").select(
+        *_FILER,
+        *_QUARTER,
+        "company_name",
+        "turnover",
+        F.log(F.abs("turnover")).alias("size"),
+        F.zeroifnull(F.element_at("seasons", F.col("quarter_no"))).alias("season"),
+        F.try_element_at("reported_moves", "tax_year").alias("reported_move"),
     )
 
+    deviation, is_negative = F.col("deviation"), F.col("turnover") < 0
     confirmed = F.greatest(F.signum(deviation) * F.col("reported_move"), F.lit(0.0))
-    is_negative = F.col("turnover") < 0
-    distance = F.greatest(F.abs(deviation) - confirmed, F.lit(0.0)) + F.when(is_negative, _NEGATIVE_PENALTY).otherwise(0.0)
-    scored = lookup(measured, _reported_moves(stakes), ["registry_code", "tax_year"], "left").select(
+    penalty = F.when(is_negative, _NEGATIVE_PENALTY).otherwise(0.0)
+    scored = _with_deviations(declarations).select(
         "registry_code",
         "company_name",
         *_QUARTER,
         "turnover",
-        F.exp("expected_size").alias("expected_turnover"),
+        F.exp(F.col("size") - deviation).alias("expected_turnover"),
         F.when(is_negative, "negative").when(deviation > 0, "too_high").otherwise("too_low").alias("reason"),
-        (distance / F.col("spread")).alias("score"),
+        ((F.greatest(F.abs(deviation) - confirmed, F.lit(0.0)) + penalty) / F.col("spread")).alias("score"),
     )
+    flagged = checkpoint(scored.where(F.col("score") >= min_score))
     worst_first = [F.desc("score"), "registry_code", "company_name", *_QUARTER]
-    return number_rows(scored.where(F.col("score") >= min_score), [], worst_first, "rank_no").select("rank_no", *scored.columns)
+    return number_rows(flagged, [], worst_first, "rank_no").select("rank_no", *scored.columns)
 
 
 def _current_declarations(tax: DataFrame) -> DataFrame:
-    """Each filer's latest non-zero amount per quarter, with its logarithm as `size`.
+    """Each filer's latest amount per quarter, unless that is zero.
 
-    A company is one filer through all its renamings. Only in a tax group, where most quarters
-    have several names, is each name a `unit` of its own.
+    A company is one filer through all its renamings. Only in a tax group is each name a `unit` of its own.
     """
     rows = tax.withColumn("quarter_no", quarter_number()).dropna(subset=["registry_code", "quarter_no", "turnover"])
-    several_names = F.min("company_name") != F.max("company_name")
-    quarters = rows.groupBy("registry_code", *_QUARTER).agg(several_names.cast("int").alias("several_names"))
-    groups = quarters.groupBy("registry_code").agg((F.avg("several_names") > 0.5).alias("is_group")).where("is_group")
+    groups = materialize(tax_groups(tax)).withColumn("is_group", F.lit(True))
+    unit = F.when(F.col("is_group"), F.col("company_name")).alias("unit")
     filed = lookup(rows, groups, ["registry_code"], "left").select(
-        "registry_code",
-        F.when(F.col("is_group"), F.col("company_name")).alias("unit"),
-        *_QUARTER,
-        "loaded_at",
-        "turnover",
-        "company_name",
+        "registry_code", unit, *_QUARTER, "loaded_at", "turnover", "company_name"
     )
-    current = greatest_per_key(filed, [*_FILER, *_QUARTER], ["loaded_at", "turnover"]).where(F.col("turnover") != 0)
-    return current.withColumns({"size": F.log(F.abs("turnover")), "quarter": quarter_index(*map(F.col, _QUARTER))})
+    return greatest_per_key(filed, [*_FILER, *_QUARTER], ["loaded_at", "turnover"]).where(F.col("turnover") != 0)
 
 
-def _with_seasons(declarations: DataFrame, stakes: DataFrame) -> DataFrame:
-    """Add `season`: how far that quarter of the year usually lies from a filer's median in its division."""
-    divisions = stakes.groupBy("registry_code").agg(division_code(largest_activity()).alias("division"))
-    placed = checkpoint(
-        lookup(declarations, divisions, ["registry_code"], "left").withColumn(
-            "swing", F.col("size") - _median(F.col("size"), Window.partitionBy(_FILER))
+def _register_profiles(facts: DataFrame) -> DataFrame:
+    """Each company's `division`, and its `reported_moves`: per year, the log of revenue over its median year's."""
+    years = (
+        facts.dropna(subset=[*COMPANY_YEAR, "activity_code"])
+        .where(F.col("revenue") > 0)
+        .groupBy(COMPANY_YEAR)
+        .agg(F.sum(F.col("revenue").cast("double")).alias("revenue"), largest_activity().alias("activity_code"))
+    )
+    move = F.log("revenue") - F.percentile(F.log("revenue"), 0.5).over(Window.partitionBy("registry_code"))
+    return (
+        years.withColumn("move", move)
+        .groupBy("registry_code")
+        .agg(
+            division_code(largest_activity()).alias("division"),
+            F.map_from_entries(F.collect_list(F.struct("report_year", "move"))).alias("reported_moves"),
         )
     )
+
+
+def _seasons(tax: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per division, four `seasons`: how far each quarter usually lies from its year's level, on the log scale."""
+    years = lookup(annual_turnover(tax).where(is_fully_active()), profiles, ["registry_code"], "left")
+    level = sum(map(F.col, QUARTER_COLUMNS)) / 4
     trust = F.count("*") / (F.count("*") + _PRIOR_QUARTERS)
-    seasons = placed.groupBy("division", "quarter_no").agg((trust * F.avg(clipped(F.col("swing"), 1))).alias("season"))
-    return join_null_safe(placed, seasons, ["division", "quarter_no"])
+    seasons = F.array(*(trust * F.avg(clipped(F.col(name) - level, 1)) for name in QUARTER_COLUMNS))
+    logarithms = years.withColumns({name: F.log(name) for name in QUARTER_COLUMNS})
+    return logarithms.groupBy("division").agg(seasons.alias("seasons"))
 
 
-def _reported_moves(stakes: DataFrame) -> DataFrame:
-    """How far each year's reported revenue lies from the company's median year, on the log scale."""
-    size = F.log("revenue")
-    move = size - _median(size, Window.partitionBy("registry_code"))
-    return yearly_revenue(stakes).select("registry_code", F.col("report_year").alias("tax_year"), move.alias("reported_move"))
+def _with_deviations(declarations: DataFrame) -> DataFrame:
+    """Add each `size`'s `deviation` from the expected one, and the filer's `spread` if it has enough quarters.
 
+    A filer has at most one row per calendar quarter, so these windows are small.
+    """
+    filer = Window.partitionBy(_FILER)
+    offsets = range(-_NEARBY_QUARTERS, _NEARBY_QUARTERS + 1)
+    nearby = F.array(*(F.lead("level", offset).over(filer.orderBy(_QUARTER)) for offset in offsets))
+    levelled = declarations.withColumn("level", F.col("size") - F.col("season"))
+    # Sorted downward, the levels that exist come before the nulls beyond the filer's first and last quarter.
+    surrounded = levelled.withColumn("nearby", F.sort_array(nearby, asc=False))
+    count = sum(F.isnotnull(F.get("nearby", index)).cast("int") for index in range(len(offsets)))
+    median = (F.get("nearby", F.shiftright(count - 1, 1)) + F.get("nearby", F.shiftright(count, 1))) / 2
 
-def _median(value: Column, window: WindowSpec) -> Column:
-    """The median over a window that holds at most one row per calendar quarter."""
-    return F.percentile(value, 0.5).over(window)
+    quarters = F.count("*").over(filer)
+    own_spread = _MEDIAN_TO_STANDARD_DEVIATION * F.percentile(F.abs("deviation"), 0.5).over(filer)
+    spread = (quarters * own_spread + _PRIOR_QUARTERS * _TYPICAL_SPREAD) / (quarters + _PRIOR_QUARTERS)
+    deviations = surrounded.withColumn("deviation", F.col("level") - median).drop("nearby")
+    return deviations.withColumn("spread", F.when(quarters >= _MIN_QUARTERS, spread))

@@ -39,7 +39,8 @@ def predict_revenue(facts: DataFrame, tax: DataFrame, year: int) -> DataFrame:
         )
     )
     baseline, past_years = F.zeroifnull("past_median"), F.col("past_years")
-    features = [past_years == 0, clipped(baseline, 1), ratio(clipped(baseline, 1), past_years), F.col("past_spread"), log_scale]
+    usual = clipped(baseline, 1)
+    features = [past_years == 0, usual, ratio(usual, past_years), F.col("past_spread"), log_scale]
     surprise = clipped(F.col("log_ratio") - baseline, 0.3)
     correction = fit_regression(examples.where(F.col("report_year") < year), features, surprise)
     return examples.where(F.col("report_year") == year).select(
@@ -134,4 +135,5 @@ def predict_stopping(reports: DataFrame, tax: DataFrame, year: int) -> DataFrame
         F.col("years_filed") < F.col("years_known"),
     ]
     probability = fit_probability(examples.where(F.col("report_year") < year), features, F.col("stopped"))
-    return examples.where(F.col("report_year") == year).select("registry_code", "stopped", probability.alias("stop_probability"))
+    scored = examples.where(F.col("report_year") == year)
+    return scored.select("registry_code", "stopped", probability.alias("stop_probability"))

@@ -54,7 +54,8 @@ def infer_activity_codes(lines: DataFrame, reports: DataFrame) -> DataFrame:
     votes = stack([suggested, _votes(spelled, "spelling"), _votes(popular, "popularity")])
 
     candidates = votes.groupBy("line", "candidate").agg(
-        F.round(F.sum("weight"), 12).alias("weight"), F.max(F.struct("weight", "evidence"))["evidence"].alias("evidence")
+        F.round(F.sum("weight"), 12).alias("weight"),
+        F.max(F.struct("weight", "evidence"))["evidence"].alias("evidence"),
     )
     verdicts = candidates.groupBy("line").agg(
         F.max(F.struct("weight", "candidate", "evidence")).alias("best"),
@@ -82,7 +83,8 @@ def _commonest_completions(baskets: DataFrame) -> DataFrame:
     """For every start of a known code, the empty one too, the commonest code that starts so."""
     codes = item_counts(baskets).toDF("candidate", "reports")
     starts = F.array(*(F.substring("candidate", 1, length) for length in range(ACTIVITY_CODE_LENGTH)))
-    commonest = top_per_group(codes.withColumn("digits", F.explode(starts)), ["digits"], [F.desc("reports"), "candidate"], 1)
+    completions = codes.withColumn("digits", F.explode(starts))
+    commonest = top_per_group(completions, ["digits"], [F.desc("reports"), "candidate"], 1)
     return commonest.select("digits", "candidate", F.lit(1.0).alias("support"))
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sectorscope.operators.baskets import item_counts, pair_counts
 from sectorscope.operators.joins import lookup
-from sectorscope.operators.ranking import number_rows, top_per_group
+from sectorscope.operators.ranking import top_per_group
+from sectorscope.operators.slices import number_rows
 from sectorscope.scratch import checkpoint
 
 # Pseudo-companies added to every activity, so that one with few holders doesn't speak too loudly.
@@ -26,7 +27,10 @@ def with_hidden_holding(held: DataFrame) -> DataFrame:
 
 
 def companion_model(baskets: DataFrame, neighbours: int) -> DataFrame:
-    """Each activity's likeliest `companion` activities, with the `affinity`: the share of its holders that have both."""
+    """A nearest-neighbour model: each activity's likeliest `companion` activities, from exact counts of all pairs.
+
+    The `affinity` is the share of the activity's holders that hold the companion too.
+    """
     pairs = pair_counts(baskets).toDF("activity_code", "companion", "both")
     directed = pairs.union(pairs.select("companion", "activity_code", "both"))
     rated = directed.join(item_counts(baskets).toDF("activity_code", "holders"), "activity_code").select(
@@ -43,7 +47,8 @@ def recommend_activities(held: DataFrame, k: int, neighbours: int = 20) -> DataF
     """
     owned = checkpoint(held.groupBy("registry_code").agg(F.sort_array(F.collect_set("activity_code")).alias("items")))
     # Companies with the same holdings get the same list, so each distinct basket is scored once.
-    baskets = checkpoint(owned.groupBy("items").agg(F.count("*").alias("owners"), F.min("registry_code").alias("basket")))
+    alike = owned.groupBy("items")
+    baskets = checkpoint(alike.agg(F.count("*").alias("owners"), F.min("registry_code").alias("basket")))
     members = baskets.select("basket", F.explode("items").alias("activity_code"))
     popular = number_rows(item_counts(baskets), [], [F.desc("owners"), "item"], "place")
 

@@ -9,12 +9,11 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a frame that was grouped by the same keys. Null matches nothing.
+    """An equi-join for `rows` in which one key may be hot. Null matches nothing.
 
-    Spark broadcasts `other` if it turns out to be small. Otherwise it can split an oversized
-    partition of `rows`, but only when both sides come straight from a shuffle, and a frame that
-    is already grouped by the join keys gets none. One redundant key, the length of the first,
-    brings that shuffle about without changing the result.
+    Spark broadcasts `other` if it turns out to be small. Otherwise it splits the partition of a
+    hot key over many tasks, unless an aggregate before or after the join shares its partitioning.
+    One redundant key, the length of the first, rules that out without changing the result.
     """
     renamed, pairs = _with_own_keys(other, keys)
     left_length, right_length = (F.octet_length(key.cast("string")) for key in pairs[0])

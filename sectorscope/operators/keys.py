@@ -3,38 +3,53 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorscope.scratch import checkpoint
+STAMP = {"stamp": "bigint"}
+
+# Spark documents a stamp's lower 33 bits as the row's position, and the others as its partition.
+_POSITION_BITS = 33
 
 
 class KeyViolation(ValueError):
     """Rows that were about to be written have a null or repeated primary key."""
 
 
+def has_null(columns: Sequence[str]) -> Column:
+    """Whether any of the columns is null."""
+    return F.array_contains(F.array(*map(F.isnull, columns)), True)
+
+
 def check_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise `KeyViolation`, naming one offending value, if a key is null or occurs twice."""
-    has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
-    offender = rows.groupBy(*key).count().where(has_null | (F.col("count") > 1)).first()
+    offender = rows.groupBy(*key).count().where(has_null(key) | (F.col("count") > 1)).first()
     if offender is not None:
         values = ", ".join(f"{name}={offender[name]!r}" for name in key)
         raise KeyViolation(f"null or repeated primary key: {values} in {offender['count']} row(s)")
 
 
-def assign_ids(rows: DataFrame, after: int = 0) -> DataFrame:
-    """Add an `id` that runs from `after + 1` without gaps, in no particular order.
+def check_ids(rows: DataFrame) -> None:
+    """`check_primary_key` for a dense `id`. It shuffles one bit mask per 64 ids instead of every id."""
+    mask = F.bit_or(F.expr("shiftleft(1L, int(id & 63))"))
+    blocks = rows.groupBy(F.shiftright("id", 6)).agg(F.bit_count(mask).eqNullSafe(F.count("*")).alias("sound"))
+    if not blocks.where(~F.col("sound")).isEmpty():
+        check_primary_key(rows, ["id"])
+
+
+def with_stamps(rows: DataFrame) -> DataFrame:
+    """The first step to consecutive ids. Store or checkpoint the result, so that a retried task can't change it."""
+    return rows.withColumn("stamp", F.monotonically_increasing_id())
+
+
+def stamps_to_ids(stamped: DataFrame, after: int = 0) -> DataFrame:
+    """Turn all the stamps of `with_stamps` into an `id` that runs from `after + 1` without gaps.
 
-    Nothing is sorted or shuffled: each partition numbers its own rows, and only one count per
-    partition is collected. The numbering is checkpointed first, so a retried task can't change it.
+    Nothing is sorted or shuffled, and only one count per stamping partition is collected.
     """
-    stamped = checkpoint(
-        rows.withColumns({"_partition": F.spark_partition_id(), "_stamp": F.monotonically_increasing_id()})
-    )
-    sizes = dict(stamped.groupBy("_partition").count().collect())
-    partitions = range(max(sizes, default=0))
-    first_ids = itertools.accumulate((sizes.get(number, 0) for number in partitions), initial=after + 1)
-    first_id = F.get(F.from_json(F.lit(str(list(first_ids))), "array<bigint>"), "_partition")
-    # Spark documents a stamp's lower 33 bits as the row's position in its partition.
-    position = F.col("_stamp") % 2**33
-    return stamped.select((first_id + position).alias("id"), *rows.columns)
+    partition, position = F.shiftright("stamp", _POSITION_BITS).cast("int"), F.col("stamp") % 2**_POSITION_BITS
+    sizes = dict(stamped.groupBy(partition).count().collect())
+    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    first_ids = list(itertools.accumulate(earlier_sizes, initial=after + 1))
+    first_id = F.get(F.from_json(F.lit(str(first_ids)), "array<bigint>"), partition)
+    return stamped.select((first_id + position).alias("id"), "*").drop("stamp")

@@ -1,25 +1,24 @@
-"""Ranks, running totals and percentiles within groups, without sending a whole group to one task."""
+"""Picking the first rows of each group. Every task reduces its own rows before the shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorscope.operators.joins import join_null_safe
-from sectorscope.scratch import checkpoint
-
 Order = Sequence[Column | str]
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest `order` columns; nulls are lowest.
 
-    The remaining columns break ties, so row order never matters. This is an aggregate, so
-    a hot key is reduced before the shuffle.
+    The remaining columns break ties, so row order never matters.
     """
-    rest = [name for name in rows.columns if name not in (*key, *order)]
-    winners = rows.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_winner"))
-    return winners.select(*key, "_winner.*").select(*rows.columns)
+    return _one_per_key(rows, key, order, F.max)
+
+
+def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The opposite of `greatest_per_key`."""
+    return _one_per_key(rows, key, order, F.min)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str = "rank_no") -> DataFrame:
@@ -28,72 +27,13 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, r
     return rows.withColumn(rank, number).where(F.col(rank) <= k)
 
 
-def running_totals(rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
-    """Add `running_<column>`, summed in `order` through the current row, and `group_<column>`.
-
-    Rows are cut by range into slices of about equal size, however the groups are skewed. Each
-    slice is summed on its own and starts from the total of the slices before it. `order` must
-    tell the rows of a group apart.
-    """
-    # The range bounds come from a sample; the checkpoint makes both readers see the same slices.
-    sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    part = [*group, "_slice"]
-
-    slices = Window.partitionBy(*group).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = (
-        sliced.groupBy(*part)
-        .agg(*(F.sum(name).alias(name) for name in columns))
-        .select(
-            *part,
-            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in columns),
-            *(F.sum(name).over(every).alias(f"group_{name}") for name in columns),
-        )
-    )
-
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in columns}
-    return join_null_safe(sliced, starts, part).withColumns(running).drop("_slice")
-
-
-def number_rows(rows: DataFrame, group: Sequence[str], order: Order, number: str) -> DataFrame:
-    """Number each group's rows from 1 in `order`, and add the group's size as `group_rows`."""
-    counted = running_totals(rows.withColumn("rows", F.lit(1)), group, order, ["rows"])
-    return counted.drop("rows").withColumnRenamed("running_rows", number)
-
-
-def ranked_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, placed in the group's descending order.
-
-    `rows` counts the value's occurrences and `amount` sums them; both come with their running
-    and group totals. `rows_above` counts the greater values. Ties collapse before the sort.
-    """
-    values = rows.groupBy(*group, value).agg(F.count("*").alias("rows"), F.sum(value).alias("amount"))
-    placed = running_totals(values, group, [F.desc(value)], ["rows", "amount"])
-    return placed.withColumn("rows_above", F.col("running_rows") - F.col("rows"))
-
-
-def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
-    """Each group's `group_rows`, `group_amount` and one interpolated percentile per named fraction."""
-    ranked = ranked_values(rows.dropna(subset=[value]), group, value)
-    size = F.col("group_rows")
-
-    def value_at(position: Column) -> Column:
-        holds = position.between(size - F.col("running_rows"), size - F.col("rows_above") - 1)
-        return F.max(F.when(holds, F.col(value).cast("double")))
-
-    def percentile(fraction: float) -> Column:
-        position = (size - 1) * fraction
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * (position - F.floor(position))
-
-    return ranked.groupBy(*group, "group_rows").agg(
-        F.max("group_amount").alias("group_amount"),
-        *(percentile(fraction).alias(name) for name, fraction in fractions.items()),
-    )
-
-
 def year_before(value: str, series: Sequence[str], year: str = "report_year") -> Column:
     """The value one calendar year earlier, or null, in a series with at most one row per year."""
-    return F.first(value).over(Window.partitionBy(*series).orderBy(year).rangeBetween(-1, -1))
+    in_time = Window.partitionBy(*series).orderBy(year)
+    return F.when(F.lag(year).over(in_time) == F.col(year) - 1, F.lag(value).over(in_time))
+
+
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
+    rest = [name for name in rows.columns if name not in (*key, *order)]
+    winners = rows.groupBy(*key).agg(pick(F.struct(*order, *rest)).alias("_winner"))
+    return winners.select(*key, "_winner.*").select(*rows.columns)

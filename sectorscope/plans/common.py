@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from sectorscope.ingest.feeds import REGISTER_FEED, TAX_FEED, Feed
 from sectorscope.ingest.records import Reading, read_downloads
-from sectorscope.sources.inputs import read_input
+from sectorscope.schemas import REVENUE_FACT
+from sectorscope.sources.inputs import read_delivery, read_input
 from sectorscope.star.facts import market_stakes, revenue_facts
+from sectorscope.star.views import Star, derived_star, stored_star
+from sectorscope.warehouse import Warehouse
+from sectorscope.warehouse.layout import FACT_TURNOVER
 
 FIRST_REPORT_YEAR = 2019
 LAST_REPORT_YEAR = 2023
@@ -41,7 +45,17 @@ def reports_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "annual_reports")
 
 
+def star_in(spark: SparkSession, data_dir: str) -> Star:
+    """The stored star if the folder is a warehouse; otherwise the star that its input tables would give."""
+    warehouse = Warehouse(spark, data_dir)
+    return stored_star(warehouse) if warehouse.has(FACT_TURNOVER) else derived_star(read_delivery(spark, data_dir))
+
+
 def facts_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of `star_in` without their tax turnover, so that no tax data is read."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.has(FACT_TURNOVER):
+        return warehouse.read(FACT_TURNOVER).select(*REVENUE_FACT)
     return revenue_facts(lines_in(spark, data_dir), reports_in(spark, data_dir))
 
 

@@ -15,9 +15,9 @@ from sectorscope.plans.common import (
     lines_in,
     reports_in,
     stakes_in,
+    star_in,
     tax_in,
 )
-from sectorscope.star.dimensions import companies
 from sectorscope.star.facts import dated_facts
 from sectorscope.warehouse import Warehouse
 
@@ -96,12 +96,14 @@ def approx_sector_company_counts(spark: SparkSession, data_dir: str, *, warehous
 
 def top_turnover_rows(spark: SparkSession, data_dir: str, *, year: int = LAST_REPORT_YEAR, k: int = 10) -> DataFrame:
     """The year's largest single activity revenues, with their companies' names."""
-    return decimals_as_doubles(markets.top_facts(facts_in(spark, data_dir), companies(tax_in(spark, data_dir)), year, k))
+    facts, companies = facts_in(spark, data_dir), star_in(spark, data_dir).dim_company
+    return decimals_as_doubles(markets.top_facts(facts, companies, year, k))
 
 
 def top_companies_in_sector(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The largest companies of every sector and year."""
-    return decimals_as_doubles(markets.top_companies(facts_in(spark, data_dir), companies(tax_in(spark, data_dir)), k))
+    facts, companies = facts_in(spark, data_dir), star_in(spark, data_dir).dim_company
+    return decimals_as_doubles(markets.top_companies(facts, companies, k))
 
 
 def market_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +148,9 @@ def adjacent_activities(spark: SparkSession, data_dir: str, *, min_shared: int =
     return networks.adjacent_activities(stakes_in(spark, data_dir), min_shared)
 
 
-def frequent_activity_sets(spark: SparkSession, data_dir: str, *, min_reports: int = 5, one_in: int = 2000) -> DataFrame:
+def frequent_activity_sets(
+    spark: SparkSession, data_dir: str, *, min_reports: int = 5, one_in: int = 2000
+) -> DataFrame:
     """The sets of activities, of any size, that often share an annual report."""
     return networks.frequent_activity_sets(lines_in(spark, data_dir), min_reports, one_in)
 

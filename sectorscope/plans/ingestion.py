@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.functions.periods import before
-from sectorscope.ingest import lake, manifests, records, sheets, staging, strict
+from sectorscope.ingest import lake, manifests, records, revisions, sheets, staging, strict
 from sectorscope.ingest.feeds import REGISTER_FEED, REPORTS, REVENUE, TAX, TAX_FEED, Feed
 from sectorscope.operators.frames import decimals_as_doubles, literal_rows, stack
 from sectorscope.plans.common import DOWNLOAD_TABLES, downloads_in, lines_in, reading_of, tax_in
@@ -46,8 +46,7 @@ def links_in_container(
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloader's to-do list: files on the current pages that have never been fetched."""
     pages = read_input(spark, data_dir, "listing_pages")
-    listings = [manifests.REGISTER_LISTING, manifests.TAX_LISTING]
-    return manifests.pending_files(pages, _all_downloads(spark, data_dir), listings)
+    return manifests.pending_files(pages, _all_downloads(spark, data_dir), manifests.LISTINGS)
 
 
 def land_raw_files(
@@ -105,6 +104,11 @@ def tax_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.header_layouts(downloads_in(spark, data_dir, TAX_FEED), TAX)
 
 
+def tax_file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each new download of a tax file added, removed and changed."""
+    return decimals_as_doubles(revisions.tax_revisions(downloads_in(spark, data_dir, TAX_FEED)))
+
+
 def quarantined_values(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return every amount, year and date in the loadable files that doesn't fit its type."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -138,7 +142,9 @@ def strict_loads(spark: SparkSession, data_dir: str, *, warehouse_dir: str | Non
 
 
 def _all_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack(downloads_in(spark, data_dir, feed).withColumn("source_name", F.lit(feed.name)) for feed in DOWNLOAD_TABLES)
+    return stack(
+        downloads_in(spark, data_dir, feed).withColumn("source_name", F.lit(feed.name)) for feed in DOWNLOAD_TABLES
+    )
 
 
 def _ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed: Feed) -> DataFrame:

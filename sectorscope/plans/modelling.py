@@ -12,14 +12,24 @@ from pyspark.sql import functions as F
 from sectorscope.analytics.quality import deletion_effect
 from sectorscope.functions.periods import before
 from sectorscope.operators.frames import decimals_as_doubles
-from sectorscope.plans.common import BASE_YEARS, CUTOFF, DOWNLOAD_TABLES, facts_in, lines_in, reading_of, reports_in, tax_in
-from sectorscope.sources.inputs import Delivery, read_delivery
+from sectorscope.plans.common import (
+    BASE_YEARS,
+    CUTOFF,
+    DOWNLOAD_TABLES,
+    facts_in,
+    lines_in,
+    reading_of,
+    reports_in,
+    star_in,
+    tax_in,
+)
+from sectorscope.sources.inputs import read_delivery
 from sectorscope.star import corrections, fact_table, refresh
 from sectorscope.star.dimensions import ACTIVITY, COMPANY, Dimension, load_dimension
 from sectorscope.star.facts import MARKET, turnover_facts, turnover_facts_with_copies
 from sectorscope.star.history import COMPANY_HISTORY, company_versions
 from sectorscope.star.quarterly import run_quarter
-from sectorscope.star.views import derived_star, flat_star, query_star, stored_star
+from sectorscope.star.views import flat_star, query_star, stored_star
 from sectorscope.warehouse import Warehouse
 from sectorscope.warehouse.layout import FACT_REVENUE, FACT_TURNOVER
 
@@ -47,7 +57,7 @@ def quarterly_run(
 def build_star_schema(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Store the star of all typed input rows, and return each fact with its dimensions' values."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _refresh(warehouse, read_delivery(spark, data_dir))
+    refresh.refresh_star(warehouse, read_delivery(spark, data_dir))
     return decimals_as_doubles(flat_star(stored_star(warehouse)))
 
 
@@ -57,7 +67,7 @@ def refresh_star_schema(
     """Refresh a star with the early rows and then twice with all; return the facts by the run that added them."""
     warehouse, everything = Warehouse(spark, warehouse_dir), read_delivery(spark, data_dir)
     for delivery in (everything.where(before(cutoff)), everything, everything):
-        _refresh(warehouse, delivery)
+        refresh.refresh_star(warehouse, delivery)
     return decimals_as_doubles(warehouse.read(FACT_TURNOVER))
 
 
@@ -66,8 +76,19 @@ def rebuild_star_schema(
 ) -> DataFrame:
     """Build a star from the early rows, then refresh it in rebuild mode, which leaves no stale facts."""
     warehouse, everything = Warehouse(spark, warehouse_dir), read_delivery(spark, data_dir)
-    _refresh(warehouse, everything.where(before(cutoff)))
-    _refresh(warehouse, everything, "rebuild")
+    refresh.refresh_star(warehouse, everything.where(before(cutoff)))
+    refresh.refresh_star(warehouse, everything, "rebuild")
+    return decimals_as_doubles(warehouse.read(FACT_TURNOVER).drop("id"))
+
+
+def delete_stale_facts(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
+    """Refresh a star twice, then delete the facts whose tax turnover the second refresh made stale."""
+    warehouse, everything = Warehouse(spark, warehouse_dir), read_delivery(spark, data_dir)
+    for delivery in (everything.where(before(cutoff)), everything):
+        refresh.refresh_star(warehouse, delivery)
+    fact_table.delete_stale_facts(warehouse)
     return decimals_as_doubles(warehouse.read(FACT_TURNOVER).drop("id"))
 
 
@@ -76,12 +97,11 @@ def resume_stopped_refresh(
 ) -> DataFrame:
     """A recovery drill: abandon the second refresh once its facts are written, restart it, and count the facts."""
     warehouse, everything = Warehouse(spark, warehouse_dir), read_delivery(spark, data_dir)
-    _refresh(warehouse, everything.where(before(cutoff)))
-    refresh.stage_delivery(warehouse, everything)
-    refresh.write_star(warehouse)
+    refresh.refresh_star(warehouse, everything.where(before(cutoff)))
+    refresh.publish_changes(warehouse, refresh.stage_changes(warehouse, everything))
 
     restarted = Warehouse(spark, warehouse.root)
-    refresh.refresh_star(restarted)
+    refresh.resume_refresh(restarted)
     markets = flat_star(stored_star(restarted)).groupBy(MARKET)
     return decimals_as_doubles(
         markets.agg(
@@ -181,15 +201,10 @@ def company_lookup_sql(
     sql: str = COMPANY_LOOKUP,
 ) -> DataFrame:
     """One company's revenue per activity and year, asked in SQL over the star with bound parameters."""
-    star = derived_star(read_delivery(spark, data_dir))
+    star = star_in(spark, data_dir)
     return decimals_as_doubles(query_star(star, sql, {"registry_code": registry_code, "years": list(years)}))
 
 
-def _refresh(warehouse: Warehouse, delivery: Delivery, mode: refresh.Mode = "append") -> None:
-    refresh.stage_delivery(warehouse, delivery)
-    refresh.refresh_star(warehouse, mode)
-
-
 def _load_twice(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, cutoff: str) -> DataFrame:
     load_dimension(warehouse, dimension, rows.where(before(cutoff)), run_no=1)
     load_dimension(warehouse, dimension, rows, run_no=2)

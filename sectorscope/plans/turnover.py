@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorscope.analytics import coefficients, quarters, sketches
 from sectorscope.operators.frames import decimals_as_doubles
-from sectorscope.plans.common import BASE_YEARS, facts_in, stakes_in, tax_in
-from sectorscope.sources.inputs import read_delivery
-from sectorscope.star.views import derived_star
+from sectorscope.plans.common import BASE_YEARS, facts_in, stakes_in, star_in, tax_in
 from sectorscope.warehouse import Warehouse
 
 
@@ -37,11 +35,21 @@ def sector_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarters.seasonality(stakes_in(spark, data_dir), tax_in(spark, data_dir))
 
 
+def sector_turnover_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's like-for-like growth, quarter by quarter, from tax data alone once its companies are known."""
+    return quarters.sector_turnover_growth(stakes_in(spark, data_dir), tax_in(spark, data_dir))
+
+
+def tax_group_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that declare under one shared registry code, and each one's part of that code's turnover."""
+    return decimals_as_doubles(quarters.tax_group_units(tax_in(spark, data_dir)))
+
+
 def conversion_coefficient(
     spark: SparkSession, data_dir: str, *, years: Sequence[int] = BASE_YEARS, registry_code: str | None = None
 ) -> DataFrame:
     """Tax turnover over revenue, both summed fact by fact, for every company or for one."""
-    star = derived_star(read_delivery(spark, data_dir))
+    star = star_in(spark, data_dir)
     return coefficients.per_fact_coefficients(star.fact_turnover, star.dim_company, years, registry_code)
 
 
@@ -54,6 +62,13 @@ def coefficient_table(
     return decimals_as_doubles(table.read())
 
 
+def coefficient_backtest(
+    spark: SparkSession, data_dir: str, *, year_count: int = 2, tolerance: float = 0.1
+) -> DataFrame:
+    """How close the coefficients' estimates would have come to the revenue that was later reported."""
+    return coefficients.backtest(facts_in(spark, data_dir), tax_in(spark, data_dir), year_count, tolerance)
+
+
 def fiscal_year_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's coefficient over its own financial year rather than the calendar year."""
     facts, tax = facts_in(spark, data_dir), tax_in(spark, data_dir)
@@ -65,7 +80,7 @@ def activity_coefficients(
 ) -> DataFrame:
     """A conversion coefficient for each activity, estimated from company totals."""
     stakes, tax = stakes_in(spark, data_dir, *years), tax_in(spark, data_dir)
-    return decimals_as_doubles(coefficients.activity_coefficients(stakes, tax, iterations))
+    return coefficients.activity_coefficients(stakes, tax, iterations)
 
 
 def coefficient_outliers(

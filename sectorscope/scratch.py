@@ -1,13 +1,20 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import atexit
+import contextlib
 import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorscope.filesystem import FileSystem
+
+# The folders that `materialize` has written in this process.
+_materialized: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -40,13 +47,40 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Write `rows` as Parquet and read them back, in the session `reader` if one is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write `rows` as Parquet and read them back.
 
-    Unlike a checkpoint, the copy supports column pruning and has its true size as statistics.
-    Loops need that: size estimates carried through repeated self-joins grow without bound.
+    Unlike a checkpoint, the copy supports column pruning and has its true size as statistics. So
+    a short list is broadcast from the start, sparing the other side of its join a shuffle, while
+    a long one never is. Loops need that too, since estimates grow with every self-join.
     """
-    spark = reader or rows.sparkSession
-    folder = fresh_folder(spark, "rows")
+    folder = fresh_folder(rows.sparkSession, "rows")
+    _materialized.append(folder)
+    return _copy(rows, folder, rows.sparkSession)
+
+
+@contextlib.contextmanager
+def temporary_copy(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy belongs to the session `reader` and is removed after the block."""
+    folder = fresh_folder(reader, "rows")
+    try:
+        yield _copy(rows, folder, reader)
+    finally:
+        FileSystem(reader, folder).remove_folder(folder)
+
+
+@contextlib.contextmanager
+def tidying_up(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove what any thread materialized during the block. Put it around a whole program."""
+    earlier = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > earlier:
+            folder = _materialized.pop()
+            FileSystem(spark, folder).remove_folder(folder)
+
+
+def _copy(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)

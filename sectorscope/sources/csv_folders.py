@@ -50,6 +50,7 @@ def name_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
 def _headers(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Each file's first non-empty line, found in the first split of the file."""
     lines = spark.read.text(folder, pathGlobFilter=pattern).where(F.col("_metadata.file_block_start") == 0)
-    ordered = lines.where(F.col("value") != "").select(*source_file(), "value", F.monotonically_increasing_id().alias("place"))
+    place = F.monotonically_increasing_id().alias("place")
+    ordered = lines.where(F.col("value") != "").select(*source_file(), "value", place)
     first_line = F.ltrim(F.make_valid_utf8(F.min_by("value", "place")), F.lit("\N{BYTE ORDER MARK}"))
     return ordered.groupBy(*SOURCE_FILE).agg(header_names(first_line).alias("header"))

@@ -15,7 +15,9 @@ class BadFile(Exception):
     """A file that can't be used. The message is the status that gets recorded for it."""
 
 
-def decode_files(files: DataFrame, decoder: Callable[..., Iterable[tuple]], columns: Columns, batch_rows: int) -> DataFrame:
+def decode_files(
+    files: DataFrame, decoder: Callable[..., Iterable[tuple]], columns: Columns, batch_rows: int
+) -> DataFrame:
     """Call `decoder` with each row's values and return the tuples that it yields as `columns`.
 
     Output leaves in Arrow batches of `batch_rows` while the decoder is still reading, so a file

@@ -106,7 +106,9 @@ def _value(field: Column) -> Column:
     return F.when(~field.isin("", '""'), _unquote(field))
 
 
-def _cut(opener: Opener, encoding: str, block_chars: int, file_id: int, file_name: str, content: bytes) -> Iterator[tuple]:
+def _cut(
+    opener: Opener, encoding: str, block_chars: int, file_id: int, file_name: str, content: bytes
+) -> Iterator[tuple]:
     header, first_record_no, block, chars, problem = None, 1, [], 0, None
     try:
         with opener(content) as stream:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.operators.ranking import greatest_per_key
+from sectorscope.scratch import materialize
 
 # Of two downloads with one name the later counts; the id decides between equal times.
 DOWNLOAD_ORDER = ("fetched_at", "file_id")
@@ -30,20 +31,21 @@ def source_file() -> list[Column]:
     file = F.col("_metadata")
     # Spark percent-encodes the name but leaves a plus sign, which `url_decode` would take for a space.
     name = F.url_decode(F.replace(file["file_name"], F.lit("+"), F.lit("%2B")))
-    return [F.xxhash64(name, file["file_modification_time"], file["file_size"]).alias("file_id"), name.alias("file_name")]
+    file_id = F.xxhash64(name, file["file_modification_time"], file["file_size"])
+    return [file_id.alias("file_id"), name.alias("file_name")]
 
 
 def superseded_downloads(downloads: DataFrame) -> DataFrame:
-    """The `file_id` of every download that a later one of the same name replaces."""
+    """The `file_id` of every download that a later one of the same name replaces.
+
+    The list is made from names and times alone, and stored. As long as it is short enough to
+    broadcast, leaving those downloads out therefore shuffles no file contents.
+    """
     versions = downloads.select("file_name", *DOWNLOAD_ORDER)
     latest = greatest_per_key(versions, ["file_name"], DOWNLOAD_ORDER)
-    return versions.select("file_id").join(latest, "file_id", "left_anti")
+    return materialize(versions.select("file_id").join(latest, "file_id", "left_anti"))
 
 
 def latest_downloads(downloads: DataFrame) -> DataFrame:
-    """The latest download of each name.
-
-    The choice is made on names and times alone. File contents meet only the list of replaced
-    downloads, and aren't shuffled as long as that list is small enough to broadcast.
-    """
+    """The latest download of each name."""
     return downloads.join(superseded_downloads(downloads), "file_id", "left_anti")

@@ -1,0 +1,44 @@
+"""Fetching a table of URLs on the executors."""
+
+import datetime
+import http.client
+import string
+import urllib.parse
+import urllib.request
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame
+
+from sectorscope.scratch import materialize
+from sectorscope.sources.decoding import decode_files
+
+Getter = Callable[[str], bytes]
+
+_RESPONSE = {"url": "string", "fetched_at": "timestamp_ntz", "content": "binary", "problem": "string"}
+_TIMEOUT_SECONDS = 120
+
+
+def http_get(url: str) -> bytes:
+    """The body behind a web address. Links come from foreign pages, so `file:` and other schemes are refused."""
+    if not url.lower().startswith(("http://", "https://")):
+        raise ValueError("not an HTTP address")
+    escaped = urllib.parse.quote(url, safe=string.punctuation)
+    with urllib.request.urlopen(escaped, timeout=_TIMEOUT_SECONDS) as response:
+        return response.read()
+
+
+def fetch_urls(requests: DataFrame, get: Getter = http_get, connections: int = 8) -> DataFrame:
+    """Fetch each distinct `url`, `connections` at a time. A row has either the `content` or a `problem`.
+
+    The responses are stored at once, so reading them again never repeats a request.
+    """
+
+    def fetch(url: str) -> Iterator[tuple]:
+        fetched_at = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+        try:
+            yield url, fetched_at, get(url), None
+        except (OSError, ValueError, http.client.HTTPException) as error:
+            yield url, fetched_at, None, repr(error)
+
+    urls = requests.select("url").distinct().repartition(connections, "url")
+    return materialize(decode_files(urls, fetch, _RESPONSE, batch_rows=1))

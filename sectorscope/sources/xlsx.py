@@ -33,7 +33,9 @@ def read_cells(workbooks: DataFrame, sheet: Column) -> DataFrame:
     'unreadable'. Sheets are streamed, so cells may precede an 'unreadable'.
     """
     columns = {"file_id": "bigint", "status": "string", "sheet": "string"} | CELL_COLUMNS
-    return decode_files(workbooks.select("file_id", sheet.cast("string"), "content"), _decode, columns, batch_rows=8192)
+    # Parsing a workbook takes far longer than moving it, so it pays to spread them evenly first.
+    spread = workbooks.select("file_id", sheet.cast("string"), "content").hint("rebalance", "file_id")
+    return decode_files(spread, _decode, columns, batch_rows=8192)
 
 
 def _decode(file_id: int, wanted: str | None, content: bytes) -> Iterator[tuple]:
@@ -55,10 +57,10 @@ def _decode(file_id: int, wanted: str | None, content: bytes) -> Iterator[tuple]
 class _Workbook:
     def __init__(self, archive: ZipFile):
         self._archive = archive
-        links = list(self._elements("xl/_rels/workbook.xml.rels", "Relationship"))
-        paths = [posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:] for link in links]
-        by_id = {link.attrib["Id"]: path for link, path in zip(links, paths)}
-        by_type = {posixpath.basename(link.attrib["Type"]): path for link, path in zip(links, paths)}
+        links = [dict(link.attrib) for link in self._elements("xl/_rels/workbook.xml.rels", "Relationship")]
+        paths = [posixpath.normpath(posixpath.join("/xl", link["Target"]))[1:] for link in links]
+        by_id = {link["Id"]: path for link, path in zip(links, paths)}
+        by_type = {posixpath.basename(link["Type"]): path for link, path in zip(links, paths)}
 
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         self.sheets = {
@@ -82,9 +84,10 @@ class _Workbook:
         names, row_no = {}, 0
         for row in self._elements(self.sheets[sheet], "row"):
             row_no, column_no = int(row.get("r", row_no + 1)), 0
-            for cell in row.iterfind("{*}c"):
+            namespace = row.tag.removesuffix("row")
+            for cell in row.findall(f"{namespace}c"):
                 column_no = _column_number(cell.get("r", "")) or column_no + 1
-                value = self._value(cell)
+                value = self._value(cell, cell.findtext(f"{namespace}v", ""))
                 if value == "":
                     continue
                 if row_no == 1 and isinstance(value, str):
@@ -92,10 +95,10 @@ class _Workbook:
                 if column_no in names:
                     yield row_no, column_no, names[column_no], value
 
-    def _value(self, cell: ElementTree.Element) -> str | float | datetime.date | bool:
-        kind, stored = cell.get("t", "n"), cell.findtext("{*}v", "")
+    def _value(self, cell: ElementTree.Element, stored: str) -> str | float | datetime.date | bool:
+        kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(_text, cell.iterfind("{*}is")))
+            return _text(cell)
         if not stored or kind in ("str", "e"):
             return stored
         if kind == "s":
@@ -109,24 +112,23 @@ class _Workbook:
         return float(stored)
 
     def _elements(self, part: str | None, name: str) -> Iterator[ElementTree.Element]:
-        """Stream the elements of one name from an optional XML part, letting go of each after use."""
+        """Stream the elements of one name from an optional XML part, emptying each after use."""
         if part is None:
             return
         with self._archive.open(part) as stream:
-            parents = []
-            for event, element in ElementTree.iterparse(stream, ("start", "end")):
-                if event == "start":
-                    parents.append(element)
-                    continue
-                parents.pop()
-                if element.tag.rpartition("}")[2] == name:
+            ending = f"}}{name}"
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag.endswith(ending) or element.tag == name:
                     yield element
-                    parents[-1].remove(element)
+                    element.clear()
 
 
-def _text(item: ElementTree.Element) -> str:
+def _text(element: ElementTree.Element) -> str:
     """Plain or rich text, without phonetic hints."""
-    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
+    name = element.tag.rpartition("}")[2]
+    if name == "t":
+        return element.text or ""
+    return "" if name == "rPh" else "".join(map(_text, element))
 
 
 def _column_number(address: str) -> int:

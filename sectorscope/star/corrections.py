@@ -4,22 +4,22 @@ Deliveries are numbered by the caller. Rows remember the deliveries that inserte
 changed them, and merging a delivery a second time changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.functions.periods import quarter_number
-from sectorscope.operators.frames import conform, stack
+from sectorscope.operators.frames import conform, distinct_values, is_among, stack
 from sectorscope.operators.joins import lookup
 from sectorscope.operators.ranking import greatest_per_key
 from sectorscope.schemas import ANNUAL_REPORT, LOADED_AT, MONEY, MONEY_SUM, TURNOVER_FACT
-from sectorscope.scratch import checkpoint
+from sectorscope.scratch import materialize
 from sectorscope.session import run_together
 from sectorscope.sources.inputs import Delivery
-from sectorscope.star.facts import COMPANY_YEAR, turnover_facts_with_copies, yearly_tax
+from sectorscope.star.facts import COMPANY_YEAR, LINE_KEY, turnover_facts_with_copies, yearly_tax
 from sectorscope.warehouse import Table, TableSpec, Warehouse
-from sectorscope.warehouse.changes import delete_matching, keep_greatest, newer_rows, upsert, with_stored
+from sectorscope.warehouse.changes import delete_matching
 
 _DELIVERIES = {"inserted_in": "int", "changed_in": "int"}
 _DECLARATION = {"registry_code": "string", "company_name": "string", "tax_year": "int", "quarter_no": "int"}
@@ -31,27 +31,21 @@ DECLARATIONS = TableSpec(
     key=tuple(_DECLARATION),
     partition="tax_year",
 )
-CURRENT_FACTS = TableSpec(
-    "current_facts", TURNOVER_FACT | _DELIVERIES, key=("report_id", "activity_code"), partition="report_year"
-)
+CURRENT_FACTS = TableSpec("current_facts", TURNOVER_FACT | _DELIVERIES, key=tuple(LINE_KEY), partition="report_year")
 
 # What `merge_facts` remembers, since a line, its report and its tax rows may come years apart.
-LATEST_LINES = TableSpec(
-    "latest_lines",
-    {"report_id": "string", "activity_code": "string", "revenue": MONEY} | LOADED_AT,
-    key=("report_id", "activity_code"),
-)
-LATEST_REPORTS = TableSpec("latest_reports", ANNUAL_REPORT | LOADED_AT, key=("report_id",))
+DELIVERED_LINES = TableSpec("delivered_lines", dict.fromkeys(LINE_KEY, "string") | {"revenue": MONEY} | LOADED_AT)
+DELIVERED_REPORTS = TableSpec("delivered_reports", ANNUAL_REPORT | LOADED_AT)
 DELIVERED_TAX = TableSpec("delivered_tax", {"registry_code": "string", "tax_year": "int", "turnover": MONEY_SUM})
 
 
 def merge_declarations(warehouse: Warehouse, tax: DataFrame, delivery_no: int) -> None:
     """Keep the latest row of each declaration, so that a repeated or corrected quarter counts once."""
-    table = warehouse.table(DECLARATIONS)
     order = ["loaded_at", "turnover", "county"]
     rows = tax.withColumn("quarter_no", quarter_number()).dropna(subset=["registry_code", "quarter_no"])
-    newer = newer_rows(table, rows.select(*_DECLARATION, *order), order)
-    upsert(table, _stamped(newer, ["turnover", "county"], delivery_no))
+    latest = greatest_per_key(rows.select(*_DECLARATION, *order), DECLARATIONS.key, order)
+    is_later = _fields("new", order) > _fields("old", order)
+    _merge(warehouse.table(DECLARATIONS), latest, distinct_values(tax, "tax_year"), is_later, delivery_no)
 
 
 def merge_facts(warehouse: Warehouse, delivery: Delivery, delivery_no: int) -> None:
@@ -59,26 +53,22 @@ def merge_facts(warehouse: Warehouse, delivery: Delivery, delivery_no: int) -> N
 
     Only reports that the delivery touches, through a line, a header or a tax row, are recomputed.
     """
-    lines, reports, tax = map(warehouse.table, (LATEST_LINES, LATEST_REPORTS, DELIVERED_TAX))
-    new_tax = yearly_tax(delivery.tax)
-    run_together(
-        warehouse.spark,
-        lambda: keep_greatest(lines, delivery.lines.dropna(subset=lines.spec.key), ["loaded_at", "revenue"]),
-        lambda: keep_greatest(
-            reports, delivery.reports.dropna(subset=reports.spec.key), ["loaded_at", *COMPANY_YEAR, "period_end"]
-        ),
-        lambda: tax.append(new_tax.toDF(*DELIVERED_TAX.columns), f"delivery{delivery_no}"),
-    )
-
-    causes = (delivery.lines, delivery.reports, lookup(reports.read(), new_tax, COMPANY_YEAR, "left_semi"))
-    touched = stack(rows.select("report_id") for rows in causes).distinct()
-    # The remembered lines and reports are unique by key, so their join has no copies to remove.
-    facts = turnover_facts_with_copies(
-        Delivery(tax.read(), lines.read(), reports.read().join(touched, "report_id", "left_semi"))
-    )
     table = warehouse.table(CURRENT_FACTS)
-    stamped = _stamped(with_stored(table, conform(facts, TURNOVER_FACT)), list(TURNOVER_FACT), delivery_no)
-    upsert(table, checkpoint(stamped.where(F.col("differs"))))
+    tax, lines, reports = _remember(warehouse, delivery, f"delivery{delivery_no}")
+    if table.has_files():
+        newly_taxed = lookup(reports, yearly_tax(delivery.tax), COMPANY_YEAR, "left_semi")
+        causes = stack(rows.select("report_id") for rows in (delivery.lines, delivery.reports, newly_taxed))
+        touched = materialize(causes.distinct())
+        lines, reports = (lookup(rows, touched, ["report_id"], "left_semi") for rows in (lines, reports))
+    # The latest lines and headers are unique by key, so their join has no copies to remove.
+    latest = Delivery(
+        tax,
+        greatest_per_key(lines, LINE_KEY, ["loaded_at", "revenue"]),
+        greatest_per_key(reports, ["report_id"], ["loaded_at", *COMPANY_YEAR, "period_end"]),
+    )
+    facts = conform(turnover_facts_with_copies(latest), TURNOVER_FACT)
+    # A new header can move a fact to another year, so the years of the older headers count too.
+    _merge(table, facts, distinct_values(reports, "report_year"), F.lit(True), delivery_no)
 
 
 def changes_of(warehouse: Warehouse, spec: TableSpec, delivery_no: int) -> DataFrame:
@@ -101,16 +91,38 @@ def superseded_reports(reports: DataFrame) -> DataFrame:
 
 def delete_superseded(facts: Table, reports: DataFrame) -> None:
     """Remove the facts of amended reports from a fact table, even if the amendment has no lines."""
-    delete_matching(facts, checkpoint(superseded_reports(reports)))
-
-
-def _stamped(paired: DataFrame, values: Sequence[str], delivery_no: int) -> DataFrame:
-    """Say whether each row `differs` from its `stored` one, and fill in the delivery numbers."""
-    same = F.struct(*values).eqNullSafe(F.struct(*(f"stored.{name}" for name in values)))
-    differs = F.isnull("stored") | ~same
-    stamps = {
-        "differs": differs,
-        "inserted_in": F.coalesce("stored.inserted_in", F.lit(delivery_no)),
-        "changed_in": F.when(differs, delivery_no).otherwise(F.col("stored.changed_in")),
-    }
-    return paired.withColumns(stamps).drop("stored")
+    delete_matching(facts, materialize(superseded_reports(reports)))
+
+
+def _remember(warehouse: Warehouse, delivery: Delivery, label: str) -> Delivery:
+    """Add the delivery, once, to all that was delivered before, and return the whole."""
+    tax, lines, reports = map(warehouse.table, (DELIVERED_TAX, DELIVERED_LINES, DELIVERED_REPORTS))
+    run_together(
+        warehouse.spark,
+        lambda: tax.append(yearly_tax(delivery.tax).toDF(*DELIVERED_TAX.columns), label),
+        lambda: lines.append(delivery.lines.dropna(subset=LINE_KEY), label),
+        lambda: reports.append(delivery.reports.dropna(subset=["report_id"]), label),
+    )
+    return Delivery(tax.read(), lines.read(), reports.read())
+
+
+def _merge(table: Table, rows: DataFrame, years: Collection[int | None], new_wins: Column, delivery_no: int) -> None:
+    """Merge `rows`, one per key, into the listed years. `new_wins` compares the structs `new` and `old`."""
+    new, old = F.col("new"), F.col("old")
+    stored = table.read().where(is_among(table.spec.partition, years)).select(F.struct("*").alias("old"))
+    same_key = [new[name].eqNullSafe(old[name]) for name in table.spec.key]
+    values = [name for name in rows.columns if name not in (*table.spec.key, *LOADED_AT)]
+    replaces = old.isNull() | (new.isNotNull() & new_wins)
+    changes = old.isNull() | (replaces & (_fields("new", values) != _fields("old", values)))
+    merged = rows.select(F.struct("*").alias("new")).join(stored, same_key, "full")
+    content = merged.select(
+        *(F.when(replaces, new[name]).otherwise(old[name]).alias(name) for name in rows.columns),
+        F.coalesce(old["inserted_in"], F.lit(delivery_no)).alias("inserted_in"),
+        F.when(changes, delivery_no).otherwise(old["changed_in"]).alias("changed_in"),
+    )
+    table.replace_partitions(content, years)
+
+
+def _fields(side: str, names: Sequence[str]) -> Column:
+    """Some fields of a struct as one value. In it null equals null, and is less than anything else."""
+    return F.struct(*(f"{side}.{name}" for name in names))

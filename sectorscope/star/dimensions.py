@@ -13,7 +13,7 @@ from sectorscope.operators.ranking import greatest_per_key
 from sectorscope.schemas import REVENUE_LINE, TAX_ROW
 from sectorscope.session import run_together
 from sectorscope.warehouse import TableSpec, Warehouse
-from sectorscope.warehouse.changes import insert_absent
+from sectorscope.warehouse.changes import absent_rows, insert_absent
 from sectorscope.warehouse.layout import DIM_ACTIVITY, DIM_COMPANY, RUN
 
 log = logging.getLogger(__name__)
@@ -52,23 +52,34 @@ class Dimension:
         return self.table.key[0]
 
 
-COMPANY = Dimension(DIM_COMPANY, companies, TableSpec("tax_rows_without_company", RUN | TAX_ROW))
-ACTIVITY = Dimension(DIM_ACTIVITY, activities, TableSpec("lines_without_activity", RUN | REVENUE_LINE))
+KEYLESS_TAX_ROWS = TableSpec("tax_rows_without_company", RUN | TAX_ROW, partition="run_no")
+KEYLESS_LINES = TableSpec("lines_without_activity", RUN | REVENUE_LINE, partition="run_no")
+
+COMPANY = Dimension(DIM_COMPANY, companies, KEYLESS_TAX_ROWS)
+ACTIVITY = Dimension(DIM_ACTIVITY, activities, KEYLESS_LINES)
 
 
 def load_dimension(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, run_no: int) -> int:
     """Insert the members that aren't stored yet; set aside the rows with a null key and count them."""
-    run = F.lit(run_no)
+    members = dimension.members(rows).withColumn("run_no", F.lit(run_no))
+    keyless, _ = run_together(
+        warehouse.spark,
+        lambda: set_aside_keyless(warehouse, dimension, rows, run_no),
+        lambda: insert_absent(warehouse.table(dimension.table), members),
+    )
+    return keyless
+
 
-    def set_aside() -> int:
-        table = warehouse.table(dimension.set_aside)
-        table.append(rows.where(F.isnull(dimension.key)).withColumn("run_no", run), f"run{run_no}")
-        return table.read().where(F.col("run_no") == run).count()
+def new_members(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, run_no: int) -> DataFrame:
+    """The members that `load_dimension` would insert."""
+    return absent_rows(warehouse.table(dimension.table), dimension.members(rows)).withColumn("run_no", F.lit(run_no))
 
-    def insert() -> None:
-        insert_absent(warehouse.table(dimension.table), dimension.members(rows).withColumn("run_no", run))
 
-    keyless, _ = run_together(warehouse.spark, set_aside, insert)
+def set_aside_keyless(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, run_no: int) -> int:
+    """Store the run's rows that can't give a member, and report their number."""
+    table, run = warehouse.table(dimension.set_aside), F.lit(run_no)
+    table.replace_partitions(rows.where(F.isnull(dimension.key)).withColumn("run_no", run).hint("rebalance"), [run_no])
+    keyless = table.read().where(F.col("run_no") == run).count()
     if keyless:
-        log.warning("run %d: %d rows with a null %s went to %s", run_no, keyless, dimension.key, dimension.set_aside.name)
+        log.warning("run %d: %d rows with a null %s went to %s", run_no, keyless, dimension.key, table.spec.name)
     return keyless

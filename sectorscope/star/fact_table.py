@@ -1,12 +1,13 @@
-"""Writing to the stored fact table: appending, removing copies, and rebuilding."""
+"""Writing to the stored fact table: appending, removing copies and stale facts, and rebuilding."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.operators.frames import distinct_values, is_among, stack
 from sectorscope.operators.joins import join_null_safe, lookup
-from sectorscope.operators.keys import assign_ids, check_primary_key
-from sectorscope.schemas import TURNOVER_FACT
+from sectorscope.operators.keys import check_ids, stamps_to_ids, with_stamps
+from sectorscope.schemas import REVENUE_FACT, TURNOVER_FACT
+from sectorscope.scratch import checkpoint, materialize
 from sectorscope.sources.inputs import Delivery
 from sectorscope.star.facts import turnover_facts
 from sectorscope.warehouse import TableSpec, Warehouse
@@ -23,15 +24,18 @@ def append_facts(warehouse: Warehouse, facts: DataFrame, run_no: int) -> None:
     warehouse.table(FACT_TURNOVER).append(_numbered(warehouse, facts, run_no), f"run{run_no}")
 
 
-def append_unseen_facts(warehouse: Warehouse, facts: DataFrame, run_no: int) -> None:
-    """Append the facts that differ from every stored one in at least one value."""
-    table = warehouse.table(FACT_TURNOVER)
-    table.append(_numbered(warehouse, join_null_safe(facts, table.read(), _VALUES, "left_anti"), run_no))
+def unseen_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """The facts that differ from every stored one in at least one value."""
+    return join_null_safe(facts, warehouse.table(FACT_TURNOVER).read(), _VALUES, "left_anti")
 
 
-def replace_facts(warehouse: Warehouse, facts: DataFrame, run_no: int) -> None:
-    """Make the facts, under new ids, the table's whole content."""
-    warehouse.table(FACT_TURNOVER).replace(_numbered(warehouse, facts, run_no))
+def with_next_ids(warehouse: Warehouse, stamped: DataFrame, run_no: int) -> DataFrame:
+    """Stamped facts under checked ids that follow all those in use, the deleted copies' included."""
+    holders = [warehouse.table(spec) for spec in (FACT_TURNOVER, DELETED_COPIES) if warehouse.has(spec)]
+    last_ids = [table.read().agg(F.max("id")).first()[0] for table in holders if table.has_files()]
+    numbered = stamps_to_ids(stamped, after=max(filter(None, last_ids), default=0))
+    check_ids(numbered)
+    return numbered.withColumn("run_no", F.lit(run_no))
 
 
 def delete_copies(warehouse: Warehouse) -> None:
@@ -57,6 +61,20 @@ def facts_with_deleted_copies(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(FACT_TURNOVER).join(copies, "id", "left").fillna({"copies_deleted": 0})
 
 
+def delete_stale_facts(warehouse: Warehouse) -> None:
+    """Of stored facts that differ only in their tax turnover, keep the one that was added last.
+
+    This undoes the double counting of appending refreshes. Unlike a rebuild it needs no input,
+    and the remaining facts keep their ids. A total that returns to an earlier amount adds no
+    fact, so only a rebuild brings that amount back.
+    """
+    table, same_revenue = warehouse.table(FACT_TURNOVER), list(REVENUE_FACT)
+    facts = table.read()
+    repeated = facts.groupBy(same_revenue).agg(F.max("id").alias("newest_id"), F.count("*").alias("versions"))
+    versions = join_null_safe(facts, repeated.where(F.col("versions") > 1), same_revenue)
+    delete_matching(table, materialize(versions.where(F.col("id") < F.col("newest_id")).select("id", "report_year")))
+
+
 def rebuild_touched_years(warehouse: Warehouse, everything: Delivery, late: Delivery, run_no: int) -> list[int | None]:
     """Recompute, from `everything`, just the report years that the `late` rows can affect.
 
@@ -78,9 +96,4 @@ def rebuild_touched_years(warehouse: Warehouse, everything: Delivery, late: Deli
 
 
 def _numbered(warehouse: Warehouse, facts: DataFrame, run_no: int) -> DataFrame:
-    """The facts under checked ids that follow all those in use, the deleted copies' included."""
-    holders = [spec for spec in (FACT_TURNOVER, DELETED_COPIES) if warehouse.has(spec)]
-    last_id = stack(warehouse.read(spec).select("id") for spec in holders).agg(F.max("id")).first()[0]
-    numbered = assign_ids(facts, after=last_id or 0)
-    check_primary_key(numbered, FACT_TURNOVER.key)
-    return numbered.withColumn("run_no", F.lit(run_no))
+    return with_next_ids(warehouse, checkpoint(with_stamps(facts)), run_no)

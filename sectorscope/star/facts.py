@@ -7,7 +7,8 @@ from sectorscope.operators.joins import lookup
 from sectorscope.schemas import ANNUAL_REPORT, REVENUE_FACT, TURNOVER_FACT
 from sectorscope.sources.inputs import Delivery
 
-LINE_VALUES = ["report_id", "activity_code", "revenue"]
+LINE_KEY = ["report_id", "activity_code"]
+LINE_VALUES = [*LINE_KEY, "revenue"]
 REPORT_VALUES = list(ANNUAL_REPORT)
 COMPANY_YEAR = ["registry_code", "report_year"]
 MARKET = ["activity_code", "report_year"]
@@ -20,7 +21,7 @@ def revenue_facts(lines: DataFrame, reports: DataFrame) -> DataFrame:
     Both sides lose their copies before the join, so copies never multiply and the result is
     distinct without a further shuffle.
     """
-    return lines.select(LINE_VALUES).distinct().join(reports.select(REPORT_VALUES).distinct(), "report_id")
+    return lookup(lines.select(LINE_VALUES).distinct(), reports.select(REPORT_VALUES).distinct(), ["report_id"])
 
 
 def turnover_facts(delivery: Delivery) -> DataFrame:

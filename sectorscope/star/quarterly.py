@@ -6,8 +6,14 @@ from collections.abc import Sequence
 from sectorscope.ingest.records import Reading
 from sectorscope.ingest.staging import stage_files
 from sectorscope.session import run_together
-from sectorscope.star.refresh import Mode, drop_staging, refresh_star
+from sectorscope.sources.inputs import Delivery
+from sectorscope.star.refresh import Mode, refresh_star
 from sectorscope.warehouse import Warehouse
+from sectorscope.warehouse.layout import STAGED, STAGING
+
+
+class StagingIncomplete(RuntimeError):
+    """Modelling was started before all staging tables had been loaded."""
 
 
 def run_quarter(warehouse: Warehouse, readings: Sequence[Reading], mode: Mode = "append") -> int:
@@ -17,6 +23,17 @@ def run_quarter(warehouse: Warehouse, readings: Sequence[Reading], mode: Mode =
     the same star.
     """
     # What a stopped run left in staging must not pass for one half of this run's load.
-    drop_staging(warehouse)
+    warehouse.drop(*STAGING)
     run_together(warehouse.spark, *(functools.partial(stage_files, warehouse, reading) for reading in readings))
-    return refresh_star(warehouse, mode)
+    return model_staged_files(warehouse, mode)
+
+
+def model_staged_files(warehouse: Warehouse, mode: Mode = "append") -> int:
+    """Refresh the star from the staged files and drop them; for schedules that run the loads as tasks of their own."""
+    # Facts built while the tax load is missing would be stored, for good, without their turnover.
+    missing = [spec.name for spec in STAGING if not (warehouse.has(spec) and warehouse.table(spec).has_batch(STAGED))]
+    if missing:
+        raise StagingIncomplete(f"load {', '.join(missing)} before refreshing the star")
+    run_no = refresh_star(warehouse, Delivery(*map(warehouse.read, STAGING)), mode)
+    warehouse.drop(*STAGING)
+    return run_no

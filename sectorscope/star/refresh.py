@@ -1,99 +1,143 @@
-"""The refresh: from complete staging tables to an updated star.
+"""The refresh: from a delivery to an updated star, in three steps.
 
-Every step can be repeated, and staging is dropped last. So the remedy for a refresh that stopped,
-wherever it stopped, is to run it again; all that it needs is in the warehouse.
+1. `stage_changes` works out the new companies, activities and facts, and stores them in staging.
+2. `publish_changes` checks all their keys, and only then adds them to the star.
+3. `complete_run` records the run and drops staging.
+
+A run that stops in the first step has left the star as it was. After that, staging holds all that
+the run needs, so `resume_refresh` can finish it without the delivery.
 """
 
 import functools
-from typing import Literal
+from typing import Literal, NamedTuple, get_args
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.operators.frames import stack
-from sectorscope.schemas import SOURCE_FILE
+from sectorscope.operators.keys import STAMP, check_primary_key, with_stamps
+from sectorscope.schemas import TURNOVER_FACT
 from sectorscope.session import run_together
 from sectorscope.sources.inputs import Delivery
-from sectorscope.star.dimensions import ACTIVITY, COMPANY, load_dimension
-from sectorscope.star.fact_table import append_unseen_facts, replace_facts
+from sectorscope.star.dimensions import ACTIVITY, COMPANY, Dimension, new_members, set_aside_keyless
+from sectorscope.star.fact_table import unseen_facts, with_next_ids
 from sectorscope.star.facts import turnover_facts
 from sectorscope.warehouse import TableSpec, Warehouse
-from sectorscope.warehouse.layout import DIM_ACTIVITY, DIM_COMPANY, FACT_TURNOVER, RUN, STAGED, STAGING
+from sectorscope.warehouse.layout import FACT_TURNOVER, RUN
 
 Mode = Literal["append", "rebuild"]
 
-_FACT_WRITERS = {"append": append_unseen_facts, "rebuild": replace_facts}
+NEW_COMPANIES = TableSpec("stg_new_companies", COMPANY.table.columns)
+NEW_ACTIVITIES = TableSpec("stg_new_activities", ACTIVITY.table.columns)
+NEW_FACTS = TableSpec("stg_new_facts", TURNOVER_FACT | STAMP)
+STAGED_CHANGES = (NEW_COMPANIES, NEW_ACTIVITIES, NEW_FACTS)
+
 _RUN_COUNTS = {
-    "new_companies": DIM_COMPANY,
-    "new_activities": DIM_ACTIVITY,
+    "new_companies": COMPANY.table,
+    "new_activities": ACTIVITY.table,
     "new_facts": FACT_TURNOVER,
     "tax_rows_set_aside": COMPANY.set_aside,
     "lines_set_aside": ACTIVITY.set_aside,
 }
-
 COMPLETED_RUNS = TableSpec("completed_runs", RUN | dict.fromkeys(_RUN_COUNTS, "bigint"), key=("run_no",))
 
 
-class StagingIncomplete(RuntimeError):
-    """A refresh was started before all staging tables had been loaded."""
+class Run(NamedTuple):
+    """One refresh. Its `label` marks its writes, so that none is made twice."""
 
+    number: int
+    mode: Mode
 
-def stage_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Fill the staging tables from rows that are typed already, rather than from downloads."""
-    drop_staging(warehouse)
-    no_file = dict.fromkeys(SOURCE_FILE, F.lit(None))
-    writes = [
-        functools.partial(warehouse.table(spec).replace, rows.withColumns(no_file), STAGED)
-        for spec, rows in zip(STAGING, delivery)
-    ]
-    run_together(warehouse.spark, *writes)
+    @property
+    def label(self) -> str:
+        return f"run{self.number}-{self.mode}"
 
 
-def refresh_star(warehouse: Warehouse, mode: Mode = "append") -> int:
-    """Fold the staged rows into the star, drop staging, and return the run's number.
+def refresh_star(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append") -> int:
+    """Fold a delivery into the star, after finishing any stopped run, and return the new run's number.
 
     'append' adds unseen facts and never changes one. When a late quarter alters a tax total, the
     old and the new fact then stand side by side. 'rebuild' avoids that by making the fact table
-    anew from the staged rows, which must then be the whole history.
+    anew from the delivery, which must then be the whole history.
     """
-    run_no = write_star(warehouse, mode)
-    complete_run(warehouse, run_no)
-    return run_no
+    resume_refresh(warehouse)
+    run = stage_changes(warehouse, delivery, mode)
+    publish_changes(warehouse, run)
+    complete_run(warehouse, run)
+    return run.number
+
+
+def resume_refresh(warehouse: Warehouse) -> int | None:
+    """Finish a run that stopped after staging, and return its number; `None` if there is no such run."""
+    if not all(map(warehouse.has, STAGED_CHANGES)):
+        return None
+    number = _next_run_number(warehouse)
+    for run in (Run(number, mode) for mode in get_args(Mode)):
+        if all(warehouse.table(spec).has_batch(run.label) for spec in STAGED_CHANGES):
+            publish_changes(warehouse, run)
+            complete_run(warehouse, run)
+            return number
+    return None
+
+
+def stage_changes(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append") -> Run:
+    """Start a run: stage what the delivery adds to the star, and set aside its rows without a key."""
+    if mode not in get_args(Mode):
+        raise ValueError(f"mode must be one of {get_args(Mode)}, not {mode!r}")
+    warehouse.drop(*STAGED_CHANGES)
+    run = Run(_next_run_number(warehouse), mode)
+    facts = turnover_facts(delivery)
+    changes = {
+        NEW_FACTS: with_stamps(unseen_facts(warehouse, facts) if mode == "append" else facts),
+        NEW_COMPANIES: new_members(warehouse, COMPANY, delivery.tax, run.number),
+        NEW_ACTIVITIES: new_members(warehouse, ACTIVITY, delivery.lines, run.number),
+    }
+    run_together(
+        warehouse.spark,
+        *(functools.partial(warehouse.table(spec).replace, rows, run.label) for spec, rows in changes.items()),
+        lambda: set_aside_keyless(warehouse, COMPANY, delivery.tax, run.number),
+        lambda: set_aside_keyless(warehouse, ACTIVITY, delivery.lines, run.number),
+    )
+    return run
 
 
-def write_star(warehouse: Warehouse, mode: Mode = "append") -> int:
-    """The first half of a refresh: write both dimensions and the facts. Returns the run's number."""
-    write_facts = _FACT_WRITERS[mode]
-    staged = _read_staging(warehouse)
-    run_no = warehouse.table(COMPLETED_RUNS).read().count() + 1
+def publish_changes(warehouse: Warehouse, run: Run) -> None:
+    """Add the staged rows to the star. A `KeyViolation` in any table leaves all three as they were."""
+
+    def checked(staged: TableSpec, dimension: Dimension) -> DataFrame:
+        members = warehouse.read(staged)
+        check_primary_key(members, dimension.table.key)
+        return members
+
+    companies, activities, facts = run_together(
+        warehouse.spark,
+        lambda: checked(NEW_COMPANIES, COMPANY),
+        lambda: checked(NEW_ACTIVITIES, ACTIVITY),
+        lambda: with_next_ids(warehouse, warehouse.read(NEW_FACTS), run.number),
+    )
+    # Dimensions go first, so that a reader never meets a fact whose members are missing.
     run_together(
         warehouse.spark,
-        lambda: load_dimension(warehouse, COMPANY, staged.tax, run_no),
-        lambda: load_dimension(warehouse, ACTIVITY, staged.lines, run_no),
-        lambda: write_facts(warehouse, turnover_facts(staged), run_no),
+        lambda: warehouse.table(COMPANY.table).append(companies, run.label),
+        lambda: warehouse.table(ACTIVITY.table).append(activities, run.label),
     )
-    return run_no
+    table = warehouse.table(FACT_TURNOVER)
+    if run.mode == "append":
+        table.append(facts, run.label)
+    elif not table.has_batch(run.label):
+        table.replace(facts, run.label)
 
 
-def complete_run(warehouse: Warehouse, run_no: int) -> None:
-    """The second half of a refresh: record what the run stored in `COMPLETED_RUNS`, then drop staging."""
+def complete_run(warehouse: Warehouse, run: Run) -> None:
+    """Record in `COMPLETED_RUNS` what the run stored, then drop its staging tables."""
     written = stack(
-        warehouse.read(spec).where(F.col("run_no") == run_no).select(F.lit(count).alias("kind"))
+        warehouse.read(spec).where(F.col("run_no") == run.number).select(F.lit(count).alias("kind"))
         for count, spec in _RUN_COUNTS.items()
     )
     summary = written.agg(*(F.count_if(F.col("kind") == count).alias(count) for count in _RUN_COUNTS))
-    warehouse.table(COMPLETED_RUNS).append(summary.withColumn("run_no", F.lit(run_no)))
-    drop_staging(warehouse)
-
-
-def drop_staging(warehouse: Warehouse) -> None:
-    """Drop those staging tables that exist."""
-    for spec in STAGING:
-        warehouse.drop(spec)
+    warehouse.table(COMPLETED_RUNS).append(summary.withColumn("run_no", F.lit(run.number)), run.label)
+    warehouse.drop(*STAGED_CHANGES)
 
 
-def _read_staging(warehouse: Warehouse) -> Delivery:
-    # Facts built while the tax load is missing would be stored, for good, without their turnover.
-    missing = [spec.name for spec in STAGING if not (warehouse.has(spec) and warehouse.table(spec).has_batch(STAGED))]
-    if missing:
-        raise StagingIncomplete(f"load {', '.join(missing)} before refreshing the star")
-    return Delivery(*map(warehouse.read, STAGING))
+def _next_run_number(warehouse: Warehouse) -> int:
+    return len(warehouse.table(COMPLETED_RUNS).labels()) + 1

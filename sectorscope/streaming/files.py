@@ -5,9 +5,10 @@ import functools
 from pyspark.sql import DataFrame
 
 from sectorscope.ingest.feeds import Feed
-from sectorscope.ingest.records import read_downloads
+from sectorscope.ingest.records import read_files
 from sectorscope.ingest.staging import feed_tables
 from sectorscope.schemas import SOURCE_FILE
+from sectorscope.scratch import temporary_copy
 from sectorscope.session import run_together
 from sectorscope.sources.downloads import DOWNLOAD_ORDER
 from sectorscope.streaming.runner import catch_up
@@ -19,7 +20,7 @@ def follow_downloads(warehouse: Warehouse, downloads: DataFrame, feed: Feed) ->
     """Keep a feed's staging, quarantine and skipped-file tables true to each name's latest download.
 
     A newer download takes the place of all that its namesake gave, even if it is skipped itself.
-    An older one that arrives late isn't opened.
+    An older one that arrives late isn't opened, and a batch of new names rewrites nothing.
     """
     current = warehouse.table(
         TableSpec(f"{feed.name}_current_files", SOURCE_FILE | {"fetched_at": "timestamp_ntz"}, key=("file_name",))
@@ -27,14 +28,20 @@ def follow_downloads(warehouse: Warehouse, downloads: DataFrame, feed: Feed) ->
     for dataset in feed.datasets:
         warehouse.table(dataset.staging)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        newer = newer_rows(current, batch.select(*current.spec.columns), DOWNLOAD_ORDER)
-        swaps = [
-            functools.partial(replace_matching, warehouse.table(spec), newer.select("file_name"), rows)
-            for spec, rows in feed_tables(read_downloads(batch.join(newer, "file_id", "left_semi"), feed))
-        ]
-        run_together(warehouse.spark, *swaps)
-        # Written last: until then a repeated batch finds the same files newer and swaps them again.
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        with temporary_copy(batch, warehouse.spark) as files:
+            newer = newer_rows(current, files.select(*current.spec.columns), DOWNLOAD_ORDER)
+            only_new_names = newer.where("replaces").isEmpty()
+
+            def store(spec: TableSpec, rows: DataFrame) -> None:
+                if only_new_names:
+                    warehouse.table(spec).append(rows, f"batch{batch_no}")
+                else:
+                    replace_matching(warehouse.table(spec), newer.select("file_name"), rows)
+
+            tables = feed_tables(read_files(files.join(newer, "file_id", "left_semi"), feed))
+            run_together(warehouse.spark, *(functools.partial(store, spec, rows) for spec, rows in tables))
+        # Written last: until then a repeated batch finds the same files newer and treats them alike.
         upsert(current, newer)
 
     catch_up(warehouse, current.spec.name, downloads, apply)

@@ -7,9 +7,9 @@ from sectorscope.analytics.markets import company_revenues, largest_first
 from sectorscope.operators.joins import join_null_safe, lookup
 from sectorscope.operators.ranking import top_per_group
 from sectorscope.schemas import ANNUAL_REPORT, MONEY_SUM, REVENUE_LINE
-from sectorscope.scratch import checkpoint
+from sectorscope.scratch import checkpoint, materialize, temporary_copy
 from sectorscope.session import run_together
-from sectorscope.star.facts import COMPANY_YEAR, LINE_VALUES, MARKET
+from sectorscope.star.facts import COMPANY_YEAR, LINE_KEY, LINE_VALUES, MARKET
 from sectorscope.streaming.runner import catch_up
 from sectorscope.warehouse import Table, TableSpec, Warehouse
 from sectorscope.warehouse.changes import replace_matching
@@ -17,16 +17,17 @@ from sectorscope.warehouse.layout import FACT_REVENUE
 
 _LINE = {name: REVENUE_LINE[name] for name in LINE_VALUES}
 
-SEEN_LINES = TableSpec("seen_lines", _LINE)
-SEEN_REPORTS = TableSpec("seen_reports", ANNUAL_REPORT)
+SEEN_LINES = TableSpec("seen_lines", _LINE | {"batch_no": "bigint"}, key=tuple(_LINE))
+SEEN_REPORTS = TableSpec("seen_reports", ANNUAL_REPORT | {"batch_no": "bigint"}, key=tuple(ANNUAL_REPORT))
 
 COUNTED_LINES = TableSpec(
     "counted_lines", _LINE | {"registry_code": "string", "report_year": "int"}, partition="report_year"
 )
 SECTOR_LEADERS = TableSpec(
     "sector_leaders",
-    {"activity_code": "string", "report_year": "int", "rank_no": "int", "registry_code": "string", "revenue": MONEY_SUM},
-    key=("activity_code", "report_year", "rank_no"),
+    {"activity_code": "string", "report_year": "int", "rank_no": "int"}
+    | {"registry_code": "string", "revenue": MONEY_SUM},
+    key=(*MARKET, "rank_no"),
 )
 
 
@@ -38,28 +39,27 @@ def join_facts(warehouse: Warehouse, lines: DataFrame, reports: DataFrame) -> No
     """
     facts, seen_lines, seen_reports = map(warehouse.table, (FACT_REVENUE, SEEN_LINES, SEEN_REPORTS))
 
-    def unseen(batch: DataFrame, seen: Table) -> DataFrame:
-        columns = list(seen.spec.columns)
-        arrived = batch.where(F.col("side") == seen.spec.name).select(columns).distinct()
-        return checkpoint(join_null_safe(arrived, seen.read(), columns, "left_anti"))
-
     def apply(batch: DataFrame, batch_no: int) -> None:
-        label = f"batch{batch_no}"
-        new_lines, new_reports = run_together(
-            warehouse.spark, lambda: unseen(batch, seen_lines), lambda: unseen(batch, seen_reports)
+        label, is_new = f"batch{batch_no}", F.col("batch_no") == batch_no
+
+        def remember(seen: Table) -> DataFrame:
+            arrived = batch.where(F.col("side") == seen.spec.name).select(*seen.spec.key).distinct()
+            unseen = join_null_safe(arrived, seen.read(), seen.spec.key, "left_anti")
+            seen.append(unseen.withColumn("batch_no", F.lit(batch_no)), label)
+            return seen.read()
+
+        all_lines, all_reports = run_together(
+            warehouse.spark, lambda: remember(seen_lines), lambda: remember(seen_reports)
         )
-        by_new_lines = new_lines.join(seen_reports.read().union(new_reports), "report_id")
-        by_new_reports = seen_lines.read().join(new_reports, "report_id")
-        # Facts go first, while the memory is still as the previous batch left it.
+        by_new_lines = all_lines.where(is_new).join(all_reports, "report_id")
+        by_new_reports = all_lines.where(~is_new).join(all_reports.where(is_new), "report_id")
         facts.append(by_new_lines.union(by_new_reports), label)
-        run_together(
-            warehouse.spark, lambda: seen_lines.append(new_lines, label), lambda: seen_reports.append(new_reports, label)
-        )
 
     arrivals = lines.withColumn("side", F.lit(SEEN_LINES.name)).unionByName(
         reports.withColumn("side", F.lit(SEEN_REPORTS.name)), allowMissingColumns=True
     )
-    catch_up(warehouse, FACT_REVENUE.name, arrivals.select("side", *FACT_REVENUE.columns).dropna(subset=["report_id"]), apply)
+    joinable = arrivals.select("side", *FACT_REVENUE.columns).dropna(subset=["report_id"])
+    catch_up(warehouse, FACT_REVENUE.name, joinable, apply)
 
 
 def track_sector_leaders(warehouse: Warehouse, lines: DataFrame, reports: DataFrame, k: int) -> None:
@@ -69,15 +69,15 @@ def track_sector_leaders(warehouse: Warehouse, lines: DataFrame, reports: DataFr
     company into the top, so all current lines are kept and each touched market is ranked anew.
     """
     counted, leaders = warehouse.table(COUNTED_LINES), warehouse.table(SECTOR_LEADERS)
-    line = ["report_id", "activity_code"]
     owners = reports.select("report_id", *COMPANY_YEAR).dropna().distinct()
 
     def apply(changed: DataFrame, _: int) -> None:
-        owned = checkpoint(changed.join(owners, "report_id"))
-        replace_matching(counted, owned.select(*line, "report_year"), owned)
-        touched = checkpoint(owned.select(MARKET).distinct())
+        with temporary_copy(changed, warehouse.spark) as rows:
+            owned = checkpoint(rows.join(owners, "report_id"))
+        replace_matching(counted, owned.select(*LINE_KEY, "report_year"), owned)
+        touched = materialize(owned.select(MARKET).distinct())
         revenues = company_revenues(lookup(counted.read(), touched, MARKET, "left_semi"))
         replace_matching(leaders, touched, top_per_group(revenues, MARKET, largest_first(), k))
 
     latest = F.max(F.struct("loaded_at", "revenue"))["revenue"].alias("revenue")
-    catch_up(warehouse, SECTOR_LEADERS.name, lines.dropna(subset=LINE_VALUES).groupBy(line).agg(latest), apply)
+    catch_up(warehouse, SECTOR_LEADERS.name, lines.dropna(subset=LINE_VALUES).groupBy(LINE_KEY).agg(latest), apply)

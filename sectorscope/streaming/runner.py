@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sectorscope.scratch import materialize
+from sectorscope.scratch import temporary_copy
 from sectorscope.warehouse import TableSpec, Warehouse
 from sectorscope.warehouse.changes import upsert
 
@@ -13,12 +13,12 @@ def catch_up(warehouse: Warehouse, job: str, stream: DataFrame, apply: Callable[
     """Pass each micro-batch that `job` hasn't finished yet to `apply`, with its number.
 
     After a stop the unfinished batch comes again under the same number, so `apply` must be safe
-    to repeat. It gets a stored copy of the batch in the warehouse's own session: it may read that
-    any number of times, and adaptive execution, which streams turn off, applies to its joins.
+    to repeat. A batch is computed anew for every action, and in a session without adaptive
+    execution. To read it twice or join it on a key that may be hot, take a `temporary_copy`.
     """
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_no: apply(materialize(batch, warehouse.spark), batch_no))
+        .foreachBatch(apply)
         .option("checkpointLocation", f"{warehouse.root}/streams/{job}")
         .trigger(availableNow=True)
         .start()
@@ -32,4 +32,12 @@ def catch_up(warehouse: Warehouse, job: str, stream: DataFrame, apply: Callable[
 def keep_aggregate(warehouse: Warehouse, spec: TableSpec, aggregate: DataFrame) -> None:
     """Keep a streaming aggregate in a table: each batch replaces the rows of the groups that it changed."""
     table = warehouse.table(spec)
-    catch_up(warehouse, spec.name, aggregate, lambda changed, _: upsert(table, changed))
+
+    def apply(changed: DataFrame, _: int) -> None:
+        if not table.has_files():
+            table.append(changed)
+            return
+        with temporary_copy(changed, warehouse.spark) as rows:
+            upsert(table, rows)
+
+    catch_up(warehouse, spec.name, aggregate.select(*spec.columns), apply)

@@ -67,17 +67,16 @@ def track_companies(warehouse: Warehouse, tax: DataFrame) -> None:
 
 def track_completed_years(warehouse: Warehouse, tax: DataFrame) -> None:
     """Keep in `COMPLETED_YEARS` the company-years that have all four quarters: since when, and which came last."""
-    arrivals = (
-        tax.withColumn("quarter_no", quarter_number())
-        .dropna(subset=["registry_code", "quarter_no", "turnover"])
-        .groupBy(*_COMPANY_YEAR)
-        .agg(*(F.min(F.when(F.col("quarter_no") == number, F.col("loaded_at"))).alias(f"q{number}") for number in QUARTERS))
-    )
-    last = F.greatest(*(F.struct(F.col(f"q{number}").alias("at"), F.lit(number).alias("number")) for number in QUARTERS))
-    completed = arrivals.dropna().select(
-        *_COMPANY_YEAR, last["at"].cast("date").alias("completed_on"), last["number"].alias("last_quarter")
-    )
-    keep_aggregate(warehouse, COMPLETED_YEARS, completed)
+
+    def first_load(number: int) -> Column:
+        return F.min(F.when(F.col("quarter_no") == number, F.col("loaded_at"))).alias(f"q{number}")
+
+    rows = tax.withColumn("quarter_no", quarter_number()).dropna(subset=["registry_code", "quarter_no", "turnover"])
+    complete = rows.groupBy(*_COMPANY_YEAR).agg(*map(first_load, QUARTERS)).dropna()
+    arrivals = [F.struct(F.col(f"q{number}").alias("at"), F.lit(number).alias("number")) for number in QUARTERS]
+    last = F.greatest(*arrivals)
+    figures = {"completed_on": last["at"].cast("date"), "last_quarter": last["number"]}
+    keep_aggregate(warehouse, COMPLETED_YEARS, complete.withColumns(figures))
 
 
 def monitor_loads(warehouse: Warehouse, tax: DataFrame, window: str = "10 minutes") -> None:
@@ -86,7 +85,8 @@ def monitor_loads(warehouse: Warehouse, tax: DataFrame, window: str = "10 minute
     A quarter is due in the quarter after it; a row that is loaded later than that is late.
     """
     loaded_on = F.col("loaded_at").cast("date")
-    quarters_behind = quarter_index(F.year(loaded_on), F.quarter(loaded_on)) - quarter_index(F.col("tax_year"), quarter_number())
+    declared_for = quarter_index(F.col("tax_year"), quarter_number())
+    quarters_behind = quarter_index(F.year(loaded_on), F.quarter(loaded_on)) - declared_for
     windows = tax.groupBy(F.window("loaded_at", window)).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("registry_code")).alias("null_codes"),

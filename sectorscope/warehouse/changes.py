@@ -9,21 +9,20 @@ from sectorscope.operators.frames import distinct_values
 from sectorscope.operators.joins import join_null_safe
 from sectorscope.operators.keys import check_primary_key
 from sectorscope.operators.ranking import greatest_per_key
-from sectorscope.scratch import checkpoint
+from sectorscope.scratch import checkpoint, materialize
 from sectorscope.warehouse.table import Table
 
 
 def absent_rows(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose key isn't stored yet. Raises `KeyViolation` if they can't be inserted."""
-    key = list(table.spec.key)
-    absent = checkpoint(rows.join(table.read(), key, "left_anti"))
-    check_primary_key(absent, key)
-    return absent
+    """The rows whose key isn't stored yet."""
+    return rows.join(table.read(), list(table.spec.key), "left_anti")
 
 
 def insert_absent(table: Table, rows: DataFrame) -> None:
-    """Add the rows whose key isn't stored yet. Stored rows never change."""
-    table.append(absent_rows(table, rows))
+    """Add the rows whose key isn't stored yet, or raise `KeyViolation`. Stored rows never change."""
+    absent = checkpoint(absent_rows(table, rows))
+    check_primary_key(absent, table.spec.key)
+    table.append(absent)
 
 
 def replace_matching(table: Table, outdated: DataFrame, rows: DataFrame) -> None:
@@ -32,6 +31,9 @@ def replace_matching(table: Table, outdated: DataFrame, rows: DataFrame) -> None
     Only the partitions that lose or gain rows are rewritten. Both frames are read twice, so pass
     stored or checkpointed ones.
     """
+    if not table.has_files():
+        table.append(rows)
+        return
     stored, partition = table.read(), table.spec.partition
     kept = join_null_safe(stored, outdated, outdated.columns, "left_anti")
     content = kept.unionByName(rows.select(*table.spec.columns))
@@ -54,20 +56,13 @@ def upsert(table: Table, rows: DataFrame) -> None:
     replace_matching(table, rows.select(*table.spec.key), rows)
 
 
-def keep_greatest(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
-    """Merge `rows` into an unpartitioned table that holds each key's greatest row by `order`."""
-    every = table.read().unionByName(rows.select(*table.spec.columns))
-    table.replace(greatest_per_key(every, table.spec.key, order))
-
-
-def with_stored(table: Table, rows: DataFrame) -> DataFrame:
-    """Add the struct `stored`: the table's row with the same key, or null for a new key."""
-    stored = table.read().select(*table.spec.key, F.struct("*").alias("stored"))
-    return join_null_safe(rows, stored, table.spec.key, "left")
-
-
 def newer_rows(table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by `order`, if it beats the `stored` one. The result is checkpointed."""
-    paired = with_stored(table, greatest_per_key(rows, table.spec.key, order))
-    beats_stored = F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
-    return checkpoint(paired.where(F.isnull("stored") | beats_stored))
+    """Each key's greatest row by `order`, if the key is new or the row `replaces` a lesser one.
+
+    The result is stored, so it stays the same while the table changes.
+    """
+    key = table.spec.key
+    stored = table.read().select(*key, F.struct(*order).alias("_stored"))
+    paired = join_null_safe(greatest_per_key(rows, key, order), stored, key, "left")
+    newer = paired.where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored")))
+    return materialize(newer.select(*rows.columns, F.isnotnull("_stored").alias("replaces")))

@@ -5,7 +5,7 @@ from sectorscope.warehouse.table import TableSpec
 
 RUN = {"run_no": "int"}
 
-# Staged rows name the file that they came from, or null if they were delivered as a table.
+# Staged rows name the file that they came from.
 STG_TAX = TableSpec("stg_tax", SOURCE_FILE | TAX_ROW, partition="tax_year")
 STG_REVENUE = TableSpec("stg_revenue", SOURCE_FILE | REVENUE_LINE)
 STG_REPORT = TableSpec("stg_report", SOURCE_FILE | ANNUAL_REPORT)
@@ -20,7 +20,9 @@ DIM_COMPANY = TableSpec(
     key=("registry_code",),
     sort=("registry_code",),
 )
-DIM_ACTIVITY = TableSpec("dim_activity", {"activity_code": "string", "nace_code": "string"} | RUN, key=("activity_code",))
+DIM_ACTIVITY = TableSpec(
+    "dim_activity", {"activity_code": "string", "nace_code": "string"} | RUN, key=("activity_code",)
+)
 
 # Questions pick years, and lookups pick a company: the partitions and the sort let scans skip the rest.
 FACT_TURNOVER = TableSpec(

@@ -61,9 +61,15 @@ class Table:
         if not self.exists():
             self._commit(self._new_folder("create"))
 
+    def labels(self) -> set[str]:
+        """The labels of the writes that have completed since the table was created."""
+        return {batch.label for batch in self._history() if batch.label}
+
     def has_batch(self, label: str) -> bool:
-        """Whether a write with this label has completed since the table was created."""
-        return any(batch.label == label for batch in self._history())
+        return label in self.labels()
+
+    def has_files(self) -> bool:
+        return bool(self.current_folders())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't affect the returned frame."""
@@ -75,7 +81,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows. A labelled append happens once: repeating it after a restart does nothing."""
-        if not (label and self.has_batch(label)):
+        if not self.has_batch(label):
             self._commit(self._write(rows, "append", label))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -103,17 +109,25 @@ class Table:
     def current_folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now. Data outside them is history."""
         current: list[str] = []
-        for batch in self._history():
+        replaced: set[str] = set()
+        for batch in reversed(self._history()):
             if batch.action == "create":
                 continue
-            added = self._files.glob(f"{batch.folder}/*=*") if self.spec.partition else [batch.folder]
+            written = self._files.glob(f"{batch.folder}/*=*") if self.spec.partition else [batch.folder]
+            current += [folder for folder in written if _last_segment(folder) not in replaced]
             if batch.action == "replace":
-                current = []
-            elif batch.action == "partitions":
-                replaced = set(map(_last_segment, added))
-                current = [folder for folder in current if _last_segment(folder) not in replaced]
-            current += added
-        return current
+                break
+            if batch.action == "partitions":
+                replaced.update(map(_last_segment, written))
+        return sorted(current)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders whose Parquet files are replaced, dropped or from a stopped write.
+
+        An operator may delete those files once no job is running. The marker files must stay.
+        """
+        pattern = f"{self.folder}/batch=*/*=*/*.parquet" if self.spec.partition else f"{self.folder}/batch=*/*.parquet"
+        return sorted({path.rpartition("/")[0] for path in self._files.glob(pattern)} - set(self.current_folders()))
 
     def _batches(self) -> list[_Batch]:
         batches = []
@@ -154,7 +168,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else fresh_folder(spark, "warehouse")
+        self.root = str(root).rstrip("/") if root else fresh_folder(spark, "warehouse")
         self._tables: dict[str, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
@@ -172,11 +186,13 @@ class Warehouse:
             raise LookupError(f"there is no table {spec.name} in {self.root}")
         return self._open(spec).read()
 
-    def drop(self, spec: TableSpec) -> None:
-        self._open(spec).drop()
+    def drop(self, *specs: TableSpec) -> None:
+        """Drop those of the tables that exist."""
+        for spec in specs:
+            self._open(spec).drop()
 
     def _open(self, spec: TableSpec) -> Table:
-        return self._tables.setdefault(spec.name, Table(self.spark, self.root, spec))
+        return self._tables.get(spec.name) or self._tables.setdefault(spec.name, Table(self.spark, self.root, spec))
 
 
 def _last_segment(path: str) -> str:

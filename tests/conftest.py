@@ -1,29 +1,17 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from sectorscope import cli
 from sectorscope.session import RECOMMENDED_SETTINGS
 from sectorscope.warehouse import Warehouse
 from tests.support.inputs import awkward_tables, write_inputs
+from tests.support.sessions import LIKE_A_CLUSTER, local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        # A zone with daylight saving, so that any dependence on the session's zone shows.
-        .config("spark.sql.session.timeZone", "Europe/Tallinn")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return local_session(tmp_path_factory.mktemp("catalog"))
 
 
 @pytest.fixture
@@ -46,8 +34,7 @@ def settings(spark):
 
 @pytest.fixture
 def like_a_cluster(settings):
-    """Keep every shuffle partition and broadcast nothing, so that small inputs take the paths of large ones."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(LIKE_A_CLUSTER)
 
 
 @pytest.fixture

@@ -25,8 +25,7 @@ def shared_term(data_dir, query):
 
 def tuples(table):
     """The rows of a DataFrame or an Arrow table."""
-    table = table.toArrow() if hasattr(table, "toArrow") else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _arrow(table).columns)))
 
 
 def assert_rows(actual, expected):
@@ -44,11 +43,16 @@ def assert_frame(frame, expected):
 def assert_matches_statement(result, name, data_dir):
     """The result has the columns, types and rows of the job's SQL statement, apart from open ids."""
     expected = duck(data_dir, statement(name))
-    actual = result.drop("id", "lowest_deleted_id").toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    whole = _arrow(result)
+    actual = whole.select([name for name in whole.column_names if name not in ("id", "lowest_deleted_id")])
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(tuples(actual), tuples(expected))
 
 
+def _arrow(table):
+    return table.toArrow() if hasattr(table, "toArrow") else table
+
+
 def _order(row):
     exact = [str(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -40,7 +40,10 @@ def workbook(sheets, strings=(), settings=""):
     formats = '<xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="4"/>'
     shared = "".join(f"<si>{text}</si>" for text in strings)
     return archive(
-        ("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{settings}<sheets>{entries}</sheets></workbook>'),
+        (
+            "xl/workbook.xml",
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{settings}<sheets>{entries}</sheets></workbook>',
+        ),
         ("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>"),
         ("xl/styles.xml", f'<styleSheet xmlns="{_MAIN}"><cellXfs>{formats}</cellXfs></styleSheet>'),
         ("xl/strings.xml", f'<sst xmlns="{_MAIN}">{shared}</sst>'),

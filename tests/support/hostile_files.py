@@ -13,8 +13,12 @@ def hostile_tax_files():
     amounts += ["9" * 15 + ",999", "9" * 16, "0," + "4" * 50, '"7\n"']
     files = {
         "tasutud_maksud_2023_i_kvartal.csv": lines(TAX_HEADER, *(f"007;Beeta;Ranna;{amount}" for amount in amounts)),
-        "tasutud_maksud_2023_ii.csv": b'\xef\xbb\xbf"Kaive";;Nimi;Nimi;Maakond;Registrikood\r\n\r\n5;x;"a ""b"";\r\nc";no;"";2\r\n6',
-        "tasutud_maksud_2023_III_x y.csv": lines("", TAX_HEADER, '3;O"U;"Ranna"x;1', '""', ";;;") + b"4;O\xdc;Ranna;2\r",
+        "tasutud_maksud_2023_ii.csv": (
+            b'\xef\xbb\xbf"Kaive";;Nimi;Nimi;Maakond;Registrikood\r\n\r\n5;x;"a ""b"";\r\nc";no;"";2\r\n6'
+        ),
+        "tasutud_maksud_2023_III_x y.csv": lines(
+            "", TAX_HEADER, '3;O"U;"Ranna"x;1', '""', ";;;"
+        ) + b"4;O\xdc;Ranna;2\r",
         "tasutud_maksud_2023_.csv": good,
         "tasutud_maksud_2022_4_header_only.csv": TAX_HEADER.encode(),
         "tasutud_maksud_2022_i_empty.csv": b"",
@@ -43,7 +47,9 @@ def hostile_tax_files():
 
 
 def hostile_archives():
-    revenue = lines(REVENUE_HEADER, "1;01111;10.005;jah", "1;62011 ;NA;ei", "2;;1,5;", "2;62011; 1;ei", "3", "NA;NULL;-7;Jah")
+    revenue = lines(
+        REVENUE_HEADER, "1;01111;10.005;jah", "1;62011 ;NA;ei", "2;;1,5;", "2;62011; 1;ei", "3", "NA;NULL;-7;Jah"
+    )
     reports = lines(
         "period_end;report_id;emtak;registrikood;Jaotatud müügitulu;aruandeaast",
         "31.12.2023;1;x;007;not read;2023.0",

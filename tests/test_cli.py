@@ -14,7 +14,9 @@ def test_every_job_is_listed_with_a_summary(command):
 
 
 def test_a_job_takes_parameters(spark, command, awkward_dir, tmp_path):
-    command("run", "top_turnover_rows", awkward_dir, "--parameters", '{"year": 2021, "k": 3}', "--output", tmp_path / "top")
+    command(
+        "run", "top_turnover_rows", awkward_dir, "--parameters", '{"year": 2021, "k": 3}', "--output", tmp_path / "top"
+    )
     assert [row.report_year for row in spark.read.parquet(str(tmp_path / "top")).collect()] == [2021] * 3
 
 

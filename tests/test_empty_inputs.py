@@ -3,11 +3,18 @@
 import pytest
 
 from sectorscope.jobs import JOBS
+from tests.support.ahead import run_ahead
 
 # These describe tables or columns, which exist without rows too.
 ROWS_WITHOUT_INPUT = {"staging_profile": 14, "strict_loads": 5}
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    with run_ahead(request, lambda name: JOBS[name](spark, empty_dir).collect()) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_succeeds(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_succeeds(empty_results, name):
+    assert len(empty_results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import io
+import itertools
 import zipfile
 from decimal import Decimal
 from types import SimpleNamespace
@@ -61,7 +62,9 @@ def test_register_load_and_its_repetition(spark, given, warehouse):
         return (*row, None, None, None) if dataset == "revenue" else (row[0], None, None, None, *row[1:])
 
     expected = [
-        doubles((file.dataset, file.file_id, *widened(file.dataset, row))) for file in given.register for row in file.rows
+        doubles(
+            (file.dataset, file.file_id, *widened(file.dataset, row))
+        ) for file in given.register for row in file.rows
     ]
     for _ in range(2):
         assert_frame(ingestion.ingest_register_archives(spark, given.folder, warehouse_dir=warehouse.root), expected)
@@ -95,12 +98,35 @@ def test_header_layouts(spark, given):
     for _, _, fetched_at, content in given.raw["tax"]:
         seen["|".join(next(iter(parse_csv(content)[0]), []))].append(fetched_at.date())
     expected = [
-        (layout, len(days), min(days), max(days), ",".join(name for name in NEEDED["tax"] if name not in layout.split("|")))
+        (
+            layout,
+            len(days),
+            min(days),
+            max(days),
+            ",".join(name for name in NEEDED["tax"] if name not in layout.split("|")),
+        )
         for layout, days in seen.items()
     ]
     assert_frame(ingestion.tax_header_drift(spark, given.folder), expected)
 
 
+def test_revisions_of_tax_files(spark, given):
+    def turnovers(file):
+        return {code: total(row[2] for row in file.rows if row[0] == code) for code, *_ in file.rows}
+
+    versions = collections.defaultdict(list)
+    for download in sorted(given.raw["tax"], key=lambda row: (row[2], row[0])):
+        versions[download[1]] += [file for file in load_files([download], "tax") if file.status == "loaded"]
+    expected = []
+    for previous, file in itertools.chain.from_iterable(map(itertools.pairwise, versions.values())):
+        old, new = turnovers(previous), turnovers(file)
+        counts = len(new.keys() - old), len(old.keys() - new), sum(old[code] != new[code] for code in old.keys() & new)
+        change = (total(new.values()) or 0) - (total(old.values()) or 0)
+        expected.append((file.name, file.file_id, previous.file_id, *counts, float(change)))
+    assert expected
+    assert_frame(ingestion.tax_file_revisions(spark, given.folder), expected)
+
+
 def test_streamed_tax_load(spark, given):
     expected = [
         doubles((file.name, file.file_id, *file.rows[0][4:], len(file.rows), total(row[2] for row in file.rows)))
@@ -190,6 +216,8 @@ def test_member_extraction(spark, given, warehouse):
             unreadable |= set() if entries else {file_id}
 
     listed = ingestion.extract_archive_members(spark, given.folder, warehouse_dir=warehouse.root)
-    assert_frame(listed, [(*key, name, len(data), hashlib.sha256(data).hexdigest()) for key, (name, data) in members.items()])
+    assert_frame(
+        listed, [(*key, name, len(data), hashlib.sha256(data).hexdigest()) for key, (name, data) in members.items()]
+    )
     assert_frame(warehouse.read(lake.MEMBER_CONTENTS), [(*key, 1, data) for key, (_, data) in members.items()])
     assert {row[0] for row in tuples(warehouse.read(lake.UNREADABLE_ARCHIVES))} == unreadable

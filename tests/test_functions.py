@@ -20,7 +20,9 @@ def check(spark, expression, expected):
 
 def test_local_amounts(spark):
     readable = {"1 234,56": "1234.56", "1\xa0200": "1200", "-5,00": "-5", "0,125": "0.13", "-0,125": "-0.13"}
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(["1.234,56", "abc", "", "1\n", None])
+    expected = {
+        text: Decimal(value) for text, value in readable.items()
+    } | dict.fromkeys(["1.234,56", "abc", "", "1\n", None])
     check(spark, lambda text: parse_amount(to_decimal_point(text)), expected)
 
 
@@ -38,7 +40,9 @@ def test_other_date_patterns(spark):
 
 
 def test_quarter_tokens(spark):
-    check(spark, quarter_number, {"i": 1, "II": 2, "3": 3, "iV": 4} | dict.fromkeys(["kokku", " i", "04", "5", "İ", None]))
+    check(
+        spark, quarter_number, {"i": 1, "II": 2, "3": 3, "iV": 4} | dict.fromkeys(["kokku", " i", "04", "5", "İ", None])
+    )
 
 
 def test_nace_codes(spark):

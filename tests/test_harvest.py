@@ -1,0 +1,71 @@
+"""Fetching pages and files into the lake. The site is made up and lives in a dictionary."""
+
+import pytest
+
+from sectorscope.ingest.feeds import REGISTER_FEED, TAX_FEED
+from sectorscope.ingest.harvest import FAILED_FETCHES, HarvestIncomplete, harvest
+from sectorscope.ingest.lake import read_lake
+from sectorscope.sources.web import http_get
+from sectorscope.warehouse.layout import FACT_TURNOVER
+from tests.support.compare import assert_frame
+from tests.support.files import REPORT_HEADER, REVENUE_HEADER, TAX_HEADER, archive, lines
+
+PAGES = ["https://register.example/open/data", "https://tax.example/statistics"]
+TAX_URL = "https://tax.example/tasutud_maksud_2023_i_kvartal.csv"
+SITE = {
+    PAGES[0]: b"""<h2>Majandusaasta aruande andmed</h2>
+        <div><a href="../a_EMTAK.zip"></a><a href="a_yldandmed.zip"></a><a href="notes.pdf"></a></div>""",
+    PAGES[1]: b'<div id="tasutud-maksud-failid">\xff<a href="/tasutud_maksud_2023_i_kvartal.csv"></a></div>',
+    "https://register.example/a_EMTAK.zip": archive(("a.csv", lines(REVENUE_HEADER, "1;62011;600;jah"))),
+    "https://register.example/open/a_yldandmed.zip": archive(("b.csv", lines(REPORT_HEADER, "1;7;2023;31.12.2023"))),
+    TAX_URL: lines(TAX_HEADER, "7;Alfa OÜ;Harju;650,00"),
+}
+CORRECTED = lines(TAX_HEADER, "7;Alfa OÜ;Harju;700,00")
+
+
+def serving(site):
+    def get(url):
+        if site.get(url) is None:
+            raise OSError("not found")
+        return site[url]
+
+    return get
+
+
+def tax_contents(warehouse):
+    return read_lake(warehouse, TAX_FEED).select("content")
+
+
+def test_from_listing_pages_to_the_star(warehouse, command):
+    harvest(warehouse, PAGES, get=serving(SITE))
+    assert_frame(read_lake(warehouse, REGISTER_FEED).select("file_name"), [["a_EMTAK.zip"], ["a_yldandmed.zip"]])
+    command("load-lake", warehouse.root)
+    assert_frame(warehouse.read(FACT_TURNOVER).select("registry_code", "revenue", "tax_turnover"), [("7", 600, 650)])
+
+
+@pytest.mark.parametrize(("only_new", "expected"), [(False, CORRECTED), (True, SITE[TAX_URL])])
+def test_a_file_is_fetched_again_unless_only_new_ones_are_wanted(warehouse, only_new, expected):
+    harvest(warehouse, PAGES, get=serving(SITE))
+    harvest(warehouse, PAGES, only_new, get=serving(SITE | {TAX_URL: CORRECTED}))
+    assert_frame(tax_contents(warehouse), [[expected]])
+
+
+@pytest.mark.parametrize("missing", [TAX_URL, PAGES[1]])
+def test_a_failed_fetch_is_reported_and_a_rerun_makes_up_for_it(warehouse, missing):
+    with pytest.raises(HarvestIncomplete, match="not found"):
+        harvest(warehouse, PAGES, get=serving(SITE | {missing: None}))
+    assert_frame(warehouse.read(FAILED_FETCHES).select("url"), [[missing]])
+    assert read_lake(warehouse, REGISTER_FEED).count() == 2
+
+    harvest(warehouse, PAGES, only_new=True, get=serving(SITE))
+    assert_frame(tax_contents(warehouse), [[SITE[TAX_URL]]])
+    assert warehouse.read(FAILED_FETCHES).isEmpty()
+
+
+def test_a_link_cannot_read_a_local_file(tmp_path, command, warehouse):
+    local = tmp_path / "local.csv"
+    local.write_text("private")
+    with pytest.raises(ValueError, match="not an HTTP address"):
+        http_get(local.as_uri())
+    with pytest.raises(HarvestIncomplete, match="not an HTTP address"):
+        command("fetch", warehouse.root, local.as_uri())

@@ -24,7 +24,9 @@ def data_dir(request):
 @pytest.fixture
 def altered(sample_dir, tmp_path):
     """A function that gives the sample tables with some of them replaced."""
-    return lambda **tables: write_inputs(tmp_path, **({name: read_rows(sample_dir, name) for name in TYPED_TABLES} | tables))
+    return lambda **tables: write_inputs(
+        tmp_path, **({name: read_rows(sample_dir, name) for name in TYPED_TABLES} | tables)
+    )
 
 
 def log_error(predicted, actual):
@@ -49,7 +51,9 @@ def test_predicted_revenue_beats_tax_turnover_without_seeing_the_truth(spark, sa
         for report, code, amount, *rest in read_rows(sample_dir, "revenue_lines")
     ]
     again = predictions.learn_revenue_from_tax(spark, altered(revenue_lines=tripled))
-    assert dict(tuples(again.select("registry_code", "predicted_revenue"))) == pytest.approx(dict(zip(codes, predicted)))
+    assert dict(
+        tuples(again.select("registry_code", "predicted_revenue"))
+    ) == pytest.approx(dict(zip(codes, predicted)))
 
 
 def test_every_active_company_gets_four_forecasts(spark, data_dir):
@@ -64,7 +68,9 @@ def test_every_active_company_gets_four_forecasts(spark, data_dir):
 
 def test_forecasts_beat_last_year_without_seeing_the_truth(spark, sample_dir, altered):
     rows = tuples(predictions.forecast_quarterly_turnover(spark, sample_dir))
-    earlier = shared_term(sample_dir, "SELECT registry_code, quarter_no, turnover::DOUBLE FROM quarters WHERE tax_year = 2023")
+    earlier = shared_term(
+        sample_dir, "SELECT registry_code, quarter_no, turnover::DOUBLE FROM quarters WHERE tax_year = 2023"
+    )
     last_year = {row[:2]: row[2] for row in earlier}
     naive, actual, forecast = zip(*((last_year[row[:2]], *row[2:]) for row in rows if (row[2] or 0) > 0))
     assert log_error(forecast, actual) < 0.95 * log_error(naive, actual)
@@ -77,7 +83,9 @@ def test_forecasts_beat_last_year_without_seeing_the_truth(spark, sample_dir, al
 def test_every_reporting_company_gets_a_stop_probability(spark, data_dir):
     filed = {row[1:3] for row in read_rows(data_dir, "annual_reports") if row[1] is not None}
     result = tuples(predictions.predict_missing_reports(spark, data_dir))
-    assert_rows([row[:2] for row in result], [(code, (code, 2023) not in filed) for code, year in filed if year == 2022])
+    assert_rows(
+        [row[:2] for row in result], [(code, (code, 2023) not in filed) for code, year in filed if year == 2022]
+    )
     assert all(0 <= row[2] <= 1 for row in result)
 
 
@@ -101,7 +109,9 @@ def test_segments_describe_every_company(spark, data_dir):
 
 
 def test_segments_are_compact(spark, sample_dir):
-    _, revenue, activities, top_share, segments = map(np.array, zip(*tuples(predictions.segment_companies(spark, sample_dir))))
+    _, revenue, activities, top_share, segments = map(
+        np.array, zip(*tuples(predictions.segment_companies(spark, sample_dir)))
+    )
     points = np.column_stack([np.log(revenue), np.log(activities), top_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segments) == set(range(6))
@@ -147,7 +157,9 @@ def test_recommendations_beat_popularity(spark, sample_dir):
     holders = collections.Counter(activity for held in visible.values() for activity in held)
     popular = sorted(holders, key=lambda activity: (-holders[activity], activity))
     by_popularity = sum(
-        code in [activity for activity in popular if activity not in visible[company]][:5] for company, code in hidden.items()
+        code in [
+            activity for activity in popular if activity not in visible[company]
+        ][:5] for company, code in hidden.items()
     )
     hits = predictions.recommend_activities(spark, sample_dir).where("activity_code = hidden_code").count()
     assert hits >= 1.5 * by_popularity
@@ -182,7 +194,9 @@ def test_hidden_activity_codes_are_recovered(spark, sample_dir, altered, kept_di
         report_id, code, amount, *rest = rows[index]
         rows[index] = (report_id, code[:kept_digits] or None, amount, *rest)
         truth[(*rows[index][:2], amount and float(amount))] = code
-    inferred = {row[:3]: row for row in predictions.fill_missing_activity_codes(spark, altered(revenue_lines=rows)).collect()}
+    inferred = {
+        row[:3]: row for row in predictions.fill_missing_activity_codes(spark, altered(revenue_lines=rows)).collect()
+    }
     right = np.array([inferred[line].inferred_code == code for line, code in truth.items()])
     confidence = np.array([inferred[line].confidence or 0 for line in truth])
     assert right.mean() >= least_accuracy
@@ -193,5 +207,7 @@ def test_every_damaged_line_gets_one_answer_that_fits_its_digits(spark, awkward_
     damaged = {row[:3] for row in read_rows(awkward_dir, "revenue_lines") if len(row[1] or "") != 5}
     answers = predictions.fill_missing_activity_codes(spark, awkward_dir).collect()
     assert len(answers) == len(damaged)
-    assert all(row.inferred_code.startswith((row.activity_code or "").strip()) and 0 < row.confidence < 1 for row in answers)
+    assert all(
+        row.inferred_code.startswith((row.activity_code or "").strip()) and 0 < row.confidence < 1 for row in answers
+    )
     assert {row.evidence for row in answers if row.activity_code == "62011 "} == {"spelling"}

@@ -90,7 +90,9 @@ def test_scope_of_the_register_heading(spark, tmp_path):
         None: [],
         '<div><a href="a.zip"></a></div>': [],
         f'<div>{HEADING}<a href="before.zip"></a></div>': [],
-        f'{HEADING}<div><div><a href="a.zip"></div><a name="x"><a href><a href="a.zip"></div><a href="out.zip">': ["a.zip"] * 2,
+        f'{HEADING}<div><div><a href="a.zip"></div><a name="x"><a href><a href="a.zip"></div><a href="out.zip">': [
+            "a.zip"
+        ] * 2,
         f'{HEADING}<div></div>{HEADING}<div><a href="second.zip"></div>': [],
         f'{HEADING}<div><a href="A.ZIP"><a href="a.zip?v=1"><a href="x/b.zip" href="c.zip"><a href="cut.zip': ["b.zip"],
         '<h2>Majandusaasta aruande andmed </h2><div><a href="padded.zip"></div>': [],

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sectorscope.operators import baskets, frames, joins, keys, ranking
+from sectorscope.operators import baskets, frames, joins, keys, slices
 from sectorscope.operators.components import connected_components
+from sectorscope.scratch import materialize
 from tests.support.compare import assert_frame, tuples
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -19,26 +20,42 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 @pytest.fixture
 def skewed(spark):
     rng = random.Random(1)
-    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), number, rng.choice([7, rng.randrange(-50, 500)])) for number in range(900)]
+    rows = [
+        (rng.choice(["hot"] * 8 + ["a", "b", None]), number, rng.choice([7, rng.randrange(-50, 500)]))
+        for number in range(900)
+    ]
     return spark.createDataFrame([*rows, ("single", 900, 3)], "name string, row_no int, value int")
 
 
 def test_running_totals_equal_a_plain_window(skewed):
     group = Window.partitionBy("name")
     expected = skewed.select("*", F.sum("value").over(group.orderBy(F.desc("row_no"))), F.sum("value").over(group))
-    assert_frame(ranking.running_totals(skewed, ["name"], [F.desc("row_no")], ["value"]), tuples(expected))
+    assert_frame(slices.running_totals(skewed, ["name"], [F.desc("row_no")], ["value"]), tuples(expected))
 
 
 def test_running_totals_spread_a_hot_group_over_tasks(skewed):
-    totals = ranking.running_totals(skewed, ["name"], ["row_no"], ["value"]).withColumn("task", F.spark_partition_id())
+    totals = slices.running_totals(skewed, ["name"], ["row_no"], ["value"]).withColumn("task", F.spark_partition_id())
     assert len({row.task for row in totals.collect() if row.name == "hot"}) > 2
 
 
 def test_rows_can_be_numbered_without_a_group(skewed):
-    numbered = ranking.number_rows(skewed, [], ["row_no"], "place").select("row_no", "place", "group_rows")
+    numbered = slices.number_rows(skewed, [], ["row_no"], "place").select("row_no", "place", "group_rows")
     assert_frame(numbered, [(number, number + 1, 901) for number in range(901)])
 
 
+@pytest.mark.parametrize("value", ["value", "7", "value % 3"], ids=["half tied", "all tied", "five ties"])
+def test_ranks_equal_a_plain_window_when_ties_fill_many_slices(skewed, value):
+    rows, group = skewed.withColumn("value", F.expr(value)), Window.partitionBy("name")
+    descending = group.orderBy(F.desc("value"))
+    expected = rows.select("*", F.rank().over(descending), F.sum("value").over(descending), F.sum("value").over(group))
+    assert_frame(slices.rank_amounts(rows, ["name"], "value"), tuples(expected))
+
+
+def test_amounts_that_doubles_cannot_tell_apart_keep_their_order(spark):
+    rows = spark.range(50).selectExpr("id", "9999999999999999.00 + id * 0.01 AS amount")
+    assert_frame(slices.rank_amounts(rows, [], "amount").select("id", "rank_no"), zip(range(50), range(50, 0, -1)))
+
+
 def test_exact_percentiles_equal_numpy(skewed):
     fractions = {"least": 0.0, "low": 0.1, "middle": 0.5, "high": 0.97, "most": 1.0}
     groups = collections.defaultdict(list)
@@ -48,12 +65,13 @@ def test_exact_percentiles_equal_numpy(skewed):
         (name, len(values), sum(values), *np.quantile(values, list(fractions.values())).tolist())
         for name, values in groups.items()
     ]
-    assert_frame(ranking.exact_percentiles(skewed, ["name"], "value", fractions), expected)
+    assert_frame(slices.exact_percentiles(skewed, ["name"], "value", fractions), expected)
 
 
 def test_ids_are_consecutive_across_uneven_and_empty_partitions(spark):
     rows = spark.range(0, 1000, numPartitions=10).toDF("value").where("value BETWEEN 150 AND 320 OR value % 450 = 449")
-    numbered = keys.assign_ids(rows, after=2**40)
+    numbered = keys.stamps_to_ids(materialize(keys.with_stamps(rows)), after=2**40)
+    keys.check_ids(numbered)
     assert sorted(row.id for row in numbered.collect()) == list(range(2**40 + 1, 2**40 + 174))
     assert_frame(numbered.select("value"), tuples(rows))
 
@@ -64,6 +82,12 @@ def test_null_and_repeated_keys_are_refused(spark, rows):
         keys.check_primary_key(frames.literal_rows(spark, rows, {"x": "string", "y": "int"}), ["x", "y"])
 
 
+@pytest.mark.parametrize("ids", [[1, 63, 64, 63], [1, None], [2**40, 2**40]])
+def test_null_and_repeated_ids_are_refused(spark, ids):
+    with pytest.raises(keys.KeyViolation):
+        keys.check_ids(frames.literal_rows(spark, [[number] for number in ids], {"id": "bigint"}))
+
+
 def test_a_lookup_lets_spark_split_a_hot_key(spark, settings):
     settings(
         {
@@ -72,7 +96,9 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, settings):
         }
     )
     numbers = spark.range(0, 60_000, numPartitions=8)
-    rows = numbers.select(F.when(F.col("id") % 5 > 0, 0).otherwise(F.col("id")).alias("key"), F.xxhash64("id").alias("noise"))
+    rows = numbers.select(
+        F.when(F.col("id") % 5 > 0, 0).otherwise(F.col("id")).alias("key"), F.xxhash64("id").alias("noise")
+    )
     totals = numbers.groupBy(F.col("id").cast("int").alias("key")).count()
     result = joins.lookup(rows, totals, ["key"], "left").agg(F.sum("count"), F.max("noise"))
     assert result.collect()[0][0] == 60_000
@@ -87,7 +113,9 @@ def test_too_many_values_are_never_collected(spark):
 def test_components_of_long_chains_hubs_and_loners(spark):
     rng = random.Random(2)
     chain = rng.sample(range(300), 300)
-    links = [*itertools.pairwise(chain), *itertools.pairwise(range(300, 500)), *((599, node) for node in range(500, 600))]
+    links = [
+        *itertools.pairwise(chain), *itertools.pairwise(range(300, 500)), *((599, node) for node in range(500, 600))
+    ]
     links += [(rng.randrange(600, 900), rng.randrange(600, 900)) for _ in range(170)]
     members = {node: {node} for node in range(910)}
     for left, right in links:
@@ -104,6 +132,8 @@ def test_frequent_sets_beside_a_basket_that_holds_everything(spark):
     counts = collections.Counter(
         subset for basket in usual for size in range(2, 8) for subset in itertools.combinations(sorted(basket), size)
     )
-    rows = spark.createDataFrame([(owner, item) for owner, basket in enumerate([*usual, items]) for item in basket], "o int, i string")
+    rows = spark.createDataFrame(
+        [(owner, item) for owner, basket in enumerate([*usual, items]) for item in basket], "o int, i string"
+    )
     found = baskets.frequent_sets(baskets.weighted_baskets(rows, "o", "i"), min_owners=4)
     assert_frame(found, [(list(subset), count + 1) for subset, count in counts.items() if count >= 3])

@@ -19,7 +19,9 @@ def crowded_dir(tmp_path_factory):
     """Two crowded activities with many tied stakes, a long tail, and one company that is in everything."""
     rng = random.Random(5)
     rare = [f"{number:05d}" for number in range(60)]
-    mixes = [rng.sample(["62011", "63111"], rng.randrange(3)) + rng.sample(rare[:12], rng.randrange(5)) for _ in range(500)]
+    mixes = [
+        rng.sample(["62011", "63111"], rng.randrange(3)) + rng.sample(rare[:12], rng.randrange(5)) for _ in range(500)
+    ]
     mixes += [[code, "62011"] for code in rare[12:]] + [[*rare, "62011", "63111"]]
     amounts = [1, 100, 100, 100, 150, 4000]
     lines = [
@@ -29,7 +31,9 @@ def crowded_dir(tmp_path_factory):
     ]
     reports = [(str(company), str(company), 2023, None, day(0)) for company in range(len(mixes))]
     tax = [(str(company), None, Decimal(rng.randrange(9000)), None, 2023, "i", day(0)) for company in range(len(mixes))]
-    return write_inputs(tmp_path_factory.mktemp("crowded"), revenue_lines=lines, annual_reports=reports, tax_quarters=tax)
+    return write_inputs(
+        tmp_path_factory.mktemp("crowded"), revenue_lines=lines, annual_reports=reports, tax_quarters=tax
+    )
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "crowded_dir"])
@@ -48,7 +52,9 @@ def matrix(cells):
 
 
 def stakes_2023(data_dir):
-    return matrix(shared_term(data_dir, "SELECT registry_code, activity_code, revenue FROM stakes WHERE report_year = 2023"))
+    return matrix(
+        shared_term(data_dir, "SELECT registry_code, activity_code, revenue FROM stakes WHERE report_year = 2023")
+    )
 
 
 def test_pruning_loses_no_rival_in_crowded_activities(spark, like_a_cluster, crowded_dir):
@@ -101,7 +107,9 @@ def test_activity_coefficients_equal_the_matrix_iteration(spark, data_dir):
     )
     years, activities, stakes = matrix([row[:3] for row in rows])
     declared = {row[0]: row[3] for row in rows}
-    totals, revenue, estimate = np.array([declared[year] for year in years]), stakes.sum(axis=0), np.ones(len(activities))
+    totals, revenue, estimate = np.array(
+        [declared[year] for year in years]
+    ), stakes.sum(axis=0), np.ones(len(activities))
     for _ in range(10):
         estimate = estimate * (stakes.T @ (totals / (stakes @ estimate))) / revenue
     assert_frame(turnover.activity_coefficients(spark, data_dir), zip(activities, revenue.tolist(), estimate.tolist()))
@@ -136,7 +144,8 @@ def test_approximate_quantiles_are_real_amounts_of_nearly_the_right_rank(spark,
 
 def test_the_audit_sample_has_exact_sizes(spark, data_dir):
     strata = collections.defaultdict(set)
-    units = "SELECT report_year, report_id, coalesce(sum(revenue), 0) FROM facts WHERE report_year IS NOT NULL GROUP BY ALL"
+    units = """SELECT report_year, report_id, coalesce(sum(revenue), 0)
+               FROM facts WHERE report_year IS NOT NULL GROUP BY ALL"""
     for year, report_id, revenue in shared_term(data_dir, units):
         strata[year, "large" if revenue >= 10**6 else "medium" if revenue >= 10**5 else "small"].add(report_id)
     sample = sorted(tuples(quality.report_audit_sample(spark, data_dir)))

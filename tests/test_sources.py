@@ -26,7 +26,9 @@ def test_a_large_file_is_spread_over_tasks_and_keeps_its_record_numbers(spark, l
     blocks = record_blocks(downloads(spark, {"large.csv": content}), block_chars=100)
     assert blocks.selectExpr("spark_partition_id()").distinct().count() > 1
     records = split_records(blocks, ["b", "a"]).dropna(subset=["record"])
-    assert_frame(records.select("record_no", "raw.*"), [(number, "two\nlines", str(number)) for number in range(1, 501)])
+    assert_frame(
+        records.select("record_no", "raw.*"), [(number, "two\nlines", str(number)) for number in range(1, 501)]
+    )
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
@@ -63,7 +65,9 @@ def test_discovery_matches_names_with_their_case_and_stays_in_the_folder(spark,
 
 def test_a_csv_folder_is_read_under_each_files_own_header(spark, tmp_path):
     files = {
-        "tasutud_maksud_2023_i_a b.csv": lines(TAX_HEADER, '007;"a ""b""; c";Ranna;1 234,56', "2;Short", "3;Bad;Ranna;abc"),
+        "tasutud_maksud_2023_i_a b.csv": lines(
+            TAX_HEADER, '007;"a ""b""; c";Ranna;1 234,56', "2;Short", "3;Bad;Ranna;abc"
+        ),
         "tasutud_maksud_2023_ii.csv": b"\xef\xbb\xbfKaive;x;Maakond;Nimi;Registrikood\r\n\r\n5;y;; O\xdc ;4\r\n",
         "tasutud_maksud_2023_iii.csv": lines(TAX_HEADER, "5;Fine;Ranna;1", "6;Wide;Ranna;1;extra"),
         "tasutud_maksud_2023_iv.csv": lines("Registrikood;Nimi;Maakond", "7;Lacking;Ranna"),

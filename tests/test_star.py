@@ -8,9 +8,10 @@ import pytest
 from sectorscope.analytics import coefficients, markets, sectors
 from sectorscope.functions.periods import before
 from sectorscope.operators.frames import decimals_as_doubles
-from sectorscope.plans import competition, modelling, turnover
+from sectorscope.operators.keys import KeyViolation
+from sectorscope.plans import competition, ingestion, modelling, turnover
 from sectorscope.sources.inputs import read_delivery
-from sectorscope.star import corrections, fact_table, refresh
+from sectorscope.star import corrections, fact_table, quarterly, refresh
 from sectorscope.star.dimensions import COMPANY, load_dimension
 from sectorscope.star.facts import turnover_facts, turnover_facts_with_copies
 from sectorscope.star.views import stored_star
@@ -42,7 +43,9 @@ REPORTS = lines(
     "5;10000004;2023;31.12.2023",
     "6;10000002;2022;31.12.2022",
 )
-ARCHIVES = {"sample_EMTAK.zip": archive(("revenue.csv", REVENUE)), "sample_yldandmed.zip": archive(("report.csv", REPORTS))}
+ARCHIVES = {
+    "sample_EMTAK.zip": archive(("revenue.csv", REVENUE)), "sample_yldandmed.zip": archive(("report.csv", REPORTS))
+}
 TAX_FILES = {
     "tasutud_maksud_2022_iv_kvartal.csv": lines(TAX_HEADER, "10000001;Alfa OÜ;Harju;1 100,00"),
     "tasutud_maksud_2023_i_kvartal.csv": lines(
@@ -54,13 +57,18 @@ TAX_FILES = {
     "tasutud_maksud_2023_iii_kvartal.csv": lines("Registrikood;Nimi;Maakond", "10000005;Epsilon OÜ;Pärnu"),
 }
 LATE_QUARTER = {"tasutud_maksud_2023_iv_kvartal.csv": lines(TAX_HEADER, "10000001;Alfa Uus OÜ;Harju;300,00")}
+ALL_STAGING = (*STAGING, *refresh.STAGED_CHANGES)
 TREND = [("01111", 2023, 0), ("62011", 2022, 600), ("62011", 2023, 7400), ("63111", 2022, 400), ("63111", 2023, 500)]
-COMPANIES = [("10000001", 1, "Alfa Grupp OÜ", "Harju"), ("10000002", 1, "Beeta AS", "Tartu"), ("10000004", 1, "Delta OÜ", "Võru")]
+COMPANIES = [
+    ("10000001", 1, "Alfa Grupp OÜ", "Harju"), ("10000002", 1, "Beeta AS", "Tartu"), ("10000004", 1, "Delta OÜ", "Võru")
+]
 
 
 @pytest.fixture
 def data_dir(tmp_path):
-    return write_inputs(tmp_path / "inputs", tax_files=download_rows(TAX_FILES), register_archives=download_rows(ARCHIVES))
+    return write_inputs(
+        tmp_path / "inputs", tax_files=download_rows(TAX_FILES), register_archives=download_rows(ARCHIVES)
+    )
 
 
 @pytest.fixture
@@ -94,7 +102,7 @@ def test_the_star_and_the_three_business_questions(run, warehouse):
 
 def test_staging_is_dropped_and_a_second_run_changes_nothing(run, warehouse):
     first = [tuples(table) for table in run()]
-    assert not any(warehouse.has(spec) for spec in STAGING)
+    assert not any(warehouse.has(spec) for spec in ALL_STAGING)
     assert not list(Path(warehouse.root).glob("stg_*/**/*.parquet"))
     for table, rows in zip(run(), first):
         assert_frame(table, rows)
@@ -114,9 +122,11 @@ def test_a_late_quarter(run, data_dir, mode, fact_count, software_2023):
     ("table", "action"),
     [
         ("stg_tax", "replace"),
+        ("stg_new_facts", "replace"),
         ("dim_company", "append"),
         ("fact_turnover", "append"),
         ("completed_runs", "append"),
+        ("stg_new_companies", "drop"),
         ("stg_revenue", "drop"),
     ],
 )
@@ -127,33 +137,53 @@ def test_a_run_that_stopped_ends_in_the_same_star_when_repeated(run, warehouse,
     assert sorted(row.id for row in star.fact_turnover.collect()) == [1, 2, 3, 4, 5, 6, 7]
     assert tuples(sectors.revenue_trend(star.fact_turnover)) == TREND
     assert_frame(star.dim_company, COMPANIES)
-    assert not any(warehouse.has(spec) for spec in STAGING)
+    assert not any(warehouse.has(spec) for spec in ALL_STAGING)
 
 
-def test_a_restart_needs_only_the_warehouse_and_keeps_earlier_ids(spark, awkward_dir, warehouse):
+@pytest.mark.parametrize("table", ["dim_activity", "completed_runs"])
+def test_a_restart_needs_only_the_warehouse_and_keeps_earlier_ids(spark, awkward_dir, warehouse, table):
     everything = read_delivery(spark, awkward_dir)
-    refresh.stage_delivery(warehouse, everything.where(before("2024-01-01")))
-    refresh.refresh_star(warehouse)
+    refresh.refresh_star(warehouse, everything.where(before("2024-01-01")))
     first_run = tuples(warehouse.read(FACT_TURNOVER))
-    refresh.stage_delivery(warehouse, everything)
-    with stop_at_write("dim_activity", "append"), pytest.raises(Stopped):
-        refresh.refresh_star(warehouse)
-    assert all(warehouse.has(spec) for spec in STAGING)
+    with stop_at_write(table, "append"), pytest.raises(Stopped):
+        refresh.refresh_star(warehouse, everything)
+    assert all(warehouse.has(spec) for spec in refresh.STAGED_CHANGES)
 
-    assert refresh.refresh_star(Warehouse(spark, warehouse.root)) == 2
+    assert refresh.resume_refresh(Warehouse(spark, warehouse.root)) == 2
+    assert refresh.resume_refresh(Warehouse(spark, warehouse.root)) is None
     facts = warehouse.read(FACT_TURNOVER)
     assert_frame(facts.where("run_no = 1"), first_run)
     assert_matches_statement(decimals_as_doubles(facts), "refresh_star_schema", awkward_dir)
 
 
-def test_modelling_waits_for_every_load(spark, awkward_dir, warehouse):
-    refresh.stage_delivery(warehouse, read_delivery(spark, awkward_dir))
-    warehouse.drop(STG_TAX)
+def test_a_stopped_rebuild_is_resumed_as_a_rebuild(spark, awkward_dir, warehouse):
+    everything = read_delivery(spark, awkward_dir)
+    refresh.refresh_star(warehouse, everything.where(before("2024-01-01")))
+    refresh.stage_changes(warehouse, everything, "rebuild")
+    refresh.resume_refresh(Warehouse(spark, warehouse.root))
+    assert_matches_statement(decimals_as_doubles(warehouse.read(FACT_TURNOVER)), "rebuild_star_schema", awkward_dir)
+
+
+def test_a_bad_key_in_one_table_keeps_all_three_unwritten(spark, awkward_dir, warehouse):
+    run = refresh.stage_changes(warehouse, read_delivery(spark, awkward_dir))
+    staged = warehouse.table(refresh.NEW_ACTIVITIES)
+    staged.append(staged.read())
+    with pytest.raises(KeyViolation, match="activity_code"):
+        refresh.publish_changes(warehouse, run)
+    assert all(table.isEmpty() for table in stored_star(warehouse))
+
+
+def test_modelling_waits_for_every_load(spark, data_dir, warehouse):
+    ingestion.ingest_register_archives(spark, data_dir, warehouse_dir=warehouse.root)
     warehouse.table(STG_TAX)
-    with pytest.raises(refresh.StagingIncomplete, match="stg_tax"):
-        refresh.refresh_star(warehouse)
+    with pytest.raises(quarterly.StagingIncomplete, match="stg_tax"):
+        quarterly.model_staged_files(warehouse)
     assert not warehouse.has(FACT_TURNOVER)
 
+    ingestion.ingest_tax_files(spark, data_dir, warehouse_dir=warehouse.root)
+    assert quarterly.model_staged_files(warehouse) == 1
+    assert tuples(sectors.revenue_trend(warehouse.read(FACT_TURNOVER))) == TREND
+
 
 @pytest.mark.parametrize("job", [modelling.append_fact_rows, modelling.refresh_star_schema])
 def test_ids_run_from_one_in_the_order_of_the_runs(spark, like_a_cluster, awkward_dir, job):
@@ -194,7 +224,9 @@ def test_untouched_years_keep_their_files(spark, awkward_dir, warehouse):
     everything, early = read_delivery(spark, awkward_dir), before("2025-01-01")
     fact_table.append_facts(warehouse, turnover_facts(everything.where(early)), run_no=1)
     folders = set(warehouse.table(FACT_TURNOVER).current_folders())
-    assert set(fact_table.rebuild_touched_years(warehouse, everything, everything.where(~early), 2)) == {2019, 2022, None}
+    assert set(
+        fact_table.rebuild_touched_years(warehouse, everything, everything.where(~early), 2)
+    ) == {2019, 2022, None}
     kept = folders.intersection(warehouse.table(FACT_TURNOVER).current_folders())
     assert {folder[-4:] for folder in kept} == {"2017", "2021", "2023"}
 
@@ -242,6 +274,7 @@ def test_loading_a_folder_and_asking_in_sql_from_the_command_line(spark, command
     for name, content in (TAX_FILES | register_files).items():
         (folder / name).write_bytes(content)
     command("load", folder, root, *flags)
-    question = "SELECT activity_code, report_year, sum(revenue) AS total FROM fact_turnover WHERE report_year = ? GROUP BY ALL"
+    question = """SELECT activity_code, report_year, sum(revenue) AS total
+                  FROM fact_turnover WHERE report_year = ? GROUP BY ALL"""
     command("sql", root, question, "--parameters", "[2023]", "--output", answer)
     assert sorted(tuples(spark.read.parquet(str(answer)))) == [row for row in TREND if row[1] == 2023]

@@ -4,15 +4,30 @@ import pytest
 
 from sectorscope.jobs import JOBS
 from sectorscope.plans.sql import statement, statement_names
+from tests.support.ahead import run_ahead
 from tests.support.compare import assert_matches_statement, duck
+from tests.support.sessions import LIKE_A_CLUSTER, session_with
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    with run_ahead(request, lambda name: JOBS[name](spark, sample_dir).toArrow()) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    session = session_with(spark, LIKE_A_CLUSTER)
+    with run_ahead(request, lambda name: JOBS[name](session, awkward_dir).toArrow()) as results:
+        yield results
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_statement(JOBS[name](spark, sample_dir), name, sample_dir)
+def test_on_the_sample_tables(sample_results, sample_dir, name):
+    assert_matches_statement(sample_results[name].result(), name, sample_dir)
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_on_awkward_rows(spark, like_a_cluster, awkward_dir, name):
+def test_on_awkward_rows(awkward_results, awkward_dir, name):
     assert duck(awkward_dir, statement(name)).num_rows > 0
-    assert_matches_statement(JOBS[name](spark, awkward_dir), name, awkward_dir)
+    assert_matches_statement(awkward_results[name].result(), name, awkward_dir)

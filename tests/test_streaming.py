@@ -52,8 +52,10 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path, war
     for part in range(3):
         add_rows(data_dir, "tax_quarters", rows[part::3])
     tax.track_annual_totals(warehouse, stream_input(spark, data_dir, "tax_quarters", max_batch_bytes=1))
-    assert len(list(tmp_path.glob("warehouse/annual_tax_totals/*.partitions.*"))) == 3
-    assert_matches_statement(decimals_as_doubles(warehouse.read(tax.ANNUAL_TOTALS)), "stream_annual_tax_turnover", data_dir)
+    assert len({year.parent for year in tmp_path.glob("warehouse/annual_tax_totals/batch=*/tax_year=*")}) == 3
+    assert_matches_statement(
+        decimals_as_doubles(warehouse.read(tax.ANNUAL_TOTALS)), "stream_annual_tax_turnover", data_dir
+    )
 
 
 @pytest.mark.parametrize("newest_first", [False, True])
@@ -63,7 +65,8 @@ def test_the_latest_download_of_a_name_decides_whenever_it_arrives(spark, tmp_pa
     add_rows(data_dir, "tax_files", first)
     streams.stream_tax_file_loads(spark, data_dir, warehouse_dir=warehouse.root)
     add_rows(data_dir, "tax_files", [row for row in rows if row not in first])
-    with stop_at_write("tax_quarantine", "replace"), pytest.raises(StreamingQueryException):
+    action = "append" if newest_first else "replace"
+    with stop_at_write("tax_quarantine", action), pytest.raises(StreamingQueryException):
         streams.stream_tax_file_loads(spark, data_dir, warehouse_dir=warehouse.root)
     streams.stream_tax_file_loads(spark, data_dir, warehouse_dir=warehouse.root)
 

@@ -11,6 +11,7 @@ from sectorscope.operators.frames import literal_rows
 from sectorscope.operators.keys import KeyViolation
 from sectorscope.warehouse import TableSpec, Warehouse, changes
 from tests.support.compare import assert_frame
+from tests.support.stops import Stopped, stop_at_write
 
 COLUMNS = {"code": "string", "year": "int", "amount": "int"}
 PLAIN = TableSpec("plain", COLUMNS, key=("code",))
@@ -61,7 +62,9 @@ def test_a_table_can_be_replaced_from_itself_under_a_reader(table):
 @pytest.mark.parametrize("write", ["append", "replace"])
 def test_a_failed_write_changes_nothing(spark, table, write):
     amount = F.when(F.col("id") == 7, F.raise_error("stop")).otherwise(1)
-    failing = spark.range(0, 8, numPartitions=8).select(F.col("id").alias("code"), F.lit(2021).alias("year"), amount.alias("amount"))
+    failing = spark.range(0, 8, numPartitions=8).select(
+        F.col("id").alias("code"), F.lit(2021).alias("year"), amount.alias("amount")
+    )
     with pytest.raises(Exception, match="stop"):
         getattr(table, write)(failing)
     assert_frame(table.read(), FIRST)
@@ -77,6 +80,18 @@ def test_replacing_partitions_leaves_the_others_files_alone(warehouse, rows):
     assert untouched in table.current_folders()
 
 
+def test_obsolete_files_can_be_deleted_without_harm(table, rows):
+    changes.upsert(table, rows(("a", 2021, 9)))
+    with stop_at_write(table.spec.name, "append"), pytest.raises(Stopped):
+        table.append(rows(("lost", 2021, 0)))
+    obsolete = [Path(folder.removeprefix("file:")) for folder in table.obsolete_folders()]
+    assert len(obsolete) == 2
+    for file in parquet_files(table):
+        if file.parent in obsolete:
+            file.unlink()
+    assert_frame(table.read(), [("a", 2021, 9), *FIRST[1:]])
+
+
 def test_dropping_removes_only_what_this_run_wrote(spark, warehouse, table, rows):
     of_earlier_run = parquet_files(table)
     later = Warehouse(spark, warehouse.root)
@@ -113,6 +128,18 @@ def test_deleting_can_empty_a_partition(table, rows):
     assert_frame(table.read(), FIRST[:1])
 
 
+def test_tidying_up_removes_only_the_copies_made_within_it(spark, rows):
+    def exists(frame):
+        return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
+
+    earlier = scratch.materialize(rows(*FIRST))
+    with scratch.tidying_up(spark):
+        with scratch.temporary_copy(earlier, spark) as brief:
+            within = scratch.materialize(brief)
+        assert [exists(brief), exists(within)] == [False, True]
+    assert [exists(earlier), exists(within)] == [True, False]
+
+
 def fake_session(master, settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 

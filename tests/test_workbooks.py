@@ -15,7 +15,10 @@ from tests.support.compare import assert_frame, tuples
 from tests.support.files import archive, day, text_cell, workbook
 from tests.support.inputs import add_rows, read_rows, write_inputs
 
-HEADER = "".join(text_cell(f"{column}1", name) for column, name in zip(["A", "B", "C", "D", "AA"], ["n", "a.b ", "day", "ok", "mixed"]))
+HEADER = "".join(
+    text_cell(f"{column}1", name)
+    for column, name in zip(["A", "B", "C", "D", "AA"], ["n", "a.b ", "day", "ok", "mixed"])
+)
 ROWS = (
     f'<row r="1">{HEADER}<c r="AB1"><v>7</v></c></row>'
     '<row r="2"><c r="A2" s="2"><f>1+1</f><v>2</v></c><c r="B2" t="s"><v>0</v></c><c r="C2" s="1"><v>45291.75</v></c>'
@@ -53,17 +56,28 @@ def plain_sheets(content):
         path = re.search(f'Id="{link}".*?Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])[1]
         cells = re.findall(r'(?s)<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{path}"])
         values = {(int(row), ord(column) - 64): value(attributes, body) for column, row, attributes, body in cells}
-        found[name] = {place: cell for place, cell in values.items() if cell != "" and isinstance(values.get((1, place[1])), str)}
+        found[name] = {
+            place: cell for place, cell in values.items() if cell != "" and isinstance(values.get((1, place[1])), str)
+        }
     return found
 
 
 def test_loading_the_sample_workbooks(spark, sample_dir):
     tables = {}
-    for file_id, table, sheet, _, content in sorted(read_rows(sample_dir, "workbooks"), key=lambda row: (row[3], row[0])):
+    for file_id, table, sheet, _, content in sorted(
+        read_rows(sample_dir, "workbooks"), key=lambda row: (row[3], row[0])
+    ):
         if (cells := plain_sheets(content).get(sheet or "Sheet1")) is not None:
             tables.setdefault(table, (file_id, cells))
     expected = [
-        (table, row, column, file_id, cells[1, column], *(value if type(value) is kind else None for kind in (str, float, date, bool)))
+        (
+            table,
+            row,
+            column,
+            file_id,
+            cells[1, column],
+            *(value if type(value) is kind else None for kind in (str, float, date, bool)),
+        )
         for table, (file_id, cells) in tables.items()
         for (row, column), value in cells.items()
         if row > 1
@@ -98,7 +112,9 @@ def test_cells_keep_their_place_and_type(spark, tmp_path, warehouse):
         ],
     )
     table = sheets.read_sheet_table(warehouse, "t")
-    assert table.dtypes == [("n", "double"), ("a.b ", "string"), ("day", "date"), ("ok", "boolean"), ("mixed", "string")]
+    assert table.dtypes == [
+        ("n", "double"), ("a.b ", "string"), ("day", "date"), ("ok", "boolean"), ("mixed", "string")
+    ]
     assert tuples(table) == [
         (2.0, " Õun OÜ", date(2023, 12, 31), False, "20000000"),
         (None, None, None, None, "007"),
@@ -131,7 +147,9 @@ def test_the_first_successful_request_creates_a_table_for_good(spark, tmp_path,
 
 def test_a_workbook_that_breaks_halfway_has_no_columns(spark, tmp_path):
     header_only = workbook({"Other": f'<row r="1">{text_cell("C1", "unused")}</row>'})
-    data_dir = write_inputs(tmp_path, workbooks=[(1, "a", None, day(0), BREAKS_LATE), (2, "b", None, day(0), header_only)])
+    data_dir = write_inputs(
+        tmp_path, workbooks=[(1, "a", None, day(0), BREAKS_LATE), (2, "b", None, day(0), header_only)]
+    )
     assert_frame(ingestion.workbook_column_types(spark, data_dir), [(2, "Other", 3, "unused", 0, "string")])
 
 
