@@ -14,7 +14,7 @@ from sectorscope.analytics.markets import largest_activity
 from sectorscope.analytics.quarters import QUARTER_COLUMNS, annual_turnover, quarterly_turnover
 from sectorscope.functions.amounts import ratio
 from sectorscope.functions.codes import nace_code
-from sectorscope.operators.frames import decimals_as_doubles, distinct_values
+from sectorscope.operators.frames import decimals_as_doubles
 from sectorscope.operators.joins import broadcast_if_few, lookup
 from sectorscope.operators.slices import exact_percentiles
 from sectorscope.scratch import checkpoint, materialize
@@ -56,7 +56,8 @@ def per_fact_coefficients(
 def latest_coefficients(facts: DataFrame, tax: DataFrame, year_count: int) -> DataFrame:
     """The coefficient of every company with tax data, over the facts' latest `year_count` report years."""
     revenue = checkpoint(yearly_revenue(facts.dropna(subset=["report_year"])))
-    years = sorted(distinct_values(revenue, "report_year"))[-year_count:]
+    latest = revenue.select("report_year").distinct().orderBy(F.desc("report_year")).limit(year_count)
+    years = [row.report_year for row in latest.collect()]
     totals = _company_totals(with_tax_turnover(revenue.where(F.col("report_year").isin(years)), tax))
     return totals.join(tax.select("registry_code").distinct(), "registry_code")
 

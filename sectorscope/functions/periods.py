@@ -51,11 +51,10 @@ def parse_date(text: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
     """A calendar day written exactly in one of the all-digit patterns; otherwise null."""
 
     def attempt(pattern: str) -> Column:
-        shape = re.sub("[dMy]", "[0-9]", re.escape(pattern))
+        shape = re.sub("[dMy]", "[0-9]", re.escape(pattern).replace("yyyy", "(?!0000)yyyy"))
         return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))
 
-    day = F.coalesce(*map(attempt, patterns))
-    return F.when(F.year(day) > 0, day)
+    return F.coalesce(*map(attempt, patterns))
 
 
 def before(cutoff: str, column: str = "loaded_at") -> Column:

@@ -1,31 +1,32 @@
 """Link resolution by RFC 3986, section 5.2. Nothing is escaped or unescaped."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _URL = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?\z"
 
 
-class _Parts(NamedTuple):
-    """Each part keeps its delimiter, so an empty string means that the part is absent."""
+def resolve_url(page_url: Column, href: Column) -> Column:
+    """The absolute URL that `href` points to from the page at `page_url`."""
+    # Passing the parts to a lambda makes Spark split each URL once, not once per use of a part.
+    return F.zip_with(F.array(_split(page_url)), F.array(_split(href)), _resolve)[0]
 
-    scheme: Column
-    host: Column
-    path: Column
-    query: Column
-    fragment: Column
 
+def url_basename(href: Column) -> Column:
+    """The text after the last slash, with any query string: the name a download is saved under."""
+    return F.substring_index(href, "/", -1)
 
-def resolve_url(page_url: Column, href: Column) -> Column:
-    """The absolute URL that `href` points to from the page at `page_url`."""
-    page, link = _split(page_url), _split(href)
+
+def _split(url: Column) -> Column:
+    """Each part keeps its delimiter, so an empty string means that the part is absent."""
+    parts = enumerate(("scheme", "host", "path", "query", "fragment"), start=1)
+    return F.struct(*(F.regexp_extract(url, _URL, group).alias(name) for group, name in parts))
+
+
+def _resolve(page: Column, link: Column) -> Column:
     stands_alone = (link.scheme != "") | (link.host != "")
     same_page = ~stands_alone & (link.path == "")
-    folder = F.when((page.host != "") & (page.path == ""), "/").otherwise(
-        F.regexp_replace(page.path, r"[^/]*\z", "")
-    )
+    folder = F.when((page.host != "") & (page.path == ""), "/").otherwise(F.regexp_extract(page.path, r"(?s).*/", 0))
     path = F.when(stands_alone | link.path.startswith("/"), link.path).otherwise(F.concat(folder, link.path))
     return F.concat(
         F.when(link.scheme != "", link.scheme).otherwise(page.scheme),
@@ -36,15 +37,6 @@ def resolve_url(page_url: Column, href: Column) -> Column:
     )
 
 
-def url_basename(href: Column) -> Column:
-    """The text after the last slash, with any query string: the name a download is saved under."""
-    return F.substring_index(href, "/", -1)
-
-
-def _split(url: Column) -> _Parts:
-    return _Parts(*(F.regexp_extract(url, _URL, group) for group in range(1, 6)))
-
-
 def _without_dot_segments(path: Column) -> Column:
     def walk(kept: Column, segment: Column) -> Column:
         parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))

@@ -37,7 +37,9 @@ def offered_files(pages: DataFrame, listings: Sequence[Listing]) -> DataFrame:
     files = F.coalesce(
         *(F.when(F.col("scope") == listing.source_name, F.filter("hrefs", listing.is_file)) for listing in listings)
     )
-    return links.select("scope", "page_id", "url", F.posexplode(files).alias("position", "href")).select(
+    offers = links.select("scope", "page_id", "url", F.posexplode(files).alias("position", "href"))
+    # One page may hold a large share of all links, so they are spread before they are resolved.
+    return offers.hint("rebalance", "page_id", "position").select(
         F.col("scope").alias("source_name"),
         "page_id",
         (F.col("position") + 1).alias("link_no"),

@@ -4,6 +4,8 @@ A fault in a file's structure skips the whole file. A value that doesn't fit its
 only its record.
 """
 
+import functools
+import operator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,7 +45,7 @@ class SortedRecords(NamedTuple):
 
     def sound(self, dataset: Dataset) -> DataFrame:
         """The dataset's records that can be staged."""
-        return self.offered(dataset).where(F.isnull("faults")).select(*dataset.staging.columns)
+        return self.offered(dataset).where(F.isnull("faulty_record")).select(*dataset.staging.columns)
 
     def quarantined(self) -> DataFrame:
         """One row per unreadable value, with its place and the text of its whole record."""
@@ -77,7 +79,14 @@ def sort_records(reading: Reading) -> SortedRecords:
     records = materialize(reading.records)
     verdicts = audit_files(reading._replace(records=records.where(F.isnotnull("problem"))))
     skipped = materialize(verdicts.where(F.col("status") != "loaded").select(reading.files.columns))
-    return SortedRecords(records.where(F.col("is_record")).join(skipped, "file_id", "left_anti"), skipped)
+    loadable = records.where(F.col("is_record")).join(skipped, "file_id", "left_anti")
+    return SortedRecords(loadable.withColumn("faults", _faults(reading.feed)).drop("raw"), skipped)
+
+
+def unreadable_values(reading: Reading) -> DataFrame:
+    """What a load would quarantine, without storing the sound records on the way."""
+    remarkable = reading.records.where(F.coalesce("problem", "faulty_record").isNotNull())
+    return sort_records(reading._replace(records=remarkable)).quarantined()
 
 
 def audit_files(reading: Reading) -> DataFrame:
@@ -142,34 +151,41 @@ def _classified(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _typed(records: DataFrame, feed: Feed) -> DataFrame:
-    """Turn the struct `raw` into staging columns, and list the values that didn't fit in `faults`."""
+    """Turn the struct `raw` into staging columns. Only a record with an unreadable value keeps its text.
+
+    Every record passes through here, so the details of a fault are left for later: with them the
+    generated method would be too long for the JVM to compile.
+    """
     raw = F.col("raw")
     values = {
         field.column: field.parse(field.clean(raw[field.header])) if field.parse else raw[field.header]
         for field in feed.fields
     }
-    return (
-        records.withColumns(values)
-        .withColumn("faults", _faults(feed))
-        .withColumns(
-            {
-                "problem": F.coalesce("problem", F.when(F.col("too_wide"), "malformed")),
-                "is_record": F.isnotnull("record"),
-                "damaged": F.col("record").contains("\N{REPLACEMENT CHARACTER}"),
-                "faulty_record": F.when(F.isnotnull("faults"), F.col("record")),
-            }
-        )
-        .drop("raw", "record", "too_wide")
-    )
+    is_faulty = functools.reduce(operator.or_, _unreadable(feed).values())
+    remarks = {
+        "problem": F.coalesce("problem", F.when(F.col("too_wide"), "malformed")),
+        "is_record": F.isnotnull("record"),
+        "damaged": F.col("record").contains("\N{REPLACEMENT CHARACTER}"),
+        "raw": F.when(is_faulty, raw),
+        "faulty_record": F.when(is_faulty, F.col("record")),
+    }
+    return records.withColumns(values).withColumns(remarks).drop("record", "too_wide")
 
 
-def _faults(feed: Feed) -> Column:
-    """The record's unreadable fields as an array, or null if it has none."""
+def _unreadable(feed: Feed) -> dict[str, Column]:
+    """By header, whether a field has text in `raw` that gave no value."""
+
+    def check(dataset: Dataset, field: Field) -> Column:
+        has_text = ~is_missing(field.clean(F.col("raw")[field.header]))
+        return (F.col("dataset") == dataset.name) & F.isnull(field.column) & has_text
 
-    def fault(dataset: Dataset, field: Field) -> Column:
-        text = F.col("raw")[field.header]
-        unreadable = (F.col("dataset") == dataset.name) & F.isnull(field.column) & ~is_missing(field.clean(text))
-        return F.when(unreadable, F.struct(F.lit(field.header).alias("column_name"), text.alias("raw_value")))
+    return {field.header: check(dataset, field) for dataset in feed.datasets for field in dataset.fields if field.parse}
 
-    faults = [fault(dataset, field) for dataset in feed.datasets for field in dataset.fields if field.parse]
-    return F.when(F.coalesce(*faults).isNotNull(), F.array_except(F.array(*faults), F.array(F.lit(None))))
+
+def _faults(feed: Feed) -> Column:
+    """The record's unreadable fields as an array, or null if it has none."""
+    faults = [
+        F.when(unreadable, F.struct(F.lit(header).alias("column_name"), F.col("raw")[header].alias("raw_value")))
+        for header, unreadable in _unreadable(feed).items()
+    ]
+    return F.when(F.isnotnull("faulty_record"), F.array_compact(F.array(*faults)))

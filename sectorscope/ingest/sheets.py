@@ -65,7 +65,7 @@ def read_sheet_table(warehouse: Warehouse, table_name: str) -> DataFrame:
     number_as_text = F.regexp_replace(F.col("number_value").try_cast("decimal(38,18)").cast("string"), r"\.?0+\z", "")
     values = {data_type: F.col(name) for name, data_type in VALUE_COLUMNS.items()}
     values["string"] = F.coalesce(number_as_text, *(F.col(name).cast("string") for name in VALUE_COLUMNS))
-    # The file format allows 16,384 columns, which bounds this list.
+    # `xlsx.MAX_COLUMNS` bounds this list.
     columns = _column_types(cells.where(F.isnotnull("row_no")), []).orderBy("column_no").collect()
     picks = [
         F.max(F.when(F.col("column_no") == column.column_no, values[column.data_type])).alias(column.column_name)

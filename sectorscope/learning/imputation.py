@@ -1,14 +1,16 @@
-"""Activity codes for the revenue lines that lack a proper one, so that their revenue reaches a sector."""
+"""Activity codes for the revenue lines that lack a proper one, so that their revenue reaches a sector.
+
+Each kind of evidence holds a vote of its own and gives a verdict: a struct of its best `candidate`,
+that one's `support`, and the `total` support of all candidates. The weightiest verdict wins.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.functions.codes import ACTIVITY_CODE_LENGTH
 from sectorscope.learning.recommendations import companion_model
-from sectorscope.operators.baskets import item_counts, weighted_baskets
-from sectorscope.operators.frames import stack
+from sectorscope.operators.baskets import item_counts, item_sets, merge_equal_baskets
 from sectorscope.operators.joins import lookup
-from sectorscope.operators.ranking import top_per_group
 from sectorscope.scratch import checkpoint, materialize
 from sectorscope.star.facts import LINE_VALUES
 
@@ -28,71 +30,86 @@ def infer_activity_codes(lines: DataFrame, reports: DataFrame) -> DataFrame:
     All three are null where no known code fits.
     """
     is_proper = F.col("activity_code").rlike(rf"\A[0-9]{{{ACTIVITY_CODE_LENGTH}}}\z").eqNullSafe(True)
-    digits = F.regexp_extract("activity_code", r"\A\s*([0-9]*)", 1)
-    damaged = materialize(
-        lines.where(~is_proper)
-        .select(LINE_VALUES)
-        .distinct()
-        .withColumns({"line": F.monotonically_increasing_id(), "digits": F.coalesce(digits, F.lit(""))})
-    )
-    proper = materialize(lines.where(is_proper).dropna(subset=["report_id"]).select(LINE_VALUES).distinct())
-    baskets = checkpoint(weighted_baskets(proper, "report_id", "activity_code"))
-    siblings = damaged.join(proper.select("report_id", F.col("activity_code").alias("sibling")).distinct(), "report_id")
-    siblings = checkpoint(siblings.select("line", "digits", "sibling"))
-
-    companions = companion_model(baskets, neighbours=20).toDF("sibling", "candidate", "support")
-    suggested = stack(
-        [
-            _votes(_from_history(damaged, proper, reports), "company_history"),
-            _votes(lookup(siblings, companions, ["sibling"]), "companion"),
-        ]
-    ).join(siblings.withColumnRenamed("sibling", "candidate"), ["line", "candidate"], "left_anti")
-    spelled = damaged.where(F.length("digits") == ACTIVITY_CODE_LENGTH).withColumns(
-        {"candidate": F.col("digits"), "support": F.lit(1.0)}
+    proper = lines.where(is_proper).dropna(subset=["report_id"])
+    report_codes = materialize(item_sets(proper, "report_id", "activity_code"))
+    baskets = checkpoint(merge_equal_baskets(report_codes))
+    damaged = materialize(_damaged_lines(lines.where(~is_proper), report_codes))
+
+    spelled = _verdict("spelling", F.col("digits"), F.lit(1.0), F.lit(1.0))
+    judged = damaged.withColumn("spelling", F.when(F.length("digits") == ACTIVITY_CODE_LENGTH, spelled))
+    judged = judged.join(_history_verdicts(damaged, proper, reports), "line", "left")
+    judged = lookup(judged, _companion_verdicts(damaged, baskets), ["report_id", "digits"], "left")
+    judged = lookup(judged, _popularity_verdicts(baskets), ["digits"], "left")
+
+    best = F.greatest(*_WEIGHTS)
+    all_support = sum(F.zeroifnull(f"{evidence}.total") for evidence in _WEIGHTS)
+    return judged.select(
+        *LINE_VALUES,
+        best["candidate"].alias("inferred_code"),
+        best["evidence"].alias("evidence"),
+        (best["support"] / (all_support + _DOUBT)).alias("confidence"),
     )
-    popular = lookup(damaged, _commonest_completions(baskets), ["digits"])
-    votes = stack([suggested, _votes(spelled, "spelling"), _votes(popular, "popularity")])
 
-    candidates = votes.groupBy("line", "candidate").agg(
-        F.round(F.sum("weight"), 12).alias("weight"),
-        F.max(F.struct("weight", "evidence"))["evidence"].alias("evidence"),
-    )
-    verdicts = candidates.groupBy("line").agg(
-        F.max(F.struct("weight", "candidate", "evidence")).alias("best"),
-        (F.max("weight") / (F.sum("weight") + _DOUBT)).alias("confidence"),
-    )
-    return damaged.join(verdicts, "line", "left").select(
-        *LINE_VALUES, F.col("best.candidate").alias("inferred_code"), "best.evidence", "confidence"
+
+def _damaged_lines(lines: DataFrame, report_codes: DataFrame) -> DataFrame:
+    """Each distinct `line` with the `digits` left of its code, and its report's proper codes as `items`."""
+    digits = F.coalesce(F.regexp_extract("activity_code", r"\A\s*([0-9]*)", 1), F.lit(""))
+    return lookup(lines.select(LINE_VALUES).distinct(), report_codes, ["report_id"], "left").withColumns(
+        {"line": F.monotonically_increasing_id(), "digits": digits, "items": F.coalesce("items", F.array())}
     )
 
 
-def _from_history(damaged: DataFrame, proper: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each line with its company's known codes. They are summarised first, so lines never meet lines."""
-    owners = reports.groupBy("report_id").agg(F.max("registry_code").alias("registry_code"))
+def _history_verdicts(damaged: DataFrame, proper: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per line, a vote among its company's known codes. They are summarised first, so lines never meet lines."""
+    owners = reports.select("report_id", "registry_code").distinct()
+    owned = materialize(lookup(damaged, owners, ["report_id"]))
+    their_reports = lookup(owners, owned.select("registry_code").distinct(), ["registry_code"], "left_semi")
+    size = F.log(F.abs("revenue"))
     usual = (
-        lookup(proper, owners, ["report_id"])
+        lookup(proper, their_reports, ["report_id"])
         .groupBy("registry_code", F.col("activity_code").alias("candidate"))
-        .agg(F.avg(_size()).alias("usual_size"), F.count("*").alias("times"))
+        .agg(F.avg(size).alias("usual_size"), F.count("*").alias("times"))
     )
-    gap = F.coalesce(_size() - F.col("usual_size"), F.lit(1.0))
-    support = F.col("times") / (F.col("times") + 1) / (1 + gap**2) ** 2
-    return lookup(lookup(damaged, owners, ["report_id"]), usual, ["registry_code"]).withColumn("support", support)
+    gap = F.coalesce(size - F.col("usual_size"), F.lit(1.0))
+    support = F.col("times") / (F.col("times") + 1) / (1 + gap**2)
+    candidates = lookup(owned, usual, ["registry_code"]).where(_fits()).withColumn("support", support)
+    return candidates.groupBy("line").agg(_vote("company_history"))
 
 
-def _commonest_completions(baskets: DataFrame) -> DataFrame:
+def _companion_verdicts(damaged: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Per report and remaining digits, a vote among the companions of the report's other codes."""
+    case = ["report_id", "digits"]
+    siblings = damaged.select(*case, "items").distinct().withColumn("activity_code", F.explode("items"))
+    companions = companion_model(baskets).withColumnRenamed("companion", "candidate")
+    fitting = lookup(siblings, companions, ["activity_code"]).where(_fits())
+    candidates = fitting.groupBy(*case, "candidate").agg(F.sum("affinity").alias("support"))
+    return candidates.groupBy(case).agg(_vote("companion"))
+
+
+def _popularity_verdicts(baskets: DataFrame) -> DataFrame:
     """For every start of a known code, the empty one too, the commonest code that starts so."""
-    codes = item_counts(baskets).toDF("candidate", "reports")
-    starts = F.array(*(F.substring("candidate", 1, length) for length in range(ACTIVITY_CODE_LENGTH)))
-    completions = codes.withColumn("digits", F.explode(starts))
-    commonest = top_per_group(completions, ["digits"], [F.desc("reports"), "candidate"], 1)
-    return commonest.select("digits", "candidate", F.lit(1.0).alias("support"))
+    starts = F.array(*(F.substring("item", 1, length) for length in range(ACTIVITY_CODE_LENGTH)))
+    completions = item_counts(baskets).withColumn("digits", F.explode(starts))
+    commonest, share = F.max(F.struct("owners", "item"))["item"], F.max("owners") / F.sum("owners")
+    return completions.groupBy("digits").agg(_verdict("popularity", commonest, share, F.lit(1.0)))
+
+
+def _fits() -> Column:
+    candidate = F.col("candidate")
+    return candidate.startswith(F.col("digits")) & ~F.array_contains("items", candidate)
 
 
-def _size() -> Column:
-    return F.log(F.abs("revenue"))
+def _vote(evidence: str) -> Column:
+    # Rounding keeps the order in which doubles were summed from deciding a tie.
+    best = F.max(F.struct(F.round("support", 12).alias("support"), "candidate"))
+    return _verdict(evidence, best["candidate"], best["support"], F.sum("support"))
 
 
-def _votes(rows: DataFrame, evidence: str) -> DataFrame:
-    weight = F.col("support") * _WEIGHTS[evidence]
-    fitting = rows.where(F.col("candidate").startswith(F.col("digits")))
-    return fitting.select("line", "candidate", weight.alias("weight"), F.lit(evidence).alias("evidence"))
+def _verdict(evidence: str, candidate: Column, support: Column, total: Column) -> Column:
+    weight = _WEIGHTS[evidence]
+    return F.struct(
+        (support * weight).alias("support"),
+        candidate.alias("candidate"),
+        F.lit(evidence).alias("evidence"),
+        (total * weight).alias("total"),
+    ).alias(evidence)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorscope.operators.baskets import item_counts, pair_counts
+from sectorscope.operators.baskets import item_counts, item_sets, pair_counts
 from sectorscope.operators.joins import lookup
 from sectorscope.operators.ranking import top_per_group
 from sectorscope.operators.slices import number_rows
-from sectorscope.scratch import checkpoint
+from sectorscope.scratch import checkpoint, materialize
 
 # Pseudo-companies added to every activity, so that one with few holders doesn't speak too loudly.
 _PRIOR_COMPANIES = 5
+MIN_AFFINITY = 0.02
 
 
 def holdings(facts: DataFrame) -> DataFrame:
@@ -26,43 +27,41 @@ def with_hidden_holding(held: DataFrame) -> DataFrame:
     return held.withColumn("hidden_code", hidden)
 
 
-def companion_model(baskets: DataFrame, neighbours: int) -> DataFrame:
-    """A nearest-neighbour model: each activity's likeliest `companion` activities, from exact counts of all pairs.
+def companion_model(baskets: DataFrame, min_affinity: float = MIN_AFFINITY) -> DataFrame:
+    """Association rules from an activity to a `companion`: all that reach `min_affinity`, from exact counts.
 
     The `affinity` is the share of the activity's holders that hold the companion too.
     """
-    pairs = pair_counts(baskets).toDF("activity_code", "companion", "both")
-    directed = pairs.union(pairs.select("companion", "activity_code", "both"))
-    rated = directed.join(item_counts(baskets).toDF("activity_code", "holders"), "activity_code").select(
-        "activity_code", "companion", (F.col("both") / (F.col("holders") + _PRIOR_COMPANIES)).alias("affinity")
-    )
-    return top_per_group(rated, ["activity_code"], [F.desc("affinity"), "companion"], neighbours).drop("rank_no")
+    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("activity_code", "companion")
+    rules = pair_counts(baskets).select(both_ways, "owners")
+    holders = item_counts(baskets).toDF("activity_code", "holders")
+    affinity = F.col("owners") / (F.col("holders") + _PRIOR_COMPANIES)
+    rated = rules.join(holders, "activity_code").select("activity_code", "companion", affinity.alias("affinity"))
+    return rated.where(F.col("affinity") >= min_affinity)
 
 
-def recommend_activities(held: DataFrame, k: int, neighbours: int = 20) -> DataFrame:
-    """The `k` best activities that each company doesn't hold yet, by an item-to-item neighbour model.
+def recommend_activities(held: DataFrame, k: int, min_affinity: float = MIN_AFFINITY) -> DataFrame:
+    """The `k` best activities that each company doesn't hold yet, by the rules of `companion_model`.
 
     An activity scores the sum of its affinities with the company's holdings. Where that gives
     fewer than `k`, the most widely held activities fill the list.
     """
-    owned = checkpoint(held.groupBy("registry_code").agg(F.sort_array(F.collect_set("activity_code")).alias("items")))
+    owned = checkpoint(item_sets(held, "registry_code", "activity_code"))
     # Companies with the same holdings get the same list, so each distinct basket is scored once.
     alike = owned.groupBy("items")
     baskets = checkpoint(alike.agg(F.count("*").alias("owners"), F.min("registry_code").alias("basket")))
-    members = baskets.select("basket", F.explode("items").alias("activity_code"))
-    popular = number_rows(item_counts(baskets), [], [F.desc("owners"), "item"], "place")
+    model = materialize(companion_model(baskets, min_affinity))
+    popular = materialize(number_rows(item_counts(baskets), [], [F.desc("owners"), "item"], "place"))
 
-    related = lookup(members, companion_model(baskets, neighbours), ["activity_code"])
-    places = baskets.select("basket", F.explode(F.sequence(F.lit(1), F.size("items") + k)).alias("place"))
-    fillers = places.join(popular, "place").select("basket", F.col("item").alias("companion"), "place")
-    own = members.select("basket", F.col("activity_code").alias("companion"), F.lit(True).alias("is_held"))
+    related = lookup(baskets.withColumn("activity_code", F.explode("items")), model, ["activity_code"])
+    places = baskets.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("items") + k)))
+    fillers = lookup(places, popular.select("place", F.col("item").alias("companion")), ["place"])
     scores = (
         related.unionByName(fillers, allowMissingColumns=True)
-        .unionByName(own, allowMissingColumns=True)
+        .where(~F.array_contains("items", F.col("companion")))
         .groupBy("basket", "companion")
-        .agg(F.sum("affinity").alias("score"), F.min("place").alias("place"), F.count("is_held").alias("times_held"))
-        .where(F.col("times_held") == 0)
+        .agg(F.round(F.sum("affinity"), 12).alias("score"), F.min("place").alias("place"))
     )
-    best = top_per_group(scores, ["basket"], [F.desc(F.round("score", 12)), F.asc_nulls_last("place"), "companion"], k)
-    lists = lookup(owned, baskets, ["items"]).join(best, "basket")
-    return lists.select("registry_code", "rank_no", F.col("companion").alias("activity_code"))
+    best = top_per_group(scores, ["basket"], [F.desc("score"), F.asc_nulls_last("place"), "companion"], k)
+    lists = lookup(owned, baskets, ["items"]).select("registry_code", "basket")
+    return lookup(lists, best, ["basket"]).select("registry_code", "rank_no", F.col("companion").alias("activity_code"))

@@ -14,12 +14,21 @@ from sectorscope.operators.frames import stack
 from sectorscope.scratch import materialize
 
 
-def weighted_baskets(rows: DataFrame, owner: str, item: str, within: Sequence[str] = ()) -> DataFrame:
-    """Each distinct set of `items`, as a sorted array, with the number of its `owners`."""
-    baskets = rows.groupBy(*within, owner).agg(F.sort_array(F.collect_set(item)).alias("items"))
+def item_sets(rows: DataFrame, owner: str, item: str, within: Sequence[str] = ()) -> DataFrame:
+    """Each owner's basket: its distinct `items` as a sorted array."""
+    return rows.groupBy(*within, owner).agg(F.sort_array(F.collect_set(item)).alias("items"))
+
+
+def merge_equal_baskets(baskets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each distinct set of `items` with the number of its `owners`."""
     return baskets.groupBy(*within, "items").agg(F.count("*").alias("owners"))
 
 
+def weighted_baskets(rows: DataFrame, owner: str, item: str, within: Sequence[str] = ()) -> DataFrame:
+    """The rows' baskets with equal ones merged, as the counting functions take them."""
+    return merge_equal_baskets(item_sets(rows, owner, item, within), within)
+
+
 def item_counts(baskets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The number of `owners` of each `item`."""
     items = baskets.select(*within, F.explode("items").alias("item"), "owners")

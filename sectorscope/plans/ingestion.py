@@ -115,7 +115,7 @@ def quarantined_values(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 
     def store(feed: Feed) -> DataFrame:
         table = warehouse.table(staging.quarantine(feed))
-        table.replace(records.sort_records(reading_of(spark, data_dir, feed)).quarantined())
+        table.replace(records.unreadable_values(reading_of(spark, data_dir, feed)))
         return table.read()
 
     stored = run_together(spark, *(functools.partial(store, feed) for feed in DOWNLOAD_TABLES))

@@ -56,20 +56,16 @@ def split_records(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     Empty and absent fields are null. `too_wide` says that a record has more fields than its
     header. The blocks' other columns stay, and a block without records gives one row of nulls.
     """
-    placed = blocks.withColumns(
-        {
-            "_width": F.size("header"),
-            "_places": F.array(*((F.array_position("header", name) - 1).cast("int") for name in names)),
-        }
-    )
+    places = F.transform(F.lit(list(names)), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    placed = blocks.withColumns({"_width": F.size("header"), "_places": places})
     records = placed.select("*", F.posexplode_outer("records").alias("_offset", "record"))
-    fields = [F.get("_fields", F.col("_places")[index]) for index in range(len(names))]
-    return records.withColumn("_fields", _raw_fields(F.col("record"))).select(
+    values = (F.nullif(F.get("_fields", F.col("_places")[index]), F.lit("")) for index in range(len(names)))
+    return records.withColumn("_fields", _fields(F.col("record"))).select(
         *(name for name in blocks.columns if name not in ("header", "first_record_no", "records")),
         (F.col("first_record_no") + F.col("_offset")).alias("record_no"),
         "record",
         (F.array_size("_fields") > F.col("_width")).alias("too_wide"),
-        F.struct(*(_value(field).alias(name) for field, name in zip(fields, names))).alias("raw"),
+        F.struct(*(value.alias(name) for value, name in zip(values, names))).alias("raw"),
     )
 
 
@@ -89,12 +85,12 @@ def read_headers(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFram
 
 def header_names(record: Column) -> Column:
     """The unquoted names in a header record; an empty array for a null record."""
-    return F.coalesce(F.transform(_raw_fields(record), _unquote), F.array())
+    return F.coalesce(_fields(record), F.array())
 
 
-def _raw_fields(record: Column) -> Column:
+def _fields(record: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ";"))
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ";"))
 
 
 def _unquote(field: Column) -> Column:
@@ -102,10 +98,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), _unquote(field))
-
-
 def _cut(
     opener: Opener, encoding: str, block_chars: int, file_id: int, file_name: str, content: bytes
 ) -> Iterator[tuple]:

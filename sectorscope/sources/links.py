@@ -1,5 +1,6 @@
 """The links in one part of each HTML page."""
 
+import re
 from collections.abc import Iterator, Mapping
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from sectorscope.sources.decoding import decode_files
 
+# Eight digits are past the last character already. Thousands of them would make the parser raise.
+_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 class LinkScope(NamedTuple):
     """A page's first `container` element that follows the heading and has the id, where these are given."""
@@ -22,6 +26,7 @@ def scoped_links(pages: DataFrame, scopes: Mapping[str, LinkScope]) -> DataFrame
     """For each page and named `scope` that holds links: `page_id`, `url` and the `hrefs` in page order."""
 
     def find(page_id: int, url: str, html: str) -> Iterator[tuple]:
+        html = _CHARACTER_NUMBER.sub(r"&#\1", html)
         for name, scope in scopes.items():
             finder = _LinkFinder(scope)
             finder.feed(html)

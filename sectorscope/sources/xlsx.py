@@ -16,6 +16,9 @@ from sectorscope.sources.decoding import BadFile, decode_files
 VALUE_COLUMNS = {"text_value": "string", "number_value": "double", "date_value": "date", "bool_value": "boolean"}
 CELL_COLUMNS = {"row_no": "int", "column_no": "int", "column_name": "string"} | VALUE_COLUMNS
 
+# The width of a sheet in the file format.
+MAX_COLUMNS = 16_384
+
 _VALUE_TYPES = (str, float, datetime.date, bool)
 _NO_CELL = (None,) * len(CELL_COLUMNS)
 
@@ -87,6 +90,8 @@ class _Workbook:
             namespace = row.tag.removesuffix("row")
             for cell in row.findall(f"{namespace}c"):
                 column_no = _column_number(cell.get("r", "")) or column_no + 1
+                if not (0 < row_no < 2**31 and 0 < column_no <= MAX_COLUMNS):
+                    raise BadFile("unreadable")
                 value = self._value(cell, cell.findtext(f"{namespace}v", ""))
                 if value == "":
                     continue

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.analytics.markets import company_revenues, largest_first
+from sectorscope.operators.frames import distinct_values
 from sectorscope.operators.joins import join_null_safe, lookup
-from sectorscope.operators.ranking import top_per_group
-from sectorscope.schemas import ANNUAL_REPORT, MONEY_SUM, REVENUE_LINE
+from sectorscope.operators.ranking import greatest_per_key, top_per_group
+from sectorscope.schemas import ANNUAL_REPORT, LOADED_AT, MONEY_SUM, REVENUE_LINE
 from sectorscope.scratch import checkpoint, materialize, temporary_copy
 from sectorscope.session import run_together
 from sectorscope.star.facts import COMPANY_YEAR, LINE_KEY, LINE_VALUES, MARKET
@@ -21,7 +22,10 @@ SEEN_LINES = TableSpec("seen_lines", _LINE | {"batch_no": "bigint"}, key=tuple(_
 SEEN_REPORTS = TableSpec("seen_reports", ANNUAL_REPORT | {"batch_no": "bigint"}, key=tuple(ANNUAL_REPORT))
 
 COUNTED_LINES = TableSpec(
-    "counted_lines", _LINE | {"registry_code": "string", "report_year": "int"}, partition="report_year"
+    "counted_lines",
+    _LINE | LOADED_AT | {"registry_code": "string", "report_year": "int"},
+    key=(*LINE_KEY, *COMPANY_YEAR),
+    partition="report_year",
 )
 SECTOR_LEADERS = TableSpec(
     "sector_leaders",
@@ -71,13 +75,14 @@ def track_sector_leaders(warehouse: Warehouse, lines: DataFrame, reports: DataFr
     counted, leaders = warehouse.table(COUNTED_LINES), warehouse.table(SECTOR_LEADERS)
     owners = reports.select("report_id", *COMPANY_YEAR).dropna().distinct()
 
-    def apply(changed: DataFrame, _: int) -> None:
-        with temporary_copy(changed, warehouse.spark) as rows:
-            owned = checkpoint(rows.join(owners, "report_id"))
-        replace_matching(counted, owned.select(*LINE_KEY, "report_year"), owned)
-        touched = materialize(owned.select(MARKET).distinct())
+    def apply(batch: DataFrame, _: int) -> None:
+        with temporary_copy(batch, warehouse.spark) as rows:
+            arrived = checkpoint(rows.join(owners, "report_id"))
+        touched = materialize(arrived.select(MARKET).distinct())
+        every = counted.read().unionByName(arrived)
+        latest = greatest_per_key(every, COUNTED_LINES.key, ["loaded_at", "revenue"])
+        counted.replace_partitions(latest, distinct_values(touched, "report_year"))
         revenues = company_revenues(lookup(counted.read(), touched, MARKET, "left_semi"))
         replace_matching(leaders, touched, top_per_group(revenues, MARKET, largest_first(), k))
 
-    latest = F.max(F.struct("loaded_at", "revenue"))["revenue"].alias("revenue")
-    catch_up(warehouse, SECTOR_LEADERS.name, lines.dropna(subset=LINE_VALUES).groupBy(LINE_KEY).agg(latest), apply)
+    catch_up(warehouse, SECTOR_LEADERS.name, lines.select(*LINE_VALUES, *LOADED_AT).dropna(), apply)

@@ -27,7 +27,7 @@ class LoadedFile:
 
 def parse_csv(content):
     """The complete records as lists of fields, and whether the last quote was closed."""
-    text = content.decode("utf-8", "replace").removeprefix("﻿")
+    text = content.decode("utf-8", "replace").removeprefix("\N{BYTE ORDER MARK}")
     records, fields, value, state, blank = [], [], "", "start", True
     for index, character in enumerate(text):
         if state == "quoted":

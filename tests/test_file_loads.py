@@ -73,7 +73,7 @@ def test_register_load_and_its_repetition(spark, given, warehouse):
 
 def test_tax_audit(spark, given):
     def counts(file):
-        damaged = sum("�" in "".join(record) for record in file.records)
+        damaged = sum("\N{REPLACEMENT CHARACTER}" in "".join(record) for record in file.records)
         return (len(file.records), damaged) if file.status == "loaded" else (None, None)
 
     expected = [(file.file_id, file.name, file.status, *counts(file)) for file in given.tax]

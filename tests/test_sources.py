@@ -83,7 +83,7 @@ def test_a_csv_folder_is_read_under_each_files_own_header(spark, tmp_path):
         [
             ("007", 'a "b"; c', Decimal("1234.56"), "Ranna", 2023, "i"),
             ("2", "Short", None, None, 2023, "i"),
-            ("4", " O� ", Decimal("5.00"), None, 2023, "ii"),
+            ("4", " O\N{REPLACEMENT CHARACTER} ", Decimal("5.00"), None, 2023, "ii"),
         ],
     )
     assert_frame(records.quarantined().select("raw_value", "faulty_record"), [("abc", "3;Bad;Ranna;abc")])
