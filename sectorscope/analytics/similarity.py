@@ -19,16 +19,16 @@ from sectorscope.operators.joins import lookup
 from sectorscope.operators.ranking import top_per_group
 from sectorscope.scratch import checkpoint, materialize
 
-_CELL_DEPTH = 4
-_CELL_WIDTH = 1 / 3
+_SHALLOW_CELLS = 3
+_NEARLY_WHOLE = 0.99
 _TOLERANCE = 1e-9
 _PAIR = ["registry_code", "match_code"]
 
 
 def similar_companies(stakes: DataFrame, k: int, min_similarity: float) -> DataFrame:
     """Up to `k` matches per company in one year's stakes, numbered from the most similar."""
-    if min_similarity <= math.sqrt(0.5):
-        raise ValueError("min_similarity must exceed the square root of 1/2")
+    if not math.sqrt(0.5) < min_similarity <= 1:
+        raise ValueError("min_similarity must lie between the square root of 1/2 and 1")
     weights = materialize(_unit_weights(stakes))
     profile = F.map_from_entries(F.sort_array(F.collect_list(F.struct("activity_code", "weight"))))
     profiles = materialize(weights.groupBy("registry_code").agg(profile.alias("profile")))
@@ -47,20 +47,35 @@ def _unit_weights(stakes: DataFrame) -> DataFrame:
 
 
 def _cell_candidates(weights: DataFrame, k: int, min_similarity: float) -> DataFrame:
-    """Each company with the purest members of its cells: one cell for each number of leading activities."""
+    """Each company with the purest members of its cells."""
+    # Cells narrow as they deepen, so that any two heads in one cell are near enough to match.
+    width = F.sqrt(2 * (1 - min_similarity + _TOLERANCE) / F.size("head")) * F.col("purity")
+    shape = F.transform("head", lambda item: F.struct(item["activity_code"], F.rint(item["weight"] / width)))
+    heads = _heads(weights, min_similarity - _TOLERANCE)
+    members = checkpoint(heads.select("registry_code", "purity", F.xxhash64(F.sort_array(shape)).alias("cell")))
+    purest = top_per_group(members, ["cell"], [F.desc("purity"), "registry_code"], k + 1)
+    return lookup(members, purest.select("cell", F.col("registry_code").alias("match_code")), ["cell"]).select(_PAIR)
+
+
+def _heads(weights: DataFrame, min_purity: float) -> DataFrame:
+    """A `head` is a company's largest few activities, and its `purity` their cosine with the whole mix.
+
+    The deepest head is nearly the whole mix, however broad, so that like companies always share a cell.
+    """
     leading = Window.partitionBy("registry_code").orderBy(F.desc("weight"), "activity_code")
-    heads = top_per_group(weights, ["registry_code"], [F.desc("weight"), "activity_code"], _CELL_DEPTH).select(
-        "registry_code",
-        F.sqrt(F.sum(F.col("weight") ** 2).over(leading)).alias("purity"),
-        F.sort_array(F.collect_list(F.struct("activity_code", "weight")).over(leading)).alias("head"),
+    purity, depth = F.col("purity"), F.col("depth")
+    placed = weights.withColumns(
+        {"depth": F.row_number().over(leading), "purity": F.sqrt(F.sum(F.col("weight") ** 2).over(leading))}
     )
-    shape = F.transform(
-        "head", lambda item: F.struct(item["activity_code"], F.round(item["weight"] / F.col("purity") / _CELL_WIDTH))
+    enough = max(_NEARLY_WHOLE, min_purity)
+    needed = placed.withColumn("earlier", F.lag("purity", default=0.0).over(leading)).where(F.col("earlier") < enough)
+    ends_head = (purity >= enough) | ((purity >= min_purity) & (depth <= _SHALLOW_CELLS))
+    companies = needed.groupBy("registry_code").agg(
+        F.sort_array(F.collect_list(F.struct(depth, "activity_code", "weight"))).alias("items"),
+        F.collect_list(F.when(ends_head, F.struct(depth, purity))).alias("ends"),
     )
-    pure_enough = heads.where(F.col("purity") >= min_similarity - _TOLERANCE)
-    members = checkpoint(pure_enough.select("registry_code", "purity", F.xxhash64(shape).alias("cell")))
-    purest = top_per_group(members, ["cell"], [F.desc("purity"), "registry_code"], k + 1)
-    return lookup(members, purest.select("cell", F.col("registry_code").alias("match_code")), ["cell"]).select(_PAIR)
+    ends = companies.select("*", F.inline("ends"))
+    return ends.select("registry_code", purity, F.slice("items", 1, depth).alias("head"))
 
 
 def _bounded_candidates(weights: DataFrame, served: DataFrame, min_similarity: float) -> DataFrame:

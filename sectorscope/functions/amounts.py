@@ -31,6 +31,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_as_double(numerator), _as_double(denominator))
 
 
+def settled(score: Column) -> Column:
+    """A sum of small doubles to twelve places, so that the order of summing doesn't decide a tie."""
+    return F.rint(score * 1e12) / 1e12
+
+
 def sum_where(condition: Column, amount: str) -> Column:
     """Aggregate: the sum over the rows that meet the condition; null without any amount."""
     return F.sum(F.when(condition, F.col(amount)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.ingest.feeds import Feed
 from sectorscope.ingest.records import Reading, sort_records
+from sectorscope.operators.frames import stack
 from sectorscope.schemas import SOURCE_FILE
 from sectorscope.session import run_together
 from sectorscope.warehouse import TableSpec, Warehouse
@@ -49,4 +50,4 @@ def staged_records(warehouse: Warehouse, feed: Feed) -> DataFrame:
     tables = (
         warehouse.read(dataset.staging).select(F.lit(dataset.name).alias("dataset"), "*") for dataset in feed.datasets
     )
-    return functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return stack(tables, allow_missing=True)

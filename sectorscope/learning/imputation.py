@@ -4,9 +4,10 @@ Each kind of evidence holds a vote of its own and gives a verdict: a struct of i
 that one's `support`, and the `total` support of all candidates. The weightiest verdict wins.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorscope.functions.amounts import settled
 from sectorscope.functions.codes import ACTIVITY_CODE_LENGTH
 from sectorscope.learning.recommendations import companion_model
 from sectorscope.operators.baskets import item_counts, item_sets, merge_equal_baskets
@@ -18,6 +19,8 @@ from sectorscope.star.facts import LINE_VALUES
 _WEIGHTS = {"spelling": 100.0, "company_history": 1.0, "companion": 0.05, "popularity": 0.01}
 # The weight of "none of the candidates", which keeps the confidence in weak evidence low.
 _DOUBT = 0.05
+# A code is part of a company's history if it occurs at least this often, relative to its commonest code.
+_MIN_REGULARITY = 0.02
 
 
 def infer_activity_codes(lines: DataFrame, reports: DataFrame) -> DataFrame:
@@ -33,12 +36,17 @@ def infer_activity_codes(lines: DataFrame, reports: DataFrame) -> DataFrame:
     proper = lines.where(is_proper).dropna(subset=["report_id"])
     report_codes = materialize(item_sets(proper, "report_id", "activity_code"))
     baskets = checkpoint(merge_equal_baskets(report_codes))
-    damaged = materialize(_damaged_lines(lines.where(~is_proper), report_codes))
+    damaged = materialize(_damaged_lines(lines.where(~is_proper)))
+    affected = materialize(damaged.select("report_id").distinct())
+    siblings = materialize(
+        report_codes.join(affected, "report_id").select("report_id", F.explode("items").alias("code"))
+    )
 
     spelled = _verdict("spelling", F.col("digits"), F.lit(1.0), F.lit(1.0))
     judged = damaged.withColumn("spelling", F.when(F.length("digits") == ACTIVITY_CODE_LENGTH, spelled))
-    judged = judged.join(_history_verdicts(damaged, proper, reports), "line", "left")
-    judged = lookup(judged, _companion_verdicts(damaged, baskets), ["report_id", "digits"], "left")
+    habits = _not_among(_company_habits(affected, proper, reports), siblings)
+    judged = judged.join(_history_verdicts(damaged, habits), "line", "left")
+    judged = lookup(judged, _companion_verdicts(damaged, siblings, baskets), ["report_id", "digits"], "left")
     judged = lookup(judged, _popularity_verdicts(baskets), ["digits"], "left")
 
     best = F.greatest(*_WEIGHTS)
@@ -51,39 +59,41 @@ def infer_activity_codes(lines: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _damaged_lines(lines: DataFrame, report_codes: DataFrame) -> DataFrame:
-    """Each distinct `line` with the `digits` left of its code, and its report's proper codes as `items`."""
+def _damaged_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct `line`, numbered, with the `digits` that are left of its code."""
     digits = F.coalesce(F.regexp_extract("activity_code", r"\A\s*([0-9]*)", 1), F.lit(""))
-    return lookup(lines.select(LINE_VALUES).distinct(), report_codes, ["report_id"], "left").withColumns(
-        {"line": F.monotonically_increasing_id(), "digits": digits, "items": F.coalesce("items", F.array())}
-    )
+    return lines.select(LINE_VALUES).distinct().withColumns({"line": F.monotonically_increasing_id(), "digits": digits})
 
 
-def _history_verdicts(damaged: DataFrame, proper: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per line, a vote among its company's known codes. They are summarised first, so lines never meet lines."""
+def _company_habits(affected: DataFrame, proper: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each affected report with the codes that its company uses: their `regularity` and `usual_size`."""
     owners = reports.select("report_id", "registry_code").distinct()
-    owned = materialize(lookup(damaged, owners, ["report_id"]))
+    owned = materialize(lookup(owners, affected, ["report_id"], "left_semi"))
     their_reports = lookup(owners, owned.select("registry_code").distinct(), ["registry_code"], "left_semi")
-    size = F.log(F.abs("revenue"))
-    usual = (
+    regularity = F.col("times") / (F.max("times").over(Window.partitionBy("registry_code")) + 1)
+    habits = (
         lookup(proper, their_reports, ["report_id"])
         .groupBy("registry_code", F.col("activity_code").alias("candidate"))
-        .agg(F.avg(size).alias("usual_size"), F.count("*").alias("times"))
+        .agg(F.avg(_size()).alias("usual_size"), F.count("*").alias("times"))
+        .withColumn("regularity", regularity)
     )
-    gap = F.coalesce(size - F.col("usual_size"), F.lit(1.0))
-    support = F.col("times") / (F.col("times") + 1) / (1 + gap**2)
-    candidates = lookup(owned, usual, ["registry_code"]).where(_fits()).withColumn("support", support)
-    return candidates.groupBy("line").agg(_vote("company_history"))
+    return lookup(owned, habits.where(F.col("regularity") >= _MIN_REGULARITY), ["registry_code"])
+
 
+def _history_verdicts(damaged: DataFrame, habits: DataFrame) -> DataFrame:
+    """Per line, a vote among its company's codes, in which a like amount counts."""
+    gap = F.coalesce(_size() - F.col("usual_size"), F.lit(1.0))
+    candidates = lookup(damaged, habits, ["report_id"]).withColumn("support", F.col("regularity") / (1 + gap**2))
+    return _vote(candidates, ["line"], "company_history")
 
-def _companion_verdicts(damaged: DataFrame, baskets: DataFrame) -> DataFrame:
+
+def _companion_verdicts(damaged: DataFrame, siblings: DataFrame, baskets: DataFrame) -> DataFrame:
     """Per report and remaining digits, a vote among the companions of the report's other codes."""
-    case = ["report_id", "digits"]
-    siblings = damaged.select(*case, "items").distinct().withColumn("activity_code", F.explode("items"))
-    companions = companion_model(baskets).withColumnRenamed("companion", "candidate")
-    fitting = lookup(siblings, companions, ["activity_code"]).where(_fits())
-    candidates = fitting.groupBy(*case, "candidate").agg(F.sum("affinity").alias("support"))
-    return candidates.groupBy(case).agg(_vote("companion"))
+    rules = companion_model(baskets).toDF("code", "candidate", "affinity")
+    suggested = lookup(siblings, rules, ["code"]).groupBy("report_id", "candidate")
+    candidates = _not_among(suggested.agg(F.sum("affinity").alias("support")), siblings)
+    cases = damaged.select("report_id", "digits").distinct()
+    return _vote(lookup(cases, candidates, ["report_id"]), cases.columns, "companion")
 
 
 def _popularity_verdicts(baskets: DataFrame) -> DataFrame:
@@ -94,15 +104,18 @@ def _popularity_verdicts(baskets: DataFrame) -> DataFrame:
     return completions.groupBy("digits").agg(_verdict("popularity", commonest, share, F.lit(1.0)))
 
 
-def _fits() -> Column:
-    candidate = F.col("candidate")
-    return candidate.startswith(F.col("digits")) & ~F.array_contains("items", candidate)
+def _size() -> Column:
+    return F.log(F.abs("revenue"))
+
+
+def _not_among(candidates: DataFrame, siblings: DataFrame) -> DataFrame:
+    return candidates.join(siblings.withColumnRenamed("code", "candidate"), ["report_id", "candidate"], "left_anti")
 
 
-def _vote(evidence: str) -> Column:
-    # Rounding keeps the order in which doubles were summed from deciding a tie.
-    best = F.max(F.struct(F.round("support", 12).alias("support"), "candidate"))
-    return _verdict(evidence, best["candidate"], best["support"], F.sum("support"))
+def _vote(candidates: DataFrame, key: list[str], evidence: str) -> DataFrame:
+    fitting = candidates.where(F.col("candidate").startswith(F.col("digits")))
+    best = F.max(F.struct(settled(F.col("support")).alias("support"), "candidate"))
+    return fitting.groupBy(key).agg(_verdict(evidence, best["candidate"], best["support"], F.sum("support")))
 
 
 def _verdict(evidence: str, candidate: Column, support: Column, total: Column) -> Column:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorscope.functions.amounts import settled
 from sectorscope.operators.baskets import item_counts, item_sets, pair_counts
+from sectorscope.operators.frames import stack
 from sectorscope.operators.joins import lookup
 from sectorscope.operators.ranking import top_per_group
 from sectorscope.operators.slices import number_rows
@@ -11,7 +13,7 @@ from sectorscope.scratch import checkpoint, materialize
 
 # Pseudo-companies added to every activity, so that one with few holders doesn't speak too loudly.
 _PRIOR_COMPANIES = 5
-MIN_AFFINITY = 0.02
+MIN_AFFINITY = 0.01
 
 
 def holdings(facts: DataFrame) -> DataFrame:
@@ -28,15 +30,19 @@ def with_hidden_holding(held: DataFrame) -> DataFrame:
 
 
 def companion_model(baskets: DataFrame, min_affinity: float = MIN_AFFINITY) -> DataFrame:
-    """Association rules from an activity to a `companion`: all that reach `min_affinity`, from exact counts.
+    """Rules from an activity to a `companion` activity: all that reach `min_affinity`, from exact counts.
 
-    The `affinity` is the share of the activity's holders that hold the companion too.
+    Each holder of an activity splits one vote over its other activities, and the `affinity` is
+    the companion's share of those votes. So a company that does everything says little about any
+    pair, and no activity can have more than `1 / min_affinity` rules.
     """
+    others = F.size("items") - 1
+    votes = pair_counts(baskets.where(others > 0).withColumn("owners", F.col("owners") / others))
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("activity_code", "companion")
-    rules = pair_counts(baskets).select(both_ways, "owners")
     holders = item_counts(baskets).toDF("activity_code", "holders")
-    affinity = F.col("owners") / (F.col("holders") + _PRIOR_COMPANIES)
-    rated = rules.join(holders, "activity_code").select("activity_code", "companion", affinity.alias("affinity"))
+    rules = votes.select(both_ways, F.col("owners").alias("votes")).join(holders, "activity_code")
+    affinity = F.col("votes") / (F.col("holders") + _PRIOR_COMPANIES)
+    rated = rules.select("activity_code", "companion", settled(affinity).alias("affinity"))
     return rated.where(F.col("affinity") >= min_affinity)
 
 
@@ -53,14 +59,17 @@ def recommend_activities(held: DataFrame, k: int, min_affinity: float = MIN_AFFI
     model = materialize(companion_model(baskets, min_affinity))
     popular = materialize(number_rows(item_counts(baskets), [], [F.desc("owners"), "item"], "place"))
 
-    related = lookup(baskets.withColumn("activity_code", F.explode("items")), model, ["activity_code"])
-    places = baskets.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("items") + k)))
+    members = baskets.select("basket", F.explode("items").alias("activity_code"))
+    places = baskets.select("basket", F.explode(F.sequence(F.lit(1), F.size("items") + k)).alias("place"))
+    related = lookup(members, model, ["activity_code"])
     fillers = lookup(places, popular.select("place", F.col("item").alias("companion")), ["place"])
+    own = members.select("basket", F.col("activity_code").alias("companion"), F.lit(True).alias("is_held"))
     scores = (
-        related.unionByName(fillers, allowMissingColumns=True)
-        .where(~F.array_contains("items", F.col("companion")))
+        stack([related, fillers, own], allow_missing=True)
         .groupBy("basket", "companion")
-        .agg(F.round(F.sum("affinity"), 12).alias("score"), F.min("place").alias("place"))
+        .agg(F.sum("affinity").alias("score"), F.min("place").alias("place"), F.count("is_held").alias("times_held"))
+        .where(F.col("times_held") == 0)
+        .withColumn("score", settled(F.col("score")))
     )
     best = top_per_group(scores, ["basket"], [F.desc("score"), F.asc_nulls_last("place"), "companion"], k)
     lists = lookup(owned, baskets, ["items"]).select("registry_code", "basket")

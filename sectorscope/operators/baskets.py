@@ -2,16 +2,19 @@
 
 Items come from a code list, such as the activity classification, so the size of a basket is
 bounded by that list and does not grow with the data. Baskets are never paired with each other,
-and equal baskets are expanded once, however many there are.
+equal baskets are expanded once, and a wide basket is expanded in pieces by many tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.operators.frames import stack
 from sectorscope.scratch import materialize
+from sectorscope.session import shuffle_partitions
+
+_PIECE_ITEMS = 64
 
 
 def item_sets(rows: DataFrame, owner: str, item: str, within: Sequence[str] = ()) -> DataFrame:
@@ -68,12 +71,15 @@ def frequent_sets(baskets: DataFrame, min_owners: int) -> DataFrame:
             return stack(levels)
 
 
-def items_after(items: Column, position: Column) -> Column:
-    """The part of an array that follows a zero-based position."""
-    return F.slice(items, position + 2, F.size(items))
-
-
 def _two_items(baskets: DataFrame) -> DataFrame:
-    others = [name for name in baskets.columns if name != "items"]
-    firsts = baskets.select("*", F.posexplode("items").alias("_position", "item_a"))
-    return firsts.select(*others, "item_a", F.explode(items_after(F.col("items"), F.col("_position"))).alias("item_b"))
+    """Each basket's items as `item_a`, with each later one as `item_b`."""
+    width = F.size("items")
+    # A piece is a tail of a wide basket. It answers for the pairs that begin with its first items.
+    starts = F.sequence(F.lit(1), width, F.lit(_PIECE_ITEMS))
+    cut = baskets.where(width > _PIECE_ITEMS).withColumn("_start", F.explode(starts))
+    pieces = cut.withColumn("items", F.slice("items", F.col("_start"), width)).drop("_start")
+    every = baskets.where(width <= _PIECE_ITEMS).union(pieces.repartition(shuffle_partitions(baskets.sparkSession)))
+
+    firsts = every.select("*", F.posexplode(F.slice("items", 1, _PIECE_ITEMS)).alias("_position", "item_a"))
+    later = F.slice("items", F.col("_position") + 2, width)
+    return firsts.withColumn("item_b", F.explode(later)).drop("items", "_position")

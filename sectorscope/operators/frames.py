@@ -18,9 +18,9 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows.select(*(F.col(name).cast(data_type) for name, data_type in columns.items()))
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name. Repeated rows stay."""
-    return functools.reduce(DataFrame.unionByName, frames)
+def stack(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of all frames, matched by column name. With `allow_missing`, a column that a frame lacks is null."""
+    return functools.reduce(lambda upper, lower: upper.unionByName(lower, allow_missing), frames)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: Columns) -> DataFrame:

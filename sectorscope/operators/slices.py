@@ -16,6 +16,7 @@ from sectorscope.functions.amounts import sum_where
 from sectorscope.operators.joins import join_null_safe
 from sectorscope.operators.ranking import Order
 from sectorscope.scratch import checkpoint, materialize
+from sectorscope.session import shuffle_partitions
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, number: str) -> DataFrame:
@@ -126,7 +127,7 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
 
 def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """Partition for a window over slices. Hashing them would put several into some tasks."""
-    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
 
 
 def _in_slice(group: Sequence[str], order: Order) -> WindowSpec:

@@ -50,9 +50,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` as Parquet and read them back.
 
-    Unlike a checkpoint, the copy supports column pruning and has its true size as statistics. So
-    a short list is broadcast from the start, sparing the other side of its join a shuffle, while
-    a long one never is. Loops need that too, since estimates grow with every self-join.
+    Unlike a checkpoint, the copy supports column pruning and has its size on disk as statistics.
+    So a short list is broadcast from the start, sparing the other side of its join a shuffle, and
+    a long one isn't. Loops need that too, since estimates grow with every self-join. Rows that
+    repeat one large value compress too well for this: keep such values in a frame of their own.
     """
     folder = fresh_folder(rows.sparkSession, "rows")
     _materialized.append(folder)

@@ -30,6 +30,11 @@ def build_session(app_name: str = "sectorscope") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for a shuffle that adaptive execution must not shrink."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once, wait for all, and return their results in order.
 

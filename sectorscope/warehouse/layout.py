@@ -31,6 +31,7 @@ FACT_TURNOVER = TableSpec(
     key=("id",),
     partition="report_year",
     sort=("registry_code",),
+    clustered=True,
 )
 STAR = (DIM_COMPANY, DIM_ACTIVITY, FACT_TURNOVER)
 

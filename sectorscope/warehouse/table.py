@@ -28,13 +28,18 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's name and columns, its key, its partition column, and the sort order inside files."""
+    """A table's name and columns, its key, its partition column, and the sort order inside files.
+
+    The files of a `clustered` table each hold their own range of that order, which costs a
+    shuffle per write and lets a lookup skip nearly all of them.
+    """
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
     partition: str | None = None
     sort: tuple[str, ...] = ()
+    clustered: bool = False
 
 
 class _Batch(NamedTuple):
@@ -154,6 +159,9 @@ class Table:
         folder = self._new_folder(action, label)
         partition = [self.spec.partition] if self.spec.partition else []
         typed = conform(rows, self.spec.columns)
+        if self.spec.clustered:
+            # The key splits the range of a hot value.
+            typed = typed.repartitionByRange(*partition, *self.spec.sort, *self.spec.key)
         if self.spec.sort:
             typed = typed.sortWithinPartitions(*partition, *self.spec.sort)
         typed.write.parquet(folder, partitionBy=partition)

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from sectorscope.learning.recommendations import companion_model
 from sectorscope.plans import predictions
 from tests.support.compare import assert_frame, assert_rows, shared_term, tuples
 from tests.support.files import day
@@ -165,6 +166,13 @@ def test_recommendations_beat_popularity(spark, sample_dir):
     assert hits >= 1.5 * by_popularity
 
 
+def test_a_company_that_does_everything_adds_no_rules(spark):
+    codes = [f"{number:05d}" for number in range(300)]
+    baskets = spark.createDataFrame([(codes, 1), (codes[:2], 4), (codes[2:3], 9)], "items array<string>, owners bigint")
+    affinity = round((4 + 1 / 299) / 10, 12)
+    assert_rows(tuples(companion_model(baskets)), [("00000", "00001", affinity), ("00001", "00000", affinity)])
+
+
 def test_planted_errors_are_flagged(spark, sample_dir, altered):
     # Made-up errors: misplaced decimal points and wrong signs in otherwise ordinary declarations.
     rng, rows, planted = random.Random(4), read_rows(sample_dir, "tax_quarters"), set()

@@ -125,6 +125,14 @@ def test_components_of_long_chains_hubs_and_loners(spark):
     assert_frame(found, [(node, min(group), len(group)) for node, group in members.items()])
 
 
+def test_pairs_are_counted_once_however_a_basket_is_cut(spark):
+    owned = [[f"{number:03d}" for number in range(width)] for width in (1, 2, 63, 64, 64, 65, 128, 129, 200)]
+    rows = [(owner, item) for owner, basket in enumerate(owned) for item in basket]
+    counts = collections.Counter(pair for basket in owned for pair in itertools.combinations(basket, 2))
+    found = baskets.pair_counts(baskets.weighted_baskets(spark.createDataFrame(rows, "o int, i string"), "o", "i"))
+    assert_frame(found, [(*pair, count) for pair, count in counts.items()])
+
+
 def test_frequent_sets_beside_a_basket_that_holds_everything(spark):
     rng = random.Random(3)
     items = [f"{number:03d}" for number in range(700)]

@@ -8,6 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from sectorscope.analytics import similarity
 from sectorscope.plans import competition, quality, turnover
 from tests.support.compare import assert_frame, assert_matches_statement, shared_term, tuples
 from tests.support.files import day
@@ -79,6 +80,15 @@ def test_every_company_gets_as_many_true_matches_as_there_are(spark, data_dir):
         assert all(similarity >= 0.9 for similarity in similarities)
 
 
+def test_a_crowd_with_one_broad_mix_is_matched_without_pairing_it_up(spark):
+    # Comparing these 20,000 companies pairwise would take hours.
+    stakes = spark.range(20_000 * 9).selectExpr(
+        "string(id div 9) AS registry_code", "string(id % 9) AS activity_code", "100 + pmod(hash(id), 5) AS revenue"
+    )
+    matches = similarity.similar_companies(stakes, k=5, min_similarity=0.9)
+    assert matches.select("registry_code", "match_code").distinct().count() == 20_000 * 5
+
+
 @pytest.mark.parametrize("steps", [1, 3, 10])
 def test_closeness_scores_equal_power_iteration(spark, data_dir, steps):
     companies, activities, stakes = stakes_2023(data_dir)

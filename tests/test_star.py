@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorscope.analytics import coefficients, markets, sectors
 from sectorscope.functions.periods import before
@@ -220,6 +221,15 @@ def test_deleting_copies_keeps_the_lowest_ids_through_a_stop_and_a_rerun(spark,
     assert min(row.id for row in warehouse.read(FACT_TURNOVER).where("run_no = 3").collect()) == len(stored) + 1
 
 
+def test_a_companys_facts_of_one_year_lie_together(spark, like_a_cluster, sample_dir, warehouse):
+    fact_table.append_facts(warehouse, turnover_facts(read_delivery(spark, sample_dir)), run_no=1)
+    facts = warehouse.read(FACT_TURNOVER).dropna(subset=["report_year"]).withColumn("file", F.input_file_name())
+    files = facts.groupBy("report_year", "file").agg(F.min("registry_code"), F.max("registry_code")).drop("file")
+    ends = [(year, code) for year, *codes in sorted(tuples(files.dropna())) for code in codes]
+    assert len(ends) > 2 * 5
+    assert ends == sorted(ends)
+
+
 def test_untouched_years_keep_their_files(spark, awkward_dir, warehouse):
     everything, early = read_delivery(spark, awkward_dir), before("2025-01-01")
     fact_table.append_facts(warehouse, turnover_facts(everything.where(early)), run_no=1)
