@@ -56,7 +56,7 @@ def _candidates(leading: DataFrame, rivals: DataFrame, seeds: DataFrame) -> Data
     clears_bar = F.isnull("bar") | (_standing(best_case) <= F.col("bar"))
     marks = seeds.select(*_STAKE, F.lit(True).alias("is_seed"))
     blocked = rivals.join(marks, _STAKE, "left").fillna({"is_seed": False})
-    # A block is judged as if one of its stakes had the best of each value.
+    # A block is treated as if one of its stakes had the best of each value.
     blocks = blocked.groupBy(_BLOCK).agg(
         F.max("revenue").alias("revenue"),
         F.max("remainder").alias("remainder"),

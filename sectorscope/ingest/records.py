@@ -101,9 +101,9 @@ def audit_files(reading: Reading) -> DataFrame:
         F.count_if("damaged").alias("damaged_records"),
     )
     files = reading.files.join(contents, "file_id", "left")
-    judged = files.withColumn("status", F.coalesce("status", "problem", F.lit("loaded"))).drop("problem")
+    marked = files.withColumn("status", F.coalesce("status", "problem", F.lit("loaded"))).drop("problem")
     is_loaded = F.col("status") == "loaded"
-    return judged.withColumns({count: F.when(is_loaded, F.col(count)) for count in ("record_count", "damaged_records")})
+    return marked.withColumns({count: F.when(is_loaded, F.col(count)) for count in ("record_count", "damaged_records")})
 
 
 def header_layouts(downloads: DataFrame, dataset: Dataset) -> DataFrame:

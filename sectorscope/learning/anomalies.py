@@ -33,7 +33,7 @@ def unusual_declarations(tax: DataFrame, facts: DataFrame, min_score: float) ->
     The expectation is the median of the filer's nearby quarters, times the season learned for its
     division; the spread is the filer's own. Medians keep an error from hiding itself. A deviation
     that the annual report confirms, by moving the same way, counts for that much less. Zero
-    amounts are ordinary pauses in trade, and filers with too few quarters aren't judged.
+    amounts are ordinary pauses in trade, and filers with too few quarters aren't scored.
     """
     profiles = materialize(_register_profiles(facts))
     profiled = lookup(_current_declarations(tax), profiles, ["registry_code"], "left")

@@ -43,15 +43,15 @@ def infer_activity_codes(lines: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
     spelled = _verdict("spelling", F.col("digits"), F.lit(1.0), F.lit(1.0))
-    judged = damaged.withColumn("spelling", F.when(F.length("digits") == ACTIVITY_CODE_LENGTH, spelled))
+    voted = damaged.withColumn("spelling", F.when(F.length("digits") == ACTIVITY_CODE_LENGTH, spelled))
     habits = _not_among(_company_habits(affected, proper, reports), siblings)
-    judged = judged.join(_history_verdicts(damaged, habits), "line", "left")
-    judged = lookup(judged, _companion_verdicts(damaged, siblings, baskets), ["report_id", "digits"], "left")
-    judged = lookup(judged, _popularity_verdicts(baskets), ["digits"], "left")
+    voted = voted.join(_history_verdicts(damaged, habits), "line", "left")
+    voted = lookup(voted, _companion_verdicts(damaged, siblings, baskets), ["report_id", "digits"], "left")
+    voted = lookup(voted, _popularity_verdicts(baskets), ["digits"], "left")
 
     best = F.greatest(*_WEIGHTS)
     all_support = sum(F.zeroifnull(f"{evidence}.total") for evidence in _WEIGHTS)
-    return judged.select(
+    return voted.select(
         *LINE_VALUES,
         best["candidate"].alias("inferred_code"),
         best["evidence"].alias("evidence"),

@@ -7,7 +7,7 @@ from sectorscope.ingest.feeds import REGISTER_FEED, TAX_FEED, Feed
 from sectorscope.ingest.records import Reading, read_downloads
 from sectorscope.schemas import REVENUE_FACT
 from sectorscope.sources.inputs import read_delivery, read_input
-from sectorscope.star.facts import market_stakes, revenue_facts
+from sectorscope.star.facts import lines_of, market_stakes, revenue_facts
 from sectorscope.star.views import Star, derived_star, stored_star
 from sectorscope.warehouse import Warehouse
 from sectorscope.warehouse.layout import FACT_TURNOVER
@@ -51,15 +51,16 @@ def star_in(spark: SparkSession, data_dir: str) -> Star:
     return stored_star(warehouse) if warehouse.has(FACT_TURNOVER) else derived_star(read_delivery(spark, data_dir))
 
 
-def facts_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts of `star_in` without their tax turnover, so that no tax data is read."""
+def facts_in(spark: SparkSession, data_dir: str, *years: int) -> DataFrame:
+    """The facts of `star_in` in the given years, or in all, without their tax turnover. No tax data is read."""
+    wanted = F.col("report_year").isin(*years) if years else F.lit(True)
     warehouse = Warehouse(spark, data_dir)
     if warehouse.has(FACT_TURNOVER):
-        return warehouse.read(FACT_TURNOVER).select(*REVENUE_FACT)
-    return revenue_facts(lines_in(spark, data_dir), reports_in(spark, data_dir))
+        return warehouse.read(FACT_TURNOVER).where(wanted).select(*REVENUE_FACT)
+    lines, reports = lines_in(spark, data_dir), reports_in(spark, data_dir).where(wanted)
+    return revenue_facts(lines_of(reports, lines) if years else lines, reports)
 
 
 def stakes_in(spark: SparkSession, data_dir: str, *years: int) -> DataFrame:
     """The stakes of the given years, or of all years if none is given."""
-    stakes = market_stakes(facts_in(spark, data_dir))
-    return stakes.where(F.col("report_year").isin(*years)) if years else stakes
+    return market_stakes(facts_in(spark, data_dir, *years))

@@ -4,12 +4,12 @@ WITH current_reports AS (
     WHERE report_id IS NOT NULL
     ORDER BY first_loaded DESC, report_id DESC
 ),
-judged AS (
+marked AS (
     SELECT facts.*, coalesce(report_id = current_id, true) AS kept
     FROM facts LEFT JOIN current_reports USING (registry_code, report_year)
 )
 SELECT activity_code, report_year, count(*) FILTER (kept) AS kept_rows, count(*) FILTER (NOT kept) AS deleted_rows,
        coalesce(sum(revenue) FILTER (kept), 0)::DOUBLE AS kept_revenue,
        coalesce(sum(revenue) FILTER (NOT kept), 0)::DOUBLE AS deleted_revenue
-FROM judged
+FROM marked
 GROUP BY ALL

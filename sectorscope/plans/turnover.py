@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectorscope.analytics import coefficients, quarters, sketches
 from sectorscope.operators.frames import decimals_as_doubles
@@ -92,7 +93,7 @@ def coefficient_outliers(
     min_companies: int = 3,
 ) -> DataFrame:
     """Companies whose tax turnover far exceeds their revenue by the standard of their sector."""
-    stakes = stakes_in(spark, data_dir, max(years))
+    stakes = stakes_in(spark, data_dir, *years).where(F.col("report_year") == max(years))
     return coefficients.outliers(stakes, _base_coefficients(spark, data_dir, years), times_median, min_companies)
 
 
@@ -104,9 +105,9 @@ def company_revenue_nowcast(spark: SparkSession, data_dir: str, *, years: Sequen
 
 def sector_nowcast(spark: SparkSession, data_dir: str, *, years: Sequence[int] = BASE_YEARS) -> DataFrame:
     """Each sector's estimated revenue in the year after the base years."""
-    stakes, base = stakes_in(spark, data_dir), _base_coefficients(spark, data_dir, years)
+    stakes, base = stakes_in(spark, data_dir, *years), _base_coefficients(spark, data_dir, years)
     return decimals_as_doubles(coefficients.sector_nowcast(stakes, base, tax_in(spark, data_dir), max(years)))
 
 
 def _base_coefficients(spark: SparkSession, data_dir: str, years: Sequence[int]) -> DataFrame:
-    return coefficients.base_coefficients(facts_in(spark, data_dir), tax_in(spark, data_dir), years)
+    return coefficients.base_coefficients(facts_in(spark, data_dir, *years), tax_in(spark, data_dir), years)

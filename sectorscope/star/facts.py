@@ -24,6 +24,11 @@ def revenue_facts(lines: DataFrame, reports: DataFrame) -> DataFrame:
     return lookup(lines.select(LINE_VALUES).distinct(), reports.select(REPORT_VALUES).distinct(), ["report_id"])
 
 
+def lines_of(reports: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of some reports. Lines have no year, so this is how other years' lines are left out early."""
+    return lookup(lines, reports.select("report_id").distinct(), ["report_id"], "left_semi")
+
+
 def turnover_facts(delivery: Delivery) -> DataFrame:
     """The revenue facts, each carrying its company's tax turnover of the whole report year."""
     reports = with_tax_turnover(delivery.reports.select(REPORT_VALUES).distinct(), delivery.tax)

@@ -31,7 +31,7 @@ def run_quarter(warehouse: Warehouse, readings: Sequence[Reading], mode: Mode =
 def model_staged_files(warehouse: Warehouse, mode: Mode = "append") -> int:
     """Refresh the star from the staged files and drop them; for schedules that run the loads as tasks of their own."""
     # Facts built while the tax load is missing would be stored, for good, without their turnover.
-    missing = [spec.name for spec in STAGING if not (warehouse.has(spec) and warehouse.table(spec).has_batch(STAGED))]
+    missing = [spec.name for spec in STAGING if not warehouse.has(spec, STAGED)]
     if missing:
         raise StagingIncomplete(f"load {', '.join(missing)} before refreshing the star")
     run_no = refresh_star(warehouse, Delivery(*map(warehouse.read, STAGING)), mode)

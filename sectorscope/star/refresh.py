@@ -60,7 +60,6 @@ def refresh_star(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append"
     old and the new fact then stand side by side. 'rebuild' avoids that by making the fact table
     anew from the delivery, which must then be the whole history.
     """
-    resume_refresh(warehouse)
     run = stage_changes(warehouse, delivery, mode)
     publish_changes(warehouse, run)
     complete_run(warehouse, run)
@@ -69,22 +68,21 @@ def refresh_star(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append"
 
 def resume_refresh(warehouse: Warehouse) -> int | None:
     """Finish a run that stopped after staging, and return its number; `None` if there is no such run."""
-    if not all(map(warehouse.has, STAGED_CHANGES)):
+    run = _staged_run(warehouse)
+    if run is None:
+        # Whatever is left in staging is incomplete, or belongs to a run that has been recorded.
+        warehouse.drop(*STAGED_CHANGES)
         return None
-    number = _next_run_number(warehouse)
-    for run in (Run(number, mode) for mode in get_args(Mode)):
-        if all(warehouse.table(spec).has_batch(run.label) for spec in STAGED_CHANGES):
-            publish_changes(warehouse, run)
-            complete_run(warehouse, run)
-            return number
-    return None
+    publish_changes(warehouse, run)
+    complete_run(warehouse, run)
+    return run.number
 
 
 def stage_changes(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append") -> Run:
-    """Start a run: stage what the delivery adds to the star, and set aside its rows without a key."""
+    """Finish any stopped run, then stage what the delivery adds to the star and set aside its rows without a key."""
     if mode not in get_args(Mode):
         raise ValueError(f"mode must be one of {get_args(Mode)}, not {mode!r}")
-    warehouse.drop(*STAGED_CHANGES)
+    resume_refresh(warehouse)
     run = Run(_next_run_number(warehouse), mode)
     facts = turnover_facts(delivery)
     changes = {
@@ -141,3 +139,9 @@ def complete_run(warehouse: Warehouse, run: Run) -> None:
 
 def _next_run_number(warehouse: Warehouse) -> int:
     return len(warehouse.table(COMPLETED_RUNS).labels()) + 1
+
+
+def _staged_run(warehouse: Warehouse) -> Run | None:
+    number = _next_run_number(warehouse)
+    runs = (Run(number, mode) for mode in get_args(Mode))
+    return next((run for run in runs if all(warehouse.has(spec, run.label) for spec in STAGED_CHANGES)), None)

@@ -21,6 +21,7 @@ def follow_downloads(warehouse: Warehouse, downloads: DataFrame, feed: Feed) ->
 
     A newer download takes the place of all that its namesake gave, even if it is skipped itself.
     An older one that arrives late isn't opened, and a batch of new names rewrites nothing.
+    The quarterly job drops staging when it is done, so the stream needs a warehouse of its own.
     """
     current = warehouse.table(
         TableSpec(f"{feed.name}_current_files", SOURCE_FILE | {"fetched_at": "timestamp_ntz"}, key=("file_name",))

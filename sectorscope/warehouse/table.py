@@ -52,11 +52,11 @@ class _Batch(NamedTuple):
 class Table:
     """One stored table. Get it from `Warehouse.table`."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, files: FileSystem, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.folder = f"{root}/{spec.name}"
-        self._files = FileSystem(spark, root)
+        self._files = files
         self._made: list[str] = []
 
     def exists(self) -> bool:
@@ -177,6 +177,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "warehouse")
+        self._files = FileSystem(spark, self.root)
         self._tables: dict[str, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
@@ -185,8 +186,10 @@ class Warehouse:
         table.create_if_absent()
         return table
 
-    def has(self, spec: TableSpec) -> bool:
-        return self._open(spec).exists()
+    def has(self, spec: TableSpec, label: str = "") -> bool:
+        """Whether the table exists and, if a label is given, a write with that label has completed."""
+        table = self._open(spec)
+        return table.has_batch(label) if label else table.exists()
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of an existing table. This never writes to the warehouse."""
@@ -200,7 +203,7 @@ class Warehouse:
             self._open(spec).drop()
 
     def _open(self, spec: TableSpec) -> Table:
-        return self._tables.get(spec.name) or self._tables.setdefault(spec.name, Table(self.spark, self.root, spec))
+        return self._tables.setdefault(spec.name, Table(self.spark, self._files, self.root, spec))
 
 
 def _last_segment(path: str) -> str:

@@ -1,5 +1,7 @@
 """Every job on input tables without rows."""
 
+from pathlib import Path
+
 import pytest
 
 from sectorscope.jobs import JOBS
@@ -11,10 +13,17 @@ ROWS_WITHOUT_INPUT = {"staging_profile": 14, "strict_loads": 5}
 
 @pytest.fixture(scope="module")
 def empty_results(request, spark, empty_dir):
-    with run_ahead(request, lambda name: JOBS[name](spark, empty_dir).collect()) as results:
+    with run_ahead(request, lambda name: JOBS[name](spark, empty_dir).toArrow()) as results:
         yield results
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_succeeds(empty_results, name):
     assert len(empty_results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_returns_its_documented_columns(empty_results, name):
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    (entry,) = (line for line in manual.splitlines() if line.startswith(f"| `{name}` |"))
+    assert entry.endswith(f"| {', '.join(empty_results[name].result().column_names)} |")
