@@ -16,8 +16,9 @@ from sectorscope.functions.amounts import ratio
 from sectorscope.functions.codes import nace_code
 from sectorscope.operators.frames import decimals_as_doubles
 from sectorscope.operators.joins import broadcast_if_few, lookup
+from sectorscope.operators.loops import iterate
 from sectorscope.operators.slices import exact_percentiles
-from sectorscope.scratch import checkpoint, materialize
+from sectorscope.scratch import checkpoint
 from sectorscope.star.facts import COMPANY_YEAR, with_tax_turnover, yearly_revenue, yearly_tax
 from sectorscope.warehouse import TableSpec
 
@@ -34,8 +35,6 @@ COEFFICIENTS = TableSpec(
     sort=("registry_code",),
 )
 
-_ITERATIONS_PER_PLAN = 10
-
 
 def per_fact_coefficients(
     facts: DataFrame, companies: DataFrame, years: Sequence[int], registry_code: str | None = None
@@ -186,25 +185,23 @@ def activity_coefficients(stakes: DataFrame, tax: DataFrame, iterations: int) ->
     received per euro of revenue.
     """
     taxed = checkpoint(stakes.join(yearly_tax(tax).where(F.col("tax_turnover") > 0), COMPANY_YEAR))
-    # A company-year has at most one stake per activity code, so no partition can be hot. With the
-    # coefficients broadcast, the iterations of a plan all read this one shuffle.
-    rows = decimals_as_doubles(taxed).repartition(*COMPANY_YEAR)
     revenues = taxed.groupBy("activity_code").agg(F.sum("revenue").cast("double").alias("activity_revenue"))
-    coefficients = checkpoint(revenues.withColumn("coefficient", F.lit(1.0)))
-    activity_count = coefficients.count()
-
+    start = checkpoint(revenues.withColumn("coefficient", F.lit(1.0)))
+    activity_count = start.count()
+    # A company-year has at most one stake per activity code, so no partition can be hot.
+    rows = decimals_as_doubles(taxed).repartition(*COMPANY_YEAR)
     predicted = F.col("revenue") * F.col("coefficient")
-    received = F.col("tax_turnover") * predicted / F.sum(predicted).over(Window.partitionBy(COMPANY_YEAR))
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_PLAN == 0:
-            coefficients = materialize(coefficients)
-        coefficients = (
+    received = F.col("tax_turnover") * ratio(predicted, F.sum(predicted).over(Window.partitionBy(COMPANY_YEAR)))
+
+    def refine(coefficients: DataFrame) -> DataFrame:
+        return (
             rows.join(broadcast_if_few(coefficients, activity_count), "activity_code")
             .withColumn("received", received)
             .groupBy("activity_code", "activity_revenue")
             .agg(ratio(F.sum("received"), "activity_revenue").alias("coefficient"))
         )
-    return coefficients.withColumnRenamed("activity_revenue", "revenue")
+
+    return iterate(refine, start, iterations).withColumnRenamed("activity_revenue", "revenue")
 
 
 def _company_totals(company_years: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from sectorscope.functions.amounts import ratio
 from sectorscope.operators.baskets import frequent_sets, item_counts, pair_counts, weighted_baskets
 from sectorscope.operators.components import connected_components
 from sectorscope.operators.joins import broadcast_if_few, lookup
+from sectorscope.operators.loops import iterate
 from sectorscope.scratch import checkpoint
 
 
@@ -79,31 +80,31 @@ def closeness_scores(stakes: DataFrame, activity_code: str, steps: int, damping:
     High-scoring activities are neighbouring markets, and high-scoring companies outside the
     activity are indirect competitors. An activity without stakes gives no rows.
     """
-    # A company has at most one stake per activity code, so no partition can be hot. With the
-    # activities' scores broadcast, all steps read this one shuffle.
-    links = checkpoint(stakes.select("registry_code", "activity_code", F.col("revenue").cast("double")))
-    activities = checkpoint(links.groupBy("activity_code").agg(F.sum("revenue").alias("activity_revenue")))
+    if steps < 1:
+        raise ValueError("the walk needs at least one step")
+    weighted = checkpoint(stakes.select("registry_code", "activity_code", F.col("revenue").cast("double")))
+    activities = checkpoint(weighted.groupBy("activity_code").agg(F.sum("revenue").alias("activity_revenue")))
     is_chosen = F.col("activity_code") == activity_code
     activity_count, found = activities.agg(F.count("*"), F.count_if(is_chosen)).first()
-    links = links.repartition("registry_code")
-    company = Window.partitionBy("registry_code")
+    # A company has at most one stake per activity code, so no partition can be hot.
+    links, company = weighted.repartition("registry_code"), Window.partitionBy("registry_code")
+    restart = (1 - damping) * is_chosen.cast("double")
     to_company = damping * F.col("score") * F.col("revenue") / F.col("activity_revenue")
+    to_activity = damping * F.sum(to_company).over(company) * F.col("revenue") / F.sum("revenue").over(company)
 
-    def scored_links(step: int) -> DataFrame:
-        return links.join(broadcast_if_few(activity_scores(step), activity_count), "activity_code")
+    def scored_links(scores: DataFrame) -> DataFrame:
+        return links.join(broadcast_if_few(scores, activity_count), "activity_code")
 
-    def activity_scores(step: int) -> DataFrame:
-        # Score flows from activities to companies and back, so it takes two steps to return.
-        restart = F.when(is_chosen, 1.0 if step == 0 else 1 - damping).otherwise(0.0)
-        if step < 2:
-            return activities.withColumn("score", restart)
-        back = damping * F.sum(to_company).over(company) * F.col("revenue") / F.sum("revenue").over(company)
-        returned = scored_links(step - 2).withColumn("back", back).groupBy("activity_code", "activity_revenue")
+    def there_and_back(scores: DataFrame) -> DataFrame:
+        returned = scored_links(scores).withColumn("back", to_activity).groupBy("activity_code", "activity_revenue")
         return returned.agg((F.sum("back") + restart).alias("score"))
 
-    if steps < 1:
-        raise ValueError("the walk needs at least one step")
-    companies = scored_links(steps - 1).groupBy("registry_code").agg(F.sum(to_company))
+    def activity_scores(step: int) -> DataFrame:
+        # Score flows from activities to companies and back, so odd and even steps never mix.
+        start = activities.withColumn("score", restart if step % 2 else is_chosen.cast("double"))
+        return iterate(there_and_back, start, step // 2)
+
+    companies = scored_links(activity_scores(steps - 1)).groupBy("registry_code").agg(F.sum(to_company))
     scores = companies.select(F.lit("company"), "*").union(
         activity_scores(steps).select(F.lit("activity"), "activity_code", "score")
     )

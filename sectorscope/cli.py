@@ -41,8 +41,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    location = {"warehouse_dir": options.warehouse} if options.warehouse else {}
-    return JOBS[options.job](spark, options.data_dir, **location, **options.parameters)
+    job = JOBS[options.job]
+    arguments = options.parameters | ({"warehouse_dir": options.warehouse} if options.warehouse else {})
+    accepted = inspect.getfullargspec(job).kwonlyargs
+    if unknown := sorted(arguments.keys() - accepted):
+        raise SystemExit(f"{options.job} doesn't take {', '.join(unknown)}; it takes {', '.join(accepted) or 'none'}")
+    return job(spark, options.data_dir, **arguments)
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

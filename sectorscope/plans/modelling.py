@@ -55,7 +55,7 @@ def quarterly_run(
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the star of all typed input rows, and return each fact with its dimensions' values."""
+    """Fold all typed input rows into a new or stored star, and return each fact with its dimensions' values."""
     warehouse = Warehouse(spark, warehouse_dir)
     refresh.refresh_star(warehouse, read_delivery(spark, data_dir))
     return decimals_as_doubles(flat_star(stored_star(warehouse)))

@@ -24,9 +24,13 @@ def append_facts(warehouse: Warehouse, facts: DataFrame, run_no: int) -> None:
     warehouse.table(FACT_TURNOVER).append(_numbered(warehouse, facts, run_no), f"run{run_no}")
 
 
-def unseen_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """The facts that differ from every stored one in at least one value."""
-    return join_null_safe(facts, warehouse.table(FACT_TURNOVER).read(), _VALUES, "left_anti")
+def unseen_facts(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """The delivery's facts that differ from every stored one in some value. Only its own years are read."""
+    table, facts = warehouse.table(FACT_TURNOVER), turnover_facts(delivery)
+    if not table.has_files():
+        return facts
+    stored = table.read().where(is_among("report_year", distinct_values(delivery.reports, "report_year")))
+    return join_null_safe(facts, stored, _VALUES, "left_anti")
 
 
 def with_next_ids(warehouse: Warehouse, stamped: DataFrame, run_no: int) -> DataFrame:
@@ -86,11 +90,8 @@ def rebuild_touched_years(warehouse: Warehouse, everything: Delivery, late: Deli
     )
     affected = (late.tax.withColumnRenamed("tax_year", "report_year"), late.reports, reports_with_late_lines)
     years = distinct_values(stack(rows.select("report_year") for rows in affected), "report_year")
-    narrowed = Delivery(
-        everything.tax.where(is_among("tax_year", years)),
-        everything.lines,
-        everything.reports.where(is_among("report_year", years)),
-    )
+    reports = everything.reports.where(is_among("report_year", years))
+    narrowed = Delivery(everything.tax.where(is_among("tax_year", years)), everything.lines, reports)
     warehouse.table(FACT_TURNOVER).replace_partitions(_numbered(warehouse, turnover_facts(narrowed), run_no), years)
     return years
 

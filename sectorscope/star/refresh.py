@@ -84,9 +84,9 @@ def stage_changes(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append
         raise ValueError(f"mode must be one of {get_args(Mode)}, not {mode!r}")
     resume_refresh(warehouse)
     run = Run(_next_run_number(warehouse), mode)
-    facts = turnover_facts(delivery)
+    facts = unseen_facts(warehouse, delivery) if mode == "append" else turnover_facts(delivery)
     changes = {
-        NEW_FACTS: with_stamps(unseen_facts(warehouse, facts) if mode == "append" else facts),
+        NEW_FACTS: with_stamps(facts),
         NEW_COMPANIES: new_members(warehouse, COMPANY, delivery.tax, run.number),
         NEW_ACTIVITIES: new_members(warehouse, ACTIVITY, delivery.lines, run.number),
     }

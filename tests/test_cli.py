@@ -20,6 +20,11 @@ def test_a_job_takes_parameters(spark, command, awkward_dir, tmp_path):
     assert [row.report_year for row in spark.read.parquet(str(tmp_path / "top")).collect()] == [2021] * 3
 
 
+def test_a_wrong_parameter_is_named_beside_the_right_ones(command, awkward_dir):
+    with pytest.raises(SystemExit, match="doesn't take yaer; it takes year, k"):
+        command("run", "top_turnover_rows", awkward_dir, "--parameters", '{"yaer": 2021}')
+
+
 def test_a_job_stores_its_tables_in_the_given_warehouse(command, awkward_dir, warehouse):
     assert "is_current" in command("run", "company_history", awkward_dir, "--warehouse", warehouse.root)
     assert warehouse.has(COMPANY_HISTORY)

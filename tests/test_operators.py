@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.operators import baskets, frames, joins, keys, slices
 from sectorscope.operators.components import connected_components
+from sectorscope.operators.loops import iterate
 from sectorscope.scratch import materialize
 from tests.support.compare import assert_frame, tuples
 
@@ -105,6 +106,12 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, settings):
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("times", [0, 1, 25])
+def test_a_step_is_applied_as_often_as_asked(spark, times):
+    doubled = iterate(lambda rows: rows.withColumn("id", F.col("id") * 2), spark.range(1, 3), times)
+    assert_frame(doubled, [[2**times], [2 * 2**times]])
+
+
 def test_too_many_values_are_never_collected(spark):
     with pytest.raises(ValueError, match="different values"):
         frames.distinct_values(spark.range(frames.MAX_LISTED_VALUES + 1), "id")
