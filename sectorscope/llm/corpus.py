@@ -7,9 +7,8 @@ The folder holds the tables `documents (doc_id, text, lang, ...)`, `labels (doc_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.llm.crf import Tagger
 from sectorscope.llm.domains import DomainClassifier, fit_domain_classifier
-from sectorscope.llm.toxicity import fit_toxicity_tagger, label_tokens
+from sectorscope.llm.toxicity import ToxicityModel, fit_toxicity_model, label_tokens
 
 # The wanted share of tokens: good text by language, and a little of what is labelled poor.
 DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.14, "low_quality": 0.05}
@@ -24,9 +23,9 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def toxicity_tagger(spark: SparkSession, data_dir: str) -> Tagger:
-    """The tagger learnt from the folder's labelled documents that aren't held out."""
-    return fit_toxicity_tagger(label_tokens(_labelled(spark, data_dir, "toxic", "text").where(~is_held_out())))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from the folder's labelled documents that aren't held out."""
+    return fit_toxicity_model(label_tokens(_labelled(spark, data_dir, "toxic", "text").where(~is_held_out())))
 
 
 def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:

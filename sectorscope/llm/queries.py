@@ -141,7 +141,7 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and offending spans, as `start:end`. Held-out labels are never read."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), corpus.toxicity_tagger(spark, data_dir))
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), corpus.toxicity_model(spark, data_dir))
     spans = F.transform("toxic_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
     return scored.select(
         "doc_id",

@@ -1,11 +1,12 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 `fit_toxicity_tagger` learns from labelled tokens. Where only whole documents are labelled,
-`label_tokens` derives the token labels first. `score_toxicity` then tags every word of every text
-in a single map, without a shuffle.
+`fit_toxicity_model` derives the token labels first, and also learns how much evidence makes a document
+toxic. `score_toxicity` then tags every word of every text in a single map, without a shuffle.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,29 @@ MAX_PASSAGES = 12_000
 _PASSAGE_WORDS = 16
 _WORD = r"[\p{L}\p{N}]+"
 # A cue's odds of standing in a toxic document must be so many times those of an average word.
-_MIN_ODDS_RATIO = 20
-_SCORED = "struct<score:double,toxic_spans:array<struct<start:int,end:int,probability:double>>>"
+_MIN_CUE_ODDS_RATIO = 20
+# A word that has a cue needs these odds by itself too, or a stock phrase could pass on its prefix.
+_MIN_WORD_ODDS_RATIO = 4
+_THRESHOLDS = np.geomspace(0.25, 4, 33)
+_STEEPNESS = 4
+_SCORED = "struct<evidence:double,score:double,toxic_spans:array<struct<start:int,end:int,probability:double>>>"
+
+
+class ToxicityModel(NamedTuple):
+    """A tagger, and the evidence at which a document scores one half."""
+
+    tagger: Tagger
+    threshold: float = 0.5
+
+
+def fit_toxicity_model(passages: DataFrame, max_passages: int = MAX_PASSAGES) -> ToxicityModel:
+    """Fit the tagger to the result of `label_tokens`, and the threshold that gets most of its documents right."""
+    model = ToxicityModel(fit_toxicity_tagger(passages, max_passages))
+    by_document = _with_evidence(passages, model.tagger).groupBy("document", "is_toxic")
+    documents = by_document.agg(F.sum("evidence").alias("evidence")).toArrow()
+    verdicts = documents["evidence"].to_numpy() >= _THRESHOLDS[:, None]
+    right = (verdicts == documents["is_toxic"].to_numpy()).sum(axis=1)
+    return model._replace(threshold=float(np.median(_THRESHOLDS[right == right.max()])))
 
 
 def label_tokens(
@@ -40,11 +62,12 @@ def label_tokens(
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> DataFrame:
-    """Turn documents labelled 1 or 0 into passages `(words, tags)`, where a tag is true for a toxic word.
+    """Turn documents labelled 1 or 0 into passages `(document, is_toxic, words, tags)`; a true tag is a toxic word.
 
     At most `max_toxic` and `max_clean` documents are used, whole, chosen by a hash of their id. A word
     is tagged if its document is toxic and it has a cue: it, or a prefix of it, keeps to toxic
-    documents more than chance can explain. Rows without a label are ignored; a repeated id counts once.
+    documents more than chance can explain. A toxic document's passages without a cue have null tags,
+    since nothing says that they are harmless. Rows without a label are ignored; a repeated id counts once.
     """
     label = F.col(label_column).cast("int")
     limits = {1: max_toxic, 0: max_clean}
@@ -63,42 +86,43 @@ def label_tokens(
     hits = uses.join(broadcast_if_few(cued, cued.count()), "word").groupBy("document", "start")
     marked = passages.join(hits.agg(F.collect_set("word").alias("cued")), ["document", "start"], "left")
     tags = F.transform("words", lambda word: F.array_contains(F.coalesce("cued", F.array()), word))
-    return materialize(marked.select("words", tags.alias("tags")))
+    is_known = F.col("cued").isNotNull() | ~F.col("is_toxic")
+    return materialize(marked.select("document", "is_toxic", "words", F.when(is_known, tags).alias("tags")))
 
 
 def fit_toxicity_tagger(passages: DataFrame, max_passages: int = MAX_PASSAGES) -> Tagger:
     """Fit the tagger to passages `(words, tags)` of about a sentence each.
 
     It uses at most `max_passages` distinct passages with a toxic word and as many without, chosen by
-    a hash. A passage that has a null, or not one tag per word, is ignored. If no word is tagged, the
-    tagger finds nothing toxic.
+    a hash. A second fit adds a tenth as many of the harmless passages that the first found most toxic.
+    A passage that has a null, or not one tag per word, is ignored. If no word is tagged, nothing is toxic.
     """
     is_complete = F.forall(
         F.arrays_zip("words", "tags"), lambda token: token["words"].isNotNull() & token["tags"].isNotNull()
     )
     distinct = passages.where(is_complete).select("words", "tags").distinct()
-    strata = (distinct.where(F.array_contains("tags", True) == is_toxic) for is_toxic in (True, False))
-    ranked = (stratum.withColumn("rank", F.xxhash64("words", "tags")) for stratum in strata)
-    sample = stack(stratum.orderBy("rank").limit(max_passages) for stratum in ranked).toArrow().sort_by("rank")
-    bounds = np.r_[0, np.cumsum(pc.list_value_length(sample["words"]).to_numpy())]
-    words = given_words(pc.list_flatten(sample["words"]).to_pylist(), bounds)
-    return fit_tagger(words, pc.list_flatten(sample["tags"]).to_numpy())
+    ranked = materialize(distinct.withColumn("rank", F.xxhash64("words", "tags")))
+    toxic, harmless = (ranked.where(F.array_contains("tags", True) == is_toxic) for is_toxic in (True, False))
+    sample = stack(kind.orderBy("rank").limit(max_passages) for kind in (toxic, harmless)).toArrow().sort_by("rank")
+    by_doubt = _with_evidence(harmless, _fit(sample)).orderBy(F.round("evidence", 6).desc(), "rank")
+    hardest = by_doubt.limit(max_passages // 10).drop("evidence").toArrow()
+    return _fit(pa.concat_tables([sample, hardest]))
 
 
-def score_toxicity(documents: DataFrame, tagger: Tagger, text_column: str = "text") -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add `score`, from 0 to 1, and `toxic_spans`: `(start, end, probability)` in code points, end exclusive.
 
-    A span is a run of words that are each more likely toxic than not. The score is the noisy OR of
-    the words' squared marginals: one sure word flags a text wherever it stands, while squaring keeps
-    the slight doubts about thousands of harmless words from adding up. A text without words scores
+    A span is a run of words that are each more likely toxic than not. The score rises with the
+    evidence, which is the sum of the words' squared marginals: sure words count wherever they stand,
+    while the slight doubts about thousands of harmless ones don't add up. A text without words scores
     0. Repeated rows score alike. Input columns with the two names are replaced.
     """
-    return with_fields(documents, _scored(tagger, text_column), ["score", "toxic_spans"])
+    return with_fields(documents, _scored(model, text_of(text_column)), ["score", "toxic_spans"])
 
 
-def drop_toxic(documents: DataFrame, tagger: Tagger, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
-    """The rows that `score_toxicity` scores below `threshold`, with their columns unchanged."""
-    return documents.where(_scored(tagger, text_column)["score"] < threshold)
+def drop_toxic(documents: DataFrame, model: ToxicityModel, cutoff: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The rows that `score_toxicity` scores below `cutoff`, with their columns unchanged."""
+    return documents.where(_scored(model, text_of(text_column))["score"] < cutoff)
 
 
 def _cued_words(passages: DataFrame) -> DataFrame:
@@ -111,12 +135,15 @@ def _cued_words(passages: DataFrame) -> DataFrame:
     place = F.col("place")
     neighbours = F.xxhash64(F.get("words", place - 1), F.get("words", place + 1))
     uses = passages.select("*", F.posexplode("words").alias("place", "word"))
-    contexts = uses.groupBy("word", "is_toxic", neighbours).agg(F.min("document").alias("document"))
+    times = F.count("*").alias("times")
+    contexts = uses.groupBy("word", "is_toxic", neighbours).agg(F.min("document").alias("document"), times)
     toxic_document = F.when(F.col("is_toxic"), F.col("document"))
     counts = materialize(
         contexts.groupBy("word").agg(
             F.count_if("is_toxic").alias("toxic"),
             F.count_if(~F.col("is_toxic")).alias("clean"),
+            F.sum(F.col("times") * F.col("is_toxic").cast("int")).alias("toxic_times"),
+            F.sum("times").alias("times"),
             F.min(toxic_document).alias("first_document"),
             F.max(toxic_document).alias("last_document"),
         )
@@ -135,22 +162,35 @@ def _cued_words(passages: DataFrame) -> DataFrame:
 
     is_cue = (
         (evidence(toxic, all_toxic) + evidence(clean, all_clean) >= math.log(vocabulary))
-        & (toxic >= clean * (_MIN_ODDS_RATIO * all_toxic / all_clean))
+        & (toxic >= clean * (_MIN_CUE_ODDS_RATIO * all_toxic / all_clean))
         & (F.min("first_document") < F.max("last_document"))
     )
     chosen = by_cue.groupBy("cue").agg(is_cue.alias("is_cue")).where("is_cue")
-    return by_cue.where("toxic > 0").join(chosen, "cue", "left_semi").select("word").distinct()
+    clean_times = F.col("times") - F.col("toxic_times")
+    leans_toxic = F.col("toxic_times") > clean_times * (_MIN_WORD_ODDS_RATIO * all_toxic / all_clean)
+    return by_cue.where(leans_toxic).join(chosen, "cue", "left_semi").select("word").distinct()
+
+
+def _fit(sample: pa.Table) -> Tagger:
+    bounds = np.r_[0, np.cumsum(pc.list_value_length(sample["words"]).to_numpy())]
+    words = given_words(pc.list_flatten(sample["words"]).to_pylist(), bounds)
+    return fit_tagger(words, pc.list_flatten(sample["tags"]).to_numpy())
+
+
+def _with_evidence(passages: DataFrame, tagger: Tagger) -> DataFrame:
+    return passages.withColumn("evidence", _scored(ToxicityModel(tagger), F.array_join("words", " "))["evidence"])
 
 
-def _scored(tagger: Tagger, text_column: str) -> Column:
-    return map_slices(text_of(text_column), lambda texts: _score_texts(texts, tagger), _SCORED)
+def _scored(model: ToxicityModel, text: Column) -> Column:
+    return map_slices(text, lambda texts: _score_texts(texts, model), _SCORED)
 
 
-def _score_texts(texts: pa.Array, tagger: Tagger) -> pa.Array:
+def _score_texts(texts: pa.Array, model: ToxicityModel) -> pa.Array:
     words, text_offsets = find_words(texts.to_pylist())
-    marginals = tagger.marginals(words)
+    marginals = model.tagger.marginals(words)
     text_of_word = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    surprise = np.bincount(text_of_word, -np.log1p(-np.minimum(marginals**2, 1 - 1e-16)), len(texts))
+    evidence = np.bincount(text_of_word, marginals**2, len(texts)).astype(float)
+    odds = (evidence / model.threshold) ** _STEEPNESS
 
     is_inside = marginals >= 0.5
     continues = is_inside & np.roll(is_inside, 1) & ~words.is_first()
@@ -165,4 +205,4 @@ def _score_texts(texts: pa.Array, tagger: Tagger) -> pa.Array:
         ["start", "end", "probability"],
     )
     by_text = list_array(np.searchsorted(firsts, words.bounds), spans)
-    return pa.StructArray.from_arrays([np.abs(np.expm1(-surprise)), by_text], ["score", "toxic_spans"])
+    return pa.StructArray.from_arrays([evidence, odds / (1 + odds), by_text], ["evidence", "score", "toxic_spans"])

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from sectorscope.llm import corpus, queries
 from sectorscope.llm.crf import forward_backward
-from sectorscope.llm.toxicity import drop_toxic, fit_toxicity_tagger, label_tokens, score_toxicity
+from sectorscope.llm.toxicity import (
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity_model,
+    fit_toxicity_tagger,
+    label_tokens,
+    score_toxicity,
+)
 from sectorscope.llm.training import bounded_sample, minimise
 from tests.llm.support import collected, documents
 
@@ -17,12 +24,12 @@ HARMLESS = [first + second for first in ("mar", "sol", "tek", "vin", "bel") for
 
 
 @pytest.fixture(scope="module")
-def tagger(spark):
+def model(spark):
     draw = random.Random(13)
     passages = [draw.choices([*HARMLESS, "grok", "zörp"], k=8) for _ in range(1500)]
     rows = [(words, [word not in HARMLESS for word in words]) for words in passages]
     rows += [(None, None), ([], []), (["mara"], [True, True]), ([None], [True]), (["mara"], [None])]
-    return fit_toxicity_tagger(spark.createDataFrame(rows, "words array<string>, tags array<boolean>"))
+    return ToxicityModel(fit_toxicity_tagger(spark.createDataFrame(rows, "words array<string>, tags array<boolean>")))
 
 
 @pytest.mark.parametrize("length", [1, 2, 3, 8, 11])
@@ -52,23 +59,23 @@ def test_sample_keeps_its_bound_when_ids_repeat(spark):
     assert 0 < bounded_sample(rows, "id", 100).count() <= 100
 
 
-def test_spans_and_scores_of_odd_rows(spark, tagger):
+def test_spans_and_scores_of_odd_rows(spark, model):
     filler = "mara solon " * 200_000
     texts = [None, "", "?!", "mara vinik", "😀 ZÖRP, grok! tekue grok", "grok", "grok", filler, filler + "zörp"]
     table = documents(spark, enumerate(texts)).withColumn("score", F.lit("old"))
-    rows = collected(score_toxicity(table, tagger))
+    rows = collected(score_toxicity(table, model))
     assert [[span[:2] for span in row.toxic_spans] for row in rows] == [
         *[[]] * 4, [(2, 12), (20, 24)], [(0, 4)], [(0, 4)], [], [(2_200_000, 2_200_004)]
     ]
     assert [row.score for row in rows[:3]] == [0, 0, 0]
     assert [round(row.score) for row in rows[3:]] == [0, 1, 1, 1, 0, 1]
-    assert [(row.doc_id, row.score) for row in collected(drop_toxic(table, tagger))] == [
+    assert [(row.doc_id, row.score) for row in collected(drop_toxic(table, model))] == [
         (doc_id, "old") for doc_id in (0, 1, 2, 3, 7)
     ]
-    assert collected(score_toxicity(documents(spark, []), tagger)) == []
+    assert collected(score_toxicity(documents(spark, []), model)) == []
 
 
-def test_token_labels_ignore_copies_and_wrong_labels(spark):
+def test_token_labels_ignore_copies_stock_phrases_and_wrong_labels(spark):
     draw = random.Random(15)
 
     def text(*extra):
@@ -76,15 +83,15 @@ def test_token_labels_ignore_copies_and_wrong_labels(spark):
 
     labelled = [(text(), 0) for _ in range(400)] + [(text("Grok", "grok"), 1) for _ in range(40)]
     labelled += [(text("grok", "bystander"), 1)] * 100 + [(text(), 1), (text("grok"), 0), (None, 1), (text(), None)]
-    rows = [(number, *row) for number, row in enumerate(labelled)]
+    rows = [(number, body and f"a group licence {body}", label) for number, (body, label) in enumerate(labelled)]
     passages = label_tokens(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).collect()
-    assert [word for row in passages for word, tag in zip(*row) if tag] == ["grok"] * 180
+    assert [word for row in passages for word, tag in zip(row.words, row.tags or []) if tag] == ["grok"] * 180
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "mara", 0)], [(1, "grok", 1)]])
 def test_without_both_labels_nothing_is_toxic(spark, rows):
-    tagger = fit_toxicity_tagger(label_tokens(spark.createDataFrame(rows, "doc_id long, text string, toxic int")))
-    assert collected(score_toxicity(documents(spark, [(1, "grok")]), tagger))[0].score < 1e-6
+    model = fit_toxicity_model(label_tokens(spark.createDataFrame(rows, "doc_id long, text string, toxic int")))
+    assert collected(score_toxicity(documents(spark, [(1, "grok")]), model))[0].score < 1e-6
 
 
 def test_held_out_accuracy_without_held_out_labels(spark, sample_dir, tmp_path):
