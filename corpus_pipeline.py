@@ -20,7 +20,7 @@ from sectorscope.scratch import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.5 or more for toxicity. Repeated rows share their fate."""
-    return drop_toxic(docs, corpus.toxicity_tagger(spark, sf_dir))
+    return drop_toxic(docs, corpus.toxicity_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
