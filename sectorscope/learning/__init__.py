@@ -1 +1,8 @@
 """Models learned from the register and tax data. Features, fitting and scoring all run on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The scoring code travels with its tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,11 +14,11 @@ from sectorscope.operators.slices import number_rows
 from sectorscope.scratch import checkpoint, materialize
 from sectorscope.star.facts import COMPANY_YEAR
 
-_MIN_QUARTERS = 4
 _NEARBY_QUARTERS = 4
 # A filer's own spread is blended with a typical one, which counts as this many quarters.
 _PRIOR_QUARTERS = 8
 _TYPICAL_SPREAD = 0.2
+_TYPICAL_ZERO_SHARE = 0.03
 _MEDIAN_TO_STANDARD_DEVIATION = 1.4826
 # On the log scale, a negative amount is treated as this far off, whatever its size.
 _NEGATIVE_PENALTY = 1.5
@@ -32,8 +32,9 @@ def unusual_declarations(tax: DataFrame, facts: DataFrame, min_score: float) ->
 
     The expectation is the median of the filer's nearby quarters, times the season learned for its
     division; the spread is the filer's own. Medians keep an error from hiding itself. A deviation
-    that the annual report confirms, by moving the same way, counts for that much less. Zero
-    amounts are ordinary pauses in trade, and filers with too few quarters aren't scored.
+    that the annual report confirms, by moving the same way, counts for that much less. The shorter
+    a history is, the more a typical spread stands in for its own. A zero amount has no logarithm; it
+    scores as many spreads as a normal value would that is as rare as zeros are for its filer.
     """
     profiles = materialize(_register_profiles(facts))
     profiled = lookup(_current_declarations(tax), profiles, ["registry_code"], "left")
@@ -50,14 +51,17 @@ def unusual_declarations(tax: DataFrame, facts: DataFrame, min_score: float) ->
     deviation, is_negative = F.col("deviation"), F.col("turnover") < 0
     confirmed = F.greatest(F.signum(deviation) * F.col("reported_move"), F.lit(0.0))
     penalty = F.when(is_negative, _NEGATIVE_PENALTY).otherwise(0.0)
+    is_zero = F.col("turnover") == 0
+    reason = F.when(is_zero, "zero").when(is_negative, "negative").when(deviation > 0, "too_high").otherwise("too_low")
+    spreads = (F.greatest(F.abs(deviation) - confirmed, F.lit(0.0)) + penalty) / F.col("spread")
     scored = _with_deviations(declarations).select(
         "registry_code",
         "company_name",
         *_QUARTER,
         "turnover",
-        F.exp(F.col("size") - deviation).alias("expected_turnover"),
-        F.when(is_negative, "negative").when(deviation > 0, "too_high").otherwise("too_low").alias("reason"),
-        ((F.greatest(F.abs(deviation) - confirmed, F.lit(0.0)) + penalty) / F.col("spread")).alias("score"),
+        F.exp(F.col("usual_level") + F.col("season")).alias("expected_turnover"),
+        reason.alias("reason"),
+        F.when(is_zero, F.sqrt(-2 * F.log("zero_share"))).otherwise(spreads).alias("score"),
     )
     flagged = checkpoint(scored.where(F.col("score") >= min_score))
     worst_first = [F.desc("score"), "registry_code", "company_name", *_QUARTER]
@@ -65,7 +69,7 @@ def unusual_declarations(tax: DataFrame, facts: DataFrame, min_score: float) ->
 
 
 def _current_declarations(tax: DataFrame) -> DataFrame:
-    """Each filer's latest amount per quarter, unless that is zero.
+    """Each filer's latest amount per quarter.
 
     A company is one filer through all its renamings. Only in a tax group is each name a `unit` of its own.
     """
@@ -75,7 +79,7 @@ def _current_declarations(tax: DataFrame) -> DataFrame:
     filed = lookup(rows, groups, ["registry_code"], "left").select(
         "registry_code", unit, *_QUARTER, "loaded_at", "turnover", "company_name"
     )
-    return greatest_per_key(filed, [*_FILER, *_QUARTER], ["loaded_at", "turnover"]).where(F.col("turnover") != 0)
+    return greatest_per_key(filed, [*_FILER, *_QUARTER], ["loaded_at", "turnover"])
 
 
 def _register_profiles(facts: DataFrame) -> DataFrame:
@@ -108,7 +112,7 @@ def _seasons(tax: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _with_deviations(declarations: DataFrame) -> DataFrame:
-    """Add each `size`'s `deviation` from the expected one, and the filer's `spread` if it has enough quarters.
+    """Add each `size`'s `deviation` from the `usual_level`, the filer's `spread`, and its other rows' `zero_share`.
 
     A filer has at most one row per calendar quarter, so these windows are small.
     """
@@ -121,8 +125,12 @@ def _with_deviations(declarations: DataFrame) -> DataFrame:
     count = sum(F.isnotnull(F.get("nearby", index)).cast("int") for index in range(len(offsets)))
     median = (F.get("nearby", F.shiftright(count - 1, 1)) + F.get("nearby", F.shiftright(count, 1))) / 2
 
-    quarters = F.count("*").over(filer)
-    own_spread = _MEDIAN_TO_STANDARD_DEVIATION * F.percentile(F.abs("deviation"), 0.5).over(filer)
+    # The median lies between two quarters, whose deviations therefore say nothing about the spread.
+    quarters = F.greatest(F.count("level").over(filer) - 2, F.lit(0))
+    own_spread = F.zeroifnull(_MEDIAN_TO_STANDARD_DEVIATION * F.percentile(F.abs("deviation"), 0.5).over(filer))
     spread = (quarters * own_spread + _PRIOR_QUARTERS * _TYPICAL_SPREAD) / (quarters + _PRIOR_QUARTERS)
-    deviations = surrounded.withColumn("deviation", F.col("level") - median).drop("nearby")
-    return deviations.withColumn("spread", F.when(quarters >= _MIN_QUARTERS, spread))
+    other_zeros, other_rows = F.count_if(F.isnull("level")).over(filer) - 1, F.count("*").over(filer) - 1
+    zero_share = (other_zeros + _PRIOR_QUARTERS * _TYPICAL_ZERO_SHARE) / (other_rows + _PRIOR_QUARTERS)
+    expected = surrounded.withColumn("usual_level", median).drop("nearby")
+    deviations = expected.withColumn("deviation", F.col("level") - F.col("usual_level"))
+    return deviations.withColumns({"spread": spread, "zero_share": zero_share})

@@ -4,12 +4,14 @@ Each kind of evidence holds a vote of its own and gives a verdict: a struct of i
 that one's `support`, and the `total` support of all candidates. The weightiest verdict wins.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.amounts import settled
 from sectorscope.functions.codes import ACTIVITY_CODE_LENGTH
-from sectorscope.learning.recommendations import companion_model
+from sectorscope.learning.companions import CompanionModel, companion_model
 from sectorscope.operators.baskets import item_counts, item_sets, merge_equal_baskets
 from sectorscope.operators.joins import lookup
 from sectorscope.scratch import checkpoint, materialize
@@ -19,8 +21,6 @@ from sectorscope.star.facts import LINE_VALUES
 _WEIGHTS = {"spelling": 100.0, "company_history": 1.0, "companion": 0.05, "popularity": 0.01}
 # The weight of "none of the candidates", which keeps the confidence in weak evidence low.
 _DOUBT = 0.05
-# A code is part of a company's history if it occurs at least this often, relative to its commonest code.
-_MIN_REGULARITY = 0.02
 
 
 def infer_activity_codes(lines: DataFrame, reports: DataFrame) -> DataFrame:
@@ -36,17 +36,12 @@ def infer_activity_codes(lines: DataFrame, reports: DataFrame) -> DataFrame:
     proper = lines.where(is_proper).dropna(subset=["report_id"])
     report_codes = materialize(item_sets(proper, "report_id", "activity_code"))
     baskets = checkpoint(merge_equal_baskets(report_codes))
-    damaged = materialize(_damaged_lines(lines.where(~is_proper)))
-    affected = materialize(damaged.select("report_id").distinct())
-    siblings = materialize(
-        report_codes.join(affected, "report_id").select("report_id", F.explode("items").alias("code"))
-    )
+    damaged = materialize(_damaged_lines(lines.where(~is_proper), report_codes))
 
     spelled = _verdict("spelling", F.col("digits"), F.lit(1.0), F.lit(1.0))
     voted = damaged.withColumn("spelling", F.when(F.length("digits") == ACTIVITY_CODE_LENGTH, spelled))
-    habits = _not_among(_company_habits(affected, proper, reports), siblings)
-    voted = voted.join(_history_verdicts(damaged, habits), "line", "left")
-    voted = lookup(voted, _companion_verdicts(damaged, siblings, baskets), ["report_id", "digits"], "left")
+    voted = voted.withColumn("companion", _companion_verdict(companion_model(baskets))).drop("siblings")
+    voted = voted.join(_history_verdicts(damaged, proper, reports), "line", "left")
     voted = lookup(voted, _popularity_verdicts(baskets), ["digits"], "left")
 
     best = F.greatest(*_WEIGHTS)
@@ -59,16 +54,21 @@ def infer_activity_codes(lines: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _damaged_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct `line`, numbered, with the `digits` that are left of its code."""
+def _damaged_lines(lines: DataFrame, report_codes: DataFrame) -> DataFrame:
+    """Each distinct `line`, numbered, with the `digits` that are left of its code and its report's other codes."""
     digits = F.coalesce(F.regexp_extract("activity_code", r"\A\s*([0-9]*)", 1), F.lit(""))
-    return lines.select(LINE_VALUES).distinct().withColumns({"line": F.monotonically_increasing_id(), "digits": digits})
+    described = {"line": F.monotonically_increasing_id(), "digits": digits, "siblings": F.coalesce("items", F.array())}
+    joined = lookup(lines.select(LINE_VALUES).distinct(), report_codes, ["report_id"], "left")
+    return joined.withColumns(described).drop("items")
+
 
+def _history_verdicts(damaged: DataFrame, proper: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per line, a vote among all the codes that its company has ever used, in which a like amount counts.
 
-def _company_habits(affected: DataFrame, proper: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each affected report with the codes that its company uses: their `regularity` and `usual_size`."""
+    A line meets those codes in the same stage that reduces them to a verdict, so they are never shuffled.
+    """
     owners = reports.select("report_id", "registry_code").distinct()
-    owned = materialize(lookup(owners, affected, ["report_id"], "left_semi"))
+    owned = materialize(lookup(damaged, owners, ["report_id"]))
     their_reports = lookup(owners, owned.select("registry_code").distinct(), ["registry_code"], "left_semi")
     regularity = F.col("times") / (F.max("times").over(Window.partitionBy("registry_code")) + 1)
     habits = (
@@ -77,23 +77,27 @@ def _company_habits(affected: DataFrame, proper: DataFrame, reports: DataFrame)
         .agg(F.avg(_size()).alias("usual_size"), F.count("*").alias("times"))
         .withColumn("regularity", regularity)
     )
-    return lookup(owned, habits.where(F.col("regularity") >= _MIN_REGULARITY), ["registry_code"])
+    gap = F.coalesce(_size() - F.col("usual_size"), F.lit(1.0))
+    candidates = lookup(owned, habits, ["registry_code"]).where(~F.array_contains("siblings", F.col("candidate")))
+    # The root keeps a code that a large company seldom uses ahead of mere popularity.
+    return _vote(candidates.withColumn("support", F.sqrt("regularity") / (1 + gap**2)), ["line"], "company_history")
 
 
-def _history_verdicts(damaged: DataFrame, habits: DataFrame) -> DataFrame:
-    """Per line, a vote among its company's codes, in which a like amount counts."""
-    gap = F.coalesce(_size() - F.col("usual_size"), F.lit(1.0))
-    candidates = lookup(damaged, habits, ["report_id"]).withColumn("support", F.col("regularity") / (1 + gap**2))
-    return _vote(candidates, ["line"], "company_history")
+def _companion_verdict(model: CompanionModel) -> Column:
+    """A vote among the companions of the report's other codes that start with the line's digits."""
+
+    def vote(siblings: np.ndarray, digits: str) -> tuple:
+        first, end = np.searchsorted(model.codes, [digits, f"{digits}~"])
+        support = model.affinities(siblings)[first:end].clip(min=0) * _WEIGHTS["companion"]
+        if not support.any():
+            return None, None, None, None
+        return support.max(), model.codes[first + support.argmax()], "companion", support.sum()
 
+    @F.pandas_udf("support double, candidate string, evidence string, total double")
+    def votes(siblings: pd.Series, digits: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(vote, siblings, digits), columns=["support", "candidate", "evidence", "total"])
 
-def _companion_verdicts(damaged: DataFrame, siblings: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Per report and remaining digits, a vote among the companions of the report's other codes."""
-    rules = companion_model(baskets).toDF("code", "candidate", "affinity")
-    suggested = lookup(siblings, rules, ["code"]).groupBy("report_id", "candidate")
-    candidates = _not_among(suggested.agg(F.sum("affinity").alias("support")), siblings)
-    cases = damaged.select("report_id", "digits").distinct()
-    return _vote(lookup(cases, candidates, ["report_id"]), cases.columns, "companion")
+    return votes("siblings", "digits")
 
 
 def _popularity_verdicts(baskets: DataFrame) -> DataFrame:
@@ -108,10 +112,6 @@ def _size() -> Column:
     return F.log(F.abs("revenue"))
 
 
-def _not_among(candidates: DataFrame, siblings: DataFrame) -> DataFrame:
-    return candidates.join(siblings.withColumnRenamed("code", "candidate"), ["report_id", "candidate"], "left_anti")
-
-
 def _vote(candidates: DataFrame, key: list[str], evidence: str) -> DataFrame:
     fitting = candidates.where(F.col("candidate").startswith(F.col("digits")))
     best = F.max(F.struct(settled(F.col("support")).alias("support"), "candidate"))

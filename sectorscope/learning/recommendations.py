@@ -1,19 +1,14 @@
 """Further activities that would suit a company, from those that other companies combine."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorscope.functions.amounts import settled
-from sectorscope.operators.baskets import item_counts, item_sets, pair_counts
-from sectorscope.operators.frames import stack
+from sectorscope.learning.companions import companion_model
+from sectorscope.operators.baskets import item_sets, merge_equal_baskets
 from sectorscope.operators.joins import lookup
-from sectorscope.operators.ranking import top_per_group
-from sectorscope.operators.slices import number_rows
-from sectorscope.scratch import checkpoint, materialize
-
-# Pseudo-companies added to every activity, so that one with few holders doesn't speak too loudly.
-_PRIOR_COMPANIES = 5
-MIN_AFFINITY = 0.01
+from sectorscope.scratch import checkpoint
 
 
 def holdings(facts: DataFrame) -> DataFrame:
@@ -29,48 +24,25 @@ def with_hidden_holding(held: DataFrame) -> DataFrame:
     return held.withColumn("hidden_code", hidden)
 
 
-def companion_model(baskets: DataFrame, min_affinity: float = MIN_AFFINITY) -> DataFrame:
-    """Rules from an activity to a `companion` activity: all that reach `min_affinity`, from exact counts.
+def recommend_activities(held: DataFrame, k: int) -> DataFrame:
+    """The `k` best activities that each company doesn't hold yet, by the `companion_model`.
 
-    Each holder of an activity splits one vote over its other activities, and the `affinity` is
-    the companion's share of those votes. So a company that does everything says little about any
-    pair, and no activity can have more than `1 / min_affinity` rules.
-    """
-    others = F.size("items") - 1
-    votes = pair_counts(baskets.where(others > 0).withColumn("owners", F.col("owners") / others))
-    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("activity_code", "companion")
-    holders = item_counts(baskets).toDF("activity_code", "holders")
-    rules = votes.select(both_ways, F.col("owners").alias("votes")).join(holders, "activity_code")
-    affinity = F.col("votes") / (F.col("holders") + _PRIOR_COMPANIES)
-    rated = rules.select("activity_code", "companion", settled(affinity).alias("affinity"))
-    return rated.where(F.col("affinity") >= min_affinity)
-
-
-def recommend_activities(held: DataFrame, k: int, min_affinity: float = MIN_AFFINITY) -> DataFrame:
-    """The `k` best activities that each company doesn't hold yet, by the rules of `companion_model`.
-
-    An activity scores the sum of its affinities with the company's holdings. Where that gives
-    fewer than `k`, the most widely held activities fill the list.
+    An activity scores the sum of its affinities with the company's holdings. Of equal scores, the
+    more widely held activity comes first.
     """
     owned = checkpoint(item_sets(held, "registry_code", "activity_code"))
     # Companies with the same holdings get the same list, so each distinct basket is scored once.
-    alike = owned.groupBy("items")
-    baskets = checkpoint(alike.agg(F.count("*").alias("owners"), F.min("registry_code").alias("basket")))
-    model = materialize(companion_model(baskets, min_affinity))
-    popular = materialize(number_rows(item_counts(baskets), [], [F.desc("owners"), "item"], "place"))
+    baskets = checkpoint(merge_equal_baskets(owned))
+    model = companion_model(baskets)
+
+    def best_for(basket: np.ndarray) -> list[str]:
+        ranking = np.lexsort((-model.holders, -model.affinities(basket)))
+        return model.codes[ranking[: min(k, len(model.codes) - len(basket))]].tolist()
+
+    @F.pandas_udf("array<string>")
+    def best(items: pd.Series) -> pd.Series:
+        return items.map(best_for)
 
-    members = baskets.select("basket", F.explode("items").alias("activity_code"))
-    places = baskets.select("basket", F.explode(F.sequence(F.lit(1), F.size("items") + k)).alias("place"))
-    related = lookup(members, model, ["activity_code"])
-    fillers = lookup(places, popular.select("place", F.col("item").alias("companion")), ["place"])
-    own = members.select("basket", F.col("activity_code").alias("companion"), F.lit(True).alias("is_held"))
-    scores = (
-        stack([related, fillers, own], allow_missing=True)
-        .groupBy("basket", "companion")
-        .agg(F.sum("affinity").alias("score"), F.min("place").alias("place"), F.count("is_held").alias("times_held"))
-        .where(F.col("times_held") == 0)
-        .withColumn("score", settled(F.col("score")))
-    )
-    best = top_per_group(scores, ["basket"], [F.desc("score"), F.asc_nulls_last("place"), "companion"], k)
-    lists = lookup(owned, baskets, ["items"]).select("registry_code", "basket")
-    return lookup(lists, best, ["basket"]).select("registry_code", "rank_no", F.col("companion").alias("activity_code"))
+    listed = lookup(owned, baskets.select("items", best("items").alias("best")), ["items"], "left")
+    ranked = listed.select("registry_code", F.posexplode_outer("best").alias("rank_no", "activity_code"))
+    return ranked.dropna(subset="rank_no").withColumn("rank_no", F.col("rank_no") + 1)

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from sectorscope.learning.recommendations import companion_model
+from sectorscope.learning.companions import companion_model
 from sectorscope.plans import predictions
 from tests.support.compare import assert_frame, assert_rows, shared_term, tuples
 from tests.support.files import day
@@ -166,11 +166,35 @@ def test_recommendations_beat_popularity(spark, sample_dir):
     assert hits >= 1.5 * by_popularity
 
 
-def test_a_company_that_does_everything_adds_no_rules(spark):
+def test_a_company_that_does_everything_adds_only_weak_rules(spark):
     codes = [f"{number:05d}" for number in range(300)]
     baskets = spark.createDataFrame([(codes, 1), (codes[:2], 4), (codes[2:3], 9)], "items array<string>, owners bigint")
-    affinity = round((4 + 1 / 299) / 10, 12)
-    assert_rows(tuples(companion_model(baskets)), [("00000", "00001", affinity), ("00001", "00000", affinity)])
+    expected = [-1, (4 + 1 / 299) / 10, *[1 / 299 / 10] * 298]
+    assert companion_model(baskets).affinities(["00000"]) == pytest.approx(expected)
+
+
+def test_the_rare_code_of_a_company_with_every_code_is_inferred(spark, tmp_path):
+    # A made-up giant: one report with 900 codes, 3,000 with a single one, and 3,000 damaged lines.
+    lines = [("all", f"{number:04d}1", 7, None, day(0)) for number in range(900)]
+    lines += [(str(number), code, 7, None, day(0)) for number in range(3000) for code in ("00001", "0555")]
+    lines += [(f"other{number}", "05552", 7, None, day(0)) for number in range(50)]
+    reports = [(report_id, "giant", 2023, None, day(0)) for report_id in ("all", *map(str, range(3000)))]
+    data_dir = write_inputs(tmp_path, revenue_lines=lines, annual_reports=reports)
+    answers = predictions.fill_missing_activity_codes(spark, data_dir).select("inferred_code", "evidence")
+    assert_rows(tuples(answers), [("05551", "company_history")] * 3000)
+
+
+def test_short_histories_and_zeros_are_scored(spark, tmp_path):
+    histories = {"three": [1000, 1100, 10**9], "two": [1000, 1050], "one": [-500], "pause": [900, 0, 900, 900]}
+    rows = [
+        (code, code, amount, None, 2023, str(quarter), day(0))
+        for code, amounts in histories.items()
+        for quarter, amount in enumerate(amounts, start=1)
+    ]
+    scored = predictions.flag_unusual_declarations(spark, write_inputs(tmp_path, tax_quarters=rows), min_score=0)
+    ranked = [(row.registry_code, row.reason, row.score >= 4) for row in scored.orderBy("rank_no").collect()]
+    assert len(ranked) == len(rows)
+    assert ranked[:3] == [("three", "too_high", True), ("one", "negative", True), ("pause", "zero", False)]
 
 
 def test_planted_errors_are_flagged(spark, sample_dir, altered):
