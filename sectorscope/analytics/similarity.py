@@ -4,42 +4,78 @@ Most companies have thousands of matches and need only a few, so the search has
 
 1. Companies with the same leading activities, in about the same proportions, form a cell. Each
    is compared with just the few members that have the least revenue outside those activities.
-2. Those still short of matches get a complete search, pruned by a bound on the cosine.
+2. All companies are sorted several times, by different weighted min-hashes of their mix, which
+   puts like mixes side by side. Those still short of matches are compared with their neighbours.
 
-So every company gets as many matches as exist, up to the number asked for, and the members of a
-crowded cell are never paired with each other.
+Each company is thus compared with a fixed number of others, whatever the size of its markets.
+Every match is checked by its true cosine. A few matches may be missed.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.operators.joins import lookup
 from sectorscope.operators.ranking import top_per_group
+from sectorscope.operators.slices import with_neighbours
 from sectorscope.scratch import checkpoint, materialize
 
+ORDERS = 16
+REACH = 4
+
+_HASHES_PER_ORDER = 8
 _SHALLOW_CELLS = 3
 _NEARLY_WHOLE = 0.99
 _TOLERANCE = 1e-9
 _PAIR = ["registry_code", "match_code"]
 
 
-def similar_companies(stakes: DataFrame, k: int, min_similarity: float) -> DataFrame:
-    """Up to `k` matches per company in one year's stakes, numbered from the most similar."""
+def similar_companies(
+    stakes: DataFrame, k: int, min_similarity: float, orders: int = ORDERS, reach: int = REACH
+) -> DataFrame:
+    """Up to `k` matches per company in one year's stakes, numbered from the most similar.
+
+    The second stage tries `reach` neighbours on either side in each of `orders` orders. More of them miss less.
+    """
     if not math.sqrt(0.5) < min_similarity <= 1:
         raise ValueError("min_similarity must lie between the square root of 1/2 and 1")
     weights = materialize(_unit_weights(stakes))
-    profile = F.map_from_entries(F.sort_array(F.collect_list(F.struct("activity_code", "weight"))))
-    profiles = materialize(weights.groupBy("registry_code").agg(profile.alias("profile")))
+    profiles = materialize(_profiles(weights))
     quick = checkpoint(_matches(_cell_candidates(weights, k, min_similarity), profiles, min_similarity))
     served = quick.groupBy("registry_code").agg((F.count("*") >= k).alias("is_served"))
-    remaining = _bounded_candidates(weights, served, min_similarity).join(quick, _PAIR, "left_anti")
-    found = quick.unionByName(_matches(remaining, profiles, min_similarity))
+    remaining = neighbour_candidates(weights.join(served, "registry_code", "left"), orders, reach)
+    found = quick.unionByName(_matches(remaining, profiles, min_similarity)).distinct()
     numbered = top_per_group(found, ["registry_code"], [F.desc("similarity"), "match_code"], k, "match_no")
     return numbered.select("registry_code", "match_no", "match_code", "similarity")
 
 
+def neighbour_candidates(weights: DataFrame, orders: int = ORDERS, reach: int = REACH) -> DataFrame:
+    """At most `2 * orders * reach` pairs for each company in `weights` for which `is_served` isn't true.
+
+    A hash picks one of a company's activities, with a chance equal to its squared weight, by a race
+    that all companies run alike. An order sorts by several such picks in a row.
+    """
+
+    def pick(number: int) -> Column:
+        ticket = F.xxhash64("activity_code", "order_no", F.lit(number))
+        finish = -F.log((F.shiftrightunsigned(ticket, 11) + 0.5) / 2**53) / F.col("weight") ** 2
+        return F.min_by(F.hash(ticket), finish).alias(f"pick_{number}")
+
+    repeated = weights.withColumn("order_no", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+    hashed = repeated.groupBy("registry_code", "is_served", "order_no").agg(*map(pick, range(_HASHES_PER_ORDER)))
+    order = [*(f"pick_{number}" for number in range(1, _HASHES_PER_ORDER)), F.hash("registry_code", "order_no")]
+    surrounded = with_neighbours(materialize(hashed), ["order_no", "pick_0"], order, "registry_code", reach)
+    seekers = surrounded.where(~F.col("is_served").eqNullSafe(True))
+    pairs = seekers.select("registry_code", F.explode("neighbours").alias("match_code"))
+    return pairs.where(F.col("registry_code") != F.col("match_code"))
+
+
+def _profiles(weights: DataFrame) -> DataFrame:
+    profile = F.map_from_entries(F.sort_array(F.collect_list(F.struct("activity_code", "weight"))))
+    return weights.groupBy("registry_code").agg(profile.alias("profile"))
+
+
 def _unit_weights(stakes: DataFrame) -> DataFrame:
     revenue = F.col("revenue").cast("double")
     length = F.sqrt(F.sum(revenue**2).over(Window.partitionBy("registry_code")))
@@ -78,57 +114,6 @@ def _heads(weights: DataFrame, min_purity: float) -> DataFrame:
     return ends.select("registry_code", purity, F.slice("items", 1, depth).alias("head"))
 
 
-def _bounded_candidates(weights: DataFrame, served: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs that share two or more activities and may match, for the companies not yet served.
-
-    Pairs meet on the two least crowded activities that they share; the rest of their cosine is at
-    most the product of their `tail` lengths, over more crowded activities. A match on one
-    activity alone needs no search: the purest companies of that activity would match as well.
-    """
-    floor = min_similarity - _TOLERANCE
-    signatures = checkpoint(_signatures(_with_tails(weights), served, floor))
-    seekers = signatures.where(~F.col("is_served"))
-    others = signatures.withColumnsRenamed({"registry_code": "match_code", "own": "other"})
-    own, other = F.col("own"), F.col("other")
-    tails_meet = own["tail_bits"].bitwiseAND(other["tail_bits"]) != 0
-    best_case = (
-        own["first_weight"] * other["first_weight"]
-        + own["weight"] * other["weight"]
-        + F.when(tails_meet, own["tail"] * other["tail"]).otherwise(0.0)
-    )
-    return seekers.join(others, ["first_code", "activity_code"]).where(best_case >= floor).select(_PAIR)
-
-
-def _with_tails(weights: DataFrame) -> DataFrame:
-    """Each company's `items`, most crowded activity first, each with the length and a bit set of those before it."""
-    crowded_first = Window.partitionBy("registry_code").orderBy(F.desc("count"), "activity_code")
-    more_crowded = crowded_first.rowsBetween(Window.unboundedPreceding, -1)
-    item = F.struct(
-        F.row_number().over(crowded_first).alias("place"),
-        "activity_code",
-        "weight",
-        F.sqrt(F.zeroifnull(F.sum(F.col("weight") ** 2).over(more_crowded))).alias("tail"),
-        F.bit_or(F.expr("shiftleft(1L, hash(activity_code))")).over(more_crowded).alias("tail_bits"),
-    )
-    items = lookup(weights, weights.groupBy("activity_code").count(), ["activity_code"]).withColumn("item", item)
-    return items.groupBy("registry_code").agg(F.sort_array(F.collect_list("item")).alias("items"))
-
-
-def _signatures(companies: DataFrame, served: DataFrame, floor: float) -> DataFrame:
-    """The two activities of a company on which a match could begin: with their tail they weigh at least `floor`."""
-    marked = companies.join(served, "registry_code", "left").fillna({"is_served": False})
-    firsts = marked.withColumn("first", F.explode("items")).where(F.hypot("first.weight", "first.tail") >= floor)
-    seconds = firsts.withColumn("second", F.explode(F.slice("items", 1, F.col("first.place") - 1)))
-    own = F.struct(F.col("first.weight").alias("first_weight"), "second.weight", "second.tail", "second.tail_bits")
-    return seconds.where(F.hypot("first.weight", F.hypot("second.weight", "second.tail")) >= floor).select(
-        F.col("first.activity_code").alias("first_code"),
-        "second.activity_code",
-        "registry_code",
-        "is_served",
-        own.alias("own"),
-    )
-
-
 def _matches(candidates: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:
     pairs = candidates.where(F.col("registry_code") != F.col("match_code")).distinct()
     both = pairs.join(profiles.toDF("match_code", "match_profile"), "match_code").join(profiles, "registry_code")

@@ -56,6 +56,16 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Order, columns:
     )
 
 
+def with_neighbours(rows: DataFrame, group: Sequence[str], order: Order, column: str, reach: int) -> DataFrame:
+    """Add `neighbours`: the `column` of the row and of up to `reach` rows on either side of it in `order`.
+
+    This is for approximate searches: the few rows at the end of a slice see nothing beyond it.
+    """
+    around = _in_slice(group, order).rowsBetween(-reach, reach)
+    sliced = _one_task_per_slice(_sliced(rows, group, order))
+    return sliced.select(*rows.columns, F.collect_list(column).over(around).alias("neighbours"))
+
+
 def rank_amounts(rows: DataFrame, group: Sequence[str], amount: str) -> DataFrame:
     """Rank each group's rows by descending amount, equal amounts alike.
 

@@ -62,7 +62,34 @@ def test_pruning_loses_no_rival_in_crowded_activities(spark, like_a_cluster, cro
     assert_matches_statement(competition.leader_rivals(spark, crowded_dir), "leader_rivals", crowded_dir)
 
 
-def test_every_company_gets_as_many_true_matches_as_there_are(spark, data_dir):
+def broad_mixes(company_count):
+    """Stakes `(company, activity, revenue)` of companies that each spread widely over a few crowded activities."""
+    rng = random.Random(company_count)
+    return [
+        (str(company), f"{activity:05d}", rng.randrange(10, 100))
+        for company in range(company_count)
+        for activity in rng.sample(range(20), 6)
+    ]
+
+
+@pytest.fixture(scope="module")
+def broad_dir(tmp_path_factory):
+    lines = [(*stake, None, day(0)) for stake in broad_mixes(3000)]
+    reports = [(str(company), str(company), 2023, None, day(0)) for company in range(3000)]
+    return write_inputs(tmp_path_factory.mktemp("broad"), revenue_lines=lines, annual_reports=reports)
+
+
+def test_candidate_pairs_grow_in_proportion_to_the_companies(spark):
+    def pairs(company_count):
+        weights = spark.createDataFrame(broad_mixes(company_count), ["registry_code", "activity_code", "weight"])
+        return similarity.neighbour_candidates(weights.selectExpr("*", "false AS is_served")).distinct().count()
+
+    assert pairs(6000) <= 5 * pairs(1500)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "crowded_dir", "broad_dir"])
+def test_nine_in_ten_possible_matches_are_found_and_all_are_true(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     companies, _, stakes = stakes_2023(data_dir)
     unit = stakes / np.linalg.norm(stakes, axis=1, keepdims=True)
     cosines = unit @ unit.T
@@ -71,9 +98,11 @@ def test_every_company_gets_as_many_true_matches_as_there_are(spark, data_dir):
     for company, *match in sorted(tuples(competition.similar_companies(spark, data_dir))):
         found[company].append(match)
 
+    possible = np.minimum(5, np.sum(cosines >= 0.9 + 1e-12, axis=1)).sum()
+    assert sum(map(len, found.values())) >= 0.9 * possible > 0
     for company, row in zip(companies, cosines):
         numbers, codes, similarities = zip(*found[company]) if found[company] else ((), (), ())
-        assert min(5, np.sum(row >= 0.9 + 1e-12)) <= len(set(codes)) == len(codes) <= 5
+        assert len(set(codes)) == len(codes) <= 5
         assert numbers == tuple(range(1, len(codes) + 1))
         assert list(similarities) == sorted(similarities, reverse=True)
         assert similarities == pytest.approx([row[companies.index(code)] for code in codes])
