@@ -52,13 +52,13 @@ def per_fact_coefficients(
     return named.orderBy(F.asc_nulls_last("company_name"), "registry_code")
 
 
-def latest_coefficients(facts: DataFrame, tax: DataFrame, year_count: int) -> DataFrame:
-    """The coefficient of every company with tax data, over the facts' latest `year_count` report years."""
+def latest_coefficients(facts: DataFrame, tax: DataFrame, companies: DataFrame, year_count: int) -> DataFrame:
+    """The coefficient of each of the `companies`, over the facts' latest `year_count` report years."""
     revenue = checkpoint(yearly_revenue(facts.dropna(subset=["report_year"])))
     latest = revenue.select("report_year").distinct().orderBy(F.desc("report_year")).limit(year_count)
     years = [row.report_year for row in latest.collect()]
     totals = _company_totals(with_tax_turnover(revenue.where(F.col("report_year").isin(years)), tax))
-    return totals.join(tax.select("registry_code").distinct(), "registry_code")
+    return totals.join(companies.select("registry_code"), "registry_code")
 
 
 def comparable_years(facts: DataFrame, tax: DataFrame) -> DataFrame:

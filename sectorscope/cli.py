@@ -9,18 +9,24 @@ from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorscope.functions.periods import before
 from sectorscope.ingest import lake, sheets
 from sectorscope.ingest.feeds import REGISTER_FEED, TAX_FEED, UNZIPPED_REGISTER_FEED
-from sectorscope.ingest.harvest import harvest
 from sectorscope.ingest.records import Reading, read_csv_folder, read_files
 from sectorscope.jobs import JOBS
+from sectorscope.operators.frames import literal_rows
 from sectorscope.scratch import tidying_up
 from sectorscope.session import build_session
 from sectorscope.sources.downloads import discover_files
+from sectorscope.sources.inputs import read_delivery, read_input
+from sectorscope.sql import query_warehouse
+from sectorscope.star import maintenance
+from sectorscope.star.publication import publish_star
 from sectorscope.star.quarterly import run_quarter
 from sectorscope.star.refresh import COMPLETED_RUNS, Mode
-from sectorscope.star.views import query_star, stored_star
 from sectorscope.warehouse import Warehouse
+from sectorscope.warehouse.layout import FACT_TURNOVER
+from sectorscope.warehouse.previews import show_previews
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,12 +55,6 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job(spark, options.data_dir, **arguments)
 
 
-def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse(spark, options.warehouse)
-    harvest(warehouse, options.page_urls, options.only_new)
-    return warehouse.read(lake.LAKE_FILES).orderBy("fetched_at", ascending=False)
-
-
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.unzipped:
         readings = [read_csv_folder(spark, options.folder, feed) for feed in (TAX_FEED, UNZIPPED_REGISTER_FEED)]
@@ -71,7 +71,7 @@ def _load_lake(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(warehouse: Warehouse, readings: Sequence[Reading], mode: Mode) -> DataFrame:
-    run_quarter(warehouse, readings, mode)
+    run_quarter(warehouse, readings, mode, on_preview=show_previews)
     return warehouse.read(COMPLETED_RUNS).orderBy("run_no", ascending=False)
 
 
@@ -82,7 +82,40 @@ def _load_sheet(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return query_star(stored_star(Warehouse(spark, options.warehouse)), options.statement, options.parameters)
+    return query_warehouse(Warehouse(spark, options.warehouse), options.statement, options.parameters)
+
+
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.operation == "merge-declarations":
+        tax = read_input(spark, options.data_dir, "tax_quarters")
+        return maintenance.merge_declarations(warehouse, tax, options.delivery_id)
+    delivery = read_delivery(spark, options.data_dir)
+    if options.operation == "merge-facts":
+        return maintenance.merge_facts(warehouse, delivery, options.delivery_id)
+    maintenance.append_rows(warehouse, delivery, options.delivery_id)
+    return _facts_by_run(warehouse)
+
+
+def _rebuild_years(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse, everything = Warehouse(spark, options.warehouse), read_delivery(spark, options.data_dir)
+    maintenance.rebuild_years(warehouse, everything, everything.where(~before(options.since)))
+    return _facts_by_run(warehouse)
+
+
+def _delete_stale(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse)
+    maintenance.delete_stale_facts(warehouse)
+    return _facts_by_run(warehouse)
+
+
+def _facts_by_run(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(FACT_TURNOVER).groupBy("run_no").count().orderBy("run_no", ascending=False)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    folders = publish_star(Warehouse(spark, options.warehouse), options.folder)
+    return literal_rows(spark, [[folder] for folder in folders], {"published": "string"})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,11 +136,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--warehouse", help="where a job that stores tables keeps them")
     run.add_argument("--parameters", type=json.loads, default={}, help="the job's keyword arguments, as JSON")
 
-    fetch = command("fetch", _fetch, "download the files that listing pages offer into the warehouse's data lake")
-    fetch.add_argument("warehouse")
-    fetch.add_argument("page_urls", nargs="+", metavar="page_url")
-    fetch.add_argument("--only-new", action="store_true", help="leave out names that the lake has already")
-
     load_lake = command("load-lake", _load_lake, "load the files in the data lake and refresh the star")
     load_lake.add_argument("warehouse")
     load_lake.add_argument("--mode", choices=get_args(Mode), default="append")
@@ -124,7 +152,25 @@ def _parser() -> argparse.ArgumentParser:
     sheet.add_argument("table")
     sheet.add_argument("--sheet", default=sheets.DEFAULT_SHEET)
 
-    sql = command("sql", _sql, "query fact_turnover, dim_company and dim_activity")
+    deliver = command("deliver", _deliver, "add one delivery of typed rows to the tables of a warehouse")
+    deliver.add_argument("operation", choices=("append-rows", "merge-facts", "merge-declarations"))
+    deliver.add_argument("data_dir")
+    deliver.add_argument("warehouse")
+    deliver.add_argument("delivery_id", help="a name for this delivery; one that has been added is not added again")
+
+    years = command("rebuild-years", _rebuild_years, "rebuild the report years that recently loaded rows touch")
+    years.add_argument("data_dir")
+    years.add_argument("warehouse")
+    years.add_argument("since", help="the first load date that the star doesn't reflect yet")
+
+    stale = command("delete-stale", _delete_stale, "delete the facts whose tax turnover is out of date")
+    stale.add_argument("warehouse")
+
+    publish = command("publish", _publish, "copy the star to plain Parquet folders for other tools")
+    publish.add_argument("warehouse")
+    publish.add_argument("folder")
+
+    sql = command("sql", _sql, "query the star, the tax rows and the loaded sheets")
     sql.add_argument("warehouse")
     sql.add_argument("statement")
     sql.add_argument("--parameters", type=json.loads, help="a JSON object for :name markers, or a list for ?")

@@ -15,6 +15,9 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         return self._hadoop.isDirectory(self._path(path))
 
@@ -24,5 +27,9 @@ class FileSystem:
     def make_empty_file(self, path: str) -> None:
         self._hadoop.create(self._path(path), False).close()
 
+    def rename(self, source: str, target: str) -> None:
+        if self._hadoop.exists(self._path(target)) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"can't rename {source} to {target}")
+
     def remove_folder(self, path: str) -> None:
         self._hadoop.delete(self._path(path), True)

@@ -26,6 +26,18 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(MONEY))
 
 
+def plain_text(number: Column) -> Column:
+    """A double as its shortest decimal text without an exponent, such as `12` or `0.00005`; null unless finite."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(number.cast("string"), r"(-?)(\d+)\.(\d+)E?(.*)", group) for group in (1, 2, 3, 4)
+    )
+    shift = F.zeroifnull(exponent.try_cast("int"))
+    digits = F.concat(F.repeat(F.lit("0"), -shift), whole, fraction, F.repeat(F.lit("0"), shift))
+    point = F.length(whole) + F.greatest(shift, F.lit(0))
+    written = F.concat(sign, F.overlay(digits, F.lit("."), point + 1, 0))
+    return F.when(number == 0, "0").when(whole != "", F.regexp_replace(written, r"\.0*\z|(\.\d*[1-9])0*\z", "$1"))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double; null where the denominator is zero."""
     return F.try_divide(_as_double(numerator), _as_double(denominator))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sectorscope.functions.amounts import is_missing
 from sectorscope.ingest.feeds import Dataset, Feed, Field
 from sectorscope.scratch import materialize
-from sectorscope.sources.csv_folders import name_fields, scan_csv_folder
+from sectorscope.sources.csv_folders import folder_blocks
 from sectorscope.sources.delimited import read_headers, record_blocks, split_records
 from sectorscope.sources.downloads import discover_files, superseded_downloads
 
@@ -67,16 +67,21 @@ def read_files(files: DataFrame, feed: Feed) -> Reading:
     return Reading(feed, _listed(files, feed), _typed(split_records(_classified(blocks, feed), feed.headers), feed))
 
 
-def read_csv_folder(spark: SparkSession, folder: str, feed: Feed, multi_line: bool = False) -> Reading:
+def read_csv_folder(spark: SparkSession, folder: str, feed: Feed) -> Reading:
     """Read the feed's plain CSV files in a folder. Unlike a download, such a file may exceed 2 GB."""
-    scanned = scan_csv_folder(spark, folder, "*.csv", multi_line).where(_name_problem(feed).isNull())
-    records = name_fields(_classified(scanned.withColumn("problem", F.lit(None).cast("string")), feed), feed.headers)
-    return Reading(feed, _listed(discover_files(spark, folder, "*.csv"), feed), _typed(records, feed))
+    blocks = folder_blocks(spark, folder, "*.csv", _name_problem(feed).isNull(), feed.encoding)
+    records = _typed(split_records(_classified(blocks, feed), feed.headers), feed)
+    return Reading(feed, _listed(discover_files(spark, folder, "*.csv"), feed), records)
 
 
 def sort_records(reading: Reading) -> SortedRecords:
     """Run a reading once, for all the tables that a load writes, and separate the files that don't load."""
-    records = materialize(reading.records)
+    return sort_stored_records(reading._replace(records=materialize(reading.records)))
+
+
+def sort_stored_records(reading: Reading) -> SortedRecords:
+    """`sort_records` for a reading whose records the caller has stored."""
+    records = reading.records
     verdicts = audit_files(reading._replace(records=records.where(F.isnotnull("problem"))))
     skipped = materialize(verdicts.where(F.col("status") != "loaded").select(reading.files.columns))
     loadable = records.where(F.col("is_record")).join(skipped, "file_id", "left_anti")

@@ -1,12 +1,16 @@
 """Excel sheets as named tables.
 
 All loaded sheets share one table of cells. That lets a single job load any number of workbooks
-with different columns; `read_sheet_table` turns one of them back into rows and columns.
+with different columns; `read_sheet_table` turns one of them back into rows and columns, and
+`sheet_rows` shows them all at once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorscope.functions.amounts import plain_text
+from sectorscope.operators.joins import lookup
+from sectorscope.operators.ranking import least_per_key
 from sectorscope.scratch import materialize
 from sectorscope.sources.downloads import discover_files
 from sectorscope.sources.xlsx import CELL_COLUMNS, VALUE_COLUMNS, read_cells
@@ -57,22 +61,42 @@ def stored_cells(warehouse: Warehouse) -> DataFrame:
     return cells.select("table_name", "row_no", "column_no", "file_id", "column_name", *VALUE_COLUMNS)
 
 
+def loaded_tables(warehouse: Warehouse) -> DataFrame:
+    """The `table_name` of every loaded sheet."""
+    return _created_tables(warehouse.read(SHEET_CELLS))
+
+
+def sheet_columns(warehouse: Warehouse) -> DataFrame:
+    """The columns of every loaded table with their `data_type`. Of equal names in a sheet, the first counts."""
+    typed = _column_types(warehouse.read(SHEET_CELLS).where(F.isnotnull("row_no")), ["table_name"])
+    return least_per_key(typed, ["table_name", "column_name"], ["column_no"])
+
+
+def sheet_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of all loaded tables. `cells` maps a column's name to its `text`, and its `number` if it is one."""
+    headers = warehouse.read(SHEET_CELLS).where(F.col("row_no") == 1)
+    counted = headers.groupBy("table_name", "column_name").agg(F.min("column_no").alias("column_no"))
+    cells = lookup(stored_cells(warehouse), counted.drop("column_name"), ["table_name", "column_no"], "left_semi")
+    entry = F.struct("column_name", F.struct(_cell_text().alias("text"), F.col("number_value").alias("number")))
+    entries = cells.dropDuplicates(["table_name", "row_no", "column_name"]).groupBy("table_name", "row_no")
+    return entries.agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+
+
 def read_sheet_table(warehouse: Warehouse, table_name: str) -> DataFrame:
-    """A loaded sheet under its own column names, each column typed by its cells."""
-    cells = warehouse.read(SHEET_CELLS).where(F.col("table_name") == table_name)
-    if _created_tables(cells).isEmpty():
+    """A loaded sheet with its `sheet_columns`, and one row for each sheet row that has a value in them."""
+    is_table = F.col("table_name") == table_name
+    if loaded_tables(warehouse).where(is_table).isEmpty():
         raise LookupError(f"no sheet has been loaded as {table_name!r}")
-    number_as_text = F.regexp_replace(F.col("number_value").try_cast("decimal(38,18)").cast("string"), r"\.?0+\z", "")
-    values = {data_type: F.col(name) for name, data_type in VALUE_COLUMNS.items()}
-    values["string"] = F.coalesce(number_as_text, *(F.col(name).cast("string") for name in VALUE_COLUMNS))
+    values = {data_type: F.col(name) for name, data_type in VALUE_COLUMNS.items()} | {"string": _cell_text()}
     # `xlsx.MAX_COLUMNS` bounds this list.
-    columns = _column_types(cells.where(F.isnotnull("row_no")), []).orderBy("column_no").collect()
+    columns = sheet_columns(warehouse).where(is_table).orderBy("column_no").collect()
     picks = [
-        F.max(F.when(F.col("column_no") == column.column_no, values[column.data_type])).alias(column.column_name)
+        F.max(F.when(F.col("column_no") == column.column_no, values[column.data_type])).alias(f"c{column.column_no}")
         for column in columns
     ]
-    rows = cells.where(F.col("row_no") > 1).groupBy(F.col("row_no").alias("_row_no"))
-    return rows.agg(F.count("*").alias("_cells"), *picks).orderBy("_row_no").drop("_row_no", "_cells")
+    cells = stored_cells(warehouse).where(is_table & F.col("column_no").isin([column.column_no for column in columns]))
+    rows = cells.groupBy("row_no").agg(F.count("*").alias("cells"), *picks).orderBy("row_no")
+    return rows.drop("row_no", "cells").toDF(*(column.column_name for column in columns))
 
 
 def infer_column_types(workbooks: DataFrame) -> DataFrame:
@@ -82,6 +106,10 @@ def infer_column_types(workbooks: DataFrame) -> DataFrame:
     return columns.where(F.isnull("status")).drop("status").join(unreadable, "file_id", "left_anti")
 
 
+def _cell_text() -> Column:
+    return F.coalesce(plain_text(F.col("number_value")), *(F.col(name).cast("string") for name in VALUE_COLUMNS))
+
+
 def _created_tables(cells: DataFrame) -> DataFrame:
     return cells.where(F.isnull("row_no")).select("table_name")
 

@@ -1,14 +1,17 @@
 """Loading a feed into its staging tables, with a record of everything that was left out."""
 
+import contextlib
 import functools
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.ingest.feeds import Feed
-from sectorscope.ingest.records import Reading, sort_records
+from sectorscope.ingest.records import Reading, sort_stored_records
 from sectorscope.operators.frames import stack
 from sectorscope.schemas import SOURCE_FILE
+from sectorscope.scratch import temporary_copy
 from sectorscope.session import run_together
 from sectorscope.warehouse import TableSpec, Warehouse
 from sectorscope.warehouse.layout import STAGED
@@ -31,18 +34,21 @@ def stage_files(warehouse: Warehouse, reading: Reading) -> None:
     Each load starts the tables afresh. Appending instead would double every tax total when a
     load is repeated, and no later step could tell.
     """
-    writes = [functools.partial(warehouse.table(spec).replace, rows, STAGED) for spec, rows in feed_tables(reading)]
-    run_together(warehouse.spark, *writes)
-
-
-def feed_tables(reading: Reading) -> list[tuple[TableSpec, DataFrame]]:
-    """Each table that the files fill, with its rows."""
-    feed, records = reading.feed, sort_records(reading)
-    return [
-        *((dataset.staging, records.sound(dataset)) for dataset in feed.datasets),
-        (quarantine(feed), records.quarantined()),
-        (skipped_files(feed), records.skipped),
-    ]
+    with feed_tables(reading) as tables:
+        writes = [functools.partial(warehouse.table(spec).replace, rows, STAGED) for spec, rows in tables]
+        run_together(warehouse.spark, *writes)
+
+
+@contextlib.contextmanager
+def feed_tables(reading: Reading) -> Iterator[list[tuple[TableSpec, DataFrame]]]:
+    """Each table that the files fill, with its rows. They come from a copy that is removed after the block."""
+    with temporary_copy(reading.records, reading.records.sparkSession) as stored:
+        feed, records = reading.feed, sort_stored_records(reading._replace(records=stored))
+        yield [
+            *((dataset.staging, records.sound(dataset)) for dataset in feed.datasets),
+            (quarantine(feed), records.quarantined()),
+            (skipped_files(feed), records.skipped),
+        ]
 
 
 def staged_records(warehouse: Warehouse, feed: Feed) -> DataFrame:

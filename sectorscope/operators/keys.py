@@ -29,12 +29,14 @@ def check_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
         raise KeyViolation(f"null or repeated primary key: {values} in {offender['count']} row(s)")
 
 
-def check_ids(rows: DataFrame) -> None:
-    """`check_primary_key` for a dense `id`. It shuffles one bit mask per 64 ids instead of every id."""
+def check_ids(rows: DataFrame) -> int:
+    """`check_primary_key` for a dense `id`; returns the number of rows. It shuffles one bit mask per 64 ids."""
     mask = F.bit_or(F.expr("shiftleft(1L, int(id & 63))"))
-    blocks = rows.groupBy(F.shiftright("id", 6)).agg(F.bit_count(mask).eqNullSafe(F.count("*")).alias("sound"))
-    if not blocks.where(~F.col("sound")).isEmpty():
+    blocks = rows.groupBy(F.shiftright("id", 6)).agg(F.bit_count(mask).alias("ids"), F.count("*").alias("rows"))
+    id_count, row_count = blocks.agg(F.zeroifnull(F.sum("ids")), F.zeroifnull(F.sum("rows"))).first()
+    if id_count != row_count:
         check_primary_key(rows, ["id"])
+    return row_count
 
 
 def with_stamps(rows: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Each takes `(spark, data_dir)` and returns its result with amounts as doubles. Y
 thresholds are keyword arguments. Jobs that store tables take a `warehouse_dir`, and use a new
 folder under `spark.checkpoint.dir` if it is left out.
 
-Analyses that need only facts and companies also accept a warehouse as `data_dir`. They then read
-its stored star instead of joining the inputs again.
+Analyses of facts, companies and tax rows also accept a warehouse as `data_dir`. They then read
+its stored tables instead of joining the inputs again.
 
 The folder `sql` states, in plain DuckDB SQL, what the jobs with a fixed result must return.
 """

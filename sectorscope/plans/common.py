@@ -7,10 +7,10 @@ from sectorscope.ingest.feeds import REGISTER_FEED, TAX_FEED, Feed
 from sectorscope.ingest.records import Reading, read_downloads
 from sectorscope.schemas import REVENUE_FACT
 from sectorscope.sources.inputs import read_delivery, read_input
-from sectorscope.star.facts import lines_of, market_stakes, revenue_facts
+from sectorscope.star.facts import lines_of, market_stakes, revenue_facts, with_tax_turnover
 from sectorscope.star.views import Star, derived_star, stored_star
-from sectorscope.warehouse import Warehouse
-from sectorscope.warehouse.layout import FACT_TURNOVER
+from sectorscope.warehouse import TableSpec, Warehouse
+from sectorscope.warehouse.layout import FACT_TAX, FACT_TURNOVER
 
 FIRST_REPORT_YEAR = 2019
 LAST_REPORT_YEAR = 2023
@@ -21,10 +21,26 @@ SOFTWARE, HOSTING = "62011", "63111"
 
 # Jobs that replay two loads take the rows loaded before this day as the first.
 CUTOFF = "2024-01-01"
+DOWNLOAD_CUTOFF = "2024-10-01"
 
 DOWNLOAD_TABLES = {TAX_FEED: "tax_files", REGISTER_FEED: "register_archives"}
 
 
+class WarehouseInUse(RuntimeError):
+    """A job that replays history was pointed at tables that already have one."""
+
+
+def replay_warehouse(spark: SparkSession, warehouse_dir: str | None, *written: TableSpec) -> Warehouse:
+    """The warehouse for a replay, which would put old rows on top of newer ones if any `written` table had rows."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if in_use := [spec.name for spec in written if warehouse.has(spec) and warehouse.table(spec).has_files()]:
+        raise WarehouseInUse(
+            f"this job replays two loads, but {warehouse.root} already has {', '.join(in_use)}; "
+            "add a single delivery with the `load` or `deliver` command, or with sectorscope.star.maintenance"
+        )
+    return warehouse
+
+
 def downloads_in(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_input(spark, data_dir, DOWNLOAD_TABLES[feed])
 
@@ -34,7 +50,9 @@ def reading_of(spark: SparkSession, data_dir: str, feed: Feed) -> Reading:
 
 
 def tax_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "tax_quarters")
+    """The tax rows that a warehouse keeps, or the input table."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.read(FACT_TAX) if warehouse.has(FACT_TAX) else read_input(spark, data_dir, "tax_quarters")
 
 
 def lines_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +69,24 @@ def star_in(spark: SparkSession, data_dir: str) -> Star:
     return stored_star(warehouse) if warehouse.has(FACT_TURNOVER) else derived_star(read_delivery(spark, data_dir))
 
 
-def facts_in(spark: SparkSession, data_dir: str, *years: int) -> DataFrame:
-    """The facts of `star_in` in the given years, or in all, without their tax turnover. No tax data is read."""
+def current_star_in(spark: SparkSession, data_dir: str) -> Star:
+    """Like `star_in`, but a stored star shows each fact once, with the current tax total."""
+    star = star_in(spark, data_dir)
+    if not Warehouse(spark, data_dir).has(FACT_TAX):
+        return star
+    return star._replace(fact_turnover=with_tax_turnover(facts_in(spark, data_dir), tax_in(spark, data_dir)))
+
+
+def facts_in(spark: SparkSession, data_dir: str, *years: int, as_stored: bool = False) -> DataFrame:
+    """The distinct facts of `star_in` in the given years, or in all, without tax turnover. No tax data is read.
+
+    With `as_stored`, a fact counts once for each tax total that appending refreshes have stored it with.
+    """
     wanted = F.col("report_year").isin(*years) if years else F.lit(True)
     warehouse = Warehouse(spark, data_dir)
     if warehouse.has(FACT_TURNOVER):
-        return warehouse.read(FACT_TURNOVER).where(wanted).select(*REVENUE_FACT)
+        stored = warehouse.read(FACT_TURNOVER).where(wanted).select(*REVENUE_FACT)
+        return stored if as_stored else stored.distinct()
     lines, reports = lines_in(spark, data_dir), reports_in(spark, data_dir).where(wanted)
     return revenue_facts(lines_of(reports, lines) if years else lines, reports)
 

@@ -24,7 +24,7 @@ from sectorscope.warehouse import Warehouse
 
 def sector_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity's total revenue, year by year."""
-    return decimals_as_doubles(sectors.revenue_trend(facts_in(spark, data_dir)))
+    return decimals_as_doubles(sectors.revenue_trend(facts_in(spark, data_dir, as_stored=True)))
 
 
 def chosen_sector_trend(
@@ -96,7 +96,7 @@ def approx_sector_company_counts(spark: SparkSession, data_dir: str, *, warehous
 
 def top_turnover_rows(spark: SparkSession, data_dir: str, *, year: int = LAST_REPORT_YEAR, k: int = 10) -> DataFrame:
     """The year's largest single activity revenues, with their companies' names."""
-    facts, companies = facts_in(spark, data_dir, year), star_in(spark, data_dir).dim_company
+    facts, companies = facts_in(spark, data_dir, year, as_stored=True), star_in(spark, data_dir).dim_company
     return decimals_as_doubles(markets.top_facts(facts, companies, year, k))
 
 

@@ -9,13 +9,33 @@ from sectorscope.functions.periods import before
 from sectorscope.ingest import lake, manifests, records, revisions, sheets, staging, strict
 from sectorscope.ingest.feeds import REGISTER_FEED, REPORTS, REVENUE, TAX, TAX_FEED, Feed
 from sectorscope.operators.frames import decimals_as_doubles, literal_rows, stack
-from sectorscope.plans.common import DOWNLOAD_TABLES, downloads_in, lines_in, reading_of, tax_in
+from sectorscope.plans.common import DOWNLOAD_CUTOFF, DOWNLOAD_TABLES, downloads_in, lines_in, reading_of, tax_in
 from sectorscope.session import run_together
 from sectorscope.sources.inputs import read_input
 from sectorscope.sources.links import LinkScope
+from sectorscope.sql import query_warehouse
 from sectorscope.star.dimensions import ACTIVITY, COMPANY
 from sectorscope.warehouse import Warehouse
 
+SHEET_TURNOVER = r"""
+    WITH eligible AS (
+        SELECT table_name, max(data_type) FILTER (WHERE column_name = 'Kaive') AS turnover_type
+        FROM sheet_columns WHERE column_name IN ('EMTAK', 'Kaive')
+        GROUP BY table_name HAVING count(*) = 2
+    ), amounts AS (
+        SELECT table_name, cells['EMTAK'].text AS activity_code,
+               regexp_substr(cells['Kaive'].text, r'\A-?[0-9]{1,15}(\.[0-9]+)?\z') AS written,
+               coalesce(cells['Kaive'].number, double(written)) AS amount,
+               try_cast(amount AS DECIMAL(38, 15)) AS exact
+        FROM sheet_rows
+    ), totals AS (
+        SELECT table_name, activity_code, count(*) AS row_count,
+               coalesce(if(every(double(exact) <=> amount), double(try_sum(exact)), NULL), sum(amount)) AS turnover
+        FROM amounts GROUP BY table_name, activity_code
+    )
+    SELECT * FROM totals JOIN eligible USING (table_name)
+"""
+
 
 def register_download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual-report archives that each fetched page links to."""
@@ -50,7 +70,7 @@ def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_files(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = "2024-10-01"
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = DOWNLOAD_CUTOFF
 ) -> DataFrame:
     """Land the downloads fetched before `cutoff` in the lake, then the others, and list what it holds."""
     warehouse, downloads = Warehouse(spark, warehouse_dir), _all_downloads(spark, data_dir)
@@ -84,6 +104,15 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     return sheets.stored_cells(warehouse)
 
 
+def query_loaded_sheets(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, sql: str = SHEET_TURNOVER
+) -> DataFrame:
+    """Load the requested sheets and ask them in SQL; by default, for each table's turnover per activity."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    sheets.load_sheets(warehouse, read_input(spark, data_dir, "workbooks"))
+    return query_warehouse(warehouse, sql)
+
+
 def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and inferred types of every sheet in every readable workbook."""
     return sheets.infer_column_types(read_input(spark, data_dir, "workbooks"))

@@ -1,7 +1,8 @@
 """Jobs that build the star and keep it current.
 
 Those with a `cutoff` replay the input's history as two loads: first the rows loaded before that
-day, then all rows or the later ones.
+day, then all rows or the later ones. They never replay into tables that already have rows: they
+refuse, or skip the replay where their summary says so. `star.maintenance` adds single deliveries.
 """
 
 from collections.abc import Sequence
@@ -11,27 +12,29 @@ from pyspark.sql import functions as F
 
 from sectorscope.analytics.quality import deletion_effect
 from sectorscope.functions.periods import before
-from sectorscope.operators.frames import decimals_as_doubles
+from sectorscope.operators.frames import decimals_as_doubles, stack
 from sectorscope.plans.common import (
     BASE_YEARS,
     CUTOFF,
     DOWNLOAD_TABLES,
+    current_star_in,
     facts_in,
     lines_in,
     reading_of,
+    replay_warehouse,
     reports_in,
-    star_in,
     tax_in,
 )
+from sectorscope.scratch import fresh_folder
 from sectorscope.sources.inputs import read_delivery
-from sectorscope.star import corrections, fact_table, refresh
+from sectorscope.star import corrections, fact_table, maintenance, publication, refresh
 from sectorscope.star.dimensions import ACTIVITY, COMPANY, Dimension, load_dimension
-from sectorscope.star.facts import MARKET, turnover_facts, turnover_facts_with_copies
+from sectorscope.star.facts import MARKET
 from sectorscope.star.history import COMPANY_HISTORY, company_versions
 from sectorscope.star.quarterly import run_quarter
 from sectorscope.star.views import flat_star, query_star, stored_star
 from sectorscope.warehouse import Warehouse
-from sectorscope.warehouse.layout import FACT_REVENUE, FACT_TURNOVER
+from sectorscope.warehouse.layout import FACT_REVENUE, FACT_TURNOVER, STAR
 
 COMPANY_LOOKUP = """
     SELECT registry_code, report_year, activity_code, nace_code,
@@ -54,6 +57,14 @@ def quarterly_run(
     return decimals_as_doubles(flat_star(stored_star(warehouse)).groupBy(MARKET).agg(*_fact_totals(), known))
 
 
+def load_previews(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the quarterly job, and show the schema, size and five rows of each staging table and dimension."""
+    previews: list[DataFrame] = []
+    readings = [reading_of(spark, data_dir, feed) for feed in DOWNLOAD_TABLES]
+    run_quarter(Warehouse(spark, warehouse_dir), readings, on_preview=previews.append)
+    return stack(previews)
+
+
 def build_star_schema(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Fold all typed input rows into a new or stored star, and return each fact with its dimensions' values."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -65,7 +76,7 @@ def refresh_star_schema(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Refresh a star with the early rows and then twice with all; return the facts by the run that added them."""
-    warehouse, everything = Warehouse(spark, warehouse_dir), read_delivery(spark, data_dir)
+    warehouse, everything = replay_warehouse(spark, warehouse_dir, *STAR), read_delivery(spark, data_dir)
     for delivery in (everything.where(before(cutoff)), everything, everything):
         refresh.refresh_star(warehouse, delivery)
     return decimals_as_doubles(warehouse.read(FACT_TURNOVER))
@@ -75,19 +86,42 @@ def rebuild_star_schema(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Build a star from the early rows, then refresh it in rebuild mode, which leaves no stale facts."""
-    warehouse, everything = Warehouse(spark, warehouse_dir), read_delivery(spark, data_dir)
+    warehouse, everything = replay_warehouse(spark, warehouse_dir, *STAR), read_delivery(spark, data_dir)
     refresh.refresh_star(warehouse, everything.where(before(cutoff)))
     refresh.refresh_star(warehouse, everything, "rebuild")
     return decimals_as_doubles(warehouse.read(FACT_TURNOVER).drop("id"))
 
 
+def publish_star(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    publish_dir: str | None = None,
+    cutoff: str = CUTOFF,
+) -> DataFrame:
+    """Publish the early star as plain tables, rebuild and publish it again, and return what the folders then hold."""
+    warehouse, everything = replay_warehouse(spark, warehouse_dir, *STAR), read_delivery(spark, data_dir)
+    folder = publish_dir or fresh_folder(spark, "published")
+    for delivery in (everything.where(before(cutoff)), everything):
+        refresh.refresh_star(warehouse, delivery, "rebuild")
+        publication.publish_star(warehouse, folder)
+    tables = (
+        spark.read.parquet(f"{folder}/{spec.name}").select(F.lit(spec.name).alias("table_name"), "*")
+        for spec in reversed(STAR)
+    )
+    return decimals_as_doubles(stack(tables, allow_missing=True).drop("run_no"))
+
+
 def delete_stale_facts(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
-    """Refresh a star twice, then delete the facts whose tax turnover the second refresh made stale."""
-    warehouse, everything = Warehouse(spark, warehouse_dir), read_delivery(spark, data_dir)
-    for delivery in (everything.where(before(cutoff)), everything):
-        refresh.refresh_star(warehouse, delivery)
+    """Delete a star's facts whose tax turnover is out of date. Without a stored star, two refreshes make one first."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not fact_table.fact_writes(warehouse):
+        everything = read_delivery(spark, data_dir)
+        for delivery in (everything.where(before(cutoff)), everything):
+            refresh.refresh_star(warehouse, delivery)
     fact_table.delete_stale_facts(warehouse)
     return decimals_as_doubles(warehouse.read(FACT_TURNOVER).drop("id"))
 
@@ -96,7 +130,7 @@ def resume_stopped_refresh(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """A recovery drill: abandon the second refresh once its facts are written, restart it, and count the facts."""
-    warehouse, everything = Warehouse(spark, warehouse_dir), read_delivery(spark, data_dir)
+    warehouse, everything = replay_warehouse(spark, warehouse_dir, *STAR), read_delivery(spark, data_dir)
     refresh.refresh_star(warehouse, everything.where(before(cutoff)))
     refresh.publish_changes(warehouse, refresh.stage_changes(warehouse, everything))
 
@@ -117,30 +151,31 @@ def load_company_dimension(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Fill the company dimension in two runs; the second adds new companies and changes none."""
-    return _load_twice(Warehouse(spark, warehouse_dir), COMPANY, tax_in(spark, data_dir), cutoff)
+    return _load_twice(warehouse_dir, COMPANY, tax_in(spark, data_dir), cutoff)
 
 
 def load_activity_dimension(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Fill the activity dimension in two runs; the second adds new codes and changes none."""
-    return _load_twice(Warehouse(spark, warehouse_dir), ACTIVITY, lines_in(spark, data_dir), cutoff)
+    return _load_twice(warehouse_dir, ACTIVITY, lines_in(spark, data_dir), cutoff)
 
 
 def append_fact_rows(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Append the joined rows of two runs to the fact table, copies and all, under consecutive ids."""
-    warehouse, everything = Warehouse(spark, warehouse_dir), read_delivery(spark, data_dir)
-    for run_no, delivery in enumerate((everything.where(before(cutoff)), everything), start=1):
-        fact_table.append_facts(warehouse, turnover_facts_with_copies(delivery), run_no)
+    warehouse, everything = replay_warehouse(spark, warehouse_dir, FACT_TURNOVER), read_delivery(spark, data_dir)
+    maintenance.append_rows(warehouse, everything.where(before(cutoff)), "replay-1")
+    maintenance.append_rows(warehouse, everything, "replay-2")
     return decimals_as_doubles(warehouse.read(FACT_TURNOVER))
 
 
 def dedupe_fact_rows(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the joined rows with their copies, delete the copies, and return what is left."""
+    """Delete the copies from a fact table and return what is left. Without one, the joined rows are stored first."""
     warehouse = Warehouse(spark, warehouse_dir)
-    fact_table.append_facts(warehouse, turnover_facts_with_copies(read_delivery(spark, data_dir)), run_no=1)
+    if not fact_table.fact_writes(warehouse):
+        maintenance.append_rows(warehouse, read_delivery(spark, data_dir), "replay-1")
     fact_table.delete_copies(warehouse)
     return decimals_as_doubles(fact_table.facts_with_deleted_copies(warehouse).drop("run_no"))
 
@@ -148,32 +183,32 @@ def dedupe_fact_rows(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
 def rebuild_changed_years(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = "2025-01-01"
 ) -> DataFrame:
-    """Store the early facts, rebuild only the years that the later rows touch, and sum up the table."""
+    """Rebuild only the years that the later rows touch, and sum up. Without a star, the early rows make one first."""
     warehouse, everything = Warehouse(spark, warehouse_dir), read_delivery(spark, data_dir)
-    fact_table.append_facts(warehouse, turnover_facts(everything.where(before(cutoff))), run_no=1)
-    fact_table.rebuild_touched_years(warehouse, everything, everything.where(~before(cutoff)), run_no=2)
+    if not fact_table.fact_writes(warehouse):
+        refresh.refresh_star(warehouse, everything.where(before(cutoff)))
+    run_no = maintenance.rebuild_years(warehouse, everything, everything.where(~before(cutoff)))
     markets = warehouse.read(FACT_TURNOVER).groupBy("report_year", "activity_code")
-    return decimals_as_doubles(markets.agg((F.max("run_no") == 2).alias("rebuilt"), *_fact_totals()))
+    return decimals_as_doubles(markets.agg((F.max("run_no") == run_no).alias("rebuilt"), *_fact_totals()))
 
 
 def upsert_facts(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Merge two deliveries into the table of current facts, and show what the second did to each row."""
-    warehouse, everything = Warehouse(spark, warehouse_dir), read_delivery(spark, data_dir)
-    for delivery_no, part in enumerate((before(cutoff), ~before(cutoff)), start=1):
-        corrections.merge_facts(warehouse, everything.where(part), delivery_no)
-    return decimals_as_doubles(corrections.changes_of(warehouse, corrections.CURRENT_FACTS, delivery_no=2))
+    warehouse = replay_warehouse(spark, warehouse_dir, corrections.CURRENT_FACTS)
+    everything = read_delivery(spark, data_dir)
+    maintenance.merge_facts(warehouse, everything.where(before(cutoff)), "replay-1")
+    return decimals_as_doubles(maintenance.merge_facts(warehouse, everything.where(~before(cutoff)), "replay-2"))
 
 
 def upsert_tax_declarations(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Merge two deliveries into the table of current declarations, and show what the second did to each row."""
-    warehouse, tax = Warehouse(spark, warehouse_dir), tax_in(spark, data_dir)
-    for delivery_no, part in enumerate((before(cutoff), ~before(cutoff)), start=1):
-        corrections.merge_declarations(warehouse, tax.where(part), delivery_no)
-    return decimals_as_doubles(corrections.changes_of(warehouse, corrections.DECLARATIONS, delivery_no=2))
+    warehouse, tax = replay_warehouse(spark, warehouse_dir, corrections.DECLARATIONS), tax_in(spark, data_dir)
+    maintenance.merge_declarations(warehouse, tax.where(before(cutoff)), "replay-1")
+    return decimals_as_doubles(maintenance.merge_declarations(warehouse, tax.where(~before(cutoff)), "replay-2"))
 
 
 def delete_superseded_reports(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -201,11 +236,12 @@ def company_lookup_sql(
     sql: str = COMPANY_LOOKUP,
 ) -> DataFrame:
     """One company's revenue per activity and year, asked in SQL over the star with bound parameters."""
-    star = star_in(spark, data_dir)
+    star = current_star_in(spark, data_dir)
     return decimals_as_doubles(query_star(star, sql, {"registry_code": registry_code, "years": list(years)}))
 
 
-def _load_twice(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, cutoff: str) -> DataFrame:
+def _load_twice(warehouse_dir: str | None, dimension: Dimension, rows: DataFrame, cutoff: str) -> DataFrame:
+    warehouse = replay_warehouse(rows.sparkSession, warehouse_dir, dimension.table)
     load_dimension(warehouse, dimension, rows.where(before(cutoff)), run_no=1)
     load_dimension(warehouse, dimension, rows, run_no=2)
     return warehouse.read(dimension.table)

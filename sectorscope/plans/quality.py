@@ -1,7 +1,5 @@
 """Jobs that check the typed input before and after it reaches the star."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +7,10 @@ from sectorscope.analytics import quality
 from sectorscope.operators.frames import decimals_as_doubles, stack
 from sectorscope.plans.common import CUTOFF, facts_in, lines_in, reports_in
 from sectorscope.sources.inputs import read_delivery, read_input
+from sectorscope.warehouse import TableSpec, Warehouse
+from sectorscope.warehouse.previews import PREVIEW_COLUMNS, preview_tables
 
-log = logging.getLogger(__name__)
+STAGING_PREVIEW = TableSpec("staging_preview", PREVIEW_COLUMNS)
 
 # What should identify a row of each table, although nothing enforces it.
 INTENDED_KEYS = {
@@ -20,14 +20,18 @@ INTENDED_KEYS = {
 }
 
 
-def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, nulls and distinct values of every staged column. Five rows of each table go to the log."""
-    profiles = []
-    for table in INTENDED_KEYS:
-        rows = _staged_values(spark, data_dir, table)
-        log.info("rows of %s: %s", table, quality.preview(rows))
-        profiles.append(quality.profile_columns(rows).select(F.lit(table).alias("table_name"), "*"))
-    return stack(profiles)
+def staging_profile(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Type, nulls and distinct values of every staged column. The `staging_preview` is stored as a table."""
+    Warehouse(spark, warehouse_dir).table(STAGING_PREVIEW).replace(staging_preview(spark, data_dir))
+    return stack(
+        quality.profile_columns(_staged_values(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
+        for table in INTENDED_KEYS
+    )
+
+
+def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema, size and any five rows of each staged table, cell by cell."""
+    return preview_tables({table: _staged_values(spark, data_dir, table) for table in INTENDED_KEYS})
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from sectorscope.operators.frames import decimals_as_doubles
 from sectorscope.plans.common import reports_in
 from sectorscope.sources.inputs import stream_input
 from sectorscope.streaming import files, register, tax
+from sectorscope.streaming.logs import current_rows
 from sectorscope.warehouse import Warehouse
 from sectorscope.warehouse.layout import FACT_REVENUE, STG_TAX
 
@@ -20,7 +21,8 @@ def stream_tax_file_loads(spark: SparkSession, data_dir: str, *, warehouse_dir:
     """Load tax files into staging as they arrive, and sum up the staged records per file."""
     warehouse = Warehouse(spark, warehouse_dir)
     files.follow_downloads(warehouse, stream_input(spark, data_dir, "tax_files"), TAX_FEED)
-    per_file = warehouse.read(STG_TAX).groupBy("file_name", "file_id", "tax_year", "tax_quarter")
+    staged = files.followed_rows(warehouse, TAX_FEED, STG_TAX)
+    per_file = staged.groupBy("file_name", "file_id", "tax_year", "tax_quarter")
     return decimals_as_doubles(per_file.agg(F.count("*").alias("record_count"), F.sum("turnover").alias("turnover")))
 
 
@@ -28,28 +30,28 @@ def stream_annual_tax_turnover(spark: SparkSession, data_dir: str, *, warehouse_
     """Keep each company's yearly tax turnover current."""
     warehouse = Warehouse(spark, warehouse_dir)
     tax.track_annual_totals(warehouse, stream_input(spark, data_dir, "tax_quarters"))
-    return decimals_as_doubles(warehouse.read(tax.ANNUAL_TOTALS))
+    return decimals_as_doubles(current_rows(warehouse, tax.ANNUAL_TOTALS))
 
 
 def stream_current_companies(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Keep each company's newest name and county current."""
     warehouse = Warehouse(spark, warehouse_dir)
     tax.track_companies(warehouse, stream_input(spark, data_dir, "tax_quarters"))
-    return warehouse.read(tax.CURRENT_COMPANIES)
+    return current_rows(warehouse, tax.CURRENT_COMPANIES)
 
 
 def stream_completed_tax_years(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Keep a list of the company-years that have all four quarters, and so can be compared with a report."""
     warehouse = Warehouse(spark, warehouse_dir)
     tax.track_completed_years(warehouse, stream_input(spark, data_dir, "tax_quarters"))
-    return warehouse.read(tax.COMPLETED_YEARS)
+    return current_rows(warehouse, tax.COMPLETED_YEARS)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Keep count of the rows, missing values and late quarters in every ten minutes of tax loading."""
     warehouse = Warehouse(spark, warehouse_dir)
     tax.monitor_loads(warehouse, stream_input(spark, data_dir, "tax_quarters"))
-    return warehouse.read(tax.LOAD_WINDOWS)
+    return current_rows(warehouse, tax.LOAD_WINDOWS)
 
 
 def stream_fact_join(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -67,4 +69,4 @@ def stream_sector_leaders(
     warehouse = Warehouse(spark, warehouse_dir)
     lines = stream_input(spark, data_dir, "revenue_lines")
     register.track_sector_leaders(warehouse, lines, reports_in(spark, data_dir), k)
-    return decimals_as_doubles(warehouse.read(register.SECTOR_LEADERS))
+    return decimals_as_doubles(warehouse.read(register.SECTOR_LEADERS).drop("bucket"))

@@ -6,9 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.analytics import coefficients, quarters, sketches
+from sectorscope.functions.periods import before
+from sectorscope.ingest.records import read_downloads
 from sectorscope.operators.frames import decimals_as_doubles
-from sectorscope.plans.common import BASE_YEARS, facts_in, stakes_in, star_in, tax_in
+from sectorscope.plans.common import (
+    BASE_YEARS,
+    DOWNLOAD_CUTOFF,
+    DOWNLOAD_TABLES,
+    downloads_in,
+    facts_in,
+    replay_warehouse,
+    stakes_in,
+    star_in,
+    tax_in,
+)
+from sectorscope.star.quarterly import run_quarter
 from sectorscope.warehouse import Warehouse
+from sectorscope.warehouse.layout import STAR
 
 
 def annual_tax_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +73,23 @@ def coefficient_table(
 ) -> DataFrame:
     """Store and return each company's coefficient over the latest report years, each year counted once."""
     table = Warehouse(spark, warehouse_dir).table(coefficients.COEFFICIENTS)
-    table.replace(coefficients.latest_coefficients(facts_in(spark, data_dir), tax_in(spark, data_dir), year_count))
+    facts, tax, companies = facts_in(spark, data_dir), tax_in(spark, data_dir), star_in(spark, data_dir).dim_company
+    table.replace(coefficients.latest_coefficients(facts, tax, companies, year_count))
     return decimals_as_doubles(table.read())
 
 
+def warehouse_coefficients(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, cutoff: str = DOWNLOAD_CUTOFF
+) -> DataFrame:
+    """Load the early downloads and then all, and store each company's coefficient from the warehouse alone."""
+    root = replay_warehouse(spark, warehouse_dir, *STAR).root
+    for fetched in (before(cutoff, "fetched_at"), F.lit(True)):
+        downloads = {feed: downloads_in(spark, data_dir, feed).where(fetched) for feed in DOWNLOAD_TABLES}
+        readings = [read_downloads(files, feed) for feed, files in downloads.items()]
+        run_quarter(Warehouse(spark, root), readings, all_tax=True)
+    return coefficient_table(spark, root, warehouse_dir=root)
+
+
 def coefficient_backtest(
     spark: SparkSession, data_dir: str, *, year_count: int = 2, tolerance: float = 0.1
 ) -> DataFrame:

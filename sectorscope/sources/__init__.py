@@ -4,6 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The file decoders are the only code that runs in Python workers. Sending them along with their
-# tasks means that executors don't need this package installed.
+# The file decoders travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

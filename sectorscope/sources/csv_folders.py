@@ -1,56 +1,131 @@
-"""Folders of plain CSV files of any size, through Spark's own splittable reader.
+"""Folders of plain CSV files of any size, read by the grammar of `delimited` with many tasks per file.
 
-Spark applies one schema to all files by position, which misreads a file whose columns are in
-another order. So the files are scanned into anonymous columns, and each row picks its fields by
-the header of its own file.
+A task that starts in the middle of a file can't know whether it is inside a quoted field. So it cuts
+its lines into chunks and reads each both ways. A scan over those small summaries settles every chunk's
+true state and first record number. The chunks are then cut into records independently, and the few
+records that cross a chunk's end are put together from their pieces.
 """
 
-from collections.abc import Sequence
+import codecs
+import functools
+import io
+import itertools
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sectorscope.operators.joins import lookup
 from sectorscope.schemas import SOURCE_FILE
 from sectorscope.scratch import materialize
-from sectorscope.sources.delimited import header_names
-from sectorscope.sources.downloads import source_file
+from sectorscope.sources.decoding import decode_files, decode_rows
+from sectorscope.sources.delimited import BLOCK_CHARS, DEFAULT_ENCODING, ends_in_quotes, header_names, without_line_end
+from sectorscope.sources.downloads import discover_files, source_file
 
+# A chunk's `place` rises through its file. The arrays hold a value for a start outside and inside quotes.
+_CHUNK_KEY = {"file_id": "bigint", "place": "bigint"}
+_CHUNK = _CHUNK_KEY | {"text": "string", "bytes": "bigint", "ends_open": "array<int>", "begun": "array<int>"}
+_PIECE = _CHUNK_KEY | {"first_record_no": "bigint", "records": "array<string>"}
 
-def scan_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv", multi_line: bool = False) -> DataFrame:
-    """Every record of the matching UTF-8 files as an array of `fields`, beside its file's `header`.
 
-    Each file also gives one row with null fields, so that a file without records shows too.
-    Set `multi_line` if quoted fields may hold line breaks; each file is then read by one task.
+def folder_blocks(
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    wanted: Column,
+    encoding: str = DEFAULT_ENCODING,
+    block_bytes: int = BLOCK_CHARS,
+) -> DataFrame:
+    """`delimited.record_blocks` for the matching files whose `file_name` is `wanted`.
+
+    The encoding must write a line feed as the single byte that ASCII does.
     """
-    headers = materialize(_headers(spark, folder, pattern))
-    # One column more than the widest header lets an overlong record show.
-    columns = [f"field_{index}" for index in range((headers.agg(F.max(F.size("header"))).first()[0] or 0) + 1)]
-    records = spark.read.schema(", ".join(f"{name} string" for name in columns)).csv(
-        folder, sep=";", escape='"', header=True, multiLine=multi_line, pathGlobFilter=pattern
+    files = discover_files(spark, folder, pattern).where(wanted).select(*SOURCE_FILE, "size_bytes")
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).select(
+        *source_file(), "_metadata.file_block_start", F.col("value").cast("binary")
+    )
+    # The line reader has already skipped a byte-order mark.
+    summarise = functools.partial(_summarise, encoding.removesuffix("-sig"), block_bytes)
+    chunks = materialize(decode_rows(lines.where(wanted).drop("file_name"), summarise, _CHUNK, batch_rows=16))
+    states = materialize(_settle(chunks.drop("text").join(files, "file_id")))
+
+    texts = chunks.select(*_CHUNK_KEY, "text")
+    openings = _assembled(texts, states.where("records_before <= 1")).where("first_record_no = 0")
+    headers = openings.select("file_id", F.get("records", 0).alias("header"))
+    unclosed = states.dropna(subset="unclosed_no").select("file_id", F.lit("malformed").alias("problem")).distinct()
+    described = materialize(files.join(headers, "file_id", "left").join(unclosed, "file_id", "left"))
+
+    blocks = _assembled(texts, states).where("first_record_no > 0")
+    every = blocks.unionByName(described.select("file_id"), allowMissingColumns=True)
+    return lookup(every, described.drop("size_bytes"), ["file_id"]).withColumn("header", header_names(F.col("header")))
+
+
+def _summarise(encoding: str, block_bytes: int, rows: Iterator[list]) -> Iterator[tuple]:
+    for (file_id, place), split in itertools.groupby(rows, key=lambda row: row[:2]):
+        chunk = bytearray()
+        for row in itertools.chain(split, [None]):
+            chunk += row[2] + b"\n" if row else b""
+            if len(chunk) >= (block_bytes if row else 1):
+                text = chunk.decode(encoding, errors="replace")
+                readings = [_read(text, starts_open) for starts_open in (False, True)]
+                begun = [len(records) - continued for continued, (records, _) in enumerate(readings)]
+                yield file_id, place, text, len(chunk), [int(is_open) for _, is_open in readings], begun
+                place, chunk = place + 1, bytearray()
+
+
+def _settle(chunks: DataFrame) -> DataFrame:
+    """Each chunk's state at its start, and the number of any record in its file that never closes.
+
+    A chunk either fixes the state, keeps it or swaps it. So the state after a chunk is the last
+    fixed one, swapped as often as the chunks since then have done.
+    """
+    whole = Window.partitionBy("file_id")
+    so_far = whole.orderBy("place")
+    from_outside, from_inside = F.col("ends_open")[0], F.col("ends_open")[1]
+    counted = chunks.withColumn("swaps", F.count_if(from_outside > from_inside).over(so_far))
+    fixed = F.last(F.when(from_outside == from_inside, from_outside + F.col("swaps")), ignorenulls=True).over(so_far)
+    ended = counted.withColumn("state", ((F.zeroifnull(fixed) + F.col("swaps")) % 2).cast("int"))
+    started = ended.withColumn("starts_open", F.lag("state", default=0).over(so_far))
+
+    begun = F.get("begun", F.col("starts_open"))
+    # Every line was given a line feed. The byte count shows whether the file's last line had none.
+    lacks_line_end = (F.sum("bytes").over(whole) - F.col("size_bytes")).isin(1, 1 - len(codecs.BOM_UTF8))
+    return started.select(
+        *_CHUNK_KEY,
+        "starts_open",
+        (F.sum(begun).over(so_far) - begun).alias("records_before"),
+        F.when(F.max_by("state", "place").over(whole) == 1, F.sum(begun).over(whole) - 1).alias("unclosed_no"),
+        (lacks_line_end & (F.col("place") == F.max("place").over(whole))).alias("lacks_line_end"),
     )
-    headed = records.select(*source_file(), F.array(columns).alias("fields")).join(headers, list(SOURCE_FILE), "left")
-    return headed.unionByName(headers, allowMissingColumns=True)
 
 
-def name_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give scanned records the columns of `delimited.split_records`. They have no `record_no`."""
+def _assembled(texts: DataFrame, states: DataFrame) -> DataFrame:
+    """Blocks of whole `records`. The header is a block by itself, with the number 0."""
+    pieces = decode_files(texts.join(states, list(_CHUNK_KEY)), _cut, _PIECE, batch_rows=64)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "records")))["records"]
+    gathered = pieces.groupBy("file_id", "first_record_no").agg(in_order.alias("records"))
+    joined = F.array(F.array_join(F.flatten("records"), ""))
+    return gathered.withColumn("records", F.when(F.size("records") > 1, joined).otherwise(F.get("records", 0)))
 
-    def field(name: str) -> Column:
-        return F.get("fields", (F.array_position("header", name) - 1).cast("int")).alias(name)
 
-    columns = {
-        "record_no": F.lit(None).cast("bigint"),
-        "record": F.array_join(F.slice("fields", 1, F.size("header")), ";", ""),
-        "too_wide": F.array_join(F.slice("fields", F.size("header") + 1, F.size("fields")), "") != "",
-        "raw": F.struct(*map(field, names)),
-    }
-    return records.withColumns(columns).drop("fields", "header")
+def _cut(
+    file_id: int, place: int, text: str, starts_open: int, before: int, unclosed_no: int | None, lacks_line_end: bool
+) -> Iterator[tuple]:
+    """A chunk's first record, its last, and those between. What belongs to an unclosed record is left out."""
+    records, _ = _read(text[:-1] if lacks_line_end else text, bool(starts_open))
+    first_no = before - starts_open
+    for start, end in itertools.pairwise(sorted({0, 1, len(records) - 1, len(records)}) if records else ()):
+        if first_no + start != unclosed_no:
+            yield file_id, place, first_no + start, records[start:end]
 
 
-def _headers(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Each file's first non-empty line, found in the first split of the file."""
-    lines = spark.read.text(folder, pathGlobFilter=pattern).where(F.col("_metadata.file_block_start") == 0)
-    place = F.monotonically_increasing_id().alias("place")
-    ordered = lines.where(F.col("value") != "").select(*source_file(), "value", place)
-    first_line = F.ltrim(F.make_valid_utf8(F.min_by("value", "place")), F.lit("\N{BYTE ORDER MARK}"))
-    return ordered.groupBy(*SOURCE_FILE).agg(header_names(first_line).alias("header"))
+def _read(text: str, is_open: bool) -> tuple[list[str], bool]:
+    """A chunk's records, of which the first and last may be only parts, and whether it ends inside quotes."""
+    records, pending = [], []
+    for line in io.StringIO(text, newline="\n"):
+        pending.append(line)
+        is_open = ends_in_quotes(is_open, line)
+        if not is_open:
+            records.append(without_line_end("".join(pending)))
+            pending = []
+    return list(filter(None, [*records, "".join(pending)])), is_open

@@ -23,13 +23,21 @@ def decode_files(
     Output leaves in Arrow batches of `batch_rows` while the decoder is still reading, so a file
     may unpack to far more than fits in memory.
     """
+    return decode_rows(
+        files, lambda rows: itertools.chain.from_iterable(itertools.starmap(decoder, rows)), columns, batch_rows
+    )
+
+
+def decode_rows(
+    source: DataFrame, decoder: Callable[[Iterator[list]], Iterator[tuple]], columns: Columns, batch_rows: int
+) -> DataFrame:
+    """Like `decode_files`, for a `decoder` that reads all of a task's rows in order."""
     schema = StructType.fromDDL(ddl(columns))
     arrow_schema = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
-        outputs = itertools.chain.from_iterable(itertools.starmap(decoder, inputs))
+        outputs = decoder([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
         while rows := list(itertools.islice(outputs, batch_rows)):
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    return files.mapInArrow(decode, schema)
+    return source.mapInArrow(decode, schema)

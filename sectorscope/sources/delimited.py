@@ -74,7 +74,7 @@ def read_headers(files: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFram
 
     def first_record(file_id: int, content: bytes) -> Iterator[tuple]:
         try:
-            yield file_id, next(_records(io.BytesIO(content), encoding), None)
+            yield file_id, next(_records(lambda: _lines(io.BytesIO, content, encoding)), None)
         except BadFile:
             yield file_id, None
 
@@ -88,6 +88,17 @@ def header_names(record: Column) -> Column:
     return F.coalesce(_fields(record), F.array())
 
 
+def ends_in_quotes(starts_in_quotes: bool, line: str) -> bool:
+    """Whether a quoted field is open at the end of a line. A line that continues one reads like one that opens it."""
+    if '"' not in line:
+        return starts_in_quotes
+    return not _CLOSED_RECORD.fullmatch('"' + line if starts_in_quotes else line)
+
+
+def without_line_end(text: str) -> str:
+    return text[:-2] if text.endswith("\r\n") else text.removesuffix("\n")
+
+
 def _fields(record: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"))
     return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ";"))
@@ -103,32 +114,44 @@ def _cut(
 ) -> Iterator[tuple]:
     header, first_record_no, block, chars, problem = None, 1, [], 0, None
     try:
-        with opener(content) as stream:
-            records = _records(stream, encoding)
-            header = next(records, None)
-            for record in records:
-                block.append(record)
-                chars += len(record)
-                if chars >= block_chars:
-                    yield file_id, file_name, header, first_record_no, block, None
-                    first_record_no, block, chars = first_record_no + len(block), [], 0
+        records = _records(lambda: _lines(opener, content, encoding), block_chars)
+        header = next(records, None)
+        for record in records:
+            block.append(record)
+            chars += len(record)
+            if chars >= block_chars:
+                yield file_id, file_name, header, first_record_no, block, None
+                first_record_no, block, chars = first_record_no + len(block), [], 0
     except BadFile as error:
         problem = str(error)
     yield file_id, file_name, header, first_record_no, block, problem
 
 
-def _records(stream: IO[bytes], encoding: str) -> Iterator[str]:
-    """The non-empty records of a stream, without their line ends."""
-    unclosed: list[str] = []
-    for line in io.TextIOWrapper(stream, encoding, errors="replace", newline="\n"):
-        if unclosed or '"' in line:
-            # A line that continues a quoted field reads like one that opens it.
-            closes = _CLOSED_RECORD.fullmatch('"' + line if unclosed else line)
-            unclosed.append(line)
-            if not closes:
-                continue
-            line, unclosed = "".join(unclosed), []
-        if record := line[:-2] if line.endswith("\r\n") else line.removesuffix("\n"):
+def _lines(opener: Opener, content: bytes, encoding: str) -> Iterator[str]:
+    with opener(content) as stream:
+        yield from io.TextIOWrapper(stream, encoding, errors="replace", newline="\n")
+
+
+def _records(read_lines: Callable[[], Iterator[str]], patience: int = BLOCK_CHARS) -> Iterator[str]:
+    """The non-empty records of a file, without their line ends.
+
+    Once an open quote has run for `patience` characters, a second reader checks that the file's quotes
+    do close. So one that never does can't pull the rest of the file into memory.
+    """
+    pending: list[str] = []
+    pending_chars, is_checked = 0, False
+    for line in read_lines():
+        if ends_in_quotes(bool(pending), line):
+            pending.append(line)
+            pending_chars += len(line)
+            if pending_chars > patience and not is_checked:
+                if functools.reduce(ends_in_quotes, read_lines(), False):
+                    break
+                is_checked = True
+            continue
+        if pending:
+            line, pending, pending_chars = "".join([*pending, line]), [], 0
+        if record := without_line_end(line):
             yield record
-    if unclosed:
+    if pending:
         raise BadFile("malformed")

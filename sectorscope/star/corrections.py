@@ -1,6 +1,6 @@
 """Tables in which a correction replaces the old value, where the star would keep both.
 
-Deliveries are numbered by the caller. Rows remember the deliveries that inserted and last
+`maintenance` numbers the deliveries. Rows remember the deliveries that inserted and last
 changed them, and merging a delivery a second time changes nothing.
 """
 

@@ -62,11 +62,15 @@ ACTIVITY = Dimension(DIM_ACTIVITY, activities, KEYLESS_LINES)
 def load_dimension(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, run_no: int) -> int:
     """Insert the members that aren't stored yet; set aside the rows with a null key and count them."""
     members = dimension.members(rows).withColumn("run_no", F.lit(run_no))
-    keyless, _ = run_together(
+    run_together(
         warehouse.spark,
         lambda: set_aside_keyless(warehouse, dimension, rows, run_no),
         lambda: insert_absent(warehouse.table(dimension.table), members),
     )
+    keyless = warehouse.read(dimension.set_aside).where(F.col("run_no") == run_no).count()
+    if keyless:
+        table_name = dimension.set_aside.name
+        log.warning("run %d: %d rows with a null %s went to %s", run_no, keyless, dimension.key, table_name)
     return keyless
 
 
@@ -75,11 +79,7 @@ def new_members(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, run
     return absent_rows(warehouse.table(dimension.table), dimension.members(rows)).withColumn("run_no", F.lit(run_no))
 
 
-def set_aside_keyless(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, run_no: int) -> int:
-    """Store the run's rows that can't give a member, and report their number."""
-    table, run = warehouse.table(dimension.set_aside), F.lit(run_no)
-    table.replace_partitions(rows.where(F.isnull(dimension.key)).withColumn("run_no", run).hint("rebalance"), [run_no])
-    keyless = table.read().where(F.col("run_no") == run).count()
-    if keyless:
-        log.warning("run %d: %d rows with a null %s went to %s", run_no, keyless, dimension.key, table.spec.name)
-    return keyless
+def set_aside_keyless(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, run_no: int) -> None:
+    """Store the run's rows that can't give a member."""
+    keyless = rows.where(F.isnull(dimension.key)).withColumn("run_no", F.lit(run_no))
+    warehouse.table(dimension.set_aside).replace_partitions(keyless, [run_no])

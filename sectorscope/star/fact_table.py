@@ -1,5 +1,8 @@
 """Writing to the stored fact table: appending, removing copies and stale facts, and rebuilding."""
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,19 +12,45 @@ from sectorscope.operators.keys import check_ids, stamps_to_ids, with_stamps
 from sectorscope.schemas import REVENUE_FACT, TURNOVER_FACT
 from sectorscope.scratch import checkpoint, materialize
 from sectorscope.sources.inputs import Delivery
-from sectorscope.star.facts import turnover_facts
+from sectorscope.star.facts import turnover_facts, with_tax_turnover
 from sectorscope.warehouse import TableSpec, Warehouse
 from sectorscope.warehouse.changes import delete_matching
-from sectorscope.warehouse.layout import FACT_TURNOVER
+from sectorscope.warehouse.layout import FACT_TAX, FACT_TURNOVER
 
 DELETED_COPIES = TableSpec("deleted_fact_copies", {"id": "bigint", "kept_id": "bigint"}, key=("id",))
 
 _VALUES = list(TURNOVER_FACT)
+_LABEL = re.compile(r"run(?P<run_no>\d+)-?(?P<name>.*?)(?:_ids(?P<start>\d+)-(?P<stop>\d+))?")
+
+
+class FactWrite(NamedTuple):
+    """A run's write to the fact table. Its label commits with the rows, so ids can continue without a scan."""
+
+    run_no: int
+    name: str
+    ids: range
+
+    @property
+    def label(self) -> str:
+        return f"run{self.run_no}-{self.name}_ids{self.ids.start}-{self.ids.stop}"
+
+
+def fact_writes(warehouse: Warehouse) -> dict[int, FactWrite]:
+    """The completed writes by run number."""
+    labels = warehouse.table(FACT_TURNOVER).labels() if warehouse.has(FACT_TURNOVER) else ()
+    parts = (match.groups("0") for match in map(_LABEL.fullmatch, labels) if match)
+    return {int(run): FactWrite(int(run), name, range(int(start), int(stop))) for run, name, start, stop in parts}
+
 
+def next_run_number(warehouse: Warehouse) -> int:
+    return max(fact_writes(warehouse), default=0) + 1
 
-def append_facts(warehouse: Warehouse, facts: DataFrame, run_no: int) -> None:
+
+def append_facts(warehouse: Warehouse, facts: DataFrame, run_no: int, name: str = "") -> None:
     """Append all the rows under ids that continue from the stored ones. A run appends only once."""
-    warehouse.table(FACT_TURNOVER).append(_numbered(warehouse, facts, run_no), f"run{run_no}")
+    if run_no not in fact_writes(warehouse):
+        numbered, write = with_next_ids(warehouse, checkpoint(with_stamps(facts)), run_no, name)
+        warehouse.table(FACT_TURNOVER).append(numbered, write.label)
 
 
 def unseen_facts(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -33,13 +62,12 @@ def unseen_facts(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     return join_null_safe(facts, stored, _VALUES, "left_anti")
 
 
-def with_next_ids(warehouse: Warehouse, stamped: DataFrame, run_no: int) -> DataFrame:
-    """Stamped facts under checked ids that follow all those in use, the deleted copies' included."""
-    holders = [warehouse.table(spec) for spec in (FACT_TURNOVER, DELETED_COPIES) if warehouse.has(spec)]
-    last_ids = [table.read().agg(F.max("id")).first()[0] for table in holders if table.has_files()]
-    numbered = stamps_to_ids(stamped, after=max(filter(None, last_ids), default=0))
-    check_ids(numbered)
-    return numbered.withColumn("run_no", F.lit(run_no))
+def with_next_ids(warehouse: Warehouse, stamped: DataFrame, run_no: int, name: str) -> tuple[DataFrame, FactWrite]:
+    """Stamped facts under checked ids that follow all those ever handed out, and the write to label them with."""
+    first_id = _next_id(warehouse)
+    numbered = stamps_to_ids(stamped, after=first_id - 1)
+    ids = range(first_id, first_id + check_ids(numbered))
+    return numbered.withColumn("run_no", F.lit(run_no)), FactWrite(run_no, name, ids)
 
 
 def delete_copies(warehouse: Warehouse) -> None:
@@ -66,17 +94,21 @@ def facts_with_deleted_copies(warehouse: Warehouse) -> DataFrame:
 
 
 def delete_stale_facts(warehouse: Warehouse) -> None:
-    """Of stored facts that differ only in their tax turnover, keep the one that was added last.
+    """Of stored facts that differ only in their tax turnover, keep the one that has the current total.
 
-    This undoes the double counting of appending refreshes. Unlike a rebuild it needs no input,
-    and the remaining facts keep their ids. A total that returns to an earlier amount adds no
-    fact, so only a rebuild brings that amount back.
+    This undoes the double counting of appending refreshes, also where a total has returned to an
+    earlier amount. If no version has the current total, the one added last stays. Unlike a rebuild
+    it needs no input, and the remaining facts keep their ids.
     """
     table, same_revenue = warehouse.table(FACT_TURNOVER), list(REVENUE_FACT)
-    facts = table.read()
-    repeated = facts.groupBy(same_revenue).agg(F.max("id").alias("newest_id"), F.count("*").alias("versions"))
-    versions = join_null_safe(facts, repeated.where(F.col("versions") > 1), same_revenue)
-    delete_matching(table, materialize(versions.where(F.col("id") < F.col("newest_id")).select("id", "report_year")))
+    facts = table.read().withColumnRenamed("tax_turnover", "carried")
+    repeated = facts.groupBy(same_revenue).count().where(F.col("count") > 1)
+    versions = materialize(
+        with_tax_turnover(join_null_safe(facts, repeated, same_revenue), warehouse.table(FACT_TAX).read())
+    )
+    precedence = F.struct(F.col("carried").eqNullSafe(F.col("tax_turnover")), "id")
+    kept = versions.groupBy(same_revenue).agg(F.max(precedence)["id"].alias("id"))
+    delete_matching(table, materialize(versions.join(kept, "id", "left_anti").select("id", "report_year")))
 
 
 def rebuild_touched_years(warehouse: Warehouse, everything: Delivery, late: Delivery, run_no: int) -> list[int | None]:
@@ -92,9 +124,15 @@ def rebuild_touched_years(warehouse: Warehouse, everything: Delivery, late: Deli
     years = distinct_values(stack(rows.select("report_year") for rows in affected), "report_year")
     reports = everything.reports.where(is_among("report_year", years))
     narrowed = Delivery(everything.tax.where(is_among("tax_year", years)), everything.lines, reports)
-    warehouse.table(FACT_TURNOVER).replace_partitions(_numbered(warehouse, turnover_facts(narrowed), run_no), years)
+    numbered, write = with_next_ids(warehouse, checkpoint(with_stamps(turnover_facts(narrowed))), run_no, "years")
+    warehouse.table(FACT_TURNOVER).replace_partitions(numbered, years, write.label)
     return years
 
 
-def _numbered(warehouse: Warehouse, facts: DataFrame, run_no: int) -> DataFrame:
-    return with_next_ids(warehouse, checkpoint(with_stamps(facts)), run_no)
+def _next_id(warehouse: Warehouse) -> int:
+    if recorded := max((write.ids.stop for write in fact_writes(warehouse).values()), default=0):
+        return recorded
+    # Only a table whose labels name no ids yet has to be scanned.
+    holders = [warehouse.table(spec) for spec in (FACT_TURNOVER, DELETED_COPIES) if warehouse.has(spec)]
+    last_ids = [table.read().agg(F.max("id")).first()[0] for table in holders if table.has_files()]
+    return max(filter(None, last_ids), default=0) + 1

@@ -1,7 +1,9 @@
 """The quarterly job from end to end: files, staging, star."""
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from sectorscope.ingest.records import Reading
 from sectorscope.ingest.staging import stage_files
@@ -9,31 +11,45 @@ from sectorscope.session import run_together
 from sectorscope.sources.inputs import Delivery
 from sectorscope.star.refresh import Mode, refresh_star
 from sectorscope.warehouse import Warehouse
-from sectorscope.warehouse.layout import STAGED, STAGING
+from sectorscope.warehouse.layout import DIM_ACTIVITY, DIM_COMPANY, STAGED, STAGING
+from sectorscope.warehouse.previews import preview_tables
+
+PreviewHandler = Callable[[DataFrame], None]
 
 
 class StagingIncomplete(RuntimeError):
     """Modelling was started before all staging tables had been loaded."""
 
 
-def run_quarter(warehouse: Warehouse, readings: Sequence[Reading], mode: Mode = "append") -> int:
+def run_quarter(
+    warehouse: Warehouse,
+    readings: Sequence[Reading],
+    mode: Mode = "append",
+    all_tax: bool = False,
+    on_preview: PreviewHandler | None = None,
+) -> int:
     """Stage the tax and the register files side by side, then refresh the star. Returns the run's number.
 
     Running it again over the same files, after a success or after a stop at any stage, leaves
-    the same star.
+    the same star. `mode` and `all_tax` are those of `refresh_star`. `on_preview` is handed the
+    `preview_tables` of staging and both dimensions, which stay readable after staging is dropped.
     """
     # What a stopped run left in staging must not pass for one half of this run's load.
     warehouse.drop(*STAGING)
     run_together(warehouse.spark, *(functools.partial(stage_files, warehouse, reading) for reading in readings))
-    return model_staged_files(warehouse, mode)
+    return model_staged_files(warehouse, mode, all_tax, on_preview)
 
 
-def model_staged_files(warehouse: Warehouse, mode: Mode = "append") -> int:
+def model_staged_files(
+    warehouse: Warehouse, mode: Mode = "append", all_tax: bool = False, on_preview: PreviewHandler | None = None
+) -> int:
     """Refresh the star from the staged files and drop them; for schedules that run the loads as tasks of their own."""
     # Facts built while the tax load is missing would be stored, for good, without their turnover.
     missing = [spec.name for spec in STAGING if not warehouse.has(spec, STAGED)]
     if missing:
         raise StagingIncomplete(f"load {', '.join(missing)} before refreshing the star")
-    run_no = refresh_star(warehouse, Delivery(*map(warehouse.read, STAGING)), mode)
+    run_no = refresh_star(warehouse, Delivery(*map(warehouse.read, STAGING)), mode, all_tax)
+    if on_preview:
+        on_preview(preview_tables({spec.name: warehouse.read(spec) for spec in (*STAGING, DIM_COMPANY, DIM_ACTIVITY)}))
     warehouse.drop(*STAGING)
     return run_no

@@ -1,6 +1,7 @@
 """The refresh: from a delivery to an updated star, in three steps.
 
 1. `stage_changes` works out the new companies, activities and facts, and stores them in staging.
+   It also keeps the delivered tax rows, which replace the stored ones of their years.
 2. `publish_changes` checks all their keys, and only then adds them to the star.
 3. `complete_run` records the run and drops staging.
 
@@ -20,10 +21,10 @@ from sectorscope.schemas import TURNOVER_FACT
 from sectorscope.session import run_together
 from sectorscope.sources.inputs import Delivery
 from sectorscope.star.dimensions import ACTIVITY, COMPANY, Dimension, new_members, set_aside_keyless
-from sectorscope.star.fact_table import unseen_facts, with_next_ids
+from sectorscope.star.fact_table import fact_writes, next_run_number, unseen_facts, with_next_ids
 from sectorscope.star.facts import turnover_facts
 from sectorscope.warehouse import TableSpec, Warehouse
-from sectorscope.warehouse.layout import FACT_TURNOVER, RUN
+from sectorscope.warehouse.layout import FACT_TAX, FACT_TURNOVER, RUN
 
 Mode = Literal["append", "rebuild"]
 
@@ -32,13 +33,7 @@ NEW_ACTIVITIES = TableSpec("stg_new_activities", ACTIVITY.table.columns)
 NEW_FACTS = TableSpec("stg_new_facts", TURNOVER_FACT | STAMP)
 STAGED_CHANGES = (NEW_COMPANIES, NEW_ACTIVITIES, NEW_FACTS)
 
-_RUN_COUNTS = {
-    "new_companies": COMPANY.table,
-    "new_activities": ACTIVITY.table,
-    "new_facts": FACT_TURNOVER,
-    "tax_rows_set_aside": COMPANY.set_aside,
-    "lines_set_aside": ACTIVITY.set_aside,
-}
+_RUN_COUNTS = ("new_companies", "new_activities", "new_facts", "tax_rows_set_aside", "lines_set_aside")
 COMPLETED_RUNS = TableSpec("completed_runs", RUN | dict.fromkeys(_RUN_COUNTS, "bigint"), key=("run_no",))
 
 
@@ -53,14 +48,17 @@ class Run(NamedTuple):
         return f"run{self.number}-{self.mode}"
 
 
-def refresh_star(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append") -> int:
+def refresh_star(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append", all_tax: bool = False) -> int:
     """Fold a delivery into the star, after finishing any stopped run, and return the new run's number.
 
     'append' adds unseen facts and never changes one. When a late quarter alters a tax total, the
     old and the new fact then stand side by side. 'rebuild' avoids that by making the fact table
     anew from the delivery, which must then be the whole history.
+
+    A delivery must hold all tax rows of each tax year that it has. Stored tax years that it lacks
+    stay, unless it is a rebuild or `all_tax` says that it has every year.
     """
-    run = stage_changes(warehouse, delivery, mode)
+    run = stage_changes(warehouse, delivery, mode, all_tax)
     publish_changes(warehouse, run)
     complete_run(warehouse, run)
     return run.number
@@ -78,12 +76,12 @@ def resume_refresh(warehouse: Warehouse) -> int | None:
     return run.number
 
 
-def stage_changes(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append") -> Run:
+def stage_changes(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append", all_tax: bool = False) -> Run:
     """Finish any stopped run, then stage what the delivery adds to the star and set aside its rows without a key."""
     if mode not in get_args(Mode):
         raise ValueError(f"mode must be one of {get_args(Mode)}, not {mode!r}")
     resume_refresh(warehouse)
-    run = Run(_next_run_number(warehouse), mode)
+    run = Run(next_run_number(warehouse), mode)
     facts = unseen_facts(warehouse, delivery) if mode == "append" else turnover_facts(delivery)
     changes = {
         NEW_FACTS: with_stamps(facts),
@@ -92,26 +90,40 @@ def stage_changes(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append
     }
     run_together(
         warehouse.spark,
-        *(functools.partial(warehouse.table(spec).replace, rows, run.label) for spec, rows in changes.items()),
+        *(functools.partial(warehouse.table(spec).replace, rows) for spec, rows in changes.items()),
         lambda: set_aside_keyless(warehouse, COMPANY, delivery.tax, run.number),
         lambda: set_aside_keyless(warehouse, ACTIVITY, delivery.lines, run.number),
+        lambda: store_tax(warehouse, delivery.tax, all_tax or mode == "rebuild"),
     )
+    warehouse.table(NEW_FACTS).mark(run.label)
     return run
 
 
+def store_tax(warehouse: Warehouse, tax: DataFrame, all_years: bool) -> None:
+    """Make the rows the content of `FACT_TAX` in their years, or in all."""
+    table = warehouse.table(FACT_TAX)
+    rows = tax if "loaded_at" in tax.columns else tax.withColumn("loaded_at", F.lit(None))
+    if all_years:
+        table.replace(rows)
+    else:
+        table.replace_partitions(rows)
+
+
 def publish_changes(warehouse: Warehouse, run: Run) -> None:
     """Add the staged rows to the star. A `KeyViolation` in any table leaves all three as they were."""
+    if run.number in fact_writes(warehouse):
+        return
 
     def checked(staged: TableSpec, dimension: Dimension) -> DataFrame:
         members = warehouse.read(staged)
         check_primary_key(members, dimension.table.key)
         return members
 
-    companies, activities, facts = run_together(
+    companies, activities, (facts, write) = run_together(
         warehouse.spark,
         lambda: checked(NEW_COMPANIES, COMPANY),
         lambda: checked(NEW_ACTIVITIES, ACTIVITY),
-        lambda: with_next_ids(warehouse, warehouse.read(NEW_FACTS), run.number),
+        lambda: with_next_ids(warehouse, warehouse.read(NEW_FACTS), run.number, run.mode),
     )
     # Dimensions go first, so that a reader never meets a fact whose members are missing.
     run_together(
@@ -121,27 +133,33 @@ def publish_changes(warehouse: Warehouse, run: Run) -> None:
     )
     table = warehouse.table(FACT_TURNOVER)
     if run.mode == "append":
-        table.append(facts, run.label)
-    elif not table.has_batch(run.label):
-        table.replace(facts, run.label)
+        table.append(facts, write.label)
+    else:
+        table.replace(facts, write.label)
 
 
 def complete_run(warehouse: Warehouse, run: Run) -> None:
     """Record in `COMPLETED_RUNS` what the run stored, then drop its staging tables."""
+    counted = {
+        "new_companies": NEW_COMPANIES,
+        "new_activities": NEW_ACTIVITIES,
+        "tax_rows_set_aside": COMPANY.set_aside,
+        "lines_set_aside": ACTIVITY.set_aside,
+    }
     written = stack(
         warehouse.read(spec).where(F.col("run_no") == run.number).select(F.lit(count).alias("kind"))
-        for count, spec in _RUN_COUNTS.items()
+        for count, spec in counted.items()
     )
-    summary = written.agg(*(F.count_if(F.col("kind") == count).alias(count) for count in _RUN_COUNTS))
-    warehouse.table(COMPLETED_RUNS).append(summary.withColumn("run_no", F.lit(run.number)), run.label)
+    summary = written.agg(*(F.count_if(F.col("kind") == count).alias(count) for count in counted)).withColumns(
+        {"run_no": F.lit(run.number), "new_facts": F.lit(len(fact_writes(warehouse)[run.number].ids))}
+    )
+    warehouse.table(COMPLETED_RUNS).append(summary, run.label)
     warehouse.drop(*STAGED_CHANGES)
 
 
-def _next_run_number(warehouse: Warehouse) -> int:
-    return len(warehouse.table(COMPLETED_RUNS).labels()) + 1
-
-
 def _staged_run(warehouse: Warehouse) -> Run | None:
-    number = _next_run_number(warehouse)
-    runs = (Run(number, mode) for mode in get_args(Mode))
-    return next((run for run in runs if all(warehouse.has(spec, run.label) for spec in STAGED_CHANGES)), None)
+    """The run that is wholly staged but not recorded yet. Its facts may or may not have been written."""
+    following = next_run_number(warehouse)
+    runs = (Run(number, mode) for number in (following - 1, following) for mode in get_args(Mode))
+    staged = (run for run in runs if warehouse.has(NEW_FACTS, run.label))
+    return next((run for run in staged if not warehouse.has(COMPLETED_RUNS, run.label)), None)

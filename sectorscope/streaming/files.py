@@ -7,42 +7,56 @@ from pyspark.sql import DataFrame
 from sectorscope.ingest.feeds import Feed
 from sectorscope.ingest.records import read_files
 from sectorscope.ingest.staging import feed_tables
+from sectorscope.operators.joins import lookup
+from sectorscope.operators.ranking import greatest_per_key
 from sectorscope.schemas import SOURCE_FILE
-from sectorscope.scratch import temporary_copy
+from sectorscope.scratch import materialize, temporary_copy
 from sectorscope.session import run_together
 from sectorscope.sources.downloads import DOWNLOAD_ORDER
+from sectorscope.streaming.logs import compact_if_due, current_rows, upsert_batch, versioned
 from sectorscope.streaming.runner import catch_up
 from sectorscope.warehouse import TableSpec, Warehouse
-from sectorscope.warehouse.changes import newer_rows, replace_matching, upsert
 
 
 def follow_downloads(warehouse: Warehouse, downloads: DataFrame, feed: Feed) -> None:
-    """Keep a feed's staging, quarantine and skipped-file tables true to each name's latest download.
+    """Keep a feed's staging, quarantine and skipped-file tables, as `followed_rows` reads them, current.
 
     A newer download takes the place of all that its namesake gave, even if it is skipped itself.
-    An older one that arrives late isn't opened, and a batch of new names rewrites nothing.
+    An older one that arrives late isn't opened. A batch only appends its own rows; those of replaced
+    downloads stop counting at once, and leave the files at the next compaction.
     The quarterly job drops staging when it is done, so the stream needs a warehouse of its own.
     """
-    current = warehouse.table(
-        TableSpec(f"{feed.name}_current_files", SOURCE_FILE | {"fetched_at": "timestamp_ntz"}, key=("file_name",))
-    )
+    names = _current_files(feed)
+    log = warehouse.table(versioned(names))
     for dataset in feed.datasets:
         warehouse.table(dataset.staging)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         with temporary_copy(batch, warehouse.spark) as files:
-            newer = newer_rows(current, files.select(*current.spec.columns), DOWNLOAD_ORDER)
-            only_new_names = newer.where("replaces").isEmpty()
+            arrived = files.select(*names.columns)
+            namesakes = log.read().drop("batch_no").join(arrived.select("file_name").distinct(), "file_name")
+            latest = greatest_per_key(arrived.unionByName(namesakes), names.key, DOWNLOAD_ORDER)
+            newer = materialize(latest.join(namesakes, "file_id", "left_anti"))
+            with feed_tables(read_files(files.join(newer, "file_id", "left_semi"), feed)) as tables:
+                label = f"batch{batch_no}"
+                writes = [functools.partial(warehouse.table(spec).append, rows, label) for spec, rows in tables]
+                run_together(warehouse.spark, *writes)
+        # Written last, so that the batch takes effect in all tables at once.
+        upsert_batch(warehouse, names, newer, batch_no)
+        for spec, _ in tables:
+            compact_if_due(warehouse.table(spec), batch_no, functools.partial(_of_current_files, warehouse, feed))
 
-            def store(spec: TableSpec, rows: DataFrame) -> None:
-                if only_new_names:
-                    warehouse.table(spec).append(rows, f"batch{batch_no}")
-                else:
-                    replace_matching(warehouse.table(spec), newer.select("file_name"), rows)
+    catch_up(warehouse, names.name, downloads, apply)
 
-            tables = feed_tables(read_files(files.join(newer, "file_id", "left_semi"), feed))
-            run_together(warehouse.spark, *(functools.partial(store, spec, rows) for spec, rows in tables))
-        # Written last: until then a repeated batch finds the same files newer and treats them alike.
-        upsert(current, newer)
 
-    catch_up(warehouse, current.spec.name, downloads, apply)
+def followed_rows(warehouse: Warehouse, feed: Feed, spec: TableSpec) -> DataFrame:
+    """One of the tables that `follow_downloads` keeps: the rows of each name's latest download."""
+    return _of_current_files(warehouse, feed, warehouse.read(spec))
+
+
+def _current_files(feed: Feed) -> TableSpec:
+    return TableSpec(f"{feed.name}_current_files", SOURCE_FILE | {"fetched_at": "timestamp_ntz"}, key=("file_name",))
+
+
+def _of_current_files(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
+    return lookup(rows, current_rows(warehouse, _current_files(feed)).select("file_id"), ["file_id"], "left_semi")

@@ -4,34 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.analytics.markets import company_revenues, largest_first
-from sectorscope.operators.frames import distinct_values
+from sectorscope.operators.frames import distinct_values, is_among
 from sectorscope.operators.joins import join_null_safe, lookup
 from sectorscope.operators.ranking import greatest_per_key, top_per_group
 from sectorscope.schemas import ANNUAL_REPORT, LOADED_AT, MONEY_SUM, REVENUE_LINE
-from sectorscope.scratch import checkpoint, materialize, temporary_copy
+from sectorscope.scratch import materialize, temporary_copy
 from sectorscope.session import run_together
 from sectorscope.star.facts import COMPANY_YEAR, LINE_KEY, LINE_VALUES, MARKET
+from sectorscope.streaming.logs import BUCKET, bucket_of, compact_if_due
 from sectorscope.streaming.runner import catch_up
 from sectorscope.warehouse import Table, TableSpec, Warehouse
 from sectorscope.warehouse.changes import replace_matching
 from sectorscope.warehouse.layout import FACT_REVENUE
 
 _LINE = {name: REVENUE_LINE[name] for name in LINE_VALUES}
+_SEEN = {"batch_no": "bigint"} | BUCKET
 
-SEEN_LINES = TableSpec("seen_lines", _LINE | {"batch_no": "bigint"}, key=tuple(_LINE))
-SEEN_REPORTS = TableSpec("seen_reports", ANNUAL_REPORT | {"batch_no": "bigint"}, key=tuple(ANNUAL_REPORT))
+SEEN_LINES = TableSpec("seen_lines", _LINE | _SEEN, key=tuple(_LINE), partition="bucket")
+SEEN_REPORTS = TableSpec("seen_reports", ANNUAL_REPORT | _SEEN, key=tuple(ANNUAL_REPORT), partition="bucket")
 
-COUNTED_LINES = TableSpec(
-    "counted_lines",
-    _LINE | LOADED_AT | {"registry_code": "string", "report_year": "int"},
+LINE_VERSIONS = TableSpec(
+    "line_versions",
+    _LINE | LOADED_AT | {"registry_code": "string", "report_year": "int"} | BUCKET,
     key=(*LINE_KEY, *COMPANY_YEAR),
-    partition="report_year",
+    partition="bucket",
+    sort=tuple(MARKET),
 )
 SECTOR_LEADERS = TableSpec(
     "sector_leaders",
     {"activity_code": "string", "report_year": "int", "rank_no": "int"}
-    | {"registry_code": "string", "revenue": MONEY_SUM},
+    | {"registry_code": "string", "revenue": MONEY_SUM}
+    | BUCKET,
     key=(*MARKET, "rank_no"),
+    partition="bucket",
 )
 
 
@@ -40,24 +45,31 @@ def join_facts(warehouse: Warehouse, lines: DataFrame, reports: DataFrame) -> No
 
     The two may come years apart, so the join's memory is the whole history. It is kept in two
     Parquet tables rather than in the state store, where a hot report could not be split over tasks.
+    Both are partitioned by a hash of the report, and a batch reads only the partitions that it touches.
     """
     facts, seen_lines, seen_reports = map(warehouse.table, (FACT_REVENUE, SEEN_LINES, SEEN_REPORTS))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         label, is_new = f"batch{batch_no}", F.col("batch_no") == batch_no
 
-        def remember(seen: Table) -> DataFrame:
-            arrived = batch.where(F.col("side") == seen.spec.name).select(*seen.spec.key).distinct()
-            unseen = join_null_safe(arrived, seen.read(), seen.spec.key, "left_anti")
-            seen.append(unseen.withColumn("batch_no", F.lit(batch_no)), label)
-            return seen.read()
-
-        all_lines, all_reports = run_together(
-            warehouse.spark, lambda: remember(seen_lines), lambda: remember(seen_reports)
-        )
-        by_new_lines = all_lines.where(is_new).join(all_reports, "report_id")
-        by_new_reports = all_lines.where(~is_new).join(all_reports.where(is_new), "report_id")
+        def remember(seen: Table, rows: DataFrame, buckets: list[int]) -> DataFrame:
+            arrived = rows.where(F.col("side") == seen.spec.name).select(*seen.spec.key, "bucket").distinct()
+            unseen = join_null_safe(arrived, seen.read().where(is_among("bucket", buckets)), seen.spec.key, "left_anti")
+            seen.append(unseen.withColumn("batch_no", F.lit(batch_no)).hint("rebalance", "bucket"), label)
+            return seen.read().where(is_among("bucket", buckets)).drop("bucket")
+
+        with temporary_copy(batch.withColumn("bucket", bucket_of("report_id")), warehouse.spark) as copy:
+            touched = distinct_values(copy, "bucket")
+            near_lines, near_reports = run_together(
+                warehouse.spark,
+                lambda: remember(seen_lines, copy, touched),
+                lambda: remember(seen_reports, copy, touched),
+            )
+        by_new_lines = near_lines.where(is_new).join(near_reports, "report_id")
+        by_new_reports = near_lines.where(~is_new).join(near_reports.where(is_new), "report_id")
         facts.append(by_new_lines.union(by_new_reports), label)
+        for seen in (seen_lines, seen_reports):
+            compact_if_due(seen, batch_no)
 
     arrivals = lines.withColumn("side", F.lit(SEEN_LINES.name)).unionByName(
         reports.withColumn("side", F.lit(SEEN_REPORTS.name)), allowMissingColumns=True
@@ -70,19 +82,25 @@ def track_sector_leaders(warehouse: Warehouse, lines: DataFrame, reports: DataFr
     """Keep each market's `k` largest companies in `SECTOR_LEADERS`; `reports` is a fixed table.
 
     Only the latest line of a report and activity counts. A downward correction can bring any
-    company into the top, so all current lines are kept and each touched market is ranked anew.
+    company into the top, so all lines are kept, partitioned by a hash of their market. A batch appends
+    its lines, and ranks anew only the markets that it touches.
     """
-    counted, leaders = warehouse.table(COUNTED_LINES), warehouse.table(SECTOR_LEADERS)
+    versions, leaders = warehouse.table(LINE_VERSIONS), warehouse.table(SECTOR_LEADERS)
     owners = reports.select("report_id", *COMPANY_YEAR).dropna().distinct()
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def latest(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, LINE_VERSIONS.key, ["loaded_at", "revenue"])
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
         with temporary_copy(batch, warehouse.spark) as rows:
-            arrived = checkpoint(rows.join(owners, "report_id"))
-        touched = materialize(arrived.select(MARKET).distinct())
-        every = counted.read().unionByName(arrived)
-        latest = greatest_per_key(every, COUNTED_LINES.key, ["loaded_at", "revenue"])
-        counted.replace_partitions(latest, distinct_values(touched, "report_year"))
-        revenues = company_revenues(lookup(counted.read(), touched, MARKET, "left_semi"))
-        replace_matching(leaders, touched, top_per_group(revenues, MARKET, largest_first(), k))
+            placed = rows.join(owners, "report_id").withColumn("bucket", bucket_of(*MARKET))
+            with temporary_copy(placed, warehouse.spark) as arrived:
+                touched = materialize(arrived.select(*MARKET, "bucket").distinct())
+                versions.append(arrived.hint("rebalance", "bucket"), f"batch{batch_no}")
+        nearby = versions.read().where(is_among("bucket", distinct_values(touched, "bucket")))
+        revenues = company_revenues(latest(lookup(nearby, touched.select(MARKET), MARKET, "left_semi")))
+        top = top_per_group(revenues, MARKET, largest_first(), k)
+        replace_matching(leaders, touched, materialize(top.withColumn("bucket", bucket_of(*MARKET))))
+        compact_if_due(versions, batch_no, latest)
 
     catch_up(warehouse, SECTOR_LEADERS.name, lines.select(*LINE_VALUES, *LOADED_AT).dropna(), apply)

@@ -4,9 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sectorscope.scratch import temporary_copy
+from sectorscope.streaming.logs import upsert_batch, versioned
 from sectorscope.warehouse import TableSpec, Warehouse
-from sectorscope.warehouse.changes import upsert
 
 
 def catch_up(warehouse: Warehouse, job: str, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
@@ -30,14 +29,13 @@ def catch_up(warehouse: Warehouse, job: str, stream: DataFrame, apply: Callable[
 
 
 def keep_aggregate(warehouse: Warehouse, spec: TableSpec, aggregate: DataFrame) -> None:
-    """Keep a streaming aggregate in a table: each batch replaces the rows of the groups that it changed."""
-    table = warehouse.table(spec)
-
-    def apply(changed: DataFrame, _: int) -> None:
-        if not table.has_files():
-            table.append(changed)
-            return
-        with temporary_copy(changed, warehouse.spark) as rows:
-            upsert(table, rows)
+    """Keep a streaming aggregate for `logs.current_rows`. Each batch writes only the groups that it changed."""
+    log = warehouse.table(versioned(spec))
+
+    def apply(changed: DataFrame, batch_no: int) -> None:
+        if log.has_batch(f"batch{batch_no}"):
+            # The rows are stored, but Spark saves the aggregate's state only by computing the batch.
+            changed.write.format("noop").mode("append").save()
+        upsert_batch(warehouse, spec, changed, batch_no)
 
     catch_up(warehouse, spec.name, aggregate.select(*spec.columns), apply)

@@ -1,7 +1,8 @@
 """Running figures over the stream of tax rows.
 
 Each is an aggregate with a fixed amount of state per group. Spark combines a batch's rows before
-the shuffle, so a tax group with millions of rows costs no more than any other company.
+the shuffle, so a tax group with millions of rows costs no more than any other company. Read
+the tables with `logs.current_rows`.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,6 +1,14 @@
 """The staging tables and the star. Tables that only one job uses are declared beside that job."""
 
-from sectorscope.schemas import ANNUAL_REPORT, REVENUE_FACT, REVENUE_LINE, SOURCE_FILE, TAX_ROW, TURNOVER_FACT
+from sectorscope.schemas import (
+    ANNUAL_REPORT,
+    LOADED_AT,
+    REVENUE_FACT,
+    REVENUE_LINE,
+    SOURCE_FILE,
+    TAX_ROW,
+    TURNOVER_FACT,
+)
 from sectorscope.warehouse.table import TableSpec
 
 RUN = {"run_no": "int"}
@@ -35,5 +43,8 @@ FACT_TURNOVER = TableSpec(
 )
 STAR = (DIM_COMPANY, DIM_ACTIVITY, FACT_TURNOVER)
 
+# The quarterly tax rows of each year as last delivered, so that tax questions outlive staging.
+FACT_TAX = TableSpec("fact_tax", TAX_ROW | LOADED_AT, partition="tax_year")
+
 # The facts that the register gives by itself, for jobs that have no tax data.
 FACT_REVENUE = TableSpec("fact_revenue", REVENUE_FACT, partition="report_year")

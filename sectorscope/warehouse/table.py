@@ -25,6 +25,9 @@ from sectorscope.scratch import fresh_folder
 _MARKER = "_COMMITTED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# By table folder, the batch folders that this process has made. It never removes any others.
+_made: dict[str, list[str]] = {}
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
@@ -57,7 +60,6 @@ class Table:
         self.spec = spec
         self.folder = f"{root}/{spec.name}"
         self._files = files
-        self._made: list[str] = []
 
     def exists(self) -> bool:
         return bool(self._history())
@@ -73,6 +75,10 @@ class Table:
     def has_batch(self, label: str) -> bool:
         return label in self.labels()
 
+    def mark(self, label: str) -> None:
+        """Record a label without writing rows."""
+        self._commit(self._new_folder("create", label))
+
     def has_files(self) -> bool:
         return bool(self.current_folders())
 
@@ -93,23 +99,26 @@ class Table:
         """Make `rows`, which may be computed from this table, its whole content."""
         self._commit(self._write(rows, "replace", label))
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[Any]) -> None:
-        """Make `rows` the content of the listed partitions, and leave the others' files alone."""
-        if not values:
+    def replace_partitions(self, rows: DataFrame, values: Collection[Any] | None = None, label: str = "") -> None:
+        """Make `rows` the content of the listed partitions, or of all that they fall in. The others' files stay."""
+        if values is not None and not values:
             return
-        folder = self._write(rows.where(is_among(self.spec.partition, values)), "partitions")
-        for value in values:
+        listed = rows if values is None else rows.where(is_among(self.spec.partition, values))
+        folder = self._write(listed, "partitions", label)
+        for value in values or ():
             # A partition that is left without rows still needs its folder, to hide the older one.
             self._files.make_folder(f"{folder}/{self.spec.partition}={_NULL_PARTITION if value is None else value}")
         self._commit(folder)
 
     def drop(self) -> None:
-        """Drop the table if it exists. Only the batches that this object wrote are removed from disk."""
+        """Drop the table if it exists. Only the batches that this process wrote are removed from disk."""
         if self.exists():
-            made, self._made = self._made, []
+            made = _made.setdefault(self.folder, [])
+            earlier = list(made)
             self._commit(self._new_folder("drop"))
-            for folder in made:
+            for folder in earlier:
                 self._files.remove_folder(folder)
+                made.remove(folder)
 
     def current_folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now. Data outside them is history."""
@@ -152,8 +161,9 @@ class Table:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
             raise ValueError(f"a batch label may hold only letters, digits, '_' and '-': {label!r}")
         number = max((batch.number for batch in self._batches()), default=0) + 1
-        self._made.append(f"{self.folder}/batch={number:06d}.{action}.{label}.{uuid.uuid4().hex[:8]}")
-        return self._made[-1]
+        folder = f"{self.folder}/batch={number:06d}.{action}.{label}.{uuid.uuid4().hex[:8]}"
+        _made.setdefault(self.folder, []).append(folder)
+        return folder
 
     def _write(self, rows: DataFrame, action: str, label: str = "") -> str:
         folder = self._new_folder(action, label)

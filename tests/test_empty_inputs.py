@@ -8,7 +8,7 @@ from sectorscope.jobs import JOBS
 from tests.support.ahead import run_ahead
 
 # These describe tables or columns, which exist without rows too.
-ROWS_WITHOUT_INPUT = {"staging_profile": 14, "strict_loads": 5}
+ROWS_WITHOUT_INPUT = {"staging_profile": 14, "staging_preview": 14, "load_previews": 19, "strict_loads": 5}
 
 
 @pytest.fixture(scope="module")

@@ -91,7 +91,7 @@ def test_a_csv_folder_is_read_under_each_files_own_header(spark, tmp_path):
     assert_frame(audit_files(reading), tuples(audit_files(as_downloads)))
 
 
-def test_a_large_file_in_a_folder_is_split(spark, settings, tmp_path):
+def test_a_large_file_in_a_folder_is_split(spark, settings, like_a_cluster, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     content = lines(TAX_HEADER, *(f"{number};Alfa;Ranna;1" for number in range(1000)))
     reading = read_csv_folder(spark, write_files(tmp_path, {"tasutud_maksud_2023_i.csv": content}), TAX_FEED)
@@ -101,7 +101,7 @@ def test_a_large_file_in_a_folder_is_split(spark, settings, tmp_path):
 
 def test_quoted_line_breaks_in_a_folder(spark, tmp_path):
     folder = write_files(tmp_path, {"tasutud_maksud_2023_i.csv": lines(TAX_HEADER, '1;"two\nlines";Ranna;1')})
-    records = sort_records(read_csv_folder(spark, folder, TAX_FEED, multi_line=True))
+    records = sort_records(read_csv_folder(spark, folder, TAX_FEED))
     assert_frame(records.sound(TAX).select("company_name"), [("two\nlines",)])
 
 

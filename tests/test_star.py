@@ -19,7 +19,7 @@ from sectorscope.star.views import stored_star
 from sectorscope.warehouse import Warehouse
 from sectorscope.warehouse.layout import FACT_REVENUE, FACT_TURNOVER, STAGING, STG_TAX
 from tests.support.compare import assert_frame, assert_matches_statement, tuples
-from tests.support.files import REPORT_HEADER, REVENUE_HEADER, TAX_HEADER, archive, download_rows, lines
+from tests.support.files import REPORT_HEADER, REVENUE_HEADER, TAX_HEADER, archive, day, download_rows, lines
 from tests.support.inputs import add_rows, write_inputs
 from tests.support.stops import Stopped, stop_at_write
 
@@ -288,3 +288,26 @@ def test_loading_a_folder_and_asking_in_sql_from_the_command_line(spark, command
                   FROM fact_turnover WHERE report_year = ? GROUP BY ALL"""
     command("sql", root, question, "--parameters", "[2023]", "--output", answer)
     assert sorted(tuples(spark.read.parquet(str(answer)))) == [row for row in TREND if row[1] == 2023]
+
+
+def test_coefficients_come_from_the_warehouse_after_a_late_and_a_replaced_file(spark, tmp_path, warehouse):
+    replaced = {"tasutud_maksud_2022_iv_kvartal.csv": lines("<html>503</html>")}
+    tax = [(number, name, day(0), content) for number, name, _, content in download_rows(TAX_FILES)]
+    tax += [(number + 9, name, day(9), content) for number, name, _, content in download_rows(LATE_QUARTER | replaced)]
+    data_dir = write_inputs(tmp_path / "inputs", tax_files=tax, register_archives=download_rows(ARCHIVES))
+    expected = [("10000001", 2, 3000.0, 2500.0, 2500 / 3000), ("10000002", 1, 900.0, 990.0, 1.1)]
+    expected += [("10000004", 1, 0.0, 10.0, None)]
+    assert_frame(turnover.warehouse_coefficients(spark, data_dir, warehouse_dir=warehouse.root), expected)
+    assert not any(warehouse.has(spec) for spec in ALL_STAGING)
+    modelling.quarterly_run(spark, data_dir, warehouse_dir=warehouse.root)
+    assert_frame(turnover.coefficient_table(spark, warehouse.root), expected)
+
+
+def test_previews_outlive_staging(spark, data_dir, warehouse):
+    previews = modelling.load_previews(spark, data_dir, warehouse_dir=warehouse.root)
+    assert not any(warehouse.has(spec) for spec in ALL_STAGING)
+    sizes = previews.groupBy("table_name", "stored_rows").agg(F.max("preview_no"), F.max("column_no"))
+    expected = [("stg_revenue", 9, 5, 4), ("stg_report", 6, 5, 4), ("stg_tax", 6, 5, 6)]
+    assert_frame(sizes, [*expected, ("dim_company", 3, 3, 3), ("dim_activity", 4, 4, 2)])
+    companies = previews.where("table_name = 'dim_company'").groupBy("preview_no").pivot("column_no", [1, 2, 3])
+    assert_frame(companies.agg(F.max("cell_text")).drop("preview_no"), [(code, *rest) for code, _, *rest in COMPANIES])

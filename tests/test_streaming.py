@@ -1,20 +1,26 @@
 """Streams fed in several deliveries, in any order, with a stop in the middle of a batch."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sectorscope.ingest.feeds import TAX_FEED
 from sectorscope.ingest.staging import quarantine, skipped_files
 from sectorscope.jobs import JOBS
 from sectorscope.operators.frames import decimals_as_doubles
 from sectorscope.plans import streams
+from sectorscope.plans.common import reports_in
 from sectorscope.sources.inputs import stream_input
-from sectorscope.streaming import tax
+from sectorscope.streaming import logs, tax
+from sectorscope.streaming.files import followed_rows
 from sectorscope.warehouse.layout import STG_TAX
-from tests.support.compare import assert_frame, assert_matches_statement
-from tests.support.files import day
+from tests.support.compare import assert_frame, assert_matches_statement, tuples
+from tests.support.files import TAX_HEADER, day
 from tests.support.hostile_files import hostile_tax_files
-from tests.support.inputs import add_rows, awkward_tables, write_inputs
+from tests.support.inputs import add_rows, awkward_tables, read_rows, write_inputs
 from tests.support.plain_loader import load_files
 from tests.support.stops import stop_at_write
 
@@ -22,13 +28,13 @@ from tests.support.stops import stop_at_write
 @pytest.mark.parametrize(
     ("name", "streamed", "stop"),
     [
-        ("stream_annual_tax_turnover", ["tax_quarters"], ("annual_tax_totals", "partitions")),
-        ("stream_current_companies", ["tax_quarters"], ("current_companies", "replace")),
-        ("stream_completed_tax_years", ["tax_quarters"], ("completed_tax_years", "partitions")),
-        ("stream_load_monitor", ["tax_quarters"], ("tax_load_windows", "replace")),
+        ("stream_annual_tax_turnover", ["tax_quarters"], ("annual_tax_totals_log", "append")),
+        ("stream_current_companies", ["tax_quarters"], ("current_companies_log", "append")),
+        ("stream_completed_tax_years", ["tax_quarters"], ("completed_tax_years_log", "append")),
+        ("stream_load_monitor", ["tax_quarters"], ("tax_load_windows_log", "append")),
         ("stream_fact_join", ["revenue_lines", "annual_reports"], ("fact_revenue", "append")),
         ("stream_fact_join", ["revenue_lines", "annual_reports"], ("seen_reports", "append")),
-        ("stream_sector_leaders", ["revenue_lines"], ("sector_leaders", "replace")),
+        ("stream_sector_leaders", ["revenue_lines"], ("sector_leaders", "partitions")),
     ],
 )
 def test_three_deliveries_and_a_stop_give_the_batch_result(spark, tmp_path, warehouse, name, streamed, stop):
@@ -52,9 +58,9 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path, war
     for part in range(3):
         add_rows(data_dir, "tax_quarters", rows[part::3])
     tax.track_annual_totals(warehouse, stream_input(spark, data_dir, "tax_quarters", max_batch_bytes=1))
-    assert len({year.parent for year in tmp_path.glob("warehouse/annual_tax_totals/batch=*/tax_year=*")}) == 3
+    assert len({year.parent for year in tmp_path.glob("warehouse/annual_tax_totals_log/batch=*/tax_year=*")}) == 3
     assert_matches_statement(
-        decimals_as_doubles(warehouse.read(tax.ANNUAL_TOTALS)), "stream_annual_tax_turnover", data_dir
+        decimals_as_doubles(logs.current_rows(warehouse, tax.ANNUAL_TOTALS)), "stream_annual_tax_turnover", data_dir
     )
 
 
@@ -65,19 +71,20 @@ def test_the_latest_download_of_a_name_decides_whenever_it_arrives(spark, tmp_pa
     add_rows(data_dir, "tax_files", first)
     streams.stream_tax_file_loads(spark, data_dir, warehouse_dir=warehouse.root)
     add_rows(data_dir, "tax_files", [row for row in rows if row not in first])
-    action = "append" if newest_first else "replace"
-    with stop_at_write("tax_quarantine", action), pytest.raises(StreamingQueryException):
+    with stop_at_write("tax_quarantine", "append"), pytest.raises(StreamingQueryException):
         streams.stream_tax_file_loads(spark, data_dir, warehouse_dir=warehouse.root)
     streams.stream_tax_file_loads(spark, data_dir, warehouse_dir=warehouse.root)
 
     files = load_files(rows, "tax")
-    assert_frame(warehouse.read(STG_TAX), [(file.file_id, file.name, *row) for file in files for row in file.rows])
+    staged = [(file.file_id, file.name, *row) for file in files for row in file.rows]
+    assert_frame(followed_rows(warehouse, TAX_FEED, STG_TAX), staged)
+    quarantined = followed_rows(warehouse, TAX_FEED, quarantine(TAX_FEED))
     assert_frame(
-        warehouse.read(quarantine(TAX_FEED)).select("file_id", "record_no", "column_name", "raw_value"),
+        quarantined.select("file_id", "record_no", "column_name", "raw_value"),
         [(file.file_id, *fault) for file in files for fault in file.faults],
     )
     assert_frame(
-        warehouse.read(skipped_files(TAX_FEED)).select("file_id", "status"),
+        followed_rows(warehouse, TAX_FEED, skipped_files(TAX_FEED)).select("file_id", "status"),
         [(file.file_id, file.status) for file in files if file.status not in ("loaded", "superseded")],
     )
 
@@ -93,3 +100,63 @@ def test_a_downward_correction_brings_another_company_to_the_top(spark, tmp_path
     assert_frame(leaders(), [("62011", 2023, 1, "a", 100.0)])
     add_rows(data_dir, "revenue_lines", [("a", "62011", 10, None, day(2)), ("a", "62011", 999, None, day(0))])
     assert_frame(leaders(), [("62011", 2023, 1, "b", 50.0)])
+
+
+ONE_TAX_ROW = ("tax_quarters", ("made up", "Uus OÜ", 5, "Harju", 2023, "i", day(900)))
+ONE_ROW_BATCHES = ["stream_annual_tax_turnover", "stream_current_companies", "stream_completed_tax_years"]
+ONE_ROW_BATCHES += ["stream_tax_file_loads", "stream_fact_join", "stream_sector_leaders"]
+
+
+def one_more_row(name, tables):
+    """A made-up row for the job's stream: a replaced file, a line of a known report, or a new company."""
+    if name == "stream_tax_file_loads":
+        file_name = next(file.name for file in load_files(tables["tax_files"], "tax") if file.rows)
+        return "tax_files", (-1, file_name, day(900), f"{TAX_HEADER}\n1;Uus OÜ;Harju;5".encode())
+    if name in ("stream_fact_join", "stream_sector_leaders"):
+        report_id = next(row[0] for row in tables["annual_reports"] if all(row))
+        return "revenue_lines", (report_id, "99999", 5, None, day(900))
+    return ONE_TAX_ROW
+
+
+@pytest.mark.parametrize("name", ONE_ROW_BATCHES)
+def test_a_batch_of_one_row_leaves_the_history_alone(spark, sample_dir, tmp_path, warehouse, name):
+    def stored_rows():
+        return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).rglob("*.parquet"))
+
+    names = ("tax_quarters", "tax_files", "revenue_lines", "annual_reports")
+    tables = {table: read_rows(sample_dir, table) for table in names}
+    data_dir = write_inputs(tmp_path / "inputs", **tables)
+    JOBS[name](spark, data_dir, warehouse_dir=warehouse.root)
+    history = stored_rows()
+
+    table, row = one_more_row(name, tables)
+    key = ["report_id"] if name == "stream_fact_join" else ["activity_code", "report_year"]
+    arrival = reports_in(spark, data_dir).where(F.col("report_id") == str(row[0]))
+    touched = tuples(arrival.withColumn("activity_code", F.lit("99999")).select(logs.bucket_of(*key)))
+    # Any attempt to read a partition that the row doesn't touch now fails.
+    for file in Path(warehouse.root).glob("*/batch=*/bucket=*/*.parquet"):
+        if (int(file.parent.name.removeprefix("bucket=")),) not in touched:
+            file.write_bytes(b"PAR1" + bytes(16) + file.read_bytes()[20:])
+    add_rows(data_dir, table, [row])
+    JOBS[name](spark, data_dir, warehouse_dir=warehouse.root)
+    assert stored_rows() - history <= (history / logs.BUCKETS if name == "stream_sector_leaders" else 3)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "log"),
+    [
+        ("stream_current_companies", "tax_quarters", "current_companies_log"),
+        ("stream_fact_join", "revenue_lines", "seen_lines"),
+        ("stream_sector_leaders", "revenue_lines", "line_versions"),
+    ],
+)
+def test_compaction_changes_no_result_even_if_it_stops(spark, tmp_path, warehouse, monkeypatch, name, table, log):
+    monkeypatch.setattr(logs, "COMPACT_EVERY", 2)
+    tables = awkward_tables()
+    data_dir = write_inputs(tmp_path, **tables | {table: tables[table][::3]})
+    JOBS[name](spark, data_dir, warehouse_dir=warehouse.root)
+    add_rows(data_dir, table, tables[table][1::3])
+    with stop_at_write(log, "replace"), pytest.raises(StreamingQueryException, match="stopped while writing"):
+        JOBS[name](spark, data_dir, warehouse_dir=warehouse.root)
+    add_rows(data_dir, table, tables[table][2::3])
+    assert_matches_statement(JOBS[name](spark, data_dir, warehouse_dir=warehouse.root), name, data_dir)

@@ -92,8 +92,9 @@ def test_obsolete_files_can_be_deleted_without_harm(table, rows):
     assert_frame(table.read(), [("a", 2021, 9), *FIRST[1:]])
 
 
-def test_dropping_removes_only_what_this_run_wrote(spark, warehouse, table, rows):
+def test_dropping_removes_only_what_this_run_wrote(spark, warehouse, table, rows, monkeypatch):
     of_earlier_run = parquet_files(table)
+    monkeypatch.setattr("sectorscope.warehouse.table._made", {})
     later = Warehouse(spark, warehouse.root)
     later.table(table.spec).append(rows(("d", 2021, 4)), "run2")
     for _ in range(2):
