@@ -19,13 +19,16 @@ from sectorscope.operators.joins import lookup
 from sectorscope.schemas import SOURCE_FILE
 from sectorscope.scratch import materialize
 from sectorscope.sources.decoding import decode_files, decode_rows
-from sectorscope.sources.delimited import BLOCK_CHARS, DEFAULT_ENCODING, ends_in_quotes, header_names, without_line_end
+from sectorscope.sources.delimited import DEFAULT_ENCODING, ends_in_quotes, header_names, without_line_end
 from sectorscope.sources.downloads import discover_files, source_file
 
+# Small enough that a Parquet reader's batch of a few thousand chunks fits in memory.
+CHUNK_BYTES = 2**15
+
 # A chunk's `place` rises through its file. The arrays hold a value for a start outside and inside quotes.
 _CHUNK_KEY = {"file_id": "bigint", "place": "bigint"}
 _CHUNK = _CHUNK_KEY | {"text": "string", "bytes": "bigint", "ends_open": "array<int>", "begun": "array<int>"}
-_PIECE = _CHUNK_KEY | {"first_record_no": "bigint", "records": "array<string>"}
+_PIECE = _CHUNK_KEY | SOURCE_FILE | {"header": "string", "first_record_no": "bigint", "records": "array<string>"}
 
 
 def folder_blocks(
@@ -34,7 +37,7 @@ def folder_blocks(
     pattern: str,
     wanted: Column,
     encoding: str = DEFAULT_ENCODING,
-    block_bytes: int = BLOCK_CHARS,
+    block_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """`delimited.record_blocks` for the matching files whose `file_name` is `wanted`.
 
@@ -50,14 +53,16 @@ def folder_blocks(
     states = materialize(_settle(chunks.drop("text").join(files, "file_id")))
 
     texts = chunks.select(*_CHUNK_KEY, "text")
-    openings = _assembled(texts, states.where("records_before <= 1")).where("first_record_no = 0")
+    first_chunks = states.where("records_before <= 1").withColumn("header", F.lit(""))
+    openings = _assembled(texts, first_chunks).where("first_record_no = 0")
     headers = openings.select("file_id", F.get("records", 0).alias("header"))
     unclosed = states.dropna(subset="unclosed_no").select("file_id", F.lit("malformed").alias("problem")).distinct()
     described = materialize(files.join(headers, "file_id", "left").join(unclosed, "file_id", "left"))
 
-    blocks = _assembled(texts, states).where("first_record_no > 0")
-    every = blocks.unionByName(described.select("file_id"), allowMissingColumns=True)
-    return lookup(every, described.drop("size_bytes"), ["file_id"]).withColumn("header", header_names(F.col("header")))
+    headed = lookup(states, described.select("file_id", "header"), ["file_id"])
+    blocks = _assembled(texts, headed).where("first_record_no > 0")
+    every = blocks.unionByName(described.drop("size_bytes"), allowMissingColumns=True)
+    return every.withColumn("header", header_names(F.col("header")))
 
 
 def _summarise(encoding: str, block_bytes: int, rows: Iterator[list]) -> Iterator[tuple]:
@@ -92,6 +97,7 @@ def _settle(chunks: DataFrame) -> DataFrame:
     lacks_line_end = (F.sum("bytes").over(whole) - F.col("size_bytes")).isin(1, 1 - len(codecs.BOM_UTF8))
     return started.select(
         *_CHUNK_KEY,
+        "file_name",
         "starts_open",
         (F.sum(begun).over(so_far) - begun).alias("records_before"),
         F.when(F.max_by("state", "place").over(whole) == 1, F.sum(begun).over(whole) - 1).alias("unclosed_no"),
@@ -101,22 +107,22 @@ def _settle(chunks: DataFrame) -> DataFrame:
 
 def _assembled(texts: DataFrame, states: DataFrame) -> DataFrame:
     """Blocks of whole `records`. The header is a block by itself, with the number 0."""
-    pieces = decode_files(texts.join(states, list(_CHUNK_KEY)), _cut, _PIECE, batch_rows=64)
+    chunks = texts.join(states, list(_CHUNK_KEY)).select("text", F.struct(states.columns).alias("state"))
+    pieces = decode_files(chunks, _cut, _PIECE, batch_rows=64)
     in_order = F.sort_array(F.collect_list(F.struct("place", "records")))["records"]
-    gathered = pieces.groupBy("file_id", "first_record_no").agg(in_order.alias("records"))
+    gathered = pieces.groupBy(*SOURCE_FILE, "header", "first_record_no").agg(in_order.alias("records"))
     joined = F.array(F.array_join(F.flatten("records"), ""))
     return gathered.withColumn("records", F.when(F.size("records") > 1, joined).otherwise(F.get("records", 0)))
 
 
-def _cut(
-    file_id: int, place: int, text: str, starts_open: int, before: int, unclosed_no: int | None, lacks_line_end: bool
-) -> Iterator[tuple]:
+def _cut(text: str, state: dict) -> Iterator[tuple]:
     """A chunk's first record, its last, and those between. What belongs to an unclosed record is left out."""
-    records, _ = _read(text[:-1] if lacks_line_end else text, bool(starts_open))
-    first_no = before - starts_open
+    records, _ = _read(text[:-1] if state["lacks_line_end"] else text, bool(state["starts_open"]))
+    origin = [state[name] for name in ("file_id", "place", "file_name", "header")]
+    first_no = state["records_before"] - state["starts_open"]
     for start, end in itertools.pairwise(sorted({0, 1, len(records) - 1, len(records)}) if records else ()):
-        if first_no + start != unclosed_no:
-            yield file_id, place, first_no + start, records[start:end]
+        if first_no + start != state["unclosed_no"]:
+            yield *origin, first_no + start, records[start:end]
 
 
 def _read(text: str, is_open: bool) -> tuple[list[str], bool]:
