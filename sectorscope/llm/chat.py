@@ -55,8 +55,8 @@ def format_chats(turns: DataFrame, schemas: Schemas, max_messages: int = MAX_MES
     is_result = F.col("call_id").isNotNull() | (F.col("role") == "tool")
     results = rows.where(is_result).drop("tool_calls")
     directory = materialize(_directory(calls, results))
-    linked = [_checked_calls(calls, directory), _placed_results(results, directory)]
-    messages = stack([rows.where(~is_result).drop("tool_calls"), *linked], allow_missing=True)
+    linked = stack([_checked_calls(calls, directory), _placed_results(results, directory)], allow_missing=True)
+    messages = stack([rows.where(~is_result).drop("tool_calls"), materialize(linked)], allow_missing=True)
 
     sizes = rows.groupBy("conversation").agg(F.sum(F.size("tool_calls") + 1).alias("messages"))
     long = materialize(sizes.where(F.col("messages") > max_messages).select("conversation"))
