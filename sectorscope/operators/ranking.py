@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorscope.session import shuffle_partitions
+
 Order = Sequence[Column | str]
 
 
@@ -22,7 +24,15 @@ def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str = "rank_no") -> DataFrame:
-    """The first `k` rows of each group, numbered from 1. Each task shuffles only its own first `k`."""
+    """The first `k` rows of each group, numbered from 1. Each task shuffles only its own first `k`.
+
+    Spark does that by itself up to a threshold. Beyond it, each group is first reduced in salted parts.
+    """
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(spark)))
+        in_part = F.row_number().over(Window.partitionBy(*group, salt).orderBy(*order))
+        rows = rows.withColumn(rank, in_part).where(F.col(rank) <= k)
     number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= k)
 

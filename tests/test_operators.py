@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sectorscope.operators import baskets, frames, joins, keys, slices
 from sectorscope.operators.components import connected_components
 from sectorscope.operators.loops import iterate
+from sectorscope.operators.ranking import top_per_group
 from sectorscope.scratch import materialize
 from tests.support.compare import assert_frame, tuples
 
@@ -152,3 +153,9 @@ def test_frequent_sets_beside_a_basket_that_holds_everything(spark):
     )
     found = baskets.frequent_sets(baskets.weighted_baskets(rows, "o", "i"), min_owners=4)
     assert_frame(found, [(list(subset), count + 1) for subset, count in counts.items() if count >= 3])
+
+
+def test_a_long_top_list_is_reduced_in_parts_first(spark):
+    rows = spark.range(30_000).selectExpr("id % 2 AS market", "id")
+    top = top_per_group(rows, ["market"], ["id"], 1500)
+    assert_frame(top, [(number % 2, number, number // 2 + 1) for number in range(3000)])
