@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorscope.filesystem import FileSystem
 from sectorscope.ingest.feeds import REGISTER_FEED, TAX_FEED, Feed
 from sectorscope.ingest.records import Reading, read_downloads
 from sectorscope.schemas import REVENUE_FACT
@@ -56,11 +57,11 @@ def tax_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "revenue_lines")
+    return _staged_input(spark, data_dir, "revenue_lines")
 
 
 def reports_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "annual_reports")
+    return _staged_input(spark, data_dir, "annual_reports")
 
 
 def star_in(spark: SparkSession, data_dir: str) -> Star:
@@ -94,3 +95,10 @@ def facts_in(spark: SparkSession, data_dir: str, *years: int, as_stored: bool =
 def stakes_in(spark: SparkSession, data_dir: str, *years: int) -> DataFrame:
     """The stakes of the given years, or of all years if none is given."""
     return market_stakes(facts_in(spark, data_dir, *years))
+
+
+def _staged_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    is_absent = not FileSystem(spark, data_dir).exists(f"{data_dir}/{table}.parquet")
+    if is_absent and Warehouse(spark, data_dir).has(FACT_TURNOVER):
+        raise LookupError(f"this job needs the input table {table}, which the warehouse {data_dir} doesn't keep")
+    return read_input(spark, data_dir, table)

@@ -82,4 +82,4 @@ def new_members(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, run
 def set_aside_keyless(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, run_no: int) -> None:
     """Store the run's rows that can't give a member."""
     keyless = rows.where(F.isnull(dimension.key)).withColumn("run_no", F.lit(run_no))
-    warehouse.table(dimension.set_aside).replace_partitions(keyless, [run_no])
+    warehouse.table(dimension.set_aside).replace_partitions(keyless.hint("rebalance"), [run_no])

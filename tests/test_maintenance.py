@@ -54,6 +54,8 @@ def test_analyses_count_each_fact_once_with_the_current_tax(spark, refreshed):
     assert_frame(shares, [("62011", "a", 0.75), ("62011", "b", 0.25), ("63111", "a", 1.0)])
     lookup = modelling.company_lookup_sql(spark, root, registry_code="a").select("revenue", "tax_turnover")
     assert_frame(lookup, [(300.0, 800.0), (100.0, 800.0)])
+    with pytest.raises(LookupError, match="needs the input table revenue_lines"):
+        competition.main_activity_bias(spark, root)
 
 
 def test_replays_refuse_tables_that_have_rows(spark, inputs, refreshed):
