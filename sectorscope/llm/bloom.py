@@ -50,7 +50,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """The cascade for the `listed` keys over `universe`. Each has one column, may repeat keys and has no nulls.
 
     The universe is scanned twice, and only its keys that pass level 0 are shuffled. Only the filters'
-    bits reach the driver; a list that needs a level of over `MAX_LEVEL_BITS` is refused.
+    bits are collected; a list that needs a level of over `MAX_LEVEL_BITS` is refused.
     """
     key = F.col("key")
     listed, universe = materialize(listed.toDF("key").distinct()), universe.toDF("key")

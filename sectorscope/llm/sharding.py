@@ -6,8 +6,8 @@ A range is overfull if it is too heavy for one task, or if it lies across a shar
 heavier than the tolerance. Overfull ranges are sampled and subdivided again until none is left.
 Consecutive ranges then form the shards.
 
-Planning reads only keys and sizes, and the driver holds a few dozen splitters for each shard or
-task. The records themselves are shuffled once.
+Planning reads only keys and sizes, and collects a few dozen splitters for each shard or task.
+The records themselves are shuffled once.
 """
 
 import itertools
@@ -27,6 +27,8 @@ _BEFORE, _AT, _AFTER = 0, 1, 2
 _SAMPLES_PER_PART = 32
 _RANGES_PER_TASK = 2
 _BOUNDARY_PARTS = 16
+# A range that needs more parts gets them over several passes, which bounds the sample that a task sorts.
+_MAX_PARTS = 1024
 
 
 class _Range(NamedTuple):
@@ -128,7 +130,7 @@ def _parts_needed(measured: _Range, total: int, shards: int, tasks: int, toleran
     if measured.indivisible or (is_light and measured.one_key):
         return 1
     if measured.size > task_limit:
-        return math.ceil(2 * measured.size / task_limit)
+        return min(math.ceil(2 * measured.size / task_limit), _MAX_PARTS)
     first_shard, last_shard = (byte * shards // total for byte in (measured.start, measured.start + measured.size - 1))
     return 1 if is_light or first_shard == last_shard else _BOUNDARY_PARTS
 

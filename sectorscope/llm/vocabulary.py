@@ -36,7 +36,7 @@ def default_tokenizer_path() -> str:
 
 
 def load_vocabulary(path: str) -> Vocabulary:
-    """Read a `tokenizers` JSON file. Only the driver needs it; the tables travel with the tasks."""
+    """Read a `tokenizers` JSON file. Executors don't need it; the tables travel with the tasks."""
     tokenizer = json.loads(Path(path).read_text(encoding="utf-8"))
     _check_supported(tokenizer, path)
     ids, alphabet = tokenizer["model"]["vocab"], _byte_alphabet()
