@@ -11,7 +11,7 @@ from sectorscope.functions.amounts import ratio, sum_where
 from sectorscope.operators.joins import broadcast_if_few, lookup
 from sectorscope.operators.ranking import top_per_group, year_before
 from sectorscope.operators.slices import exact_percentiles, number_by_amount, rank_amounts, running_totals, sort_key
-from sectorscope.scratch import checkpoint, materialize
+from sectorscope.scratch import checkpoint
 from sectorscope.star.facts import COMPANY_YEAR, MARKET
 
 BENCHMARKS = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}
@@ -36,8 +36,7 @@ def top_facts(facts: DataFrame, companies: DataFrame, year: int, k: int) -> Data
 def top_companies(facts: DataFrame, companies: DataFrame, k: int) -> DataFrame:
     """The `k` largest known companies of every market, by their revenue in that market alone."""
     known = lookup(company_revenues(facts), companies.select("registry_code"), ["registry_code"], "left_semi")
-    top = materialize(top_per_group(known, MARKET, largest_first(), k))
-    named = companies.join(top, "registry_code", "left_semi").join(top, "registry_code")
+    named = lookup(top_per_group(known, MARKET, largest_first(), k), companies, ["registry_code"])
     return named.select(*MARKET, "rank_no", "registry_code", "company_name", "revenue")
 
 

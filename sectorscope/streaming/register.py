@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.analytics.markets import company_revenues, largest_first
 from sectorscope.operators.frames import distinct_values, is_among
-from sectorscope.operators.joins import join_null_safe, lookup
+from sectorscope.operators.joins import broadcast_if_few, join_null_safe, lookup
 from sectorscope.operators.ranking import greatest_per_key, top_per_group
 from sectorscope.schemas import ANNUAL_REPORT, LOADED_AT, MONEY_SUM, REVENUE_LINE
 from sectorscope.scratch import materialize, temporary_copy
@@ -55,18 +55,20 @@ def join_facts(warehouse: Warehouse, lines: DataFrame, reports: DataFrame) -> No
         def remember(seen: Table, rows: DataFrame, buckets: list[int]) -> DataFrame:
             arrived = rows.where(F.col("side") == seen.spec.name).select(*seen.spec.key, "bucket").distinct()
             unseen = join_null_safe(arrived, seen.read().where(is_among("bucket", buckets)), seen.spec.key, "left_anti")
-            seen.append(unseen.withColumn("batch_no", F.lit(batch_no)).hint("rebalance", "bucket"), label)
+            seen.append(unseen.withColumn("batch_no", F.lit(batch_no)), label)
             return seen.read().where(is_among("bucket", buckets)).drop("bucket")
 
         with temporary_copy(batch.withColumn("bucket", bucket_of("report_id")), warehouse.spark) as copy:
-            touched = distinct_values(copy, "bucket")
+            touched, batch_rows = distinct_values(copy, "bucket"), copy.count()
             near_lines, near_reports = run_together(
                 warehouse.spark,
                 lambda: remember(seen_lines, copy, touched),
                 lambda: remember(seen_reports, copy, touched),
             )
-        by_new_lines = near_lines.where(is_new).join(near_reports, "report_id")
-        by_new_reports = near_lines.where(~is_new).join(near_reports.where(is_new), "report_id")
+        # A small batch is sent to the history, which then needs no shuffle.
+        by_new_lines = broadcast_if_few(near_lines.where(is_new), batch_rows).join(near_reports, "report_id")
+        new_reports = broadcast_if_few(near_reports.where(is_new), batch_rows)
+        by_new_reports = near_lines.where(~is_new).join(new_reports, "report_id")
         facts.append(by_new_lines.union(by_new_reports), label)
         for seen in (seen_lines, seen_reports):
             compact_if_due(seen, batch_no)
@@ -96,9 +98,10 @@ def track_sector_leaders(warehouse: Warehouse, lines: DataFrame, reports: DataFr
             placed = rows.join(owners, "report_id").withColumn("bucket", bucket_of(*MARKET))
             with temporary_copy(placed, warehouse.spark) as arrived:
                 touched = materialize(arrived.select(*MARKET, "bucket").distinct())
-                versions.append(arrived.hint("rebalance", "bucket"), f"batch{batch_no}")
+                versions.append(arrived, f"batch{batch_no}")
         nearby = versions.read().where(is_among("bucket", distinct_values(touched, "bucket")))
-        revenues = company_revenues(latest(lookup(nearby, touched.select(MARKET), MARKET, "left_semi")))
+        markets = broadcast_if_few(touched.select(MARKET), touched.count())
+        revenues = company_revenues(latest(lookup(nearby, markets, MARKET, "left_semi")))
         top = top_per_group(revenues, MARKET, largest_first(), k)
         replace_matching(leaders, touched, materialize(top.withColumn("bucket", bucket_of(*MARKET))))
         compact_if_due(versions, batch_no, latest)
