@@ -6,15 +6,13 @@ from pathlib import Path
 import duckdb
 
 from sectorscope.plans.sql import statement, with_shared_terms
-from sectorscope.sources.inputs import INPUT_TABLES
 
 
 def duck(data_dir, sql):
     """The answer to DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
