@@ -25,15 +25,13 @@ def is_held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learnt from the folder's labelled documents that aren't held out."""
-    return fit_toxicity_model(label_tokens(_labelled(spark, data_dir, "toxic", "text").where(~is_held_out())))
+    documents, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return fit_toxicity_model(label_tokens(documents, labels.where(~is_held_out())))
 
 
 def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
     """The classifier for `DOMAIN_WEIGHTS`, learnt from the folder's documents that have a quality label."""
+    documents, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    rated = labels.select("doc_id", "quality").join(documents.select("doc_id", "lang"), "doc_id")
     domain = F.when(F.col("quality") == 0, "low_quality").when(F.col("quality") == 1, F.col("lang"))
-    return fit_domain_classifier(_labelled(spark, data_dir, "quality", "text", "lang").withColumn("domain", domain))
-
-
-def _labelled(spark: SparkSession, data_dir: str, label: str, *columns: str) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").select("doc_id", label)
-    return read_table(spark, data_dir, "documents").select("doc_id", *columns).join(labels, "doc_id")
+    return fit_domain_classifier(documents, rated.withColumn("domain", domain))

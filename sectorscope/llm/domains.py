@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.llm.batches import as_matrix, flat_bytes, map_slices, matrix_rows, text_of
-from sectorscope.llm.training import bounded_sample, minimise
+from sectorscope.llm.training import labelled_sample, minimise
 
 MAX_TRAINING_ROWS = 8000
 
@@ -27,27 +27,26 @@ class DomainClassifier(NamedTuple):
 
 
 def fit_domain_classifier(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
     id_column: str = "doc_id",
     text_column: str = "text",
     domain_column: str = "domain",
 ) -> DomainClassifier:
-    """Learn the domains from at most `max_rows` labelled rows, chosen by a hash of their id.
+    """Learn the domains from at most `max_rows` documents that `labels` gives one, chosen by a hash of their id.
 
     Rows without a domain are ignored, and a repeated id counts once. With no labelled row at all,
     every text belongs to the single domain `unknown`.
     """
-    sample = bounded_sample(labelled.dropna(subset=domain_column), id_column, max_rows)
-    features = map_slices(text_of(text_column), lambda texts: matrix_rows(_features(texts)), "array<float>")
-    described = sample.select(
-        F.xxhash64(id_column).alias("rank"), F.col(domain_column).cast("string").alias("domain"), features.alias("x")
-    )
-    examples = described.toArrow().sort_by("rank")
+    named = labels.select(id_column, F.col(domain_column).cast("string"))
+    sample = labelled_sample(documents.select(id_column, text_column), named, max_rows)
+    features = map_slices(text_of("text"), lambda texts: matrix_rows(_features(texts)), "array<float>")
+    examples = sample.select(F.xxhash64("id").alias("rank"), "label", features.alias("x")).toArrow().sort_by("rank")
     if not len(examples):
         return DomainClassifier(("unknown",), np.zeros((2**_FEATURE_BITS + 1, 1)))
     inputs = as_matrix(examples["x"].combine_chunks())
-    domains, truth = np.unique(examples["domain"].to_numpy(), return_inverse=True)
+    domains, truth = np.unique(examples["label"].to_numpy(), return_inverse=True)
     expected = np.eye(len(domains))[truth]
 
     def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sectorscope.llm.batches import list_array, map_slices, text_of
 from sectorscope.llm.crf import PREFIX_LENGTHS, Tagger, find_words, fit_tagger, given_words
 from sectorscope.llm.rows import with_fields
-from sectorscope.llm.training import bounded_sample
+from sectorscope.llm.training import labelled_sample
 from sectorscope.operators.frames import stack
 from sectorscope.operators.joins import broadcast_if_few
 from sectorscope.scratch import materialize
@@ -55,7 +55,8 @@ def fit_toxicity_model(passages: DataFrame, max_passages: int = MAX_PASSAGES) ->
 
 
 def label_tokens(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     max_toxic: int = MAX_TOXIC_DOCUMENTS,
     max_clean: int = MAX_CLEAN_DOCUMENTS,
     id_column: str = "doc_id",
@@ -69,16 +70,16 @@ def label_tokens(
     documents more than chance can explain. A toxic document's passages without a cue have null tags,
     since nothing says that they are harmless. Rows without a label are ignored; a repeated id counts once.
     """
-    label = F.col(label_column).cast("int")
-    limits = {1: max_toxic, 0: max_clean}
-    classes = (bounded_sample(labelled.where(label == value), id_column, limit) for value, limit in limits.items())
-    words = F.regexp_extract_all(F.lower(text_of(text_column)), F.lit(_WORD), 0)
-    documents = stack(classes).select(
-        F.xxhash64(id_column).alias("document"), (label == 1).alias("is_toxic"), words.alias("words")
+    texts, label = documents.select(id_column, text_column), F.col(label_column).cast("int")
+    classes = (
+        labelled_sample(texts, labels.where(label == value).select(id_column, label == 1), limit)
+        for value, limit in ((1, max_toxic), (0, max_clean))
     )
+    words = F.regexp_extract_all(F.lower(text_of("text")), F.lit(_WORD), 0).alias("words")
+    sample = stack(classes).select(F.xxhash64("id").alias("document"), F.col("label").alias("is_toxic"), words)
     starts = F.explode_outer(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(_PASSAGE_WORDS)))
     passages = materialize(
-        documents.withColumn("start", starts).withColumn("words", F.slice("words", F.col("start"), _PASSAGE_WORDS))
+        sample.withColumn("start", starts).withColumn("words", F.slice("words", F.col("start"), _PASSAGE_WORDS))
     )
 
     cued = materialize(_cued_words(passages))

@@ -7,19 +7,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorscope.scratch import materialize
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def bounded_sample(rows: DataFrame, id_column: str, limit: int) -> DataFrame:
-    """One row for each of the `limit` ids with the smallest hash.
+def labelled_sample(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """Rows `(id, text, label)` for the `limit` ids with the smallest hash that have both a text row and a label.
 
-    The cut-off is found from the ids alone. It then filters the scan, so only the sample's other
-    columns are ever shuffled.
+    `texts` is `(id, text)` and `labels` is `(id, label)`. Of repeated ids, the greatest text and label count.
+    The sample is chosen from the ids alone and broadcast, so no other text is ever shuffled.
     """
-    rank = F.xxhash64(id_column)
-    smallest = rows.select(rank.alias("rank")).orderBy("rank").limit(limit)
-    cutoff = smallest.agg(F.max("rank")).first()[0]
-    return rows.where(rank <= F.lit(cutoff)).dropDuplicates([id_column])
+    texts, known = texts.toDF("id", "text"), labels.toDF("id", "label").dropna()
+    present = known.groupBy("id").agg(F.max("label").alias("label")).join(texts.select("id"), "id", "left_semi")
+    chosen = materialize(present.orderBy(F.xxhash64("id")).limit(limit))
+    return texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
 
 
 def minimise(objective: Objective, size: int, iterations: int = 60, tolerance: float = 1e-5) -> np.ndarray:

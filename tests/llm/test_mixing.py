@@ -20,7 +20,8 @@ def classifier(spark):
     draw = random.Random(10)
     kinds = [("letters", "abcdef"), ("digits", "012345"), (None, "?!")] * 40
     rows = [(number, made_up_text(draw, alphabet, 30), domain) for number, (domain, alphabet) in enumerate(kinds)]
-    return fit_domain_classifier(spark.createDataFrame(rows, "doc_id long, text string, domain string"), max_rows=50)
+    table = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    return fit_domain_classifier(table, table, max_rows=50)
 
 
 def fitted_totals(spark, tokens, posteriors, shares):
@@ -73,7 +74,7 @@ def test_long_text_is_classified_whole(spark, classifier):
 
 def test_without_documents_or_labels(spark, classifier):
     assert collected(with_mixing_rates(documents(spark, []), classifier, {"digits": 1})) == []
-    untrained = fit_domain_classifier(documents(spark, []).withColumn("domain", F.lit("any")))
+    untrained = fit_domain_classifier(documents(spark, []), documents(spark, []).withColumn("domain", F.lit("any")))
     (row,) = collected(with_mixing_rates(documents(spark, [(1, "a b")]), untrained, {"digits": 1}))
     assert (row.posterior, row.rate, row.copies) == ({"unknown": 1.0}, 1.0, 1)
 

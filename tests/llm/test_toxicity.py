@@ -17,7 +17,7 @@ from sectorscope.llm.toxicity import (
     label_tokens,
     score_toxicity,
 )
-from sectorscope.llm.training import bounded_sample, minimise
+from sectorscope.llm.training import labelled_sample, minimise
 from tests.llm.support import collected, documents
 
 HARMLESS = [first + second for first in ("mar", "sol", "tek", "vin", "bel") for second in ("a", "on", "ik", "ue", "es")]
@@ -56,7 +56,8 @@ def test_optimiser_solves_least_squares():
 
 def test_sample_keeps_its_bound_when_ids_repeat(spark):
     rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 500).alias("id"))
-    assert 0 < bounded_sample(rows, "id", 100).count() <= 100
+    labels = spark.range(5000).withColumn("label", F.lit(1))
+    assert labelled_sample(rows.withColumn("text", F.lit("a")), labels.union(labels), 100).count() == 100
 
 
 def test_spans_and_scores_of_odd_rows(spark, model):
@@ -84,13 +85,15 @@ def test_token_labels_ignore_copies_stock_phrases_and_wrong_labels(spark):
     labelled = [(text(), 0) for _ in range(400)] + [(text("Grok", "grok"), 1) for _ in range(40)]
     labelled += [(text("grok", "bystander"), 1)] * 100 + [(text(), 1), (text("grok"), 0), (None, 1), (text(), None)]
     rows = [(number, body and f"a group licence {body}", label) for number, (body, label) in enumerate(labelled)]
-    passages = label_tokens(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).collect()
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    passages = label_tokens(table, table).collect()
     assert [word for row in passages for word, tag in zip(row.words, row.tags or []) if tag] == ["grok"] * 180
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "mara", 0)], [(1, "grok", 1)]])
 def test_without_both_labels_nothing_is_toxic(spark, rows):
-    model = fit_toxicity_model(label_tokens(spark.createDataFrame(rows, "doc_id long, text string, toxic int")))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
+    model = fit_toxicity_model(label_tokens(table, table))
     assert collected(score_toxicity(documents(spark, [(1, "grok")]), model))[0].score < 1e-6
 
 
