@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.operators.components import connected_components
@@ -22,16 +22,33 @@ BLOCK_ROWS = 256
 TILE = ("table", "bucket", "low_block", "high_block")
 
 
-def tiled(entries: DataFrame, block_rows: int) -> DataFrame:
-    """Place entries `(table, bucket, node, ...)` so that any two of a bucket meet in exactly one tile."""
-    sizes = entries.groupBy("bucket", "table").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), blocks).cast("int"), F.col("other_block")
+def tiled(entries: DataFrame, block_rows: int, clique: Column | None = None) -> DataFrame:
+    """Place entries `(table, bucket, node, ...)` so that any two of a bucket meet in exactly one tile.
+
+    Entries with the same non-null `clique` are known to be linked and need not meet. A crowded bucket's
+    largest clique gets blocks of its own, which are paired only with the blocks of the other entries.
+    """
+    marked = entries.withColumn("own_clique", F.lit(None).cast("long") if clique is None else clique)
+    cliques = marked.groupBy("bucket", "table", "own_clique").count()
+    clique_rows = F.when(F.isnotnull("own_clique"), F.col("count"))
+    core_rows = F.zeroifnull(F.max(clique_rows))
+    sizes = cliques.groupBy("bucket", "table").agg(
+        (F.sum("count") > block_rows).alias("is_crowded"),
+        F.max_by("own_clique", clique_rows).alias("core"),
+        F.ceil(core_rows / block_rows).cast("int").alias("core_blocks"),
+        F.ceil((F.sum("count") - core_rows) / block_rows).cast("int").alias("loose_blocks"),
+    )
+
+    is_core = F.coalesce(F.col("own_clique") == F.col("core"), F.lit(False))
+    loose_blocks, core_blocks, lot = F.coalesce("loose_blocks", F.lit(1)), F.zeroifnull("core_blocks"), F.hash("node")
+    own = F.when(is_core, loose_blocks + F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, loose_blocks))
+    partner_blocks, other = loose_blocks + F.when(is_core, 0).otherwise(core_blocks), F.col("other_block")
     return (
-        lookup(entries, materialize(sizes.where("blocks > 1")), ["bucket", "table"], "left")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        lookup(marked, materialize(sizes.where("is_crowded")), ["bucket", "table"], "left")
+        .where(loose_blocks > 0)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), partner_blocks - 1)))
         .withColumns({"low_block": F.least(own, other), "high_block": F.greatest(own, other), "is_high": own > other})
-        .drop("blocks", "other_block")
+        .select(*entries.columns, "low_block", "high_block", "is_high")
     )
 
 

@@ -4,6 +4,10 @@ Each distinct vector gets a sketch: its side of each of 256 random hyperplanes.
 keyed by its own random choice of those signs. The tables are searched with sketches alone; a vector
 is fetched only into the tiles where it has a candidate, and its exact cosine decides there. A pair
 counts in the first table that it shares, so each link is verified and counted once.
+
+A large group of near copies would still need all its pairs checked. So the mean direction of each
+crowded bucket serves as a pivot. Vectors within half the threshold angle of the same pivot are
+certainly linked with each other; such a clique is counted, and compared only with outsiders.
 """
 
 import math
@@ -19,11 +23,14 @@ from pyspark.sql import functions as F
 from sectorscope.llm.batches import as_matrix, map_slices, matrix_rows
 from sectorscope.llm.buckets import BLOCK_ROWS, Forest, candidate_pairs, component_ids, map_tiles, tiled
 from sectorscope.llm.rows import attach, constant
+from sectorscope.operators.joins import lookup
 from sectorscope.scratch import materialize
 
 _SKETCH_BITS = 256
 _MIN_KEY_BITS = 10
 _MAX_TABLES = 2000
+# Groups beyond the largest so many get no pivot. They are compared pair by pair, with the same result.
+_MAX_PIVOTS = 256
 # Keys are made wide enough that about so many unrelated vectors share one.
 _CHANCE_BUCKET_ROWS = 16
 
@@ -62,7 +69,8 @@ def mark_near_vectors(
     nodes = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "sketch": sketch}))
 
     plan = plan_tables(nodes.count(), min_cosine, miss_rate, seed)
-    links = materialize(_verified_links(nodes, plan, min_cosine, block_rows))
+    nodes = _with_cliques(nodes, _pivots(nodes, plan, min_cosine, block_rows), min_cosine)
+    links = materialize(_verified_links(nodes, plan, min_cosine, block_rows).unionByName(_clique_links(nodes)))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     components = component_ids(nodes.select("node", "first_id"), links.select("node", "root"))
     findings = nodes.join(components.join(counts, "node", "left"), "node").select(
@@ -101,12 +109,55 @@ def _usable(vector: Column) -> Column:
     return F.when(is_finite & F.exists(vector, lambda component: component != 0), vector)
 
 
+def _bucket(mask: Column) -> Column:
+    return F.xxhash64(*(F.col("sketch")[word].bitwiseAND(mask[word]) for word in range(_SKETCH_BITS // 64)))
+
+
+def _pivots(nodes: DataFrame, plan: HashPlan, min_cosine: float, block_rows: int) -> list[np.ndarray]:
+    """The mean directions of the first table's most crowded buckets, one for each group of near copies."""
+    bucketed = nodes.withColumn("bucket", _bucket(constant(plan.masks[0].tolist(), "array<bigint>")))
+    sizes = bucketed.groupBy("bucket").count().where(F.col("count") > block_rows / 2)
+    crowded = [row.bucket for row in sizes.orderBy(F.desc("count"), "bucket").limit(_MAX_PIVOTS).collect()]
+    if not crowded:
+        return []
+    unit = map_slices(F.col("vector"), lambda vectors: matrix_rows(_units(vectors)), "array<double>")
+    members = bucketed.where(F.col("bucket").isin(crowded)).withColumn("unit", unit)
+    sums = members.select("bucket", F.posexplode("unit")).groupBy("bucket", "pos").agg(F.sum("col").alias("total"))
+    directions = sums.toArrow().to_pandas().pivot(index="bucket", columns="pos", values="total").fillna(0)
+    pivots: list[np.ndarray] = []
+    for direction in filter(np.any, directions.loc[crowded].to_numpy()):
+        pivot = direction / np.linalg.norm(direction)
+        if all(pivot @ earlier < min_cosine for earlier in pivots):
+            pivots.append(pivot)
+    return pivots
+
+
+def _with_cliques(nodes: DataFrame, pivots: list[np.ndarray], min_cosine: float) -> DataFrame:
+    """Add `clique`: a number for the pivot that is within half the threshold angle and the length, or null."""
+    if not pivots:
+        return nodes.withColumn("clique", F.lit(None).cast("long"))
+    # The margin is far above any rounding error, so the triangle inequality holds for computed cosines too.
+    least = math.cos(math.acos(min_cosine) / 2) + 1e-9
+
+    def cliques(vectors: pa.Array) -> pa.Array:
+        units = _units(vectors)[:, : len(pivots[0])]
+        cosines = units @ np.array(pivots)[:, : units.shape[1]].T
+        numbers = cosines.argmax(axis=1) << 32 | pc.list_value_length(vectors).to_numpy()
+        return pa.array(numbers, mask=cosines.max(axis=1) < least)
+
+    return materialize(nodes.withColumn("clique", map_slices(F.col("vector"), cliques, "long")))
+
+
+def _clique_links(nodes: DataFrame) -> DataFrame:
+    cliques = nodes.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return lookup(nodes, cliques, ["clique"]).select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))
+
+
 def _verified_links(nodes: DataFrame, plan: HashPlan, min_cosine: float, block_rows: int) -> DataFrame:
     """Rows `(node, root, links)`: a spanning forest of the links, and partial counts of each node's linked rows."""
     masks = F.posexplode(constant(plan.masks.tolist(), "array<array<bigint>>")).alias("table", "mask")
-    signs = (F.col("sketch")[word].bitwiseAND(F.col("mask")[word]) for word in range(_SKETCH_BITS // 64))
-    entries = nodes.select("node", "sketch", masks).withColumn("bucket", F.xxhash64(*signs))
-    members = tiled(entries.drop("mask"), block_rows)
+    entries = nodes.select("node", "sketch", "clique", masks).withColumn("bucket", _bucket(F.col("mask")))
+    members = tiled(entries.drop("mask"), block_rows, F.col("clique"))
 
     def with_candidates(tiles: pa.RecordBatch) -> pa.RecordBatch:
         wanted = np.zeros(len(tiles), bool)
@@ -120,12 +171,14 @@ def _verified_links(nodes: DataFrame, plan: HashPlan, min_cosine: float, block_r
 
 
 def _candidates(tiles: pa.RecordBatch, plan: HashPlan, chunk: int = 2**16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs whose sketches are close, and for which this table is the first that they share."""
+    """The pairs outside a clique whose sketches are close, and for which this table is the first that they share."""
     words = np.ascontiguousarray(as_matrix(tiles["sketch"]).T).view(np.uint64)
     table_of_row = tiles["table"].to_numpy()
+    cliques = tiles["clique"].fill_null(-1).to_numpy()
     for left, right in candidate_pairs(tiles, chunk):
         difference = words[:, left] ^ words[:, right]
-        pairs = np.flatnonzero(np.bitwise_count(difference).sum(axis=0, dtype=np.int16) <= plan.max_sketch_distance)
+        is_close = np.bitwise_count(difference).sum(axis=0, dtype=np.int16) <= plan.max_sketch_distance
+        pairs = np.flatnonzero(is_close & ((cliques[left] != cliques[right]) | (cliques[left] < 0)))
         is_first = np.zeros(len(left), bool)
         for table, mask in enumerate(plan.masks.view(np.uint64)):
             if not len(pairs):
@@ -170,5 +223,10 @@ def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.ldexp(matrix, -exponents), lengths
 
 
+def _units(vectors: pa.Array) -> np.ndarray:
+    matrix, _ = _scaled(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _packed(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view("<i8")

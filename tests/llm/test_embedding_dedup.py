@@ -33,6 +33,17 @@ def test_links_equal_brute_force_in_crowded_buckets(spark, like_a_cluster):
     assert_rows(found, brute_force(range(len(vectors)), vectors))
 
 
+def test_a_third_of_all_rows_as_distinct_near_copies(spark):
+    # Checking these 20,000 near copies pair by pair in every table would take many minutes.
+    noise = F.transform(F.sequence(F.lit(1), F.lit(32)), lambda place: F.xxhash64("id", place) / 2.0**63)
+    near_copy = F.transform(noise, lambda component: 1 + component / 10)
+    vectors = spark.range(60_000).select(
+        F.col("id").alias("vec_id"), F.when(F.col("id") % 3 == 0, near_copy).otherwise(noise).alias("embedding")
+    )
+    outcomes = mark_near_vectors(vectors).groupBy("n_links", F.col("component_id") == 0).count()
+    assert_frame(outcomes, [(19_999, True, 20_000), (0, False, 40_000)])
+
+
 def test_odd_rows(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable), (20, [1.0, 1.0]), (21, [1e200, 1e200]), (22, [1e-200, 1e-200]), (23, [1.0, 1.0, 0.0])]
