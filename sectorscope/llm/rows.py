@@ -28,11 +28,15 @@ def row_key(id_column: str, text_column: str) -> Column:
 
 
 def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
-    """Add the findings for each row's `key`, or nulls. Their first column holds each key at most once."""
-    name = unused_name(rows)
+    """Add the findings for each row's `key`, or nulls. Their first column holds each key at most once.
+
+    The key is computed before the join, so a text that only goes into the key isn't shuffled.
+    """
+    keyed = rows.withColumn(key_name := unused_name(rows), key)
+    name = unused_name(keyed)
     own_key, *fields = findings.columns
-    joined = rows.join(findings.select(F.struct("*").alias(name)), key == F.col(name)[own_key], "left")
-    return joined.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    joined = keyed.join(findings.select(F.struct("*").alias(name)), F.col(key_name) == F.col(name)[own_key], "left")
+    return joined.withColumns({field: F.col(name)[field] for field in fields}).drop(key_name, name)
 
 
 def keep_once(rows: DataFrame, key: Column, kept_keys: DataFrame) -> DataFrame:
