@@ -42,7 +42,9 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
 def keep_once(rows: DataFrame, key: Column, kept_keys: DataFrame) -> DataFrame:
     """One row for each of `kept_keys`. The join and the removal of repeated rows share one shuffle."""
     name = unused_name(rows)
-    return rows.withColumn(name, key).join(kept_keys.toDF(name), name).dropDuplicates([name]).drop(name)
+    # A cast inside the join, even of nullability alone, would hide its partitioning from the next step.
+    keyed = rows.withColumn(name, key.cast(kept_keys.schema[0].dataType))
+    return keyed.join(kept_keys.toDF(name), name).dropDuplicates([name]).drop(name)
 
 
 def constant(value: Any, data_type: str) -> Column:
