@@ -7,7 +7,8 @@ heavier than the tolerance. Overfull ranges are sampled and subdivided again unt
 Consecutive ranges then form the shards.
 
 Planning reads only keys and sizes, and collects a few dozen splitters for each shard or task.
-The records themselves are shuffled once.
+The records themselves are shuffled once. Only if many of them agree in both key and tie-breaker
+are they first stored with a serial number, by which splitters can then divide them.
 """
 
 import itertools
@@ -49,9 +50,9 @@ def assign_shards(
     largest record if that is more. Records with the same key stay together unless they weigh more
     than that tolerance, in which case `tie` may divide them; so a hot key spreads over many tasks.
 
-    Null keys and ties sort first. A size that is null or below 1 counts as 1. Repeated rows share
-    a shard and get consecutive slots. With very few records, some shards stay empty. Input columns
-    named `shard` or `slot` are replaced.
+    Null keys and ties sort first. A size that is null or below 1 counts as 1. Repeated rows get
+    consecutive slots, and are divided like any other key if they weigh too much. With very few
+    records, some shards stay empty. Input columns named `shard` or `slot` are replaced.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("shards and tolerance must be positive")
@@ -59,6 +60,10 @@ def assign_shards(
     position = _position(key, _AT, tie, _AT)
     weights = materialize(records.select(position.alias("position"), F.greatest(size, F.lit(1)).alias("size")))
     splitters, ranges = _plan(weights, shards, tasks, tolerance)
+    if _has_heavy_repeats(ranges, shards, tolerance):
+        serial = unused_name(records)
+        numbered = materialize(records.withColumn(serial, F.monotonically_increasing_id()))
+        return assign_shards(numbered, shards, key, F.struct(tie.alias("tie"), serial), size, tolerance).drop(serial)
 
     place = unused_name(records)
     places = constant(_places(ranges, shards, tasks), "array<struct<task:int,shard:int,first_slot:bigint>>")
@@ -114,6 +119,12 @@ def _plan(weights: DataFrame, shards: int, tasks: int, tolerance: float) -> tupl
         splitters.as_json.update(_draw_splitters(ranged, overfull, attempt))
 
 
+def _has_heavy_repeats(ranges: list[_Range], shards: int, tolerance: float) -> bool:
+    """Whether several records at one position weigh more than the tolerance."""
+    limit = tolerance * sum(each.size for each in ranges) / shards
+    return any(each.indivisible and each.rows > 1 and each.size > limit for each in ranges)
+
+
 def _measure(ranged: DataFrame) -> list[_Range]:
     lowest, highest = F.min("position"), F.max("position")
     figures = ranged.groupBy("range").agg(

@@ -37,6 +37,17 @@ def test_hot_key_is_divided_and_others_stay_whole(spark, tmp_path):
     assert max(Counter(row.task for row in rows).values()) < 30_000 / 5
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_divided(spark):
+    number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    records = spark.range(9000).select(number.alias("id"), F.lit(10).alias("size"))
+    sharded = assign_shards(records, 12, F.xxhash64("id"), F.col("id"), F.col("size"))
+    assert sharded.columns == ["id", "size", "shard", "slot"]
+    rows = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.id for row in rows) == Counter(n if n % 3 else 0 for n in range(9000))
+    assert list(shard_sizes(rows).values()) == pytest.approx([90_000 / 12] * 12, rel=0.02)
+    assert max(Counter(row.task for row in rows).values()) < 9000 / 5
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, None), (3, "x" * 500_000), (4, "b")] + [(5, "repeated")] * 50
     table = documents(spark, rows).withColumns({"size": F.length("text"), "shard": F.lit("old")})
