@@ -43,7 +43,7 @@ def mark_exact_duplicates(
     null id loses to any other. Input columns with the three names are replaced.
     """
     key = row_key(id_column, text_column)
-    return attach(documents, key, _verdicts(_blocks(documents, key, text_column, block_bytes)))
+    return attach(documents, key, _verdicts(_blocks(documents, key, text_column, block_bytes)).drop("repeats"))
 
 
 def drop_exact_duplicates(
@@ -51,8 +51,7 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The rows that `mark_exact_duplicates` keeps, with their columns unchanged. A repeated row stays once."""
     key = row_key(id_column, text_column)
-    verdicts = _verdicts(_blocks(documents, key, text_column, block_bytes))
-    return keep_once(documents, key, verdicts.where("kept").select("document"))
+    return keep_once(documents, key, _verdicts(_blocks(documents, key, text_column, block_bytes)))
 
 
 def _blocks(documents: DataFrame, key: Column, text_column: str, block_bytes: int) -> DataFrame:
@@ -69,8 +68,9 @@ def _verdicts(blocks: DataFrame) -> DataFrame:
     groups = identities.groupBy("name", "level").agg(
         F.max("document.id").alias("keep_id"), F.sum("repeats").alias("group_size")
     )
-    return lookup(identities.drop("repeats").distinct(), groups, ["name", "level"]).select(
-        "document", "keep_id", "group_size", F.col("document.id").eqNullSafe(F.col("keep_id")).alias("kept")
+    distinct = identities.groupBy("document", "name", "level").agg(F.sum("repeats").alias("repeats"))
+    return lookup(distinct, groups, ["name", "level"]).select(
+        "document", "repeats", "keep_id", "group_size", F.col("document.id").eqNullSafe(F.col("keep_id")).alias("kept")
     )
 
 
@@ -107,7 +107,8 @@ def _named(pieces: DataFrame) -> DataFrame:
     buckets = tasks * _BUCKETS_PER_TASK
     hot_hashes = _hot_hashes(pieces)
     is_hot = F.xxhash64("value").isin(hot_hashes)
-    salt = F.when(is_hot, F.pmod(F.xxhash64("document", "position"), F.lit(tasks)))
+    # The partition sets apart the repeats of one row. A task that is run again gets the same rows, so the same salts.
+    salt = F.when(is_hot, F.pmod(F.xxhash64("document", "position") % tasks + F.spark_partition_id(), F.lit(tasks)))
     in_order = Window.partitionBy("bucket").orderBy("value")
     ranked = pieces.withColumn("bucket", F.pmod(F.xxhash64("value", salt), F.lit(buckets))).withColumns(
         {

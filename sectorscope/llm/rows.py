@@ -7,6 +7,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorscope.operators.joins import lookup
+from sectorscope.scratch import materialize
+
 
 def unused_name(rows: DataFrame) -> str:
     """A name that no column of `rows` has."""
@@ -39,12 +42,19 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     return joined.withColumns({field: F.col(name)[field] for field in fields}).drop(key_name, name)
 
 
-def keep_once(rows: DataFrame, key: Column, kept_keys: DataFrame) -> DataFrame:
-    """One row for each of `kept_keys`. The join and the removal of repeated rows share one shuffle."""
-    name = unused_name(rows)
-    # A cast inside the join, even of nullability alone, would hide its partitioning from the next step.
-    keyed = rows.withColumn(name, key.cast(kept_keys.schema[0].dataType))
-    return keyed.join(kept_keys.toDF(name), name).dropDuplicates([name]).drop(name)
+def keep_once(rows: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """One row for each kept `key`. `verdicts` has each key once as `document`, with `kept` and its number of `repeats`.
+
+    A kept row that occurs once only passes an anti-join. Repeated rows are reduced in every task before
+    they meet, so even a row that makes up much of the table is never gathered in one.
+    """
+    keyed = rows.withColumn(name := unused_name(rows), key)
+    surplus = materialize(verdicts.where(~F.col("kept") | (F.col("repeats") > 1)).select("document", "kept"))
+    listed, repeated = F.col("document").alias(name), surplus.where("kept")
+    survivors = lookup(keyed, surplus.select(listed), [name], "left_anti")
+    if not repeated.isEmpty():
+        survivors = survivors.union(lookup(keyed, repeated.select(listed), [name], "left_semi").dropDuplicates([name]))
+    return survivors.drop(name)
 
 
 def constant(value: Any, data_type: str) -> Column:

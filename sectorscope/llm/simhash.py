@@ -62,7 +62,8 @@ def mark_near_duplicates(
     marks, and a null id loses to any other. Input columns with the three names are replaced.
     """
     key = row_key(id_column, text_column)
-    return attach(documents, key, _verdicts(documents, key, fingerprint(text_column, shingle_words), max_distance))
+    verdicts = _verdicts(documents, key, fingerprint(text_column, shingle_words), max_distance)
+    return attach(documents, key, verdicts.drop("repeats"))
 
 
 def drop_near_duplicates(
@@ -74,8 +75,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `mark_near_duplicates` keeps, with their columns unchanged. A repeated row stays once."""
     key = row_key(id_column, text_column)
-    verdicts = _verdicts(documents, key, fingerprint(text_column, shingle_words), max_distance)
-    return keep_once(documents, key, verdicts.where("kept").select("document"))
+    return keep_once(documents, key, _verdicts(documents, key, fingerprint(text_column, shingle_words), max_distance))
 
 
 def fingerprint(text_column: str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -119,8 +119,9 @@ def _verdicts(documents: DataFrame, key: Column, value: Column, max_distance: in
     nodes = materialize(prints.groupBy("node").agg(F.min("document.id").alias("first_id")))
     links = hamming_links(nodes, plan_ring(nodes.count(), max_distance))
     kept = F.col("document.id").eqNullSafe(F.col("component_id"))
-    return lookup(prints.distinct(), component_ids(nodes, links), ["node"]).select(
-        "document", F.col("node").alias("fingerprint"), "component_id", kept.alias("kept")
+    distinct = prints.groupBy("document", "node").agg(F.count("*").alias("repeats"))
+    return lookup(distinct, component_ids(nodes, links), ["node"]).select(
+        "document", "repeats", F.col("node").alias("fingerprint"), "component_id", kept.alias("kept")
     )
 
 

@@ -3,12 +3,30 @@ from pyspark.sql import functions as F
 from sectorscope.llm.corpus import read_table
 from sectorscope.llm.rows import attach, keep_once, row_key
 from sectorscope.scratch import materialize
-from tests.llm.support import physical_plan
+from tests.llm.support import collected, documents, physical_plan
+
+
+def key():
+    return row_key("doc_id", "text")
+
+
+def verdicts(table, kept):
+    counted = table.groupBy(key().alias("document")).agg(F.count("*").alias("repeats"))
+    return materialize(counted.withColumn("kept", kept))
 
 
 def test_texts_are_shuffled_once_to_drop_rows_and_never_to_mark_them(spark, like_a_cluster, sample_dir):
-    documents, key = read_table(spark, sample_dir, "documents"), row_key("doc_id", "text")
-    findings = materialize(documents.select(key.alias("document"), F.lit(True).alias("kept")))
-    assert physical_plan(keep_once(documents, key, findings.select("document"))).count("Exchange") == 2
-    marking = physical_plan(attach(documents, key, findings).select("doc_id", "kept"))
+    table = read_table(spark, sample_dir, "documents")
+    findings = verdicts(table, F.col("document.id") % 2 == 0)
+    assert physical_plan(keep_once(table, key(), findings)).count("Exchange") == 2
+    marking = physical_plan(attach(table, key(), findings).select("doc_id", "kept"))
     assert not any("text#" in line for line in marking.splitlines() if "Exchange" in line or "Join" in line)
+
+
+def test_repeated_rows_stay_once_or_go_together(spark):
+    rows = [(1, "a"), (2, "b"), (None, None)] + [(3, "c"), (4, "d"), (None, "e")] * 3
+    table = documents(spark, rows).withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    survivors = keep_once(table, key(), verdicts(table, F.coalesce(F.col("document.id") % 2 == 1, F.lit(True))))
+    assert survivors.columns == table.columns
+    found = sorted((row.text or "", row.tags["id"]) for row in collected(survivors))
+    assert found == [("", None), ("a", 1), ("c", 3), ("e", None)]
