@@ -29,14 +29,19 @@ def check_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
         raise KeyViolation(f"null or repeated primary key: {values} in {offender['count']} row(s)")
 
 
-def check_ids(rows: DataFrame) -> int:
-    """`check_primary_key` for a dense `id`; returns the number of rows. It shuffles one bit mask per 64 ids."""
-    mask = F.bit_or(F.expr("shiftleft(1L, int(id & 63))"))
-    blocks = rows.groupBy(F.shiftright("id", 6)).agg(F.bit_count(mask).alias("ids"), F.count("*").alias("rows"))
-    id_count, row_count = blocks.agg(F.zeroifnull(F.sum("ids")), F.zeroifnull(F.sum("rows"))).first()
-    if id_count != row_count:
-        check_primary_key(rows, ["id"])
-    return row_count
+def check_ids(rows: DataFrame, column: str = "id") -> list[int]:
+    """`check_primary_key` for ids in dense runs, which shuffles one bit mask per 64 of them.
+
+    Returns the largest id of each stretch of 2**33 that has any.
+    """
+    mask = F.bit_or(F.expr(f"shiftleft(1L, int({column} & 63))"))
+    blocks = rows.groupBy(F.shiftright(column, 6)).agg(
+        (F.bit_count(mask).eqNullSafe(F.count("*"))).alias("sound"), F.max(column).alias("last")
+    )
+    stretches = blocks.groupBy(F.shiftright("last", _POSITION_BITS)).agg(F.every("sound"), F.max("last")).collect()
+    if not all(sound for _, sound, _ in stretches):
+        check_primary_key(rows, [column])
+    return [last for _, _, last in stretches]
 
 
 def with_stamps(rows: DataFrame) -> DataFrame:
@@ -44,14 +49,15 @@ def with_stamps(rows: DataFrame) -> DataFrame:
     return rows.withColumn("stamp", F.monotonically_increasing_id())
 
 
-def stamps_to_ids(stamped: DataFrame, after: int = 0) -> DataFrame:
-    """Turn all the stamps of `with_stamps` into an `id` that runs from `after + 1` without gaps.
+def stamps_to_ids(stamped: DataFrame, after: int = 0) -> tuple[DataFrame, range]:
+    """Turn all the stamps of `with_stamps` into an `id` that runs from `after + 1` without gaps, and give its range.
 
-    Nothing is sorted or shuffled, and only one count per stamping partition is collected.
+    One pass checks that the ids will be unique. No row is sorted or shuffled, and only one number per
+    stamping partition is collected.
     """
+    last_positions = dict(divmod(last, 2**_POSITION_BITS) for last in check_ids(stamped, "stamp"))
+    sizes = (last_positions.get(number, -1) + 1 for number in range(max(last_positions, default=0) + 1))
+    first_ids = list(itertools.accumulate(sizes, initial=after + 1))
     partition, position = F.shiftright("stamp", _POSITION_BITS).cast("int"), F.col("stamp") % 2**_POSITION_BITS
-    sizes = dict(stamped.groupBy(partition).count().collect())
-    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    first_ids = list(itertools.accumulate(earlier_sizes, initial=after + 1))
     first_id = F.get(F.from_json(F.lit(str(first_ids)), "array<bigint>"), partition)
-    return stamped.select((first_id + position).alias("id"), "*").drop("stamp")
+    return stamped.select((first_id + position).alias("id"), "*").drop("stamp"), range(after + 1, first_ids[-1])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.operators.frames import distinct_values, is_among, stack
 from sectorscope.operators.joins import join_null_safe, lookup
-from sectorscope.operators.keys import check_ids, stamps_to_ids, with_stamps
+from sectorscope.operators.keys import stamps_to_ids, with_stamps
 from sectorscope.schemas import REVENUE_FACT, TURNOVER_FACT
 from sectorscope.scratch import checkpoint, materialize
 from sectorscope.sources.inputs import Delivery
@@ -64,9 +64,7 @@ def unseen_facts(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
 def with_next_ids(warehouse: Warehouse, stamped: DataFrame, run_no: int, name: str) -> tuple[DataFrame, FactWrite]:
     """Stamped facts under checked ids that follow all those ever handed out, and the write to label them with."""
-    first_id = _next_id(warehouse)
-    numbered = stamps_to_ids(stamped, after=first_id - 1)
-    ids = range(first_id, first_id + check_ids(numbered))
+    numbered, ids = stamps_to_ids(stamped, after=_next_id(warehouse) - 1)
     return numbered.withColumn("run_no", F.lit(run_no)), FactWrite(run_no, name, ids)
 
 

@@ -72,12 +72,19 @@ def test_exact_percentiles_equal_numpy(skewed):
 
 def test_ids_are_consecutive_across_uneven_and_empty_partitions(spark):
     rows = spark.range(0, 1000, numPartitions=10).toDF("value").where("value BETWEEN 150 AND 320 OR value % 450 = 449")
-    numbered = keys.stamps_to_ids(materialize(keys.with_stamps(rows)), after=2**40)
+    numbered, ids = keys.stamps_to_ids(materialize(keys.with_stamps(rows)), after=2**40)
     keys.check_ids(numbered)
-    assert sorted(row.id for row in numbered.collect()) == list(range(2**40 + 1, 2**40 + 174))
+    assert sorted(row.id for row in numbered.collect()) == list(ids) == list(range(2**40 + 1, 2**40 + 174))
     assert_frame(numbered.select("value"), tuples(rows))
 
 
+def test_no_stamps_give_no_ids_and_repeated_ones_are_refused(spark):
+    stamped = materialize(keys.with_stamps(spark.range(100).toDF("value")))
+    assert not keys.stamps_to_ids(stamped.limit(0), after=7)[1]
+    with pytest.raises(keys.KeyViolation):
+        keys.stamps_to_ids(stamped.union(stamped.where("value = 50")))
+
+
 @pytest.mark.parametrize("rows", [[("a", 1), ("a", 1)], [("a", 1), ("b", None)]])
 def test_null_and_repeated_keys_are_refused(spark, rows):
     with pytest.raises(keys.KeyViolation):
