@@ -37,7 +37,7 @@ def load_sheets(warehouse: Warehouse, requests: DataFrame) -> None:
     stored = warehouse.table(SHEET_CELLS)
     named = requests.fillna({"sheet_name": DEFAULT_SHEET})
     pending = named.join(_created_tables(stored.read()), "table_name", "left_anti")
-    cells = materialize(read_cells(pending, F.col("sheet_name")))
+    cells = read_cells(pending, F.col("sheet_name"))
     statuses = cells.where(F.isnotnull("status")).select("file_id", "status")
     outcomes = materialize(named.drop("content").join(statuses, "file_id"))
     creators = (

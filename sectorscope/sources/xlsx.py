@@ -1,6 +1,7 @@
 """Excel workbooks as a table of cells. Spark has no reader for them."""
 
 import datetime
+import functools
 import math
 import posixpath
 from collections.abc import Iterator
@@ -8,7 +9,10 @@ from xml.etree import ElementTree
 from zipfile import ZipFile
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from sectorscope.operators.joins import lookup
+from sectorscope.scratch import materialize
 from sectorscope.sources.archives import open_archive
 from sectorscope.sources.decoding import BadFile, decode_files
 
@@ -19,8 +23,13 @@ CELL_COLUMNS = {"row_no": "int", "column_no": "int", "column_name": "string"} |
 # The width of a sheet in the file format.
 MAX_COLUMNS = 16_384
 
-_VALUE_TYPES = (str, float, datetime.date, bool)
-_NO_CELL = (None,) * len(CELL_COLUMNS)
+# How much of a workbook's shared strings a task holds, and what a string counts for besides its characters.
+HELD_CHARS = 2**26
+_STRING_OVERHEAD = 128
+
+# An integer is the number of a shared string that the task doesn't hold.
+_VALUE_TYPES = (str, float, datetime.date, bool, int)
+_NO_PLACE = (None,) * 4
 
 # The built-in number formats that show a date, and day zero of the two date systems.
 _DATE_FORMATS = {"14", "15", "16", "17", "22"}
@@ -28,33 +37,48 @@ _DAY_ZERO = datetime.date(1899, 12, 30)
 _DAY_ZERO_1904 = datetime.date(1904, 1, 1)
 
 
-def read_cells(workbooks: DataFrame, sheet: Column) -> DataFrame:
+def read_cells(workbooks: DataFrame, sheet: Column, held_chars: int = HELD_CHARS) -> DataFrame:
     """The non-empty cells of the sheet named by `sheet`, or of all sheets where that is null.
 
     Text cells in row 1 name the columns and are returned too; cells of unnamed columns are left
     out. Each workbook ends with one row that has no cell but a `status`: 'read', 'no_sheet' or
     'unreadable'. Sheets are streamed, so cells may precede an 'unreadable'.
+
+    The workbooks are decoded once, during this call. Shared strings beyond the first `held_chars` of
+    a workbook become rows and are joined to their cells, so the limit never changes the result.
     """
     columns = {"file_id": "bigint", "status": "string", "sheet": "string"} | CELL_COLUMNS
     # Parsing a workbook takes far longer than moving it, so it pays to spread them evenly first.
     spread = workbooks.select("file_id", sheet.cast("string"), "content").hint("rebalance", "file_id")
-    return decode_files(spread, _decode, columns, batch_rows=8192)
+    decoder = functools.partial(_decode, held_chars)
+    decoded = materialize(decode_files(spread, decoder, columns | {"string_no": "bigint"}, batch_rows=8192))
+    cells, numbered = decoded.where(F.isnull("string_no")), decoded.where(F.isnotnull("string_no"))
+    if not numbered.isEmpty():
+        strings = numbered.where(F.isnull("row_no")).select("file_id", "string_no", "text_value")
+        waiting = numbered.where(F.isnotnull("row_no")).drop("text_value")
+        cells = cells.unionByName(lookup(waiting, strings, ["file_id", "string_no"]))
+    return cells.drop("string_no")
 
 
-def _decode(file_id: int, wanted: str | None, content: bytes) -> Iterator[tuple]:
+def _decode(held_chars: int, file_id: int, wanted: str | None, content: bytes) -> Iterator[tuple]:
     status = "no_sheet"
     try:
         with open_archive(content) as archive:
             workbook = _Workbook(archive)
+            for number, text in workbook.hold_strings(held_chars):
+                yield file_id, None, *_NO_PLACE, text, None, None, None, number
             for sheet in workbook.sheets:
                 if wanted in (None, sheet):
                     status = "read"
                     for *place, value in workbook.cells(sheet):
-                        typed = (value if type(value) is kind else None for kind in _VALUE_TYPES)
-                        yield file_id, None, sheet, *place, *typed
+                        yield file_id, None, sheet, *place, *_typed(value)
     except (BadFile, LookupError, ElementTree.ParseError):
         status = "unreadable"
-    yield file_id, status, None, *_NO_CELL
+    yield file_id, status, *_NO_PLACE, *_typed(None)
+
+
+def _typed(value: object) -> list:
+    return [value if type(value) is kind else None for kind in _VALUE_TYPES]
 
 
 class _Workbook:
@@ -74,7 +98,9 @@ class _Workbook:
         }
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
         self._day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
-        self._strings = [_text(item) for item in self._elements(by_type.get("sharedStrings"), "si")]
+        self._strings_part = by_type.get("sharedStrings")
+        self._string_count = 0
+        self._held: dict[int, str] = {}
         self._date_styles = {
             str(index)
             for styles in self._elements(by_type.get("styles"), "cellXfs")
@@ -82,11 +108,23 @@ class _Workbook:
             if style.get("numFmtId") in _DATE_FORMATS
         }
 
+    def hold_strings(self, chars: int) -> Iterator[tuple[int, str]]:
+        """Hold the first shared strings, and yield the other non-empty ones with their numbers. Precedes `cells`."""
+        for number, text in enumerate(self._shared_strings()):
+            self._string_count += 1
+            chars -= len(text) + _STRING_OVERHEAD
+            if chars >= 0:
+                self._held[number] = text
+            elif text:
+                yield number, text
+
     def cells(self, sheet: str) -> Iterator[tuple]:
         """(row_no, column_no, column_name, value). Rows and cells without an address follow the previous one."""
         names, row_no = {}, 0
         for row in self._elements(self.sheets[sheet], "row"):
             row_no, column_no = int(row.get("r", row_no + 1)), 0
+            if row_no == 1:
+                self._hold_names(row)
             namespace = row.tag.removesuffix("row")
             for cell in row.findall(f"{namespace}c"):
                 column_no = _column_number(cell.get("r", "")) or column_no + 1
@@ -100,14 +138,33 @@ class _Workbook:
                 if column_no in names:
                     yield row_no, column_no, names[column_no], value
 
-    def _value(self, cell: ElementTree.Element, stored: str) -> str | float | datetime.date | bool:
+    def _hold_names(self, header: ElementTree.Element) -> None:
+        values = (self._value(cell, cell.findtext("{*}v", "")) for cell in header.iterfind("{*}c"))
+        if missing := {value for value in values if type(value) is int}:
+            self._held.update(entry for entry in enumerate(self._shared_strings()) if entry[0] in missing)
+
+    def _shared_strings(self) -> Iterator[str]:
+        if self._strings_part is None:
+            return
+        with self._archive.open(self._strings_part) as stream:
+            events = ElementTree.iterparse(stream, ("start", "end"))
+            _, root = next(events)
+            for event, element in events:
+                if event == "end" and element.tag.rpartition("}")[2] == "si":
+                    yield _text(element)
+                    root.clear()
+
+    def _value(self, cell: ElementTree.Element, stored: str) -> str | float | datetime.date | bool | int:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             return _text(cell)
         if not stored or kind in ("str", "e"):
             return stored
         if kind == "s":
-            return self._strings[int(stored)]
+            number = int(stored)
+            if not 0 <= number < self._string_count:
+                raise BadFile("unreadable")
+            return self._held.get(number, number)
         if kind == "b":
             return stored in ("1", "true")
         if kind == "d":

@@ -8,9 +8,12 @@ import zipfile
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorscope.ingest import sheets
 from sectorscope.plans import ingestion
+from sectorscope.sources.inputs import read_input
+from sectorscope.sources.xlsx import read_cells
 from tests.support.compare import assert_frame, tuples
 from tests.support.files import archive, day, text_cell, workbook
 from tests.support.inputs import add_rows, read_rows, write_inputs
@@ -153,6 +156,18 @@ def test_a_workbook_that_breaks_halfway_has_no_columns(spark, tmp_path):
     assert_frame(ingestion.workbook_column_types(spark, data_dir), [(2, "Other", 3, "unused", 0, "string")])
 
 
+@pytest.mark.parametrize("held_chars", [0, 1000])
+def test_shared_strings_that_a_task_does_not_hold_are_joined(spark, sample_dir, tmp_path, held_chars):
+    dangling = workbook({"Sheet1": ROWS}, STRINGS[:1])
+    made_up = [(-number, "t", None, day(0), content) for number, content in enumerate([FULL, BREAKS_LATE, dangling], 1)]
+    requests = read_input(spark, write_inputs(tmp_path, workbooks=made_up), "workbooks")
+    workbooks = requests.union(read_input(spark, sample_dir, "workbooks"))
+    cells = read_cells(workbooks, F.lit(None), held_chars)
+    assert_frame(cells, tuples(read_cells(workbooks, F.lit(None))))
+    statuses = cells.where("file_id < 0 AND status IS NOT NULL").select("file_id", "status")
+    assert_frame(statuses, [(-1, "read"), (-2, "unreadable"), (-3, "unreadable")])
+
+
 def test_the_1904_date_system(spark, tmp_path):
     rows = f'<row r="1">{text_cell("A1", "day")}</row><row r="2"><c r="A2" s="1"><v>1</v></c></row>'
     content = workbook({"Sheet1": rows}, settings='<workbookPr date1904="1"/>')
