@@ -15,6 +15,10 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def uri(self, path: str) -> str:
+        """The path in full, with its scheme and percent-encoded, for libraries other than Hadoop."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 

@@ -9,6 +9,8 @@ from sectorscope.scratch import materialize
 # Of two downloads with one name the later counts; the id decides between equal times.
 DOWNLOAD_ORDER = ("fetched_at", "file_id")
 
+_TASKS_PER_CORE = 4
+
 
 def discover_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files directly in `folder` whose name matches a glob pattern, as downloads.
@@ -18,12 +20,22 @@ def discover_files(spark: SparkSession, folder: str, pattern: str = "*") -> Data
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     modified = F.to_utc_timestamp("modificationTime", F.current_timezone())
-    return files.select(
+    found = files.select(
         *source_file(),
         modified.cast("timestamp_ntz").alias("fetched_at"),
         F.col("length").alias("size_bytes"),
         "content",
     )
+    return in_few_tasks(found)
+
+
+def in_few_tasks(scanned: DataFrame) -> DataFrame:
+    """Scan a folder in a few tasks per core, without a shuffle.
+
+    Spark counts every file as megabytes when it plans a scan, so a folder of small files would
+    get a task, and an output file, for every few dozen of them.
+    """
+    return scanned.coalesce(_TASKS_PER_CORE * scanned.sparkSession.sparkContext.defaultParallelism)
 
 
 def source_file() -> list[Column]:

@@ -63,6 +63,15 @@ def test_discovery_matches_names_with_their_case_and_stays_in_the_folder(spark,
     assert_frame(found, [(name, datetime(1970, 1, 2), 2, b"12")])
 
 
+def test_the_tasks_of_a_discovery_do_not_grow_with_the_files(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    cores = spark.sparkContext.defaultParallelism
+    files = {f"{number}.csv": b"%d" % number for number in range(20 * cores)}
+    found = discover_files(spark, write_files(tmp_path, files))
+    assert cores <= found.rdd.getNumPartitions() <= 4 * cores
+    assert_frame(found.select("file_name", "content"), list(files.items()))
+
+
 def test_a_csv_folder_is_read_under_each_files_own_header(spark, tmp_path):
     files = {
         "tasutud_maksud_2023_i_a b.csv": lines(
