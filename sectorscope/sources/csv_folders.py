@@ -20,7 +20,7 @@ from sectorscope.schemas import SOURCE_FILE
 from sectorscope.scratch import materialize
 from sectorscope.sources.decoding import decode_files, decode_rows
 from sectorscope.sources.delimited import DEFAULT_ENCODING, ends_in_quotes, header_names, without_line_end
-from sectorscope.sources.downloads import discover_files, source_file
+from sectorscope.sources.downloads import discover_files, in_few_tasks, source_file
 
 # Small enough that a Parquet reader's batch of a few thousand chunks fits in memory.
 CHUNK_BYTES = 2**15
@@ -43,13 +43,14 @@ def folder_blocks(
 
     The encoding must write a line feed as the single byte that ASCII does.
     """
-    files = discover_files(spark, folder, pattern).where(wanted).select(*SOURCE_FILE, "size_bytes")
+    files = materialize(discover_files(spark, folder, pattern).where(wanted).select(*SOURCE_FILE, "size_bytes"))
     lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).select(
         *source_file(), "_metadata.file_block_start", F.col("value").cast("binary")
     )
     # The line reader has already skipped a byte-order mark.
     summarise = functools.partial(_summarise, encoding.removesuffix("-sig"), block_bytes)
-    chunks = materialize(decode_rows(lines.where(wanted).drop("file_name"), summarise, _CHUNK, batch_rows=16))
+    wanted_lines = in_few_tasks(lines.where(wanted).drop("file_name"))
+    chunks = materialize(decode_rows(wanted_lines, summarise, _CHUNK, batch_rows=16))
     states = materialize(_settle(chunks.drop("text").join(files, "file_id")))
 
     texts = chunks.select(*_CHUNK_KEY, "text")

@@ -12,6 +12,7 @@ from sectorscope.ingest.records import read_csv_folder, read_files
 from sectorscope.ingest.staging import feed_tables
 from sectorscope.sources import delimited
 from sectorscope.sources.csv_folders import folder_blocks
+from sectorscope.sources.decoding import decode_rows
 from sectorscope.sources.downloads import discover_files
 from tests.support.compare import assert_frame, tuples
 from tests.support.hostile_files import hostile_tax_files
@@ -52,6 +53,22 @@ def test_any_bytes_cut_anywhere_give_the_same_records(spark, settings, tmp_path)
     assert contents(blocks) == expected
 
 
+def test_small_files_share_the_tasks_that_read_them(spark, settings, tmp_path, monkeypatch):
+    def counted(source, *arguments, **options):
+        task_counts.append(source.rdd.getNumPartitions())
+        return decode_rows(source, *arguments, **options)
+
+    task_counts, cores = [], spark.sparkContext.defaultParallelism
+    for number in range(20 * cores):
+        (tmp_path / f"{number}.csv").write_text(f"h{number}\n{number}\n")
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    monkeypatch.setattr("sectorscope.sources.csv_folders.decode_rows", counted)
+    blocks = folder_blocks(spark, str(tmp_path), "*.csv", F.lit(True))
+    assert cores <= max(task_counts) <= 4 * cores
+    expected = [(f"h{number}", str(number)) for number in range(20 * cores)]
+    assert_frame(blocks.select(F.get("header", 0), F.explode("records")), expected)
+
+
 def test_an_unclosed_quote_does_not_fill_the_memory():
     content = b'a;b\n1;"never closed\n' + b"2;an ordinary record\n" * 200_000
     tracemalloc.start()
