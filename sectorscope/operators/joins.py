@@ -27,6 +27,20 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     return rows.join(renamed, [left.eqNullSafe(right) for left, right in pairs], how).drop(*map(_other_name, keys))
 
 
+def join_by_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_null_safe` for two large sides whose keys are text or many, and of the same types on both.
+
+    The rows are shuffled and sorted by one 64-bit hash, which is much cheaper than by the keys. Those
+    are compared only where the hashes agree. A later filter on a key doesn't reach `other`.
+    """
+    renamed, pairs = _with_own_keys(other.withColumn("_other_hash", F.xxhash64(*keys)), keys)
+    # Spark would take the parts of a plain conjunction for further keys to sort by.
+    all_equal = F.least(F.lit(True), *(left.eqNullSafe(right) for left, right in pairs))
+    matches = [F.col("_hash") == F.col("_other_hash"), all_equal]
+    joined = rows.withColumn("_hash", F.xxhash64(*keys)).join(renamed, matches, how)
+    return joined.drop("_hash", "_other_hash", *map(_other_name, keys))
+
+
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Ask for a broadcast of narrow rows whose counted number is small; otherwise leave it to Spark."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from sectorscope.functions.codes import nace_code
 from sectorscope.functions.periods import quarter_number
+from sectorscope.operators.joins import MAX_BROADCAST_ROWS
 from sectorscope.operators.ranking import greatest_per_key
 from sectorscope.schemas import REVENUE_LINE, TAX_ROW
+from sectorscope.scratch import materialize
 from sectorscope.session import run_together
 from sectorscope.warehouse import TableSpec, Warehouse
 from sectorscope.warehouse.changes import absent_rows, insert_absent
@@ -79,6 +81,18 @@ def new_members(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, run
     return absent_rows(warehouse.table(dimension.table), dimension.members(rows)).withColumn("run_no", F.lit(run_no))
 
 
+def rows_of_unseen(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """At least the rows whose key isn't stored yet. The others are left out where that takes no shuffle of rows."""
+    table = warehouse.table(dimension.table)
+    if not table.has_files():
+        return rows
+    unseen = materialize(absent_rows(table, rows.select(dimension.key).dropna().distinct()))
+    key_count = unseen.count()
+    if key_count > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(unseen), dimension.key, "left_semi") if key_count else rows.limit(0)
+
+
 def set_aside_keyless(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, run_no: int) -> None:
     """Store the run's rows that can't give a member."""
     keyless = rows.where(F.isnull(dimension.key)).withColumn("run_no", F.lit(run_no))

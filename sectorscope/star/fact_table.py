@@ -12,7 +12,7 @@ from sectorscope.operators.keys import stamps_to_ids, with_stamps
 from sectorscope.schemas import REVENUE_FACT, TURNOVER_FACT
 from sectorscope.scratch import checkpoint, materialize
 from sectorscope.sources.inputs import Delivery
-from sectorscope.star.facts import turnover_facts, with_tax_turnover
+from sectorscope.star.facts import facts_to_store, turnover_facts, with_tax_turnover
 from sectorscope.warehouse import TableSpec, Warehouse
 from sectorscope.warehouse.changes import delete_matching
 from sectorscope.warehouse.layout import FACT_TAX, FACT_TURNOVER
@@ -55,11 +55,11 @@ def append_facts(warehouse: Warehouse, facts: DataFrame, run_no: int, name: str
 
 def unseen_facts(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """The delivery's facts that differ from every stored one in some value. Only its own years are read."""
-    table, facts = warehouse.table(FACT_TURNOVER), turnover_facts(delivery)
+    table = warehouse.table(FACT_TURNOVER)
     if not table.has_files():
-        return facts
+        return facts_to_store(delivery)
     stored = table.read().where(is_among("report_year", distinct_values(delivery.reports, "report_year")))
-    return join_null_safe(facts, stored, _VALUES, "left_anti")
+    return facts_to_store(delivery, stored)
 
 
 def with_next_ids(warehouse: Warehouse, stamped: DataFrame, run_no: int, name: str) -> tuple[DataFrame, FactWrite]:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorscope.operators.joins import lookup
+from sectorscope.operators.frames import conform
+from sectorscope.operators.joins import join_by_hash, lookup
 from sectorscope.schemas import ANNUAL_REPORT, REVENUE_FACT, TURNOVER_FACT
 from sectorscope.sources.inputs import Delivery
 
@@ -35,6 +36,21 @@ def turnover_facts(delivery: Delivery) -> DataFrame:
     return delivery.lines.select(LINE_VALUES).distinct().join(reports, "report_id").select(*TURNOVER_FACT)
 
 
+def facts_to_store(delivery: Delivery, stored: DataFrame | None = None) -> DataFrame:
+    """The `turnover_facts` that aren't among the `stored` ones, joined for a load, which reads all of them.
+
+    Beside stored facts, the copies of a line are dropped last, when only the new facts are left.
+    """
+    lines = delivery.lines.select(LINE_VALUES).dropna(subset="report_id")
+    headers = delivery.reports.select(REPORT_VALUES).dropna(subset="report_id")
+    totals = _as_in_facts(yearly_tax(delivery.tax.dropna(subset=["registry_code", "tax_year"])))
+    reports = join_by_hash(_as_in_facts(headers).distinct(), totals, COMPANY_YEAR, "left")
+    if stored is None:
+        return join_by_hash(_as_in_facts(lines).distinct(), reports, ["report_id"]).select(*TURNOVER_FACT)
+    facts = join_by_hash(_as_in_facts(lines), reports, ["report_id"]).select(*TURNOVER_FACT)
+    return join_by_hash(facts, conform(stored, TURNOVER_FACT), facts.columns, "left_anti").distinct()
+
+
 def turnover_facts_with_copies(delivery: Delivery) -> DataFrame:
     """Like `turnover_facts`, but with one row for every pair of a line and a report row."""
     reports = with_tax_turnover(delivery.reports.select(REPORT_VALUES), delivery.tax)
@@ -73,3 +89,7 @@ def market_stakes(facts: DataFrame) -> DataFrame:
     """
     key = [*MARKET, "registry_code"]
     return facts.dropna(subset=key).groupBy(key).agg(F.sum("revenue").alias("revenue")).where(F.col("revenue") > 0)
+
+
+def _as_in_facts(rows: DataFrame) -> DataFrame:
+    return conform(rows, {name: TURNOVER_FACT[name] for name in rows.columns})

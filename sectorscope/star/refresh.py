@@ -9,7 +9,6 @@ A run that stops in the first step has left the star as it was. After that, stag
 the run needs, so `resume_refresh` can finish it without the delivery.
 """
 
-import functools
 from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from sectorscope.operators.keys import STAMP, check_primary_key, with_stamps
 from sectorscope.schemas import TURNOVER_FACT
 from sectorscope.session import run_together
 from sectorscope.sources.inputs import Delivery
-from sectorscope.star.dimensions import ACTIVITY, COMPANY, Dimension, new_members, set_aside_keyless
+from sectorscope.star.dimensions import ACTIVITY, COMPANY, Dimension, new_members, rows_of_unseen, set_aside_keyless
 from sectorscope.star.fact_table import fact_writes, next_run_number, unseen_facts, with_next_ids
 from sectorscope.star.facts import turnover_facts
 from sectorscope.warehouse import TableSpec, Warehouse
@@ -83,14 +82,15 @@ def stage_changes(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append
     resume_refresh(warehouse)
     run = Run(next_run_number(warehouse), mode)
     facts = unseen_facts(warehouse, delivery) if mode == "append" else turnover_facts(delivery)
-    changes = {
-        NEW_FACTS: with_stamps(facts),
-        NEW_COMPANIES: new_members(warehouse, COMPANY, delivery.tax, run.number),
-        NEW_ACTIVITIES: new_members(warehouse, ACTIVITY, delivery.lines, run.number),
-    }
+
+    def stage_members(staged: TableSpec, dimension: Dimension, rows: DataFrame) -> None:
+        warehouse.table(staged).replace(new_members(warehouse, dimension, rows, run.number))
+
     run_together(
         warehouse.spark,
-        *(functools.partial(warehouse.table(spec).replace, rows) for spec, rows in changes.items()),
+        lambda: warehouse.table(NEW_FACTS).replace(with_stamps(facts)),
+        lambda: stage_members(NEW_COMPANIES, COMPANY, rows_of_unseen(warehouse, COMPANY, delivery.tax)),
+        lambda: stage_members(NEW_ACTIVITIES, ACTIVITY, delivery.lines),
         lambda: set_aside_keyless(warehouse, COMPANY, delivery.tax, run.number),
         lambda: set_aside_keyless(warehouse, ACTIVITY, delivery.lines, run.number),
         lambda: store_tax(warehouse, delivery.tax, all_tax or mode == "rebuild"),

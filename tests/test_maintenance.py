@@ -9,7 +9,7 @@ from sectorscope.jobs import JOBS
 from sectorscope.plans import competition, modelling, turnover
 from sectorscope.plans.common import WarehouseInUse
 from sectorscope.sources.inputs import read_delivery
-from sectorscope.star import maintenance, publication, refresh
+from sectorscope.star import dimensions, fact_table, maintenance, publication, refresh
 from sectorscope.warehouse import Warehouse
 from sectorscope.warehouse.layout import FACT_TURNOVER, STAR
 from tests.support.compare import assert_frame, tuples
@@ -138,3 +138,14 @@ def test_publishing_never_removes_what_others_wrote(refreshed, tmp_path):
     with pytest.raises(FileExistsError):
         publication.publish_star(refreshed, str(tmp_path / "published"))
     assert list((tmp_path / "published").rglob("*.*")) == [foreign]
+
+
+def test_a_refresh_works_out_only_unseen_companies_and_adds_copies_once(spark, inputs, refreshed):
+    tax = [*TAX, *LATE_TAX, ("c", "C", 5, None, 2023, "i", LATE)]
+    delivery = read_delivery(spark, inputs(tax, LINES * 2 + [("rb", None, None, None, LATE)] * 3, REPORTS * 2))
+    unseen = dimensions.rows_of_unseen(refreshed, dimensions.COMPANY, delivery.tax)
+    assert_frame(unseen.select("company_name"), [("C",)])
+    assert_frame(fact_table.unseen_facts(refreshed, delivery), [("rb", None, None, "b", 2023, None, 100)])
+    refresh.refresh_star(refreshed, delivery)
+    assert dimensions.rows_of_unseen(refreshed, dimensions.COMPANY, delivery.tax).isEmpty()
+    assert fact_table.unseen_facts(refreshed, delivery).isEmpty()

@@ -166,3 +166,16 @@ def test_a_long_top_list_is_reduced_in_parts_first(spark):
     rows = spark.range(30_000).selectExpr("id % 2 AS market", "id")
     top = top_per_group(rows, ["market"], ["id"], 1500)
     assert_frame(top, [(number % 2, number, number // 2 + 1) for number in range(3000)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_join_by_hash_sorts_one_number_and_tells_colliding_keys_apart(spark, capsys, how):
+    # Spark's hashes skip nulls, so ("a", null) and (null, "a") collide.
+    values = [("a", None), (None, "a"), (None, None), ("a", "b"), ("a", "b"), ("c", "d")]
+    left = spark.createDataFrame(values, "x string, y string")
+    right = spark.createDataFrame([("a", None, 1), (None, None, 2), ("a", "b", 3)], "x string, y string, z int")
+    joined = joins.join_by_hash(left, right, ["x", "y"], how)
+    joined.explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "Sort [" in line]
+    assert [line.count(" ASC ") for line in sorts] == [1, 1]
+    assert_frame(joined, tuples(joins.join_null_safe(left, right, ["x", "y"], how)))
