@@ -9,6 +9,9 @@ Most companies have thousands of matches and need only a few, so the search has
 
 Each company is thus compared with a fixed number of others, whatever the size of its markets.
 Every match is checked by its true cosine. A few matches may be missed.
+
+Both stages multiply their rows after a shuffle, which Spark can't foresee when it sizes partitions.
+So the number of tasks follows from the number of stakes, and a task's share doesn't grow with them.
 """
 
 import math
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 from sectorscope.operators.joins import lookup
 from sectorscope.operators.ranking import top_per_group
 from sectorscope.operators.slices import with_neighbours
-from sectorscope.scratch import checkpoint, materialize
+from sectorscope.scratch import materialize
+from sectorscope.session import partitions_for
 
 ORDERS = 16
 REACH = 4
@@ -41,12 +45,15 @@ def similar_companies(
     if not math.sqrt(0.5) < min_similarity <= 1:
         raise ValueError("min_similarity must lie between the square root of 1/2 and 1")
     weights = materialize(_unit_weights(stakes))
-    profiles = materialize(_profiles(weights))
-    quick = checkpoint(_matches(_cell_candidates(weights, k, min_similarity), profiles, min_similarity))
+    tasks = _task_count(weights, orders)
+    by_company = weights.repartition(tasks, "registry_code")
+    profiles = materialize(_profiles(by_company))
+    quick = materialize(_matches(_cell_candidates(by_company, k, min_similarity), profiles, min_similarity, tasks))
     served = quick.groupBy("registry_code").agg((F.count("*") >= k).alias("is_served"))
     remaining = neighbour_candidates(weights.join(served, "registry_code", "left"), orders, reach)
-    found = quick.unionByName(_matches(remaining, profiles, min_similarity)).distinct()
-    numbered = top_per_group(found, ["registry_code"], [F.desc("similarity"), "match_code"], k, "match_no")
+    found = quick.unionByName(_matches(remaining, profiles, min_similarity, tasks))
+    different = found.repartition(tasks, "registry_code").distinct()
+    numbered = top_per_group(different, ["registry_code"], [F.desc("similarity"), "match_code"], k, "match_no")
     return numbered.select("registry_code", "match_no", "match_code", "similarity")
 
 
@@ -62,15 +69,21 @@ def neighbour_candidates(weights: DataFrame, orders: int = ORDERS, reach: int =
         finish = -F.log((F.shiftrightunsigned(ticket, 11) + 0.5) / 2**53) / F.col("weight") ** 2
         return F.min_by(F.hash(ticket), finish).alias(f"pick_{number}")
 
-    repeated = weights.withColumn("order_no", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+    tasks = _task_count(weights, orders)
+    order_numbers = F.explode(F.sequence(F.lit(1), F.lit(orders)))
+    repeated = weights.repartition(tasks, "registry_code", "is_served").withColumn("order_no", order_numbers)
     hashed = repeated.groupBy("registry_code", "is_served", "order_no").agg(*map(pick, range(_HASHES_PER_ORDER)))
     order = [*(f"pick_{number}" for number in range(1, _HASHES_PER_ORDER)), F.hash("registry_code", "order_no")]
-    surrounded = with_neighbours(materialize(hashed), ["order_no", "pick_0"], order, "registry_code", reach)
+    surrounded = with_neighbours(materialize(hashed), ["order_no", "pick_0"], order, "registry_code", reach, tasks)
     seekers = surrounded.where(~F.col("is_served").eqNullSafe(True))
     pairs = seekers.select("registry_code", F.explode("neighbours").alias("match_code"))
     return pairs.where(F.col("registry_code") != F.col("match_code"))
 
 
+def _task_count(weights: DataFrame, orders: int) -> int:
+    return partitions_for(weights.sparkSession, weights.count() * orders)
+
+
 def _profiles(weights: DataFrame) -> DataFrame:
     profile = F.map_from_entries(F.sort_array(F.collect_list(F.struct("activity_code", "weight"))))
     return weights.groupBy("registry_code").agg(profile.alias("profile"))
@@ -88,7 +101,7 @@ def _cell_candidates(weights: DataFrame, k: int, min_similarity: float) -> DataF
     width = F.sqrt(2 * (1 - min_similarity + _TOLERANCE) / F.size("head")) * F.col("purity")
     shape = F.transform("head", lambda item: F.struct(item["activity_code"], F.rint(item["weight"] / width)))
     heads = _heads(weights, min_similarity - _TOLERANCE)
-    members = checkpoint(heads.select("registry_code", "purity", F.xxhash64(F.sort_array(shape)).alias("cell")))
+    members = materialize(heads.select("registry_code", "purity", F.xxhash64(F.sort_array(shape)).alias("cell")))
     purest = top_per_group(members, ["cell"], [F.desc("purity"), "registry_code"], k + 1)
     return lookup(members, purest.select("cell", F.col("registry_code").alias("match_code")), ["cell"]).select(_PAIR)
 
@@ -114,9 +127,10 @@ def _heads(weights: DataFrame, min_purity: float) -> DataFrame:
     return ends.select("registry_code", purity, F.slice("items", 1, depth).alias("head"))
 
 
-def _matches(candidates: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:
-    pairs = candidates.where(F.col("registry_code") != F.col("match_code")).distinct()
-    both = pairs.join(profiles.toDF("match_code", "match_profile"), "match_code").join(profiles, "registry_code")
+def _matches(candidates: DataFrame, profiles: DataFrame, min_similarity: float, tasks: int) -> DataFrame:
+    others = candidates.where(F.col("registry_code") != F.col("match_code"))
+    pairs = others.repartition(tasks, "registry_code").distinct()
+    both = pairs.join(profiles, "registry_code").join(profiles.toDF("match_code", "match_profile"), "match_code")
     products = F.transform_values("profile", lambda code, weight: weight * F.zeroifnull(F.col("match_profile")[code]))
     cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
     scored = both.select(*_PAIR, F.least(cosine, F.lit(1.0)).alias("similarity"))

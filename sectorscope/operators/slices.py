@@ -56,13 +56,16 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Order, columns:
     )
 
 
-def with_neighbours(rows: DataFrame, group: Sequence[str], order: Order, column: str, reach: int) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, group: Sequence[str], order: Order, column: str, reach: int, slices: int | None = None
+) -> DataFrame:
     """Add `neighbours`: the `column` of the row and of up to `reach` rows on either side of it in `order`.
 
     This is for approximate searches: the few rows at the end of a slice see nothing beyond it.
+    Without a number of `slices`, there are at most as many as the session has shuffle partitions.
     """
     around = _in_slice(group, order).rowsBetween(-reach, reach)
-    sliced = _one_task_per_slice(_sliced(rows, group, order))
+    sliced = _one_task_per_slice(_sliced(rows, group, order, slices), slices)
     return sliced.select(*rows.columns, F.collect_list(column).over(around).alias("neighbours"))
 
 
@@ -131,13 +134,14 @@ def sort_key(amount: Column) -> Column:
     return amount.cast("double")
 
 
-def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    return rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+def _sliced(rows: DataFrame, group: Sequence[str], order: Order, slices: int | None = None) -> DataFrame:
+    ranged = rows.repartitionByRange(slices, *group, *order) if slices else rows.repartitionByRange(*group, *order)
+    return ranged.withColumn("_slice", F.spark_partition_id())
 
 
-def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+def _one_task_per_slice(sliced: DataFrame, slices: int | None = None) -> DataFrame:
     """Partition for a window over slices. Hashing them would put several into some tasks."""
-    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+    return sliced.repartitionById(slices or shuffle_partitions(sliced.sparkSession), "_slice")
 
 
 def _in_slice(group: Sequence[str], order: Order) -> WindowSpec:

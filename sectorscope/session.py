@@ -1,5 +1,6 @@
 """Spark session settings, and running independent jobs side by side."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -28,6 +29,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+MAX_TASK_ROWS = 2**19
+_MIN_TASK_ROWS = 2**17
+
 
 def build_session(app_name: str = "sectorscope") -> SparkSession:
     """A session with the recommended settings; master and resources come from `spark-submit`."""
@@ -39,6 +43,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """Enough partitions that a task can hold its share of narrow rows, and one per core if that is worth it."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _MIN_TASK_ROWS))
+    return max(math.ceil(row_count / MAX_TASK_ROWS), busy_cores, 1)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once, wait for all, and return their results in order.
 

@@ -109,6 +109,15 @@ def test_nine_in_ten_possible_matches_are_found_and_all_are_true(spark, request,
         assert all(similarity >= 0.9 for similarity in similarities)
 
 
+def test_more_stakes_take_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("sectorscope.session.MAX_TASK_ROWS", 500)
+    weights = spark.range(1000).selectExpr(
+        "string(id) AS registry_code", "'62011' AS activity_code", "1D AS weight", "false AS is_served"
+    )
+    tasks = similarity.neighbour_candidates(weights).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(pairs for _, pairs in tuples(tasks)) <= 2 * 500 * 2 * similarity.REACH
+
+
 def test_a_crowd_with_one_broad_mix_is_matched_without_pairing_it_up(spark):
     # Comparing these 20,000 companies pairwise would take hours.
     stakes = spark.range(20_000 * 9).selectExpr(
