@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.operators.frames import distinct_values, is_among, stack
-from sectorscope.operators.joins import join_null_safe, lookup
+from sectorscope.operators.joins import broadcast_if_few, join_null_safe, lookup
 from sectorscope.operators.keys import stamps_to_ids, with_stamps
 from sectorscope.schemas import REVENUE_FACT, TURNOVER_FACT
 from sectorscope.scratch import checkpoint, materialize
@@ -100,10 +100,11 @@ def delete_stale_facts(warehouse: Warehouse) -> None:
     """
     table, same_revenue = warehouse.table(FACT_TURNOVER), list(REVENUE_FACT)
     facts = table.read().withColumnRenamed("tax_turnover", "carried")
-    repeated = facts.groupBy(same_revenue).count().where(F.col("count") > 1)
-    versions = materialize(
-        with_tax_turnover(join_null_safe(facts, repeated, same_revenue), warehouse.table(FACT_TAX).read())
-    )
+    # Only hashes are counted. A fact that shares one by chance is alone in its group below, and stays.
+    hashed = facts.withColumn("hash", F.xxhash64(*same_revenue))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    suspects = hashed.join(broadcast_if_few(repeated, repeated.count()), "hash", "left_semi").drop("hash")
+    versions = materialize(with_tax_turnover(suspects, warehouse.table(FACT_TAX).read()))
     precedence = F.struct(F.col("carried").eqNullSafe(F.col("tax_turnover")), "id")
     kept = versions.groupBy(same_revenue).agg(F.max(precedence)["id"].alias("id"))
     delete_matching(table, materialize(versions.join(kept, "id", "left_anti").select("id", "report_year")))

@@ -2,8 +2,10 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorscope.jobs import JOBS
 from sectorscope.plans import competition, modelling, turnover
@@ -149,3 +151,10 @@ def test_a_refresh_works_out_only_unseen_companies_and_adds_copies_once(spark, i
     refresh.refresh_star(refreshed, delivery)
     assert dimensions.rows_of_unseen(refreshed, dimensions.COMPANY, delivery.tax).isEmpty()
     assert fact_table.unseen_facts(refreshed, delivery).isEmpty()
+
+
+def test_stale_facts_are_found_by_hash_and_a_collision_deletes_nothing_else(refreshed):
+    with mock.patch("pyspark.sql.functions.xxhash64", return_value=F.lit(0)) as colliding:
+        fact_table.delete_stale_facts(refreshed)
+    assert colliding.called
+    assert_frame(facts(refreshed), CURRENT_FACTS)
