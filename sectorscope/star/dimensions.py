@@ -23,16 +23,13 @@ log = logging.getLogger(__name__)
 
 def companies(tax: DataFrame) -> DataFrame:
     """One row per company in the tax data, with the name and county of its newest complete row."""
-    rows = tax.dropna(subset=["registry_code"]).select(
-        "registry_code",
-        "company_name",
-        "county",
-        "tax_year",
-        quarter_number().alias("quarter_no"),
-        F.isnotnull("company_name").alias("named"),
-        F.isnotnull("county").alias("located"),
+    # One number per period lets Spark reduce the rows by hashing, so that only a company's variants are sorted.
+    period = F.coalesce(F.col("tax_year").cast("bigint"), F.lit(-(2**32))) * 5 + F.zeroifnull(quarter_number())
+    variants = tax.dropna(subset=["registry_code"]).groupBy("registry_code", "company_name", "county")
+    rows = variants.agg(F.max(period).alias("period")).withColumns(
+        {"named": F.isnotnull("company_name"), "located": F.isnotnull("county")}
     )
-    newest = greatest_per_key(rows, ["registry_code"], ["named", "located", "tax_year", "quarter_no"])
+    newest = greatest_per_key(rows, ["registry_code"], ["named", "located", "period"])
     return newest.select("registry_code", "company_name", "county")
 
 

@@ -21,7 +21,7 @@ from sectorscope.session import run_together
 from sectorscope.sources.inputs import Delivery
 from sectorscope.star.dimensions import ACTIVITY, COMPANY, Dimension, new_members, rows_of_unseen, set_aside_keyless
 from sectorscope.star.fact_table import fact_writes, next_run_number, unseen_facts, with_next_ids
-from sectorscope.star.facts import turnover_facts
+from sectorscope.star.facts import facts_to_store
 from sectorscope.warehouse import TableSpec, Warehouse
 from sectorscope.warehouse.layout import FACT_TAX, FACT_TURNOVER, RUN
 
@@ -81,7 +81,7 @@ def stage_changes(warehouse: Warehouse, delivery: Delivery, mode: Mode = "append
         raise ValueError(f"mode must be one of {get_args(Mode)}, not {mode!r}")
     resume_refresh(warehouse)
     run = Run(next_run_number(warehouse), mode)
-    facts = unseen_facts(warehouse, delivery) if mode == "append" else turnover_facts(delivery)
+    facts = unseen_facts(warehouse, delivery) if mode == "append" else facts_to_store(delivery)
 
     def stage_members(staged: TableSpec, dimension: Dimension, rows: DataFrame) -> None:
         warehouse.table(staged).replace(new_members(warehouse, dimension, rows, run.number))

@@ -158,3 +158,13 @@ def test_stale_facts_are_found_by_hash_and_a_collision_deletes_nothing_else(refr
         fact_table.delete_stale_facts(refreshed)
     assert colliding.called
     assert_frame(facts(refreshed), CURRENT_FACTS)
+
+
+def test_tax_rows_are_reduced_before_the_newest_name_is_sorted_out(spark, inputs, capsys):
+    periods = [("Z", "x", 2022, "iv"), ("M", "x", 2023, "II"), ("M", "x", 2019, "i"), ("Y", "x", 2023, "kokku")]
+    periods += [("Later", None, 2024, "i"), (None, "x", 2024, "ii"), ("B", "x", 2023, "2")]
+    tax = [("a", name, 1, county, year, quarter, EARLY) for name, county, year, quarter in periods]
+    companies = dimensions.companies(read_delivery(spark, inputs(tax)).tax)
+    companies.explain()
+    assert "Sort" not in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert_frame(companies, [("a", "M", "x")])
